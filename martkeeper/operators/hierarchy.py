@@ -7,7 +7,7 @@ and so doubles their reach: a depth of a million takes twenty passes, where a re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.operators.joins import lookup
@@ -35,16 +35,15 @@ def _climb(nodes: DataFrame, scope: Sequence[str], lap_cycles: bool) -> list[Dat
             "least(lowest, rest.lowest) AS lowest",
             "coalesce(rest.done, true) AS done",
         )
-        progress = Observation()
-        measures = F.expr("count_if(NOT done) AS open"), F.expr("max(IF(done, depth, -1)) AS deepest")
-        passes.append(end_pass(paths.where("done").unionByName(longer).observe(progress, *measures), len(passes)))
+        passes.append(end_pass(paths.where("done").unionByName(longer), len(passes)))
 
-        reach, seen = 2 ** (len(passes) - 1), progress.get
-        if not seen["open"]:
+        reach = 2 ** (len(passes) - 1)
+        unfinished, deepest = passes[-1].selectExpr("count_if(NOT done)", "max(IF(done, depth, -1))").first()
+        if not unfinished:
             return passes
         # An unfinished path that does end runs through a finished one of nearly the full reach.
-        only_cycles_left = seen["deepest"] < reach - 2
-        if only_cycles_left and (not lap_cycles or reach >= seen["open"]):
+        only_cycles_left = deepest < reach - 2
+        if only_cycles_left and (not lap_cycles or reach >= unfinished):
             return passes
 
 
@@ -140,7 +139,6 @@ def follow_chains(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         merged = moves.where("id IS NOT NULL").groupBy(*place)
         merged = merged.agg(F.expr("max(next_id) AS next_id"), F.expr("min(hops) AS hops"))
         passes += 1
-        progress = Observation()
-        chains = end_pass(merged.observe(progress, F.expr("max(hops) AS farthest")), passes)
-        farthest = progress.get["farthest"]
+        chains = end_pass(merged, passes)
+        (farthest,) = chains.selectExpr("max(hops)").first()
     return chains.where("hops IS NOT NULL").selectExpr(*place, "CAST(hops AS int) AS hops")

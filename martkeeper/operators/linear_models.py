@@ -4,9 +4,8 @@ Traits are hashed, so no vocabulary is gathered and a model has a bounded size h
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Observation
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.sources.workspace import checkpoint
@@ -28,30 +27,26 @@ def predict_probability(
     ``prior_spread`` is how much one trait is expected to move the log-odds. It sets the ridge penalty, which thus
     fades as the evidence grows. Without both outcomes in ``past``, every row gets the smoothed base rate.
     """
-    seen = Observation()
-    cases = past.groupBy(traits, F.expr(f"CAST(`{outcome}` AS double) AS _label")).agg(F.expr("count(*) AS _weight"))
-    cases = checkpoint(
-        cases.observe(
-            seen,
-            F.expr("coalesce(sum(_weight), 0) AS rows"),
-            F.expr("coalesce(sum(_weight * _label), 0) AS positive"),
-            F.expr(f"sum(size(`{traits}`)) AS traits"),
-        )
-    )
-    total, positive = seen.get["rows"], seen.get["positive"]
+    label = F.expr(f"CAST(`{outcome}` AS int) AS _label")
+    cases = checkpoint(past.groupBy(traits, label).agg(F.expr("count(*) AS _weight")))
+    sums = cases.selectExpr("sum(_weight) AS rows", "sum(_weight * _label) AS hits", f"sum(size(`{traits}`)) AS traits")
+    total, positive, occurrences = sums.fillna(0).first()
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
 
-    hasher = trait_hasher(traits, seen.get["traits"])
+    hasher = trait_hasher(traits, occurrences)
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",
         weightCol="_weight",
-        probabilityCol="_probability",
         regParam=1 / (total * prior_spread**2),
         standardization=False,
         maxIter=50,
         tol=1e-4,
     )
-    scored = regression.fit(hasher.transform(cases)).transform(hasher.transform(rows))
-    return scored.select(*rows.columns, vector_to_array("_probability")[1].alias(name))
+    model = regression.fit(hasher.transform(cases))
+
+    # Only the weights go to the executors. The fitted model holds on to its session, which may not serialize.
+    weigh = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="_features", outputCol="_terms")
+    log_odds = F.aggregate(F.unwrap_udt("_terms")["values"], F.lit(model.intercept), lambda so_far, term: so_far + term)
+    return weigh.transform(hasher.transform(rows)).select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))

@@ -2,7 +2,7 @@
 
 The BI tool generates plain SQL: flat SELECTs, perhaps united, perhaps chained through WITH. Patterns cut that into
 rows of column mentions, and joins follow the mentions through the WITH steps. Whatever doesn't fit, such as a
-subquery or a bare column in a join, is reported as 'untraced' for the whole mart, never guessed or left out.
+subquery or a bare column in a join, is reported as 'untraced' for the whole mart instead of being guessed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ _STEP_NAME = r"(?:^\s*WITH\s|\)\s*,)\s*(\w+)\s+AS\s*\((?=\s*SELECT\b)"
 _STEP_BREAK = rf"(?={_STEP_NAME})|\)(?=\s*SELECT\b)"
 _BRANCH_BREAK = r"\b(?:UNION|INTERSECT|EXCEPT)(?:\s+ALL|\s+DISTINCT)?(?=\s+SELECT\b)"
 _SELECT = r"(?s)\bSELECT\s+(?:DISTINCT\s+)?(.*?)(\bFROM\b.*)"
-_TOO_INTRICATE = r"(?s)\bSELECT\b.*\bSELECT\b|\bFROM\b.*\bFROM\b|\bFROM\s+[\w.]+(?:\s+AS)?(?:\s+\w+)?\s*,|\bRECURSIVE\b"
+_TOO_INTRICATE = r"(?s)\b(SELECT|FROM)\b.*\b\1\b|\bFROM\s+[\w.]+(?:\s+AS)?(?:\s+\w+)?\s*,|\bRECURSIVE\b"
 
 # Words of SQL that can stand where a column or an alias could.
 _KEYWORDS = (
@@ -27,8 +27,8 @@ _KEYWORDS = (
 )
 _NAME = rf"(?!(?:{_KEYWORDS})\b)[A-Z_]\w*+"
 _TABLE = rf"\b(?:FROM|JOIN)\s+([\w.]+)(?:\s+(?:AS\s+)?({_NAME}))?"
-_MENTION = rf"(?<![\w.])(?<!\bAS\s)(?:{_NAME}(?:\.\w++)*+(?:\.\*)?(?!\s*\())|^\*$"
-_ALIAS = rf"(?:\s+AS\s+(\w+)|(?<=[\w)])(?<!\b(?:{_KEYWORDS.replace('|END', '')}))\s+({_NAME}))$"
+_MENTION = rf"(?<![\w.])(?<!\bAS\s){_NAME}(?:\.\w++)*+(?:\.\*)?(?!\s*\()|^\*$"
+_ALIAS = rf"(?:\s+AS\s+\w+|(?<=[\w)])\s+{_NAME})$"
 
 
 def _up_to_comma(depth: int) -> str:
@@ -43,115 +43,115 @@ def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
-def _branches(queries: DataFrame) -> DataFrame:
-    """One row per SELECT, with the ``step`` it belongs to, its select ``items``, and the tables it reads."""
+def _select_items(text: str) -> Column:
+    return _matches(F.regexp_extract(text, _SELECT, 1), _up_to_comma(12))
+
+
+def _output_name(item: Column, index: Column) -> Column:
+    """An item's alias or column name, or else its position, as in '_3'."""
+    is_named = F.trim(item).rlike(rf"{_ALIAS}|^[\w.*]+$")
+    return F.when(is_named, F.regexp_extract(item, r"(\w+|\*)\s*$", 1)).otherwise(F.concat(F.lit("_"), index + 1))
+
+
+def _selects(queries: DataFrame) -> DataFrame:
+    """One row per SELECT, with the ``step`` it belongs to. The first SELECT of a union names the ``outputs``."""
     bare = F.translate(F.regexp_replace("upper_sql", _COMMENT_OR_LITERAL, " "), '"`;', "")
+    expressions = F.transform(_select_items("text"), lambda item: F.regexp_replace(F.trim(item), _ALIAS, ""))
+    clauses = F.regexp_replace(F.regexp_extract("text", _SELECT, 2), _TABLE, " ")
     return (
         queries.select("query_id", F.split(F.trim(F.regexp_replace(bare, r"\s+", " ")), _STEP_BREAK).alias("steps"))
         .withColumn("step_names", F.transform("steps", lambda text: F.regexp_extract(text, _STEP_NAME, 1)))
         .selectExpr("query_id", "step_names", "posexplode(steps) AS (step, text)")
-        .select("query_id", "step_names", "step", F.split("text", _BRANCH_BREAK).alias("branches"))
+        .withColumn("branches", F.split("text", _BRANCH_BREAK))
         .selectExpr("query_id", "step_names", "step", "branches[0] AS first_branch", "explode(branches) AS text")
-        .select(
-            "query_id",
-            "step_names",
-            "step",
-            _matches(F.regexp_extract("first_branch", _SELECT, 1), _up_to_comma(12)).alias("naming_items"),
-            _matches(F.regexp_extract("text", _SELECT, 1), _up_to_comma(12)).alias("items"),
-            F.regexp_replace(F.regexp_extract("text", _SELECT, 2), _TABLE, " ").alias("clauses"),
-            _matches("text", _TABLE, 1).alias("tables"),
-            _matches("text", _TABLE, 2).alias("aliases"),
-            F.col("text").rlike(_TOO_INTRICATE).alias("too_intricate"),
+        .withColumns(
+            {
+                "outputs": F.transform(_select_items("first_branch"), _output_name),
+                "in_items": F.transform(expressions, lambda expression: _matches(expression, _MENTION)),
+                "in_clauses": _matches(clauses, _MENTION),
+                "tables": _matches("text", _TABLE, 1),
+                "aliases": _matches("text", _TABLE, 2),
+                "too_intricate": F.col("text").rlike(_TOO_INTRICATE),
+            }
         )
     )
 
 
 def _mentions(queries: DataFrame) -> DataFrame:
-    """One row per column that a step names, with its ``source`` table or the earlier step that supplies it."""
-
-    def output_name(item: Column, index: Column) -> Column:
-        named = F.trim(item).rlike(rf"{_ALIAS}|^[\w.*]+$")
-        return F.when(named, F.regexp_extract(item, r"(\w+|\*)\s*$", 1)).otherwise(F.concat(F.lit("_"), index + 1))
-
-    def read_by(item: Column, index: Column) -> Column:
-        expression = F.regexp_replace(F.trim(item), _ALIAS, "")
-        return F.struct(F.get("outputs", index).alias("output"), _matches(expression, _MENTION).alias("named"))
-
-    in_clauses = F.array_except(_matches("clauses", _MENTION), "outputs")
-    uses = F.array_append(F.transform("items", read_by), F.struct(F.lit(None).cast("string").alias("output"), in_clauses.alias("named")))
+    """One row per column that a step names, with its ``source`` table and the earlier step of that name, if any."""
+    aliases = "zip_with(aliases, tables, (alias, name) -> IF(alias = '', substring_index(name, '.', -1), alias))"
+    uses = """array_append(zip_with(outputs, in_items, (name, named) -> struct(name AS output, named AS named)),
+                           struct(string(NULL) AS output, array_except(in_clauses, outputs) AS named))"""
+    sources = """CASE WHEN size(parts) > 1
+                      THEN array(get(tables, int(array_position(aliases, element_at(parts, -2))) - 1))
+                      WHEN size(tables) = 1 OR parts[0] = '*' THEN tables ELSE array(NULL) END"""
     return (
-        _branches(queries)
-        .withColumn("outputs", F.transform("naming_items", output_name))
-        .withColumn("aliases", F.expr("zip_with(aliases, tables, (a, t) -> IF(a = '', substring_index(t, '.', -1), a))"))
-        .select("query_id", "step_names", "step", "tables", "aliases", "too_intricate", F.inline(uses))
-        .withColumn("parts", F.expr("explode(transform(named, mention -> split(mention, '[.]')))"))
-        .withColumn(
-            "source",
-            F.expr("""explode(CASE WHEN size(parts) > 1 THEN array(get(tables, int(array_position(aliases, element_at(parts, -2))) - 1))
-                                   WHEN size(tables) = 1 OR parts[0] = '*' THEN tables ELSE array(NULL) END)"""),
-        )
+        _selects(queries)
+        .withColumn("aliases", F.expr(aliases))
+        .selectExpr("*", f"inline({uses})")
+        .selectExpr("*", "explode(transform(named, mention -> split(mention, '[.]'))) AS parts")
+        .selectExpr("*", f"explode({sources}) AS source_table")
         .selectExpr(
             "query_id",
             "step",
             "step = size(step_names) - 1 AS is_last",
             "output",
-            "IF(too_intricate, NULL, substring_index(source, '.', -1)) AS source",
-            "int(nullif(array_position(slice(step_names, 1, step), source), 0)) - 1 AS source_step",
+            "IF(too_intricate, NULL, substring_index(source_table, '.', -1)) AS source",
+            "IF(too_intricate, NULL, nullif(array_position(slice(step_names, 1, step), source_table), 0) - 1)"
+            " AS source_step",
             "element_at(parts, -1) AS source_column",
         )
     )
 
 
-def query_columns(query_marts: DataFrame) -> DataFrame:
-    """Per query, the ``columns`` (role, output_column, mart_name, mart_column) that it takes from its marts.
-
-    The role is 'output' for a column that feeds ``output_column``, 'condition' for one that joins, filters, groups
-    or sorts, and 'untraced', without columns, if the query may need further columns of the mart.
-    """
-    queries = checkpoint(query_marts).where("size(marts) > 0")
-    mentions = checkpoint(_mentions(queries))
+def _followed(mentions: DataFrame) -> DataFrame:
+    """The mentions traced back through the WITH steps to real tables. Only the last step's keep an ``output``."""
     supplied = (
         mentions.where("output IS NOT NULL")
-        .groupBy("query_id", F.col("step").alias("source_step"))
+        .groupBy("query_id", F.expr("bigint(step) AS source_step"))
         .agg(F.expr("collect_set(struct(output, source, source_step, source_column)) AS offers"))
     )
-    following = mentions.where("is_last OR output IS NULL OR source IS NULL").drop("step", "is_last")
+    taken = "explode(filter(offers, offer -> source_column IN ('*', offer.output) OR offer.output = '*')) AS offer"
+    following = mentions.where("is_last OR source IS NULL OR source_column <> '*'").selectExpr(
+        "query_id", "IF(is_last, output, NULL) AS output", "source", "source_step", "source_column"
+    )
     arrived = [following.where("source_step IS NULL")]
     while not following.where("source_step IS NOT NULL").isEmpty():
-        taken = "filter(offers, offer -> source_column IN ('*', offer.output) OR offer.output = '*')"
-        following = (
-            following.join(supplied, ["query_id", "source_step"])
-            .withColumn("offer", F.expr(f"explode({taken})"))
-            .selectExpr(
-                "query_id",
-                "IF(output = '*', offer.output, output) AS output",
-                "offer.source",
-                "offer.source_step",
-                "IF(offer.output = '*', source_column, offer.source_column) AS source_column",
-            )
+        earlier = following.join(supplied, ["query_id", "source_step"]).selectExpr("*", taken)
+        earlier = earlier.selectExpr(
+            "query_id",
+            "IF(output = '*', offer.output, output) AS output",
+            "offer.source",
+            "offer.source_step",
+            "IF(offer.output = '*', source_column, offer.source_column) AS source_column",
         )
-        following = end_pass(following.distinct(), len(arrived))
+        following = end_pass(earlier.distinct(), len(arrived))
         arrived.append(following.where("source_step IS NULL"))
+    return union_batches(*arrived)
+
+
+def query_columns(query_marts: DataFrame) -> DataFrame:
+    """Per query, the ``columns`` (role, output_column, mart_name, mart_column) that it takes from its marts.
 
+    The role is 'output' for a column that feeds ``output_column``, and 'supporting' for any other that the query
+    names, as in a join or filter. 'untraced', without columns, means that it may need further ones of the mart.
+    """
+    queries = checkpoint(query_marts).where("size(marts) > 0")
+    role = "CASE WHEN mart_column IS NULL THEN 'untraced' WHEN output_column IS NULL THEN 'supporting' ELSE 'output' END"
     return (
-        union_batches(*arrived)
+        _followed(checkpoint(_mentions(queries)))
         .join(queries.select("query_id", "marts"), "query_id")
-        .selectExpr("query_id", "output", "source", "source_column", "explode(filter(marts, mart -> coalesce(mart = source, true))) AS mart_name")
-        .selectExpr(
-            "query_id",
-            "CASE WHEN source IS NULL THEN 'untraced' WHEN output IS NULL THEN 'condition' ELSE 'output' END AS role",
-            "IF(source IS NULL, NULL, output) AS output_column",
-            "mart_name",
-            "IF(source IS NULL, NULL, source_column) AS mart_column",
-        )
+        .selectExpr("*", "explode(filter(marts, mart -> source IS NULL OR mart = source)) AS mart_name")
+        .groupBy("query_id", "mart_name", F.expr("IF(source IS NULL, NULL, source_column) AS mart_column"))
+        .agg(F.expr("collect_set(IF(source IS NULL, NULL, output)) AS outputs"))
+        .selectExpr("*", "explode_outer(outputs) AS output_column")
         .groupBy("query_id")
-        .agg(F.expr("collect_set(struct(role, output_column, mart_name, mart_column)) AS columns"))
+        .agg(F.expr(f"collect_list(struct({role} AS role, output_column, mart_name, mart_column)) AS columns"))
     )
 
 
 def element_columns(elements: DataFrame, query_marts: DataFrame) -> DataFrame:
     """One row per element (with ``sql_query_id``) and column that its query takes from a mart."""
     traced = query_columns(query_marts).withColumnRenamed("query_id", "sql_query_id")
-    return lookup(elements, traced, ["sql_query_id"], "inner").selectExpr(
-        "dashboard_id", "element_id", "sql_query_id", "inline(columns)"
-    )
+    with_columns = lookup(elements, traced, ["sql_query_id"], "inner")
+    return with_columns.selectExpr("dashboard_id", "element_id", "sql_query_id", "inline(columns)")

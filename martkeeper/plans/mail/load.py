@@ -3,14 +3,15 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkeeper.functions.times import epoch_seconds, instant, rfc2822_text
+from martkeeper.functions.times import epoch_seconds, instant, rfc2822_text, time_text
 from martkeeper.operators.merge import delete_insert, without_keys
 from martkeeper.operators.picks import last_per_key
 from martkeeper.plans.mail.pages import EVENT_COLUMNS, IS_EVENT, IS_REJECT, PLACE, checked_items, normalized_events
 from martkeeper.sources import schemas
+from martkeeper.sources.exports import write_delimited
 from martkeeper.sources.inputs import read_parquet, spread
 from martkeeper.sources.published import Table
 from martkeeper.sources.workspace import checkpoint
@@ -70,6 +71,11 @@ def keyset_page(events: DataFrame, cursor: datetime, size: int = PAGE_SIZE) -> D
     )
 
 
+def export_text(events: DataFrame, folder: str) -> None:
+    """Write events to a new folder as comma-separated text, with times to the second."""
+    write_delimited(events.withColumn("event_time", time_text("event_time")), folder)
+
+
 class EventStore:
     """The event table under ``root``, with the staging and quarantine tables of its loads."""
 
@@ -93,14 +99,13 @@ class EventStore:
         """Replace the staging table with the next batch, and the quarantine with what kept polls out of it."""
         items = checkpoint(checked_items(read_pages(self.spark, landing)))
         self.quarantine_rejects(items)
+        if rejected := self.rejected_polls().count():
+            log.warning("%d polls are rejected; %s gives each one's reasons", rejected, self.quarantine.path)
         self.staging.replace(incremental_batch(items, self.events.read()))
 
     def quarantine_rejects(self, items: DataFrame) -> None:
         """Replace the quarantine with the bad pages and items among checked ``items``."""
-        rejected = Observation()
-        self.quarantine.replace(items.where(IS_REJECT).observe(rejected, F.expr("count(*) AS rows")))
-        if count := rejected.get["rows"]:
-            log.warning("%d bad pages and items; %s lists them with their polls", count, self.quarantine.path)
+        self.quarantine.replace(items.where(IS_REJECT))
 
     def rejected_polls(self) -> DataFrame:
         """The polls that the last load left out, with their reasons."""

@@ -4,9 +4,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkeeper.functions.times import time_text
 from martkeeper.plans.mail import audits, delivery, forecasts, load, pages
-from martkeeper.sources.exports import read_delimited, write_delimited
+from martkeeper.sources.exports import read_delimited
 from martkeeper.sources.inputs import read_table, table_path
 from martkeeper.sources.workspace import new_workspace
 
@@ -57,7 +56,7 @@ def mail_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_event_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table as it reads back from comma-separated text files."""
     folder = new_workspace(spark, "export")
-    write_delimited(_events(spark, data_dir).withColumn("event_time", time_text("event_time")), folder)
+    load.export_text(_events(spark, data_dir), folder)
     return read_delimited(spark, folder, pages.EVENT_COLUMNS)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -38,11 +38,11 @@ def missing_source_rows(source: DataFrame, mart: DataFrame, keys: Sequence[str],
 
 def save_violations(violations: DataFrame, details: Table) -> int:
     """Keep a check's offending keys as ``details``, or no such table if there are none. Returns their number."""
-    written = Observation()
-    details.replace(violations.observe(written, F.expr("count(*) AS rows")))
-    if not written.get["rows"]:
+    details.replace(violations)
+    found = details.read().count()
+    if not found:
         details.drop()
-    return written.get["rows"]
+    return found
 
 
 def daily_completeness(source: DataFrame, mart: DataFrame, keys: Sequence[str], today: date) -> DataFrame:

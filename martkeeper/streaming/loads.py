@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from martkeeper.operators.merge import union_batches, without_keys
 from martkeeper.operators.picks import last_per_key
@@ -16,24 +16,21 @@ from martkeeper.sources.published import Table
 from martkeeper.streaming.change_log import Changes, follow
 
 
-class EventStream:
-    """An event table under ``root`` that a stream of landed pages keeps current, late events included.
+def upsert_events(pages: DataFrame, root: str, every: timedelta | None = None) -> Table:
+    """Keep the table ``events`` under ``root`` current from a stream of landed pages, late events included.
 
     Each streamed row keeps the page and position that it came from, so that a page which arrives out of turn
-    can't undo a later one. Rows that the table started with have none.
+    can't undo a later one; rows that the table started with have none. What can't be loaded goes to ``quarantine``.
     """
+    events = Table(pages.sparkSession, f"{root}/events", f"{schemas.MAIL_EVENTS}, page_no bigint, pos int")
+    quarantine = Table(pages.sparkSession, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self.events = Table(spark, f"{root}/events", f"{schemas.MAIL_EVENTS}, page_no bigint, pos int")
-        self.quarantine = Table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    def publish(changes: Changes) -> None:
+        changes.where(IS_REJECT).append_to(quarantine)
+        changes.where(IS_EVENT).merge_into(events, ["id"], _latest_deliveries)
 
-    def run(self, pages: DataFrame, every: timedelta | None = None) -> None:
-        def publish(changes: Changes) -> None:
-            changes.where(IS_REJECT).append_to(self.quarantine)
-            changes.where(IS_EVENT).merge_into(self.events, ["id"], _latest_deliveries)
-
-        follow(checked_items(pages), self.root, publish, every)
+    follow(checked_items(pages), root, publish, every)
+    return events
 
 
 def _latest_deliveries(stored: DataFrame, arrived: DataFrame) -> DataFrame:

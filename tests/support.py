@@ -3,16 +3,20 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martkeeper.sources import schemas
+from martkeeper.sources.files import Folder
 
 
 def plain(value):
@@ -108,3 +112,28 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan by which ``result`` was actually computed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def area_under_roc(outcomes: Sequence[bool], scores: Sequence[float]) -> float:
+    """The chance that a true case scores above a false one, with ties counting half."""
+    hits = [score for outcome, score in zip(outcomes, scores) if outcome]
+    misses = [score for outcome, score in zip(outcomes, scores) if not outcome]
+    return sum((hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses) / (len(hits) * len(misses))
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at_publish(number: int) -> Iterator[None]:
+    """Kill the enclosed job when it has written the data of its ``number``-th table change but not published it."""
+    add_text, calls = Folder.add_text, count(1)
+
+    def add_or_stop(folder: Folder, name: str, text: str) -> None:
+        if next(calls) >= number:
+            raise Stop
+        add_text(folder, name, text)
+
+    with patch.object(Folder, "add_text", add_or_stop), pytest.raises(Stop):
+        yield
