@@ -6,6 +6,7 @@ are decoded to tuples of pairs, and numbers stay the text they were written as.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping
 from json.encoder import encode_basestring_ascii
 
@@ -75,14 +76,14 @@ def _all_pairs(pairs: tuple, found: list) -> list:
 
 def _typed_paths(pairs: tuple, prefix: str, found: set) -> set:
     for key, value in pairs:
-        found.add((_storable(prefix + key), as_type_name(value)))
+        found.add((prefix + key, _JSON_TYPES[type(value)]))
         if type(value) is tuple:
             _typed_paths(value, f"{prefix}{key}.", found)
     return found
 
 
-def _map_items(body: Column | str, convert: Callable, item_type: str) -> Column:
-    """``convert`` of every item; null unless the body is a whole JSON object with an ``items`` array."""
+def _from_items(body: Column | str, convert: Callable[[list], list], row_type: str) -> Column:
+    """``convert`` of the items; null unless the body is a whole JSON object with an ``items`` array."""
 
     def parse(text: str) -> list | None:
         try:
@@ -90,11 +91,15 @@ def _map_items(body: Column | str, convert: Callable, item_type: str) -> Column:
                 text, object_pairs_hook=tuple, parse_int=_Number, parse_float=_Number, parse_constant=_refuse
             )
             items = dict(answer).get("items") if type(answer) is tuple else None
-            return [convert(item) for item in items] if type(items) is list else None
+            return convert(items) if type(items) is list else None
         except (ValueError, RecursionError):
             return None
 
-    return parse_with(parse, body, f"array<{item_type}>")
+    return parse_with(parse, body, f"array<{row_type}>")
+
+
+def _map_items(body: Column | str, convert: Callable, item_type: str) -> Column:
+    return _from_items(body, lambda items: [convert(item) for item in items], item_type)
 
 
 def item_texts(body: Column | str) -> Column:
@@ -124,18 +129,21 @@ def item_entries(body: Column | str) -> Column:
     def entries(item) -> list | None:
         if type(item) is not tuple:
             return None
-        seen: dict[str, list] = {}
-        for key, value in _all_pairs(item, []):
-            seen.setdefault(_storable(key), []).append(value)
-        return [(key, as_json(values[-1]), len(values)) for key, values in seen.items()]
+        pairs = _all_pairs(item, [])
+        occurrences = Counter([key for key, _ in pairs])
+        return [(_storable(key), as_json(value), occurrences[key]) for key, value in dict(pairs).items()]
 
     return _map_items(body, entries, "array<struct<field string, value_json string, occurrences int>>")
 
 
-def item_paths(body: Column | str) -> Column:
-    """Every item as a list of its distinct dotted key paths with their JSON types."""
+def path_counts(body: Column | str) -> Column:
+    """How many of the items have each dotted key path with each JSON type. The item itself has a null path."""
 
-    def paths(item) -> list | None:
-        return sorted(_typed_paths(item, "", set())) if type(item) is tuple else None
+    def count(items: list) -> list:
+        counts = Counter()
+        for item in items:
+            if type(item) is tuple:
+                counts.update(_typed_paths(item, "", {(None, "object")}))
+        return [(path and _storable(path), json_type, number) for (path, json_type), number in counts.items()]
 
-    return _map_items(body, paths, "array<struct<path string, json_type string>>")
+    return _from_items(body, count, "struct<path string, json_type string, item_count int>")

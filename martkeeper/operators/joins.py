@@ -1,15 +1,17 @@
-"""Joins and expansions that a hot key can't pin to one task."""
+"""Joins and expansions that a hot key can't pin to one task. Null keys match nothing."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+MAX_BROADCAST_KEYS = 8_000_000
 _COPIES_PER_CHUNK = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key. Null keys match nothing.
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot partitions of
     ``rows``. It does the latter only when both sides come straight from the join's own shuffle and no later step
@@ -25,6 +27,28 @@ def _opaque(name: str) -> str:
     return f"CASE WHEN `{name}` IS NOT NULL THEN `{name}` END"
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key doesn't occur in ``others``. A key may be hot on either side."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is probably among ``wanted``, which is read twice.
+
+    Keys are compared by a fingerprint of eight bytes, so a count bounds their size. Up to ``MAX_BROADCAST_KEYS``
+    are broadcast and ``rows`` isn't shuffled at all; more are joined. No matching row is lost. A single
+    whole-number key is its own fingerprint, and for it no other row gets through either.
+    """
+    types = [rows.schema[key].dataType for key in keys]
+    fingerprint = ", ".join(f"CAST(`{key}` AS {kind.simpleString()})" for key, kind in zip(keys, types))
+    if len(keys) > 1 or not isinstance(types[0], IntegralType):
+        fingerprint = f"xxhash64({fingerprint})"
+
+    prints = wanted.dropna(subset=list(keys)).selectExpr(f"{fingerprint} AS _print")
+    prints = F.broadcast(prints) if prints.count() <= MAX_BROADCAST_KEYS else prints.distinct()
+    return lookup(rows.withColumn("_print", F.expr(fingerprint)), prints, ["_print"], "left_semi").drop("_print")
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Undo a counting aggregation: emit each row ``count`` times. A large count is shared among the tasks."""
     others = [name for name in rows.columns if name != count]

@@ -13,9 +13,10 @@ from martkeeper.sources.workspace import checkpoint
 _MIN_WIDTH_BITS, _MAX_WIDTH_BITS = 12, 20
 
 
-def trait_hasher(traits: str, occurrences: int) -> HashingTF:
-    """Hashes ``traits`` into ``_features``, in a space wide enough for as many distinct ones as ``occurrences``."""
-    bits = min(max(occurrences.bit_length(), _MIN_WIDTH_BITS), _MAX_WIDTH_BITS)
+def _hasher(cases: DataFrame, traits: str) -> HashingTF:
+    """Hashes ``traits`` into ``_features``, in a space with about twenty slots for each distinct one."""
+    (distinct,) = cases.selectExpr(f"explode(`{traits}`) AS trait").selectExpr("approx_count_distinct(trait)").first()
+    bits = min(max(distinct.bit_length() + 4, _MIN_WIDTH_BITS), _MAX_WIDTH_BITS)
     return HashingTF(inputCol=traits, outputCol="_features", numFeatures=2**bits)
 
 
@@ -29,12 +30,11 @@ def predict_probability(
     """
     label = F.expr(f"CAST(`{outcome}` AS int) AS _label")
     cases = checkpoint(past.groupBy(traits, label).agg(F.expr("count(*) AS _weight")))
-    sums = cases.selectExpr("sum(_weight) AS rows", "sum(_weight * _label) AS hits", f"sum(size(`{traits}`)) AS traits")
-    total, positive, occurrences = sums.fillna(0).first()
+    total, positive = cases.selectExpr("coalesce(sum(_weight), 0)", "coalesce(sum(_weight * _label), 0)").first()
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
 
-    hasher = trait_hasher(traits, occurrences)
+    hasher = _hasher(cases, traits)
     regression = LogisticRegression(
         featuresCol="_features",
         labelCol="_label",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.functions.times import instant
-from martkeeper.operators.joins import lookup
+from martkeeper.operators.joins import lookup, without_keys
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -16,11 +16,6 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda rows, batch: rows.unionByName(batch), batches)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key doesn't occur in ``others``. A key may be hot on either side."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
-
-
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the target's rows that have a key of the batch, and add the whole batch."""
     return union_batches(without_keys(target, batch, keys), batch)

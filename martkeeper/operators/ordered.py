@@ -19,30 +19,35 @@ class SortedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, which must not tie within a group."""
 
     sliced: DataFrame
+    slices: int
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SortedGroups":
         # The ranges come from a sample, so the checkpoint is what makes every reader see the same slices.
-        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(checkpoint(sliced), keys, order)
+        sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice")
 
+    def where(self, condition: str) -> "SortedGroups":
+        """Keep some rows for a further step, which then needn't repeat the earlier ones."""
+        return replace(self, sliced=checkpoint(self.sliced.where(condition)))
+
     def with_running_sum(self, name: str, value: Column, total: str | None = None) -> "SortedGroups":
         """Add the sum of the non-null ``value`` up to and including each row, and optionally the group's total."""
-        slices = Window.partitionBy(*self.keys)
+        group = Window.partitionBy(*self.keys)
         carried = (
             self.sliced.groupBy("_slice", *self.keys)
             .agg(F.sum(value).alias("_own"))
             .withColumns(
                 {
-                    "_through": F.sum("_own").over(slices.orderBy("_slice")),
-                    "_whole": F.sum("_own").over(slices),
-                    "_slices": F.count("*").over(slices),
+                    "_through": F.sum("_own").over(group.orderBy("_slice")),
+                    "_whole": F.sum("_own").over(group),
+                    "_slices": F.count("*").over(group),
                 }
             )
             .where("_slices > 1")
@@ -75,7 +80,7 @@ class SortedGroups:
         places = {name: f"_place_{index}" for index, name in enumerate(["_slice", *self.keys])}
         carries = F.broadcast(carried.select(*places, "_carry").withColumnsRenamed(places))
         same_place = F.expr(" AND ".join(f"`{name}` <=> {place}" for name, place in places.items()))
-        joined = self.sliced.withColumns(own).join(carries, same_place, "left")
+        joined = self.sliced.repartitionById(self.slices, "_slice").withColumns(own).join(carries, same_place, "left")
         return replace(self, sliced=joined.withColumns(whole).drop("_carry", *places.values()))
 
 

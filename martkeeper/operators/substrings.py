@@ -1,13 +1,16 @@
 """Which of many names occur in each of many texts, as plain substrings."""
 
 import json
+import re
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkeeper.operators.columns import with_computed_once
 from martkeeper.operators.joins import lookup
 
-MAX_INLINE_NAMES = 2_000
+MAX_INLINE_NAMES = 10_000
 _ANCHOR_LENGTH = 8
 
 
@@ -20,18 +23,38 @@ def with_names_in_text(
     no shuffle. More names are matched by a join, with the same result.
     """
     distinct = names.toDF("name").dropna().distinct()
-    few = sorted(name for (name,) in distinct.take(max_inline + 1))
+    few = {name for (name,) in distinct.take(max_inline + 1)}
     if len(few) <= max_inline:
-        texts = texts.withColumn("_candidates", F.from_json(F.lit(json.dumps(few)), "array<string>"))
-    else:
-        texts = texts.join(_candidates(texts, key, text, distinct), key, "left")
-    found = f"filter(coalesce(_candidates, array()), name -> contains(`{text}`, name))"
-    return texts.withColumn("names", F.expr(found)).drop("_candidates")
+        return with_computed_once(texts, names=_found_by_pattern(text, few))
+    found = F.expr(f"filter(coalesce(_candidates, array()), name -> contains(`{text}`, name))")
+    candidates = texts.join(_candidates(texts, key, text, distinct), key, "left")
+    return with_computed_once(candidates, names=found).drop("_candidates")
+
+
+def _found_by_pattern(text: str, names: set[str]) -> Column:
+    """One scan finds the longest name at every position; any other name there is a prefix of that one."""
+    prefixes = {name: [name[:end] for end in range(len(name) + 1) if name[:end] in names] for name in sorted(names)}
+    implied = F.from_json(F.lit(json.dumps(prefixes)), "map<string, array<string>>")
+    longest = F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(list(prefixes))}))")))
+    found = F.flatten(F.transform(longest, lambda name: F.try_element_at(implied, name)))
+    return F.coalesce(F.sort_array(F.array_distinct(found)), F.array())
+
+
+def _longest_of(names: list[str]) -> str:
+    """A pattern for the longest of some sorted names. It branches like a trie, so no character is tried twice."""
+    branches = [
+        re.escape(first) + _longest_of([name[1:] for name in group])
+        for first, group in groupby(filter(None, names), key=lambda name: name[0])
+    ]
+    if "" in names:
+        branches.append("")
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
 
 
 def _candidates(texts: DataFrame, key: str, text: str, names: DataFrame) -> DataFrame:
     """Per text, the names whose first few characters occur anywhere in it."""
-    anchored = names.groupBy(F.expr(f"left(name, {_ANCHOR_LENGTH}) AS anchor")).agg(F.expr("collect_list(name) AS names"))
+    anchor = F.expr(f"left(name, {_ANCHOR_LENGTH}) AS anchor")
+    anchored = names.groupBy(anchor).agg(F.expr("collect_list(name) AS names"))
     lengths = [length for (length,) in anchored.selectExpr("length(anchor)").distinct().collect()]
     pieces = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))")) for length in lengths]
     anchors = texts.select(key, F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor"))

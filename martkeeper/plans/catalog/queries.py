@@ -60,7 +60,7 @@ def dashboard_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def element_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements table, with lineage and soft deletes, after syncing export by export."""
     catalog = _new_catalog(spark, data_dir)
-    catalog.refresh(CatalogSource.over_folder(spark, data_dir))
+    catalog.sync(CatalogSource.over_folder(spark, data_dir))
     return catalog.elements.read()
 
 

@@ -6,7 +6,7 @@ be repeated, so the job can be stopped anywhere and started again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -14,8 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkeeper.operators.joins import lookup
-from martkeeper.operators.merge import merge_snapshot, purge_retired, union_batches, without_keys
+from martkeeper.operators.joins import lookup, without_keys
+from martkeeper.operators.merge import merge_snapshot, purge_retired, union_batches
 from martkeeper.plans import defaults
 from martkeeper.plans.catalog.dashboards import dashboard_snapshots
 from martkeeper.plans.catalog.elements import ELEMENT, all_elements, scan_elements
@@ -113,7 +113,13 @@ class Catalog:
     def refresh(self, source: CatalogSource) -> None:
         """Run all stages for every export after the last finished one, and log the tables' sizes after each."""
         finished = _date_of(self.refreshes)
-        statuses = source.statuses(finished + date.resolution if finished else date.min)
+        self.sync(source, finished + date.resolution if finished else date.min, after_each=self._log_refresh)
+
+    def sync(
+        self, source: CatalogSource, first: date = date.min, after_each: Callable[[date, str], None] | None = None
+    ) -> None:
+        """Run the stages that are still due for each export from ``first`` on; none if its roots don't resolve."""
+        statuses = source.statuses(first)
         snapshots = source.dashboard_snapshots(publishable(statuses))
         for day, status in statuses.items():
             if status == PUBLISHED:
@@ -123,7 +129,8 @@ class Catalog:
                 if day not in (_date_of(self.staged_elements), _date_of(self.elements)):
                     self.stage_elements(source, day, self.live_dashboards())
                 self.publish_elements()
-            self._log_refresh(day, status)
+            if after_each:
+                after_each(day, status)
 
     def sync_dashboards(self, source: CatalogSource, first: date = date.min, last: date = date.max) -> dict[date, str]:
         """Stage and publish the dashboards of each export from ``first`` to ``last``. Returns the exports' statuses."""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.functions.times import epoch_seconds, seconds_between
+from martkeeper.operators.joins import narrowed_to, without_keys
 from martkeeper.operators.picks import first_per_key
 from martkeeper.plans.mail.load import high_water_mark
-from martkeeper.plans.mail.pages import IS_EVENT, PLACE, checked_items, item_shapes
+from martkeeper.plans.mail.pages import IS_EVENT, PLACE, checked_items, path_counts
 from martkeeper.sources.workspace import checkpoint
 
 
@@ -18,10 +19,10 @@ def late_events(pages: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.expr("max(event_time) AS event_time"), F.expr("min(fetched_at) AS first_fetched_at"))
     )
+    mark = high_water_mark(stored).select("mark").scalar()
+    late = checkpoint(landed.withColumn("mark", mark).where("event_time < mark"))
     return (
-        landed.withColumn("mark", high_water_mark(stored).select("mark").scalar())
-        .where("event_time < mark")
-        .join(stored.select("id").distinct(), "id", "left_anti")
+        without_keys(late, narrowed_to(stored, late, ["id"]), ["id"])
         .withColumn("seconds_before_mark", F.floor(seconds_between("event_time", "mark")).cast("bigint"))
         .drop("mark")
     )
@@ -47,12 +48,14 @@ def poll_summary(pages: DataFrame) -> DataFrame:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Every key path and JSON type in the raw items, with its share of the items and when it was seen."""
-    # Each item also counts under a null path, which gives the total in the same pass.
     inventory = checkpoint(
-        item_shapes(pages)
-        .selectExpr("fetched_at", "inline(array_append(paths, NULL))")
+        path_counts(pages)
         .groupBy("path", "json_type")
-        .agg(F.expr("count(*) AS item_count"), F.expr("min(fetched_at) AS first_seen"), F.expr("max(fetched_at) AS last_seen"))
+        .agg(
+            F.expr("sum(item_count) AS item_count"),
+            F.expr("min(fetched_at) AS first_seen"),
+            F.expr("max(fetched_at) AS last_seen"),
+        )
     )
     items = inventory.where("path IS NULL").select("item_count").scalar()
     return inventory.where("path IS NOT NULL").select(

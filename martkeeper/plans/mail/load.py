@@ -2,24 +2,27 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkeeper.functions.times import epoch_seconds, instant, rfc2822_text, time_text
-from martkeeper.operators.merge import delete_insert, without_keys
+from martkeeper.operators.joins import without_keys
+from martkeeper.operators.merge import delete_insert
 from martkeeper.operators.picks import last_per_key
 from martkeeper.plans.mail.pages import EVENT_COLUMNS, IS_EVENT, IS_REJECT, PLACE, checked_items, normalized_events
 from martkeeper.sources import schemas
 from martkeeper.sources.exports import write_delimited
 from martkeeper.sources.inputs import read_parquet, spread
 from martkeeper.sources.published import Table
-from martkeeper.sources.workspace import checkpoint
+from martkeeper.sources.workspace import written
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = "page_no bigint, pos int, poll_id bigint, reason string, raw_text string"
 PAGE_SIZE = 300
+_LAST_PAGE = "last_page_no"
 
 
 def read_pages(spark: SparkSession, landing: str) -> DataFrame:
@@ -77,7 +80,10 @@ def export_text(events: DataFrame, folder: str) -> None:
 
 
 class EventStore:
-    """The event table under ``root``, with the staging and quarantine tables of its loads."""
+    """The event table under ``root``, with the staging and quarantine tables of its loads.
+
+    The table notes the last page that an incremental load has seen, so the next one parses only newer pages.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -86,40 +92,47 @@ class EventStore:
         self.quarantine = Table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def ingest(self, landing: str) -> None:
-        """Load the pages at ``landing`` incrementally. After a stop at any point, simply run it again."""
+        """Load the new pages at ``landing``, after publishing whatever a stopped load had staged."""
+        self.publish()
         self.stage_increment(landing)
         self.publish()
 
     def backfill(self, landing: str) -> None:
         """Load every valid item at ``landing``, whatever its time, in place of the stored rows of its id."""
-        self.staging.replace(normalized_events(read_pages(self.spark, landing)))
+        self.staging.replace(normalized_events(read_pages(self.spark, landing)), self.events.notes)
         self.publish()
 
     def stage_increment(self, landing: str) -> None:
-        """Replace the staging table with the next batch, and the quarantine with what kept polls out of it."""
-        items = checkpoint(checked_items(read_pages(self.spark, landing)))
-        self.quarantine_rejects(items)
-        if rejected := self.rejected_polls().count():
-            log.warning("%d polls are rejected; %s gives each one's reasons", rejected, self.quarantine.path)
-        self.staging.replace(incremental_batch(items, self.events.read()))
+        """If there are new pages, replace the staging table with their batch and quarantine their faults."""
+        pages = read_pages(self.spark, landing)
+        if _LAST_PAGE in self.events.notes:
+            pages = pages.where(F.col("page_no") > self.events.notes[_LAST_PAGE])
+        items = written(checked_items(pages))
+        last_page, faults = items.selectExpr("max(page_no)", f"count_if({IS_REJECT})").first()
+        if faults:
+            self.quarantine_rejects(items)
+            log.warning("%d faults keep their polls from loading; %s lists them", faults, self.quarantine.path)
+        if last_page is not None:
+            self.staging.replace(incremental_batch(items, self.events.read()), {_LAST_PAGE: last_page})
 
     def quarantine_rejects(self, items: DataFrame) -> None:
-        """Replace the quarantine with the bad pages and items among checked ``items``."""
-        self.quarantine.replace(items.where(IS_REJECT))
+        """Keep the bad pages and items among checked ``items``, once even if their pages are checked again."""
+        rejects = items.where(IS_REJECT).select(*PLACE, "poll_id", "reason", "raw_text")
+        self.quarantine.merge(rejects, ["page_no"], partial(delete_insert, keys=["page_no"]))
 
     def rejected_polls(self) -> DataFrame:
-        """The polls that the last load left out, with their reasons."""
+        """The polls that loads have left out, with their reasons."""
         reasons = F.expr("count(*) AS rejects"), F.expr("sort_array(collect_set(reason)) AS reasons")
         return self.quarantine.read().groupBy("poll_id").agg(*reasons)
 
     def publish(self) -> None:
         """Swap the staged rows in for the stored rows of their ids, all at once, and drop the staging table."""
         if self.staging.exists():
-            self.events.merge(self.staging.read(), ["id"], lambda stored, batch: delete_insert(stored, batch, ["id"]))
+            self.events.merge(self.staging.read(), ["id"], partial(delete_insert, keys=["id"]), self.staging.notes)
             self.staging.drop()
 
     def compact(self) -> DataFrame:
         """Rewrite the event table with one row per id. Returns the new rows with their former number of ``copies``."""
         counted = Table(self.spark, self.events.path, f"{schemas.MAIL_EVENTS}, copies bigint")
-        counted.replace(compacted(self.events.read()))
+        counted.replace(compacted(self.events.read()), self.events.notes)
         return counted.read()

@@ -86,7 +86,6 @@ def flattened_items(pages: DataFrame) -> DataFrame:
     return _unpacked(pages, json_items.item_entries).selectExpr(*PLACE, "inline(item)")
 
 
-def item_shapes(pages: DataFrame) -> DataFrame:
-    """The ``paths`` (dotted key path and JSON type) of every item that is an object."""
-    shapes = _unpacked(pages, json_items.item_paths).where("item IS NOT NULL")
-    return shapes.selectExpr(*PLACE, "fetched_at", "item AS paths")
+def path_counts(pages: DataFrame) -> DataFrame:
+    """Per page, dotted key ``path`` and ``json_type``, the ``item_count``. A null path counts all object items."""
+    return pages.where("status = 200").select("fetched_at", F.inline(json_items.path_counts("body")))

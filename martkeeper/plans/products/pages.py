@@ -1,12 +1,14 @@
-"""Stored fetches as listing and product pages. Every function but ``read_fetches`` works on a stream too."""
+"""Stored fetches as listing and product pages. The filters and parsers work on a stream too."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkeeper.functions.shop_html import listing_fields, product_fields
 from martkeeper.functions.text import in_domain, parse_price, url_host
+from martkeeper.operators.joins import narrowed_to
 from martkeeper.sources import schemas
 from martkeeper.sources.inputs import read_parquet, spread
+from martkeeper.sources.workspace import checkpoint
 
 IS_PAGE = "status = 200 AND html IS NOT NULL"
 LISTINGS_PATH = "/catalogue/"
@@ -32,7 +34,7 @@ def product_pages(fetches: DataFrame, origin: str) -> DataFrame:
 
 def pages_numbered(pages: DataFrame, chosen: DataFrame) -> DataFrame:
     """The ``pages`` whose ``seq`` is among ``chosen``. Choosing on narrow rows first saves parsing the losers."""
-    return pages.join(chosen.select("seq"), "seq", "left_semi")
+    return narrowed_to(pages, checkpoint(chosen.select("seq")), ["seq"])
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:

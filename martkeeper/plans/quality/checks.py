@@ -33,7 +33,13 @@ def missing_source_rows(source: DataFrame, mart: DataFrame, keys: Sequence[str],
     Both sides shrink to one row per key before their only shuffle, so a hot key costs the join nothing.
     """
     wanted = closed_days(source, today).groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    return repeat_rows(wanted.join(mart.select(*keys).distinct(), list(keys), "left_anti"), "_rows")
+    # Not an anti join, which the optimizer may move ahead of the aggregation.
+    missing = wanted.join(_present_keys(mart, keys), list(keys), "left").where("_present IS NULL")
+    return repeat_rows(missing.drop("_present"), "_rows")
+
+
+def _present_keys(mart: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return mart.select(*keys).distinct().withColumn("_present", F.lit(True))
 
 
 def save_violations(violations: DataFrame, details: Table) -> int:
@@ -48,9 +54,8 @@ def save_violations(violations: DataFrame, details: Table) -> int:
 def daily_completeness(source: DataFrame, mart: DataFrame, keys: Sequence[str], today: date) -> DataFrame:
     """Per closed ``report_date``, how many source rows and keys the mart lacks. It tells which days to rerun."""
     wanted = closed_days(source, today).groupBy("report_date", *keys).agg(F.expr("count(*) AS _rows"))
-    present = mart.select(*keys).distinct().withColumn("_present", F.lit(True))
     return (
-        lookup(wanted, present, keys)
+        lookup(wanted, _present_keys(mart, keys), keys)
         .groupBy("report_date")
         .agg(
             F.expr("sum(_rows) AS source_rows"),

@@ -37,11 +37,11 @@ def overlap_periods(records: DataFrame) -> DataFrame:
     swept = (
         SortedGroups.of(changes, ["id"], ["at"])
         .with_running_sum("live", F.col("change"))
+        .where("live >= 2 OR live - change >= 2")
         .with_running_sum("period", F.expr("IF(live >= 2 AND live - change < 2, 1, 0)"))
     )
     return (
-        swept.rows.where("live >= 2 OR live - change >= 2")
-        .groupBy("id", "period")
+        swept.rows.groupBy("id", "period")
         .agg(
             F.expr("min(at) AS overlap_start"),
             F.expr("max(at) FILTER (WHERE live < 2) AS overlap_end"),

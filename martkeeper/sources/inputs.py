@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,9 +35,9 @@ def read_landing(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan among all cores before costly parsing. A scan that has enough splits is left alone."""
+    """Share a scan among all cores, by a unique key, before costly parsing. One with enough splits is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, F.xxhash64(key))
 
 
 def warehouse_session(spark: SparkSession, data_dir: str, texts: Iterable[str | None]) -> SparkSession:

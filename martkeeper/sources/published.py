@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkeeper.operators.joins import lookup
+from martkeeper.operators.joins import narrowed_to
 from martkeeper.sources.files import Folder, OwnFolders
 
 
@@ -88,7 +88,7 @@ class Table:
         is read more than once and should be a staged or checkpointed table.
         """
         base = self._latest()
-        names = self._names_holding(base, batch.select(*keys).distinct())
+        names = self._names_holding(base, batch, keys)
         touched = [file for file in base.files if _name_of(file) in names]
         kept = [file for file in base.files if _name_of(file) not in names]
         self._write(base, kept, combine(self._read(base, touched), batch), notes)
@@ -111,11 +111,12 @@ class Table:
         used = {file.rsplit("/", 2)[-2] for file in self._latest().files}
         return [f"{self._data.path}/{name}" for name in sorted(self._data.names()) if name not in used]
 
-    def _names_holding(self, version: _Version, keys: DataFrame) -> set[str]:
+    def _names_holding(self, version: _Version, batch: DataFrame, keys: Sequence[str]) -> set[str]:
+        """Some of the version's own file names, found by scanning the key columns only."""
         if not version.files:
             return set()
-        stored = self._read(version, version.files).select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
-        found = lookup(stored, keys, keys.columns, "left_semi").select("_file").distinct()
+        stored = self._read(version, version.files).select(*keys, F.col("_metadata.file_name").alias("_file"))
+        found = narrowed_to(stored, batch, keys).select("_file").distinct()
         return {unquote(name) for (name,) in found.collect()}
 
     def _schema_of(self, version: _Version) -> StructType:

@@ -34,14 +34,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for wide rows of which later steps read only some columns."""
+    path = new_workspace(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def end_pass(rows: DataFrame, pass_no: int) -> DataFrame:
     """Cut the lineage after pass number ``pass_no`` (from 1) of a loop.
 
     A checkpoint inherits the size estimate of its plan, and estimates multiply through every self-join until
     planning stalls on the arithmetic. A written table has a true size, so one is used now and then.
     """
-    if pass_no % _PASSES_PER_TABLE:
-        return checkpoint(rows)
-    path = new_workspace(rows.sparkSession, "pass")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return checkpoint(rows) if pass_no % _PASSES_PER_TABLE else written(rows)

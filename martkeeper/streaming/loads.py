@@ -4,7 +4,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from martkeeper.operators.merge import union_batches, without_keys
+from martkeeper.operators.joins import without_keys
+from martkeeper.operators.merge import union_batches
 from martkeeper.operators.picks import last_per_key
 from martkeeper.plans import defaults
 from martkeeper.plans.mail.load import QUARANTINE_SCHEMA
