@@ -23,9 +23,9 @@ from martkeeper.plans.runs import queries as run_queries
 from martkeeper.plans.runs.alerts import alert_on_failed_tasks, alert_on_overdue_runs
 from martkeeper.session import build_session
 from martkeeper.sources import schemas
-from martkeeper.sources.inputs import read_landing, read_parquet
+from martkeeper.sources.inputs import read_landing
 from martkeeper.sources.outbox import Outbox
-from martkeeper.sources.published import Table
+from martkeeper.sources.published import Table, read_location
 from martkeeper.streaming import loads, mail_monitors, task_alerts
 
 log = logging.getLogger(__name__)
@@ -70,13 +70,13 @@ def run_assertions(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def alert_overdue_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Alert on the runs that have been going for too long."""
-    runs, tasks = read_parquet(spark, args.runs, schemas.DAG_RUNS), read_parquet(spark, args.tasks, schemas.TASK_RUNS)
+    runs, tasks = read_location(spark, args.runs, schemas.DAG_RUNS), read_location(spark, args.tasks, schemas.TASK_RUNS)
     alert_on_overdue_runs(runs, tasks, Outbox(spark, args.outbox), args.now, args.minutes)
 
 
 def alert_failed_tasks(spark: SparkSession, args: argparse.Namespace) -> None:
     """Alert on every failed task in a table."""
-    alert_on_failed_tasks(read_parquet(spark, args.tasks, schemas.TASK_RUNS), Outbox(spark, args.outbox))
+    alert_on_failed_tasks(read_location(spark, args.tasks, schemas.TASK_RUNS), Outbox(spark, args.outbox))
 
 
 def adopt_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,6 +84,13 @@ def adopt_table(spark: SparkSession, args: argparse.Namespace) -> None:
     Table(spark, args.target).start_from(args.source)
 
 
+def repack_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a published table into fewer files, and print the folders that it no longer needs."""
+    table = Table(spark, args.target)
+    table.repack()
+    print(*table.unused_folders(), sep="\n")
+
+
 def ingest_mail(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load landed mail pages from the high-water mark on."""
     store = EventStore(spark, args.target)
@@ -143,7 +150,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and print its first rows or write all of them."""
     query = REPORTS[args.name]
-    clock = {"now": args.now, "today": args.now.date(), "cutoff": args.now.date() - timedelta(weeks=1), "cursor": args.now}
+    today = args.now.date()
+    clock = {"now": args.now, "today": today, "cutoff": today - timedelta(weeks=1), "cursor": args.now}
     accepted = inspect.signature(query).parameters
     result = query(spark, args.data, **{name: value for name, value in clock.items() if name in accepted})
     if args.out:
@@ -161,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {
         "name": dict(choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s"),
         "job": dict(choices=sorted(STREAMS)),
-        "--data": dict(required=True, help="folder with one NAME.parquet per input table"),
+        "--data": dict(required=True, help="folder of the input tables"),
         "--source": dict(required=True, help="location to read"),
         "--landing": dict(required=True, help="folder of landed Parquet files"),
         "--target": dict(required=True, help="location of what the job keeps"),
@@ -191,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         alert_overdue_runs: "--runs --tasks --outbox --now --minutes",
         alert_failed_tasks: "--tasks --outbox",
         adopt_table: "--source --target",
+        repack_table: "--target",
         ingest_mail: "--landing --target",
         backfill_mail: "--landing --target",
         compact_mail: "--target",

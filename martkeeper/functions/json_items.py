@@ -129,8 +129,9 @@ def item_entries(body: Column | str) -> Column:
     def entries(item) -> list | None:
         if type(item) is not tuple:
             return None
-        pairs = _all_pairs(item, [])
-        occurrences = Counter([key for key, _ in pairs])
+        pairs, occurrences = _all_pairs(item, []), {}
+        for key, _ in pairs:
+            occurrences[key] = occurrences.get(key, 0) + 1
         return [(_storable(key), as_json(value), occurrences[key]) for key, value in dict(pairs).items()]
 
     return _map_items(body, entries, "array<struct<field string, value_json string, occurrences int>>")

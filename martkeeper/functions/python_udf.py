@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+_TEXTS_PER_CHUNK = 64
+
 
 def parse_with(parse: Callable[[str], object], text: Column | str, result_type: str) -> Column:
     """Apply ``parse`` to every non-null ``text``.
@@ -23,7 +25,9 @@ def parse_with(parse: Callable[[str], object], text: Column | str, result_type:
     arrow_type = to_arrow_type(spark_type)
 
     def parse_texts(texts: pa.Array) -> pa.Array:
-        results = (parse(value.as_py()) if value.is_valid else None for value in texts)
-        return pa.array(results, arrow_type, size=len(texts))
+        # Python objects are many times the size of their Arrow form, so only a few texts' results are held at once.
+        chunks = (texts.slice(start, _TEXTS_PER_CHUNK).to_pylist() for start in range(0, len(texts), _TEXTS_PER_CHUNK))
+        parts = [pa.array([None if one is None else parse(one) for one in chunk], arrow_type) for chunk in chunks]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(parse_texts, spark_type).asNondeterministic()(text)

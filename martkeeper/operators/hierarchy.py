@@ -53,7 +53,8 @@ def descendants(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Nodes are unique by scope and id, and a parent is looked for within the scope.
     """
     # Roots become the only nodes without a parent, so a path that ends without one has ended at a root.
-    cut = nodes.where("is_root OR parent_id IS NOT NULL").withColumn("parent_id", F.expr("IF(is_root, NULL, parent_id)"))
+    cut = nodes.where("is_root OR parent_id IS NOT NULL")
+    cut = cut.withColumn("parent_id", F.expr("IF(is_root, NULL, parent_id)"))
     paths = _climb(cut, scope, lap_cycles=False)[-1]
     return paths.where("above IS NULL").selectExpr(*scope, "id", "CAST(depth AS int) AS depth")
 

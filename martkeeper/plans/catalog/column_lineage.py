@@ -28,7 +28,7 @@ _KEYWORDS = (
 _NAME = rf"(?!(?:{_KEYWORDS})\b)[A-Z_]\w*+"
 _TABLE = rf"\b(?:FROM|JOIN)\s+([\w.]+)(?:\s+(?:AS\s+)?({_NAME}))?"
 _MENTION = rf"(?<![\w.])(?<!\bAS\s){_NAME}(?:\.\w++)*+(?:\.\*)?(?!\s*\()|^\*$"
-_ALIAS = rf"(?:\s+AS\s+\w+|(?<=[\w)])\s+{_NAME})$"
+_ALIAS = rf"(?:\s+AS\s+\w+|(?<=[\w)])(?<!\b(?:AND|ILIKE|LIKE|NOT|OR))\s+{_NAME})$"
 
 
 def _up_to_comma(depth: int) -> str:
@@ -137,7 +137,7 @@ def query_columns(query_marts: DataFrame) -> DataFrame:
     names, as in a join or filter. 'untraced', without columns, means that it may need further ones of the mart.
     """
     queries = checkpoint(query_marts).where("size(marts) > 0")
-    role = "CASE WHEN mart_column IS NULL THEN 'untraced' WHEN output_column IS NULL THEN 'supporting' ELSE 'output' END"
+    role = "IF(mart_column IS NULL, 'untraced', IF(output_column IS NULL, 'supporting', 'output'))"
     return (
         _followed(checkpoint(_mentions(queries)))
         .join(queries.select("query_id", "marts"), "query_id")

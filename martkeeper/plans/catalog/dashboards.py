@@ -16,7 +16,12 @@ def listed_dashboards(folders: DataFrame) -> DataFrame:
         folders.selectExpr("export_date", "id AS folder_id", "posexplode(dashboards) AS (pos, listed)")
         .where("listed.id IS NOT NULL")
         .selectExpr(
-            "export_date", "folder_id", "pos", "listed.id AS dashboard_id", "listed.title AS dashboard_name", "listed.owner"
+            "export_date",
+            "folder_id",
+            "pos",
+            "listed.id AS dashboard_id",
+            "listed.title AS dashboard_name",
+            "listed.owner",
         )
     )
 

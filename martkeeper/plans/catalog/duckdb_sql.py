@@ -111,6 +111,11 @@ SELECT folder_id, pos, dashboard_id, dashboard_name, creator, owner_status
 FROM listings SEMI JOIN latest_folders USING (export_date)
 """
 
+EMPLOYEE_DIRECTORY = """
+SELECT name, first(email ORDER BY email NULLS LAST) AS email, count(*) AS namesakes
+FROM employees WHERE active AND name IS NOT NULL GROUP BY name
+"""
+
 ELEMENT_SOURCES = f"""
 WITH RECURSIVE {_EXPORTS} SELECT dashboard_id, element_id, source, element_model, element_view FROM latest_elements
 """
@@ -120,6 +125,11 @@ WITH RECURSIVE {_EXPORTS}
 SELECT dashboard_id, element_id, sql_query_id, sql_error, element_uses_marts FROM latest_elements
 """
 
+ELEMENT_SQL_LOOKUP = f"""
+SELECT dashboard_id, element_id, sql_query_id, coalesce(sql_text, '') AS sql_text, sql_error
+FROM ({ELEMENT_MART_LINEAGE}) LEFT JOIN bi_queries ON query_id = sql_query_id AND NOT failed
+"""
+
 ELEMENT_SCAN_RESUME = f"""
 WITH RECURSIVE {_EXPORTS},
 staged AS (

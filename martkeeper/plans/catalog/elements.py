@@ -13,7 +13,9 @@ QUERY_ID = "coalesce(element.query_id, element.look.query.id)"
 
 def all_elements(dashboards: DataFrame) -> DataFrame:
     """One row per member of a dashboard's list, as the struct ``element`` at ``pos``."""
-    return dashboards.selectExpr("export_date", "id AS dashboard_id", "posexplode(dashboard_elements) AS (pos, element)")
+    return dashboards.selectExpr(
+        "export_date", "id AS dashboard_id", "posexplode(dashboard_elements) AS (pos, element)"
+    )
 
 
 def _by_source(look: str, query: str, filterables: str, none: str) -> str:
@@ -63,14 +65,17 @@ def change_log(dashboards: DataFrame) -> DataFrame:
         for earlier, later in zip(days, days[1:])
         for day in (earlier, later)
     ]
-    # Two rows per export date, and export_dates refuses an unreasonable number of those.
-    sides = F.broadcast(control_table(dashboards.sparkSession, roles, "export_date date, later_date date, is_new boolean"))
+    # This is broadcast: it has two rows per export date, whose number export_dates has checked.
+    sides = control_table(dashboards.sparkSession, roles, "export_date date, later_date date, is_new boolean")
     return (
         all_elements(dashboards)
         .where("element.id IS NOT NULL")
-        .join(sides, "export_date")
+        .join(F.broadcast(sides), "export_date")
         .groupBy("later_date", "dashboard_id", F.expr("element.id AS element_id"))
-        .agg(F.expr("min_by(element, IF(is_new, NULL, pos)) AS old"), F.expr("min_by(element, IF(is_new, pos, NULL)) AS new"))
+        .agg(
+            F.expr("min_by(element, IF(is_new, NULL, pos)) AS old"),
+            F.expr("min_by(element, IF(is_new, pos, NULL)) AS new"),
+        )
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             "later_date AS export_date",

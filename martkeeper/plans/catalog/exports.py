@@ -24,14 +24,14 @@ def export_dates(exports: DataFrame) -> list[date]:
 
 
 def load_json_exports(spark: SparkSession, folders_path: str, dashboards_path: str, root: str) -> tuple[Table, Table]:
-    """Read the JSON lines at the two paths into typed folder and dashboard tables under ``root``."""
+    """Read the JSON lines at the two paths into the tables ``bi_folders`` and ``bi_dashboards`` under ``root``."""
 
-    def load(path: str, name: str, schema: str) -> Table:
-        table = Table(spark, f"{root}/{name}", schema)
-        table.replace(read_json_lines(spark, path, schema).dropDuplicates(["export_date", "id"]))
+    def load(path: str, name: str) -> Table:
+        table = Table(spark, f"{root}/{name}", schemas.BY_TABLE[name])
+        table.replace(read_json_lines(spark, path, schemas.BY_TABLE[name]).dropDuplicates(["export_date", "id"]))
         return table
 
-    return load(folders_path, "folders", schemas.BI_FOLDERS), load(dashboards_path, "dashboards", schemas.BI_DASHBOARDS)
+    return load(folders_path, "bi_folders"), load(dashboards_path, "bi_dashboards")
 
 
 def export_inventory(folders: DataFrame, dashboards: DataFrame) -> DataFrame:

@@ -38,25 +38,7 @@ def subject_clusters(dashboard_ids: DataFrame, elements: DataFrame, subjects: in
     names = """concat(transform(element_uses_marts, name -> struct('mart' AS kind, name AS name)),
                       transform(array_compact(element_view), name -> struct('view' AS kind, name AS name)))"""
     reads = checkpoint(elements.selectExpr("dashboard_id", f"inline({names})").distinct())
-    # Names are folded into a fixed space before they are gathered, which bounds every dashboard's row.
-    slots = f"transform(array(name, lower(substring_index(name, '_', 1))), term -> pmod(hash(term), {_TERM_SPACE}))"
-    described = checkpoint(
-        reads.selectExpr("dashboard_id", f"explode({slots}) AS slot")
-        .groupBy("dashboard_id", "slot")
-        .agg(F.expr("int(log2(count(*))) * 2 + 1 AS weight"))
-        .groupBy("dashboard_id")
-        .agg(F.expr("flatten(collect_list(array_repeat(slot, weight))) AS terms"))
-        .sortWithinPartitions("dashboard_id")
-    )
-    if described.isEmpty():
-        assigned = described.selectExpr("dashboard_id", "0 AS cluster_id")
-    else:
-        stages = [
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=_TERM_SPACE),
-            Normalizer(inputCol="counts", outputCol="features"),
-            KMeans(k=subjects, seed=seed, predictionCol="cluster_id", tol=1e-2),
-        ]
-        assigned = checkpoint(Pipeline(stages=stages).fit(described).transform(described).select("dashboard_id", "cluster_id"))
+    assigned = _assign_clusters(reads, subjects, seed)
 
     readers = lookup(reads, assigned, ["dashboard_id"]).groupBy("cluster_id", "kind", "name").count()
     leading = top_per_key(readers, ["cluster_id", "kind"], [F.desc("count"), "name"], places=5)
@@ -69,3 +51,26 @@ def subject_clusters(dashboard_ids: DataFrame, elements: DataFrame, subjects: in
     clusters = labels.join(assigned.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size")), "cluster_id")
     placed = lookup(dashboard_ids.join(assigned, "dashboard_id", "left"), clusters, ["cluster_id"])
     return placed.select("dashboard_id", "cluster_id", "cluster_size", "top_marts", "top_views")
+
+
+def _assign_clusters(reads: DataFrame, subjects: int, seed: int) -> DataFrame:
+    # Terms are folded into a fixed space, and weighed by a logarithm, before they are gathered per dashboard.
+    # That bounds a dashboard's row however much it reads.
+    slots = f"transform(array(name, lower(substring_index(name, '_', 1))), term -> pmod(hash(term), {_TERM_SPACE}))"
+    described = checkpoint(
+        reads.selectExpr("dashboard_id", f"explode({slots}) AS slot")
+        .groupBy("dashboard_id", "slot")
+        .agg(F.expr("int(log2(count(*))) * 2 + 1 AS weight"))
+        .groupBy("dashboard_id")
+        .agg(F.expr("flatten(collect_list(array_repeat(slot, weight))) AS terms"))
+        .sortWithinPartitions("dashboard_id")
+    )
+    if described.isEmpty():
+        return described.selectExpr("dashboard_id", "0 AS cluster_id")
+    stages = [
+        HashingTF(inputCol="terms", outputCol="counts", numFeatures=_TERM_SPACE),
+        Normalizer(inputCol="counts", outputCol="features"),
+        KMeans(k=subjects, seed=seed, predictionCol="cluster_id", tol=1e-2),
+    ]
+    model = Pipeline(stages=stages).fit(described)
+    return checkpoint(model.transform(described).select("dashboard_id", "cluster_id"))

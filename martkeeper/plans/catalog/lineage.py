@@ -20,7 +20,8 @@ def marts_per_query(queries: DataFrame, marts: DataFrame) -> DataFrame:
     Many elements share a query, so its text is searched here, once, and never joined to them.
     """
     answered = with_computed_once(queries.where("NOT failed"), upper_sql=F.upper("sql_text"))
-    return with_names_in_text(answered, "query_id", "upper_sql", marts).selectExpr("query_id", "upper_sql", "names AS marts")
+    searched = with_names_in_text(answered, "query_id", "upper_sql", marts)
+    return searched.selectExpr("query_id", "upper_sql", "names AS marts")
 
 
 def with_tracked_query(elements: DataFrame, model: str) -> DataFrame:
@@ -28,12 +29,23 @@ def with_tracked_query(elements: DataFrame, model: str) -> DataFrame:
     return elements.withColumn("sql_query_id", F.when(F.array_contains("element_model", model), F.col("query_id")))
 
 
+def with_sql(elements: DataFrame, queries: DataFrame, model: str) -> DataFrame:
+    """Add ``sql_query_id``, that query's ``sql_text`` or else '', and ``sql_error`` if it couldn't be had."""
+    answers = queries.where("NOT failed").selectExpr("query_id AS sql_query_id", "coalesce(sql_text, '') AS sql_text")
+    return (
+        lookup(with_tracked_query(elements, model), answers, ["sql_query_id"])
+        .withColumn("sql_error", F.expr("sql_query_id IS NOT NULL AND sql_text IS NULL"))
+        .fillna("", ["sql_text"])
+    )
+
+
 def with_lineage(elements: DataFrame, query_marts: DataFrame, model: str) -> DataFrame:
     """Add ``sql_query_id``, ``sql_error`` if that query's SQL couldn't be had, and ``element_uses_marts``."""
     answers = query_marts.selectExpr("query_id AS sql_query_id", "marts")
     return (
         lookup(with_tracked_query(elements, model), answers, ["sql_query_id"])
-        .selectExpr("*", "sql_query_id IS NOT NULL AND marts IS NULL AS sql_error", "coalesce(marts, array()) AS element_uses_marts")
+        .withColumn("sql_error", F.expr("sql_query_id IS NOT NULL AND marts IS NULL"))
+        .withColumn("element_uses_marts", F.expr("coalesce(marts, array())"))
         .drop("marts")
     )
 

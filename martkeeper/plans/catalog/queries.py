@@ -26,7 +26,8 @@ def _marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _query_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.marts_per_query(spread(read_table(spark, data_dir, "bi_queries"), "query_id"), _marts(spark, data_dir))
+    queries = spread(read_table(spark, data_dir, "bi_queries"), "query_id")
+    return lineage.marts_per_query(queries, _marts(spark, data_dir))
 
 
 def _latest_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +35,13 @@ def _latest_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.with_lineage(_latest_elements(spark, data_dir), _query_marts(spark, data_dir), defaults.TRACKED_MODEL)
+    scanned = _latest_elements(spark, data_dir)
+    return lineage.with_lineage(scanned, _query_marts(spark, data_dir), defaults.TRACKED_MODEL)
 
 
 def _new_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     catalog = Catalog(spark, new_workspace(spark, "catalog"))
-    catalog.alerts.start_from(table_path(data_dir, "bi_alerts"))
+    catalog.alerts.start_from(table_path(spark, data_dir, "bi_alerts"))
     return catalog
 
 
@@ -116,11 +118,23 @@ def dashboard_creators(spark: SparkSession, data_dir: str, fallback: str = defau
     return dashboards.with_creators(listed, read_table(spark, data_dir, "employees"), fallback)
 
 
+def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address that each name resolves to. Where there are namesakes, a dashboard may get the wrong creator."""
+    return dashboards.employee_directory(read_table(spark, data_dir, "employees"))
+
+
 def element_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models and views behind each element of the latest export."""
     return _latest_elements(spark, data_dir).select(*ELEMENT, "source", "element_model", "element_view")
 
 
+def element_sql_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL behind each element of the latest export, to see why its lineage is what it is."""
+    answers = read_table(spark, data_dir, "bi_queries")
+    with_sql = lineage.with_sql(_latest_elements(spark, data_dir), answers, defaults.TRACKED_MODEL)
+    return with_sql.select(*ELEMENT, "sql_query_id", "sql_text", "sql_error")
+
+
 def element_mart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marts that each element of the latest export reads."""
     return _latest_lineage(spark, data_dir).select(*ELEMENT, "sql_query_id", "sql_error", "element_uses_marts")

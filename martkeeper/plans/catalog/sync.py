@@ -82,7 +82,8 @@ class CatalogSource:
 
     def dashboard_snapshots(self, days: Sequence[date]) -> DataFrame:
         """The dashboards under the roots on each of ``days``. One walk of the tree serves them all."""
-        return checkpoint(dashboard_snapshots(export_of(self.folders, *days), self.employees, self.roots, self.fallback))
+        folders = export_of(self.folders, *days)
+        return checkpoint(dashboard_snapshots(folders, self.employees, self.roots, self.fallback))
 
     def elements(self, day: date, dashboards: DataFrame | None = None, skip: DataFrame | None = None) -> DataFrame:
         """The day's elements with their lineage: those on ``dashboards``, if given, whose id isn't in ``skip``."""
@@ -105,7 +106,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.dashboards = Table(spark, f"{root}/dashboards", f"{_DASHBOARD}, {_STAMPS}")
         self.elements = Table(spark, f"{root}/elements", f"{_ELEMENT}, {_STAMPS}")
-        self.alerts = Table(spark, f"{root}/alerts", schemas.BI_ALERTS)
+        self.alerts = Table(spark, f"{root}/bi_alerts", schemas.BI_ALERTS)
         self.staged_dashboards = Table(spark, f"{root}/staged_dashboards", _DASHBOARD)
         self.staged_elements = Table(spark, f"{root}/staged_elements", f"{_ELEMENT}, export_date date")
         self.refreshes = Table(spark, f"{root}/refreshes", _REFRESH)
@@ -180,9 +181,10 @@ class Catalog:
         return True
 
     def _log_refresh(self, day: date, status: str) -> None:
+        state = "IF(replaced_at IS NULL, 'live', 'retired')"
         kinds = union_batches(
-            self.dashboards.read().selectExpr("IF(replaced_at IS NULL, 'live_dashboards', 'retired_dashboards') AS kind"),
-            self.elements.read().selectExpr("IF(replaced_at IS NULL, 'live_elements', 'retired_elements') AS kind"),
+            self.dashboards.read().selectExpr(f"{state} || '_dashboards' AS kind"),
+            self.elements.read().selectExpr(f"{state} || '_elements' AS kind"),
             self.alerts.read().selectExpr("'alerts_left' AS kind"),
         )
         counted = "live_dashboards", "retired_dashboards", "live_elements", "retired_elements", "alerts_left"

@@ -31,7 +31,8 @@ def late_events(pages: DataFrame, stored: DataFrame) -> DataFrame:
 def poll_summary(pages: DataFrame) -> DataFrame:
     """Per poll: its pages and items, how many events it was the first to bring, and the latest of those."""
     lag = (F.floor(epoch_seconds("fetched_at")) - epoch_seconds("event_time")).cast("bigint")
-    items = checkpoint(checked_items(pages, with_content=False).select(*PLACE, "poll_id", "reason", "id", lag.alias("lag")))
+    items = checked_items(pages, with_content=False)
+    items = checkpoint(items.select(*PLACE, "poll_id", "reason", "id", lag.alias("lag")))
     fetched = items.groupBy("poll_id").agg(
         F.expr("count_if(coalesce(pos, 0) = 0) AS pages"),
         F.expr("count_if(pos IS NULL AND reason IS NOT NULL) AS bad_pages"),

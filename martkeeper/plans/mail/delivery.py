@@ -29,6 +29,7 @@ def mail_events(events: DataFrame) -> DataFrame:
 
 def message_lifecycle(events: DataFrame) -> DataFrame:
     """One delivery record per mail: when it first reached each milestone, its failures, and how it ended."""
+    status = "CASE WHEN delivered_at IS NOT NULL THEN 'delivered' WHEN failures > 0 THEN 'failed' ELSE 'unknown' END"
     return (
         mail_events(events)
         .groupBy(*MAIL)
@@ -36,10 +37,7 @@ def message_lifecycle(events: DataFrame) -> DataFrame:
             *(F.expr(f"min(IF(event = '{name}', event_time, NULL)) AS {name}_at") for name in _MILESTONES),
             F.expr("count(DISTINCT IF(event IN ('failed', 'rejected'), id, NULL)) AS failures"),
         )
-        .withColumn(
-            "status",
-            F.expr("CASE WHEN delivered_at IS NOT NULL THEN 'delivered' WHEN failures > 0 THEN 'failed' ELSE 'unknown' END"),
-        )
+        .withColumn("status", F.expr(status))
     )
 
 
@@ -71,8 +69,8 @@ def domain_deliverability(events: DataFrame) -> DataFrame:
     outcomes = ["delivered", "failed", "complained"]
     return (
         events.where(F.col("event").isin(outcomes))
-        .withColumn("day", F.expr("CAST(event_time AS date)"))
-        .select(address_domain(first_address("recipient")).alias("domain"), F.expr("day - weekday(day) AS week_start"), "event", "id")
+        .withColumns({"domain": address_domain(first_address("recipient")), "day": F.expr("CAST(event_time AS date)")})
+        .selectExpr("domain", "day - weekday(day) AS week_start", "event", "id")
         .where("domain IS NOT NULL")
         .distinct()
         .groupBy("domain", "week_start")
@@ -122,17 +120,19 @@ def heavy_recipients(events: DataFrame, share: float = 0.005) -> DataFrame:
     if share - cutoff < 3.5 / _TRACKED_NAMES:
         raise ValueError(f"the sketches are too coarse for a share of {share}")
     names = (
-        events.select(first_address("recipient").alias("address"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        events.select(first_address("recipient").alias("address"))
         .where("address IS NOT NULL")
-        .withColumn("domain", address_domain("address"))
+        .withColumns({"domain": address_domain("address"), "group": F.spark_partition_id() % _SKETCH_GROUPS})
         .unpivot("group", ["address", "domain"], "kind", "name")
     )
+    # No more than 1 / cutoff names can reach the cutoff, so twice as many leave none out.
+    commonest = f"approx_top_k_estimate(sketch, {int(2 / cutoff)})"
     return (
         names.groupBy("kind", "group")
         .agg(F.expr(f"approx_top_k_accumulate(name, {_TRACKED_NAMES}) AS sketch"), F.expr("count(*) AS events"))
         .groupBy("kind")
         .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_NAMES}) AS sketch"), F.expr("sum(events) AS events"))
-        .selectExpr("kind", "events", f"inline(approx_top_k_estimate(sketch, {int(2 / cutoff)})) AS (name, approx_rows)")
+        .selectExpr("kind", "events", f"inline({commonest}) AS (name, approx_rows)")
         .where(f"name IS NOT NULL AND approx_rows >= {cutoff} * events")
         .drop("events")
     )

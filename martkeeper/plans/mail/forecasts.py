@@ -67,17 +67,21 @@ def volume_forecast(events: DataFrame, cutoff: date, types: Sequence[str], weeks
         calendar.join(hourly, ["event", "hour"], "left")
         .selectExpr("event", "hour", "coalesce(volume, 0) AS actual", "floor(hour / 24) AS day")
         .where(F.col("day") >= first_day)
-        .withColumns({"past": F.expr("IF(hour < 0, actual, NULL)"), "clock": F.expr("pmod(hour, 24)"), "weekday": F.expr("pmod(day, 7)")})
+        .selectExpr("event", "hour", "actual", "pmod(hour, 24) AS clock", "pmod(day, 7) AS weekday")
         .repartition("event")
     )
-    for _ in range(2):
-        hours = hours.withColumns(
-            {
-                "day_level": F.avg("past").over(Window.partitionBy("event", "weekday")),
-                "clock_level": F.avg("past").over(Window.partitionBy("event", "clock")),
-                "level": F.avg("past").over(Window.partitionBy("event")),
-            }
-        ).withColumn("expected", F.expr("coalesce(try_divide(coalesce(day_level, level) * clock_level, level), 0D)"))
-        hours = hours.withColumn("past", F.expr("IF(hour < 0, least(actual, expected + 3 * sqrt(expected) + 1), NULL)"))
+    fitted = _with_expected(_with_expected(hours, "actual"), "least(actual, expected + 3 * sqrt(expected) + 1)")
     hour_start = F.timestamp_add("HOUR", "hour", instant(cutoff)).alias("hour_start")
-    return hours.where("hour >= 0").select("event", hour_start, "actual", "expected")
+    return fitted.where("hour >= 0").select("event", hour_start, "actual", "expected")
+
+
+def _with_expected(hours: DataFrame, volume: str) -> DataFrame:
+    """Set ``expected`` from the ``volume`` of the hours before the cutoff: weekday level times time-of-day share."""
+    past = F.expr(f"IF(hour < 0, {volume}, NULL)")
+    levels = {
+        "level": F.avg(past).over(Window.partitionBy("event")),
+        "weekday_level": F.avg(past).over(Window.partitionBy("event", "weekday")),
+        "clock_level": F.avg(past).over(Window.partitionBy("event", "clock")),
+    }
+    expected = "coalesce(try_divide(coalesce(weekday_level, level) * clock_level, level), 0D)"
+    return hours.withColumns(levels).withColumn("expected", F.expr(expected))

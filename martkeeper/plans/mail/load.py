@@ -14,9 +14,9 @@ from martkeeper.operators.picks import last_per_key
 from martkeeper.plans.mail.pages import EVENT_COLUMNS, IS_EVENT, IS_REJECT, PLACE, checked_items, normalized_events
 from martkeeper.sources import schemas
 from martkeeper.sources.exports import write_delimited
-from martkeeper.sources.inputs import read_parquet, spread
-from martkeeper.sources.published import Table
-from martkeeper.sources.workspace import written
+from martkeeper.sources.inputs import spread
+from martkeeper.sources.published import Table, read_location
+from martkeeper.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ _LAST_PAGE = "last_page_no"
 
 
 def read_pages(spark: SparkSession, landing: str) -> DataFrame:
-    return spread(read_parquet(spark, landing, schemas.MAIL_PAGES), "page_no")
+    return spread(read_location(spark, landing, schemas.MAIL_PAGES), "page_no")
 
 
 def high_water_mark(events: DataFrame) -> DataFrame:
@@ -87,9 +87,9 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.events = Table(spark, f"{root}/events", schemas.MAIL_EVENTS)
-        self.staging = Table(spark, f"{root}/staging", schemas.MAIL_EVENTS)
-        self.quarantine = Table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+        self.events = Table(spark, f"{root}/mail_events", schemas.MAIL_EVENTS)
+        self.staging = Table(spark, f"{root}/mail_staging", schemas.MAIL_EVENTS)
+        self.quarantine = Table(spark, f"{root}/mail_quarantine", QUARANTINE_SCHEMA)
 
     def ingest(self, landing: str) -> None:
         """Load the new pages at ``landing``, after publishing whatever a stopped load had staged."""
@@ -99,7 +99,7 @@ class EventStore:
 
     def backfill(self, landing: str) -> None:
         """Load every valid item at ``landing``, whatever its time, in place of the stored rows of its id."""
-        self.staging.replace(normalized_events(read_pages(self.spark, landing)), self.events.notes)
+        self.staging.replace(normalized_events(read_pages(self.spark, landing)))
         self.publish()
 
     def stage_increment(self, landing: str) -> None:
@@ -107,13 +107,13 @@ class EventStore:
         pages = read_pages(self.spark, landing)
         if _LAST_PAGE in self.events.notes:
             pages = pages.where(F.col("page_no") > self.events.notes[_LAST_PAGE])
-        items = written(checked_items(pages))
-        last_page, faults = items.selectExpr("max(page_no)", f"count_if({IS_REJECT})").first()
-        if faults:
-            self.quarantine_rejects(items)
-            log.warning("%d faults keep their polls from loading; %s lists them", faults, self.quarantine.path)
-        if last_page is not None:
-            self.staging.replace(incremental_batch(items, self.events.read()), {_LAST_PAGE: last_page})
+        with scratch_table(checked_items(pages)) as items:
+            last_page, faults = items.selectExpr("max(page_no)", f"count_if({IS_REJECT})").first()
+            if faults:
+                self.quarantine_rejects(items)
+                log.warning("%d faults keep their polls from loading; %s lists them", faults, self.quarantine.path)
+            if last_page is not None:
+                self.staging.replace(incremental_batch(items, self.events.read()), {_LAST_PAGE: last_page})
 
     def quarantine_rejects(self, items: DataFrame) -> None:
         """Keep the bad pages and items among checked ``items``, once even if their pages are checked again."""
@@ -134,5 +134,5 @@ class EventStore:
     def compact(self) -> DataFrame:
         """Rewrite the event table with one row per id. Returns the new rows with their former number of ``copies``."""
         counted = Table(self.spark, self.events.path, f"{schemas.MAIL_EVENTS}, copies bigint")
-        counted.replace(compacted(self.events.read()), self.events.notes)
+        counted.replace(compacted(self.events.read()))
         return counted.read()

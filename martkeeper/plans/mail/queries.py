@@ -18,26 +18,26 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.read_pages(spark, table_path(data_dir, "mail_pages"))
+    return load.read_pages(spark, table_path(spark, data_dir, "mail_pages"))
 
 
 def _new_store(spark: SparkSession, data_dir: str) -> load.EventStore:
     store = load.EventStore(spark, new_workspace(spark, "mail"))
-    store.events.start_from(table_path(data_dir, "mail_events"))
+    store.events.start_from(table_path(spark, data_dir, "mail_events"))
     return store
 
 
 def mail_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after one incremental load of the landed pages."""
     store = _new_store(spark, data_dir)
-    store.ingest(table_path(data_dir, "mail_pages"))
+    store.ingest(table_path(spark, data_dir, "mail_pages"))
     return store.events.read()
 
 
 def mail_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after reloading all landed events, whatever their time."""
     store = _new_store(spark, data_dir)
-    store.backfill(table_path(data_dir, "mail_pages"))
+    store.backfill(table_path(spark, data_dir, "mail_pages"))
     return store.events.read()
 
 

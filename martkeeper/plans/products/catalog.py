@@ -29,7 +29,8 @@ def product_table(spark: SparkSession, path: str) -> Table:
 
 def apply_pages(stored: DataFrame | None, parsed: DataFrame) -> DataFrame:
     """The products after ``parsed`` pages, in any order. A page without a name, price or images leaves the older."""
-    updates = parsed.selectExpr("link", "seq", "name", "price_raw", "IF(size(images) > 0, images, NULL) AS images", "parameters")
+    supplied_images = "IF(size(images) > 0, images, NULL) AS images"
+    updates = parsed.selectExpr("link", "seq", "name", "price_raw", supplied_images, "parameters")
     derived = {"price": parse_price("price_raw"), "images": F.expr("coalesce(images, array())")}
     return upsert_documents(stored, updates, "link", "seq").withColumns(derived)
 

@@ -31,7 +31,10 @@ def reachable_pages(fetches: DataFrame, origin: str, seeds: Sequence[str] | None
     listings = checkpoint(first_per_key(parse_listings(pages.where(on_a_chain), origin), PAGE, ["seq"]))
 
     steps = listings.select(
-        "crawl_date", F.col("url").alias("id"), next_url(seed).alias("next_id"), (seed == F.col("url")).alias("is_start")
+        "crawl_date",
+        F.col("url").alias("id"),
+        next_url(seed).alias("next_id"),
+        (seed == F.col("url")).alias("is_start"),
     )
     linked = (
         listings.join(follow_chains(steps, ["crawl_date"]).withColumnRenamed("id", "url"), PAGE)
@@ -51,6 +54,8 @@ def frontier(fetches: DataFrame, origin: str) -> DataFrame:
         .distinct()
     )
     tried = fetches.groupBy(*PAGE).agg(
-        F.expr("count(*) AS attempts"), F.expr("max_by(status, seq) AS last_status"), F.expr(f"any({IS_PAGE}) AS fetched")
+        F.expr("count(*) AS attempts"),
+        F.expr("max_by(status, seq) AS last_status"),
+        F.expr(f"any({IS_PAGE}) AS fetched"),
     )
     return linked.join(tried, PAGE, "left").where("fetched IS NOT TRUE").drop("fetched").fillna(0, ["attempts"])

@@ -28,5 +28,7 @@ def attach_results(products: DataFrame, fetches: DataFrame) -> DataFrame:
             F.expr("any(requested) AS requested"),
         )
         .withColumn("stored", F.expr("filter(listed, image -> image.path IS NOT NULL)"))
-        .selectExpr("link", "IF(requested, stored.url, listed.url) AS images", "IF(requested, stored.path, NULL) AS image_paths")
+        .selectExpr(
+            "link", "IF(requested, stored.url, listed.url) AS images", "IF(requested, stored.path, NULL) AS image_paths"
+        )
     )

@@ -7,7 +7,8 @@ from martkeeper.functions.shop_html import listing_fields, product_fields
 from martkeeper.functions.text import in_domain, parse_price, url_host
 from martkeeper.operators.joins import narrowed_to
 from martkeeper.sources import schemas
-from martkeeper.sources.inputs import read_parquet, spread
+from martkeeper.sources.inputs import spread
+from martkeeper.sources.published import read_location
 from martkeeper.sources.workspace import checkpoint
 
 IS_PAGE = "status = 200 AND html IS NOT NULL"
@@ -16,7 +17,7 @@ PRODUCTS_PATH = "/product/"
 
 
 def read_fetches(spark: SparkSession, path: str) -> DataFrame:
-    return spread(read_parquet(spark, path, schemas.SITE_FETCHES), "seq")
+    return spread(read_location(spark, path, schemas.SITE_FETCHES), "seq")
 
 
 def allowed_pages(fetches: DataFrame, domain: str) -> DataFrame:

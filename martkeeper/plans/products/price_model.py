@@ -3,59 +3,72 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from martkeeper.functions.text import parse_price
 from martkeeper.sources.workspace import checkpoint
 
+# With this many weights, the normal equations fit the model in a single pass over any number of products.
 _MODEL_TERMS = 512
-_MIN_PRODUCTS_PER_TERM = 2
 _RIDGE = 1.5
 _EVERY_PRODUCT = ""
 
-# A term is a word of the name or a parameter with its text. A positive number is a measure instead: its term is
-# the parameter's name alone, and its logarithm comes along as the size.
-_TERMS = rf"""array_distinct(concat(
-    array(struct('{_EVERY_PRODUCT}' AS term, double(NULL) AS size)),
-    transform(regexp_extract_all(lower(coalesce(name, '')), r'\pL+', 0), word -> struct(word AS term, NULL AS size)),
-    transform(tidy, pair -> IF(try_cast(pair.value AS double) BETWEEN 1e-30 AND 1e30,
-                               struct(pair.name || ' #' AS term, ln(try_cast(pair.value AS double)) AS size),
-                               struct(concat_ws(' = ', pair.name, coalesce(pair.value, '')) AS term, NULL AS size)))))"""
-_TIDY_PARAMETERS = r"""transform(parameters, pair -> struct(
-    lower(regexp_replace(pair.name, r'(?U)^\s+|\s+$', '')) AS name,
-    lower(regexp_replace(pair.value, r'(?U)^\s+|\s+$', '')) AS value))"""
+
+def _term(name: Column, size: Column | None = None) -> Column:
+    return F.struct(name.alias("term"), F.lit(size).cast("double").alias("size"))
+
+
+def _parameter_term(parameter: Column) -> Column:
+    """A parameter with its text; or, if that is a positive number, the parameter alone with the logarithm as size."""
+    name, text = (F.lower(F.regexp_replace(parameter[part], r"(?U)^\s+|\s+$", "")) for part in ("name", "value"))
+    number = parse_price(text)
+    measure = _term(F.concat(name, F.lit(" #")), F.ln(number))
+    return F.when(number.between(1e-30, 1e30), measure).otherwise(_term(F.concat_ws(" = ", name, text)))
+
+
+def _terms() -> Column:
+    """What the model may know of a product: the words of its name, and its parameters."""
+    words = F.expr(rf"array_append(regexp_extract_all(lower(coalesce(name, '')), r'\pL+', 0), '{_EVERY_PRODUCT}')")
+    from_words = F.transform(words, lambda word: _term(word))
+    return F.array_distinct(F.concat(from_words, F.transform("parameters", _parameter_term)))
+
+
+def _commonest_terms(training: DataFrame) -> list[Row]:
+    """The first is the term that every product has. A term of a single product says nothing about others."""
+    return (
+        training.selectExpr("inline(terms)")
+        .groupBy("term")
+        .agg(F.expr("count(*) AS products"), F.expr("avg(size) AS usual_size"))
+        .where(f"products > 1 OR term = '{_EVERY_PRODUCT}'")
+        .orderBy(F.desc("products"), "term")
+        .take(_MODEL_TERMS)
+    )
+
+
+def _size_above_usual(measure: Row) -> Column:
+    """Zero for a product that doesn't state the measure."""
+    own = F.get(F.filter("terms", lambda term: term["term"] == measure.term), 0)
+    return F.coalesce(own["size"] - measure.usual_size, F.lit(0.0))
 
 
 def estimate_prices(products: DataFrame, test_every: int = 5) -> DataFrame:
     """Give every product an ``estimate``, by ridge regression of the log price on the most common terms.
 
     Products without a positive price are 'unpriced'. Of the others, those whose ``seq`` divides by ``test_every``
-    are held out as 'test', to show how good the estimates are; the model learns from the 'train' rest.
+    are held out as 'test', to show how good the estimates are; the model learns from the 'train' rest. With
+    nothing to learn from, every estimate is 1.
     """
     split = f"CASE WHEN price IS NULL THEN 'unpriced' WHEN seq % {test_every:d} = 0 THEN 'test' ELSE 'train' END"
-    described = checkpoint(
-        products.withColumns({"price": F.expr("IF(price > 0, price, NULL)"), "tidy": F.expr(_TIDY_PARAMETERS)})
-        .selectExpr("link", f"{split} AS split", "price", f"{_TERMS} AS terms")
-    )
+    described = products.withColumns({"price": F.expr("IF(price > 0, price, NULL)"), "terms": _terms()})
+    described = checkpoint(described.selectExpr("link", f"{split} AS split", "price", "terms"))
     is_training = "split = 'train' AND price < double('infinity')"
-    vocabulary = (
-        described.where(is_training)
-        .selectExpr("inline(terms)")
-        .groupBy("term")
-        .agg(F.expr("count(*) AS products"), F.expr("avg(size) AS usual_size"))
-        .where(f"products >= {_MIN_PRODUCTS_PER_TERM} OR term = '{_EVERY_PRODUCT}'")
-        .orderBy(F.desc("products"), "term")
-        .take(_MODEL_TERMS)
-    )
+    vocabulary = _commonest_terms(described.where(is_training))
     if not vocabulary:
         return described.selectExpr("link", "split", "price", "1D AS estimate")
 
-    # A product that doesn't state a measure counts as being of the usual size.
-    sizes = {
-        f"size_{index}": F.coalesce(F.get("terms.size", (F.array_position("terms.term", entry.term) - 1).cast("int")) - entry.usual_size, F.lit(0.0))
-        for index, entry in enumerate(vocabulary)
-        if entry.usual_size is not None
-    }
+    measures = [entry for entry in vocabulary if entry.usual_size is not None]
+    sizes = {f"size_{index}": _size_above_usual(measure) for index, measure in enumerate(measures)}
     rows = described.withColumns({"words": F.col("terms.term"), "label": F.ln("price"), **sizes})
     stages = [
         CountVectorizerModel.from_vocabulary([entry.term for entry in vocabulary], "words", "present", binary=True),

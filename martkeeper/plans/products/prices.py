@@ -17,7 +17,8 @@ def price_changes(parsed: DataFrame) -> DataFrame:
         SortedGroups.of(priced, ["link"], ["seq"])
         .with_previous("old_price", F.col("new_price"))
         .rows.where("new_price <> old_price")
-        .selectExpr("seq", "link", "fetched_at", "old_price", "new_price", "try_divide(new_price, old_price) AS price_ratio")
+        .select("seq", "link", "fetched_at", "old_price", "new_price")
+        .withColumn("price_ratio", F.try_divide("new_price", "old_price"))
     )
 
 
@@ -40,6 +41,11 @@ def category_prices(fetches: DataFrame, origin: str) -> DataFrame:
         .agg(F.expr("count(url) AS products"))
         .join(ranges, category, "left")
         .selectExpr(
-            *category, "products", "coalesce(count, 0) AS priced", "min AS min_price", "median AS median_price", "max AS max_price"
+            *category,
+            "products",
+            "coalesce(count, 0) AS priced",
+            "min AS min_price",
+            "median AS median_price",
+            "max AS max_price",
         )
     )

@@ -9,7 +9,7 @@ from martkeeper.sources.workspace import new_workspace
 
 
 def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.read_fetches(spark, table_path(data_dir, "site_fetches"))
+    return pages.read_fetches(spark, table_path(spark, data_dir, "site_fetches"))
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +26,15 @@ def _latest_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after loading every stored crawl."""
-    products = catalog.load_crawls(spark, table_path(data_dir, "site_fetches"), new_workspace(spark, "products"))
+    products = catalog.load_crawls(spark, table_path(spark, data_dir, "site_fetches"), new_workspace(spark, "products"))
     return products.read().select(*catalog.PRODUCT_COLUMNS)
 
 
+def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that all fetched product pages add up to, including those that no listing links any more."""
+    return catalog.apply_pages(None, _every_product_page(spark, data_dir)).select(*catalog.PRODUCT_COLUMNS)
+
+
 def allowed_site_pages(spark: SparkSession, data_dir: str, domain: str = SHOP_DOMAIN) -> DataFrame:
     """The fetched pages of the shop's domain and subdomains."""
     return pages.allowed_pages(read_table(spark, data_dir, "site_fetches"), domain).select("seq", "url", "host", "html")
@@ -43,7 +48,8 @@ def listing_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_next_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched listing's page numbers and the URL of its next page."""
-    return _listings(spark, data_dir).select("seq", "url", "current_page", "total_pages", pages.next_url().alias("next_url"))
+    listings = _listings(spark, data_dir).withColumn("next_url", pages.next_url())
+    return listings.select("seq", "url", "current_page", "total_pages", "next_url")
 
 
 def reachable_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:

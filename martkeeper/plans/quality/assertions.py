@@ -38,8 +38,8 @@ def outcome_of(warehouse: SparkSession, sql_text: str | None) -> str:
 def run_assertions(warehouse: SparkSession, assertions: Sequence[Row]) -> list[dict]:
     """A record in ``OUTCOME_SCHEMA`` for every assertion, whatever becomes of the others."""
 
-    def judge(assertion: Row) -> dict:
+    def evaluate_one(assertion: Row) -> dict:
         outcome = outcome_of(warehouse, assertion.sql_text)
         return dict(entry_no=assertion.entry_no, check_name=assertion.name, outcome=outcome, passed=outcome == "passed")
 
-    return run_side_by_side(warehouse, judge, assertions)
+    return run_side_by_side(warehouse, evaluate_one, assertions)

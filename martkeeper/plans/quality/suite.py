@@ -59,7 +59,9 @@ class QualitySuite:
         """Count every check's violations, without writing or alerting."""
         return self._verdicts(today, lambda violations, _: violations.count())
 
-    def run(self, today: date, details_root: str, outbox: Outbox, mention: str = defaults.TEAM_MENTION) -> list[Verdict]:
+    def run(
+        self, today: date, details_root: str, outbox: Outbox, mention: str = defaults.TEAM_MENTION
+    ) -> list[Verdict]:
         """Run every check, keep a details table under ``details_root`` for each that fails, and alert on it."""
 
         def save(violations: DataFrame, name: str) -> int:
@@ -79,7 +81,7 @@ class QualitySuite:
         return QualitySuite(self.warehouse, rules).run(today, details_root, outbox, mention)
 
     def _verdicts(self, today: date, measure: Callable[[DataFrame, str], int]) -> list[Verdict]:
-        def judge(check: tuple[Rule, str]) -> Verdict:
+        def evaluate_one(check: tuple[Rule, str]) -> Verdict:
             rule, error_type = check
             details = rule.mart_name + DETAILS_SUFFIXES[error_type]
             try:
@@ -90,7 +92,7 @@ class QualitySuite:
             return Verdict(rule.mart_name, error_type, found > 0, found, details if found else None)
 
         checks = [(rule, error_type) for rule in self.rules for error_type in DETAILS_SUFFIXES]
-        return run_side_by_side(self.warehouse, judge, checks)
+        return run_side_by_side(self.warehouse, evaluate_one, checks)
 
     def _violations(self, rule: Rule, error_type: str, today: date) -> DataFrame:
         keys = rule.keys
@@ -112,7 +114,7 @@ def quality_alerts(verdicts: DataFrame, mention: str) -> DataFrame:
     """One alert (kind, subject, message) per failed check."""
     is_duplicates = F.col("error_type") == DUPLICATES
     finding = F.when(is_duplicates, "holds repeated keys").otherwise("lacks rows of its source")
-    message = F.format_string("%s: mart %s %s. The keys are in %s.", F.lit(mention), "mart_name", finding, "details_table")
+    message = F.format_string("%s: mart %s %s; see %s.", F.lit(mention), "mart_name", finding, "details_table")
     return verdicts.where("is_error").select(
         F.when(is_duplicates, "duplicates").otherwise("missing_data").alias("kind"),
         F.col("mart_name").alias("subject"),

@@ -63,4 +63,5 @@ def overdue_risk(runs: DataFrame, cutoff: date, threshold: timedelta) -> DataFra
     )
     past = finished.where(F.col("end_date") < instant(cutoff))
     later = finished.where(F.col("start_date") >= instant(cutoff))
-    return predict_probability(past, later, "traits", "overdue", "risk", prior_spread=0.4).select(*RUN, "overdue", "risk")
+    scored = predict_probability(past, later, "traits", "overdue", "risk", prior_spread=0.4)
+    return scored.select(*RUN, "overdue", "risk")

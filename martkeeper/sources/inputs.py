@@ -1,4 +1,4 @@
-"""Input tables: a data folder holds one ``NAME.parquet`` file or folder per table."""
+"""Input tables: a data folder holds each as the file or folder ``NAME.parquet``, or as a published table ``NAME``."""
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,22 +11,21 @@ from pyspark.sql.types import StructType
 
 from martkeeper.sources import schemas
 from martkeeper.sources.files import Folder
+from martkeeper.sources.published import is_published, read_location
 
 _SUFFIX = ".parquet"
 MAX_CONTROL_ROWS = 100_000
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}{_SUFFIX}"
-
-
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table of the data folder lies. A published table supersedes plain Parquet of the same name."""
+    path = f"{str(data_dir).rstrip('/')}/{name}"
+    return path if is_published(spark, path) else path + _SUFFIX
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of the data folder, with its declared schema if it has one."""
-    return read_parquet(spark, table_path(data_dir, name), schemas.BY_TABLE.get(name))
+    return read_location(spark, table_path(spark, data_dir, name), schemas.BY_TABLE.get(name))
 
 
 def read_landing(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
@@ -54,15 +53,17 @@ def warehouse_session(spark: SparkSession, data_dir: str, texts: Iterable[str |
     session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
 
     words = {word for text in texts if text for word in re.findall(r"\w+", text.lower())}
-    tables = {entry.removesuffix(_SUFFIX) for entry in Folder(spark, data_dir).names() if entry.endswith(_SUFFIX)}
-    for name in sorted(tables & words):
-        read_table(session, data_dir, name).createTempView(name)
+    entries = set(Folder(spark, data_dir).names())
+    for name in sorted(words):
+        if name + _SUFFIX in entries or (name in entries and is_published(spark, f"{data_dir}/{name}")):
+            read_table(session, data_dir, name).createTempView(name)
     return session
 
 
 def read_query(spark: SparkSession, sql_text: str) -> DataFrame:
     """The result of a user's query. In parentheses only a query parses, so a command can't run by mistake."""
-    return spark.sql(f"(\n{sql_text.rstrip().rstrip(';')}\n)")
+    query = re.sub(r";(?:\s|--[^\n']*+)*+\Z", "", sql_text)
+    return spark.sql(f"(\n{query}\n)")
 
 
 def control_rows(rows: DataFrame, what: str) -> list[Row]:

@@ -31,12 +31,14 @@ class Table:
     """A published table at ``path``, with one writer at a time.
 
     With a declared ``schema``, rows are conformed to it on writing and a missing table reads as empty.
-    ``notes`` are small JSON values published with the rows; jobs keep their progress in them.
+    ``notes`` are small JSON values published with the rows; jobs keep their progress in them. A note lasts
+    until it is overwritten, or the table is emptied or dropped.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._ddl = schema
         self._declared = StructType.fromDDL(schema) if schema else None
         self._versions = Folder(spark, f"{self.path}/versions")
         self._data = OwnFolders(spark, f"{self.path}/data")
@@ -54,11 +56,10 @@ class Table:
         return self._read(version, version.files)
 
     def start_from(self, path: str) -> "Table":
-        """Make the plain Parquet table at ``path`` the first version, in place. Its files are never changed."""
+        """Make the table at ``path`` the first version, in place. Its files are never changed."""
         if self.exists():
             raise FileExistsError(f"there already is a table at {self.path}")
-        reader = self.spark.read.schema(self._declared) if self._declared else self.spark.read
-        rows = reader.parquet(path)
+        rows = read_location(self.spark, path, self._ddl)
         files = _files_of(rows)
         if any("=" in file.rsplit("/", 2)[-2] for file in files):
             # Partition values live in folder names, which a list of files doesn't keep.
@@ -93,10 +94,14 @@ class Table:
         kept = [file for file in base.files if _name_of(file) not in names]
         self._write(base, kept, combine(self._read(base, touched), batch), notes)
 
+    def repack(self) -> None:
+        """Rewrite the same rows into fewer files, after many small appends or merges."""
+        self.replace(self.read())
+
     def truncate(self) -> None:
         """Empty the table, and remove the data that this object wrote."""
         base = self._latest()
-        self._publish(base, [], self._schema_of(base), None)
+        self._publish(_Version(base.number), [], self._schema_of(base), None)
         self._data.remove_own()
 
     def drop(self) -> None:
@@ -142,7 +147,7 @@ class Table:
         self._publish(base, [*kept, *_files_of(written)], written.schema, notes)
 
     def _publish(self, base: _Version, files: list[str], schema: StructType, notes: Mapping | None) -> None:
-        self._add(_Version(base.number + 1, True, files, schema.jsonValue(), dict(notes or {})))
+        self._add(_Version(base.number + 1, True, files, schema.jsonValue(), {**base.notes, **(notes or {})}))
 
     def _add(self, version: _Version) -> None:
         self._versions.add_text(_version_file(version.number), json.dumps(asdict(version)))
@@ -160,6 +165,17 @@ class Table:
         return _Version(**json.loads(self._versions.read_text(name)))
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).holds("versions")
+
+
+def read_location(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a published table, or plain Parquet."""
+    if not path.endswith(".parquet") and is_published(spark, path):
+        return Table(spark, path, schema).read()
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 

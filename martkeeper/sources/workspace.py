@@ -1,10 +1,14 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkeeper.sources.files import OwnFolders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PASSES_PER_TABLE = 8
 
@@ -34,9 +38,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for wide rows of which later steps read only some columns."""
-    path = new_workspace(rows.sparkSession, "rows")
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` as Parquet for the length of a block: for wide rows of which each step reads only some columns."""
+    scratch = OwnFolders(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        yield _written(rows, scratch.new())
+    finally:
+        scratch.remove_own()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -47,4 +59,6 @@ def end_pass(rows: DataFrame, pass_no: int) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and estimates multiply through every self-join until
     planning stalls on the arithmetic. A written table has a true size, so one is used now and then.
     """
-    return checkpoint(rows) if pass_no % _PASSES_PER_TABLE else written(rows)
+    if pass_no % _PASSES_PER_TABLE:
+        return checkpoint(rows)
+    return _written(rows, new_workspace(rows.sparkSession, "pass"))

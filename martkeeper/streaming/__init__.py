@@ -1,5 +1,5 @@
-"""Jobs that keep tables current from streams. None drops a late row, and none depends on the order of arrival.
+"""Jobs that keep tables current from streams. Late rows count, and the order of arrival doesn't matter.
 
-Each job takes a streaming DataFrame and a ``root`` for its tables and its progress. By default it works through
-what has arrived and returns; with ``every`` it keeps running at that interval.
+Each job takes a streaming DataFrame and a ``root`` of its own for its tables and its progress. By default it works
+through what has arrived and returns; with ``every`` it keeps running at that interval.
 """

@@ -18,13 +18,14 @@ from martkeeper.streaming.change_log import Changes, follow
 
 
 def upsert_events(pages: DataFrame, root: str, every: timedelta | None = None) -> Table:
-    """Keep the table ``events`` under ``root`` current from a stream of landed pages, late events included.
+    """Keep the table ``mail_events`` under ``root`` current from a stream of landed pages, late events included.
 
     Each streamed row keeps the page and position that it came from, so that a page which arrives out of turn
-    can't undo a later one; rows that the table started with have none. What can't be loaded goes to ``quarantine``.
+    can't undo a later one; rows that the table started with have none. What can't be loaded is set aside in
+    ``mail_quarantine``.
     """
-    events = Table(pages.sparkSession, f"{root}/events", f"{schemas.MAIL_EVENTS}, page_no bigint, pos int")
-    quarantine = Table(pages.sparkSession, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    events = Table(pages.sparkSession, f"{root}/mail_events", f"{schemas.MAIL_EVENTS}, page_no bigint, pos int")
+    quarantine = Table(pages.sparkSession, f"{root}/mail_quarantine", QUARANTINE_SCHEMA)
 
     def publish(changes: Changes) -> None:
         changes.where(IS_REJECT).append_to(quarantine)

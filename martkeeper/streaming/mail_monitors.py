@@ -1,7 +1,8 @@
 """Continuous reports over a stream of mail events.
 
-No watermark is set, since an event may come days late and must still count. Where a report needs to recognise a
-repeated event, the stream's state store remembers the keys; everything else that accumulates lives in the tables.
+Where a report must recognise a repeated event, the stream's state store remembers the keys; everything else that
+accumulates lives in the tables. An event may come days late, so by default no key is ever forgotten. A ``horizon``
+bounds that state with a watermark, at the price of ignoring events that come later still.
 """
 
 from datetime import timedelta
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkeeper.functions.text import first_address
-from martkeeper.functions.times import floor_time, interval
+from martkeeper.functions.times import epoch_seconds, floor_time, interval
 from martkeeper.operators.merge import union_batches
 from martkeeper.plans.mail.delivery import MAIL, with_mail_keys
 from martkeeper.sources.published import Table
@@ -18,17 +19,41 @@ from martkeeper.streaming.change_log import Changes, derive, follow
 
 HALF_HOUR = timedelta(minutes=30)
 
-
-def count_by_window(events: DataFrame, root: str, width: timedelta = HALF_HOUR, every: timedelta | None = None) -> Table:
+_COUNT = "window_start timestamp_ntz, event string, event_count bigint"
+_FINDING = "message_id string, address string, accepted_at timestamp_ntz, delivered_at timestamp_ntz"
+_SESSION = (
+    "address string, session_start timestamp_ntz, session_end timestamp_ntz, open_count bigint, click_count bigint"
+)
+_VIOLATION = (
+    "id string, copies bigint, conflicting boolean, first_event_time timestamp_ntz, last_event_time timestamp_ntz"
+)
+
+
+def _without_repeats(rows: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
+    if horizon is None:
+        return rows.dropDuplicates()
+    # A watermark needs a timestamp with a zone.
+    zoned = rows.withColumn("_time", F.timestamp_seconds(epoch_seconds(time)))
+    return zoned.withWatermark("_time", f"{horizon.total_seconds():f} seconds").dropDuplicates().drop("_time")
+
+
+def count_by_window(
+    events: DataFrame,
+    root: str,
+    width: timedelta = HALF_HOUR,
+    horizon: timedelta | None = None,
+    every: timedelta | None = None,
+) -> Table:
     """Keep the number of distinct events per period and type."""
-    counts = Table(events.sparkSession, f"{root}/counts", "window_start timestamp_ntz, event string, event_count bigint")
-    first_sightings = events.select(floor_time("event_time", width).alias("window_start"), "event", "id").dropDuplicates()
+    counts = Table(events.sparkSession, f"{root}/counts", _COUNT)
+    sightings = events.select(floor_time("event_time", width).alias("window_start"), "event", "id")
+    first_sightings = _without_repeats(sightings, "window_start", horizon).drop("id")
 
     def add(stored: DataFrame, sighted: DataFrame) -> DataFrame:
         both = union_batches(stored, sighted.selectExpr("window_start", "event", "1L AS event_count"))
         return both.groupBy("window_start", "event").agg(F.expr("sum(event_count) AS event_count"))
 
-    follow(first_sightings.drop("id"), root, lambda changes: changes.merge_into(counts, ["window_start"], add), every)
+    follow(first_sightings, root, lambda changes: changes.merge_into(counts, ["window_start"], add), every)
     return counts
 
 
@@ -39,15 +64,14 @@ def watch_undelivered(
 
     A finding is withdrawn when a timely delivery turns up late.
     """
-    finding = "message_id string, address string, accepted_at timestamp_ntz, delivered_at timestamp_ntz"
-    mails = Table(events.sparkSession, f"{root}/mails", f"{finding}, latest_at timestamp_ntz")
-    findings = Table(events.sparkSession, f"{root}/undelivered", finding)
+    mails = Table(events.sparkSession, f"{root}/mails", f"{_FINDING}, latest_at timestamp_ntz")
+    findings = Table(events.sparkSession, f"{root}/undelivered", _FINDING)
 
     # Other events only move the clock. They share a null key, and shrink to one row before any shuffle.
-    counts = "event IN ('accepted', 'delivered') AND message_id IS NOT NULL AND address IS NOT NULL"
+    matters = "event IN ('accepted', 'delivered') AND message_id IS NOT NULL AND address IS NOT NULL"
     milestones = with_mail_keys(events).selectExpr(
-        *(f"IF({counts}, {key}, NULL) AS {key}" for key in MAIL),
-        *(f"IF({counts} AND event = '{name}', event_time, NULL) AS {name}_at" for name in ("accepted", "delivered")),
+        *(f"IF({matters}, {key}, NULL) AS {key}" for key in MAIL),
+        *(f"IF({matters} AND event = '{name}', event_time, NULL) AS {name}_at" for name in ("accepted", "delivered")),
         "event_time AS latest_at",
     )
 
@@ -56,8 +80,9 @@ def watch_undelivered(
         return union_batches(stored, arrived).groupBy(*MAIL).agg(*map(F.expr, times))
 
     def overdue(known: DataFrame) -> DataFrame:
-        clock, deadline = known.selectExpr("max(latest_at)").scalar(), F.col("accepted_at") + interval(patience)
-        return known.where((deadline < clock) & F.coalesce(F.col("delivered_at") > deadline, F.lit(True)))
+        clock = known.selectExpr("max(latest_at)").scalar()
+        deadline = F.col("accepted_at") + interval(patience)
+        return known.where(deadline < F.least("delivered_at", clock))
 
     def publish(changes: Changes) -> None:
         changes.merge_into(mails, MAIL, earliest)
@@ -67,22 +92,26 @@ def watch_undelivered(
     return findings
 
 
-def track_sessions(events: DataFrame, root: str, gap: timedelta = HALF_HOUR, every: timedelta | None = None) -> Table:
+def track_sessions(
+    events: DataFrame,
+    root: str,
+    gap: timedelta = HALF_HOUR,
+    horizon: timedelta | None = None,
+    every: timedelta | None = None,
+) -> Table:
     """Keep each address's reading sessions: its opens and clicks, until a pause of more than ``gap``."""
-    schema = "address string, session_start timestamp_ntz, session_end timestamp_ntz, open_count bigint, click_count bigint"
-    sessions = Table(events.sparkSession, f"{root}/sessions", schema)
+    sessions = Table(events.sparkSession, f"{root}/sessions", _SESSION)
     readings = (
         events.where("event IN ('opened', 'clicked')")
         .select("id", first_address("recipient").alias("address"), "event", "event_time")
         .where("address IS NOT NULL")
-        .dropDuplicates()
-        .selectExpr(
-            "address",
-            "event_time AS session_start",
-            "event_time AS session_end",
-            "IF(event = 'opened', 1L, 0L) AS open_count",
-            "IF(event = 'clicked', 1L, 0L) AS click_count",
-        )
+    )
+    instants = _without_repeats(readings, "event_time", horizon).selectExpr(
+        "address",
+        "event_time AS session_start",
+        "event_time AS session_end",
+        "IF(event = 'opened', 1L, 0L) AS open_count",
+        "IF(event = 'clicked', 1L, 0L) AS click_count",
     )
 
     def extend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -94,7 +123,7 @@ def track_sessions(events: DataFrame, root: str, gap: timedelta = HALF_HOUR, eve
         pieces = pieces.withColumn("after_pause", F.col("session_start") > reached + interval(gap))
         return _fused(pieces.withColumn("part", F.count_if("after_pause").over(in_time)))
 
-    follow(readings, root, lambda changes: changes.merge_into(sessions, ["address"], extend), every)
+    follow(instants, root, lambda changes: changes.merge_into(sessions, ["address"], extend), every)
     return sessions
 
 
@@ -106,15 +135,17 @@ def _fused(pieces: DataFrame) -> DataFrame:
 
 def watch_duplicates(events: DataFrame, root: str, every: timedelta | None = None) -> Table:
     """Keep the ids that came more than once, and whether their rows are plain copies or ``conflicting``."""
-    times = "first_event_time timestamp_ntz, last_event_time timestamp_ntz"
-    ledger = Table(events.sparkSession, f"{root}/ids", f"id string, copies bigint, conflicting boolean, {times}, digest binary")
-    violations = Table(events.sparkSession, f"{root}/violations", f"id string, copies bigint, conflicting boolean, {times}")
+    ledger = Table(events.sparkSession, f"{root}/ids", f"{_VIOLATION}, digest binary")
+    violations = Table(events.sparkSession, f"{root}/violations", _VIOLATION)
     # The time is compared apart from the digest, since JSON would cut it to milliseconds.
     content = F.to_json(F.struct(*events.drop("id", "event_time").columns))
-    sightings = events.select(
+    sightings = events.withColumn("digest", F.unhex(F.sha2(content, 256))).selectExpr(
         "id",
-        *map(F.expr, ["1L AS copies", "false AS conflicting", "event_time AS first_event_time", "event_time AS last_event_time"]),
-        F.unhex(F.sha2(content, 256)).alias("digest"),
+        "1L AS copies",
+        "false AS conflicting",
+        "event_time AS first_event_time",
+        "event_time AS last_event_time",
+        "digest",
     )
 
     def tally(stored: DataFrame, arrived: DataFrame) -> DataFrame:

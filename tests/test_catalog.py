@@ -60,8 +60,12 @@ def exports(tmp_path_factory) -> str:
             *[dashboard(3, "d1", moving, *odd_elements)] * 2,
             dashboard(3, "d2", dict(id="unlisted", query_id="own")),
         ],
-        bi_queries=[("own", "from orders_daily", False), ("of look", "from crmxleads", False), ("failed", "orders", True)],
-        check_config=[dict(entry_no=1, kind="mart", name=name) for name in ("ORDERS_DAILY", "ORDERS", "orders", "CRM_LEADS")],
+        bi_queries=[
+            ("own", "from orders_daily", False), ("of look", "from crmxleads", False), ("failed", "orders", True)
+        ],
+        check_config=[
+            dict(entry_no=1, kind="mart", name=name) for name in ("ORDERS_DAILY", "ORDERS", "orders", "CRM_LEADS")
+        ],
         employees=[
             (1, "Ann", "z@corp.example", True),
             (2, "Ann", "ann@corp.example", True),
@@ -165,10 +169,13 @@ def test_several_roots_are_united_and_must_all_resolve(spark, exports):
 
 def test_json_exports_keep_null_apart_from_empty(spark, tmp_path):
     day = '"export_date": "2024-01-01"'
-    line = f'{{"id": "007", {day}, "dashboards": [{{"id": "1", "owner": null}}, {{"title": " é ", "owner": {{}}}}, null]}}\n'
+    members = '[{"id": "1", "owner": null}, {"title": " é ", "owner": {}}, null]'
+    line = f'{{"id": "007", {day}, "dashboards": {members}}}\n'
     (tmp_path / "folders.json").write_text(line * 2)
     (tmp_path / "dashboards.json").write_text(f'{{"id": "1", {day}}}\n{{"id": "2", {day}, "dashboard_elements": []}}\n')
-    folders, dashboards = load_json_exports(spark, f"{tmp_path}/folders.json", f"{tmp_path}/dashboards.json", f"{tmp_path}/out")
+    folders, dashboards = load_json_exports(
+        spark, f"{tmp_path}/folders.json", f"{tmp_path}/dashboards.json", f"{tmp_path}/out"
+    )
 
     assert_rows(folders.read().select("dashboards.owner"), [([None, (None, None), None],)])
     inventory = export_inventory(folders.read(), dashboards.read()).select("id", "child_ids", "child_titles")
@@ -176,7 +183,9 @@ def test_json_exports_keep_null_apart_from_empty(spark, tmp_path):
 
 
 def query_marts(spark, texts, marts):
-    answered = table(spark, "query_id string, sql_text string, failed boolean", [(str(n), t, False) for n, t in enumerate(texts)])
+    answered = table(
+        spark, "query_id string, sql_text string, failed boolean", [(str(n), t, False) for n, t in enumerate(texts)]
+    )
     return lineage.marts_per_query(answered, table(spark, "name string", [(name,) for name in marts]))
 
 
@@ -186,30 +195,37 @@ def test_a_partial_match_is_never_whole(spark):
     assert_rows(found, [("0", "ORDERS"), ("2", "A.B(\\E")])
 
 
+COLUMN_LINEAGE = [
+    (
+        "select a, coalesce(b, f(c, 'x, d')) as e, count(*) n, g + 1 from mart.sales -- , h\n where k > 1 order by e",
+        {"A<SALES.A", "E<SALES.B", "E<SALES.C", "_4<SALES.G", "supporting SALES.K"},
+    ),
+    (
+        'SELECT s."A", stock.b FROM "SALES" s LEFT JOIN stock ON s.id = stock.item JOIN raw.other o ON o.z = s.id',
+        {"A<SALES.A", "B<STOCK.B", "supporting SALES.ID", "supporting STOCK.ITEM"},
+    ),
+    (
+        "with one as (select sum(t.a) as n, t.b from sales as t), two as (select * from one) select n as x from two",
+        {"X<SALES.A", "supporting SALES.B"},
+    ),
+    ("with sales as (select * from mart.sales where old) select a from sales", {"A<SALES.A", "supporting SALES.OLD"}),
+    ("select a as x from sales union all select b from stock", {"X<SALES.A", "X<STOCK.B"}),
+    ("select * from sales", {"*<SALES.*"}),
+    ("select a and b, case when c then 1 end d from sales", {"_1<SALES.A", "_1<SALES.B", "D<SALES.C"}),
+    ("select a from sales_daily where note = 'stock'", set()),
+    ("select a from sales join stock using (id)", {"untraced SALES", "untraced STOCK"}),
+    ("select a from (select b as a from sales) s", {"untraced SALES"}),
+]
+
+
 def test_column_lineage(spark):
-    cases = {
-        "select a, coalesce(b, f(c, 'x, d')) as e, count(*) n, g + 1 from mart.sales -- , h\n where k > 1 order by e": {
-            "A<SALES.A", "E<SALES.B", "E<SALES.C", "_4<SALES.G", "supporting SALES.K",
-        },
-        'SELECT s."A", stock.b FROM "SALES" s LEFT JOIN stock ON s.id = stock.item JOIN raw.other o ON o.z = s.id': {
-            "A<SALES.A", "B<STOCK.B", "supporting SALES.ID", "supporting STOCK.ITEM",
-        },
-        "with one as (select sum(t.a) as total, t.b from sales as t), two as (select * from one) select total as x from two": {
-            "X<SALES.A", "supporting SALES.B",
-        },
-        "with sales as (select * from mart.sales where old) select a from sales": {"A<SALES.A", "supporting SALES.OLD"},
-        "select a as x from sales union all select b from stock": {"X<SALES.A", "X<STOCK.B"},
-        "select * from sales": {"*<SALES.*"},
-        "select a from sales_daily where note = 'stock'": set(),
-        "select a from sales join stock using (id)": {"untraced SALES", "untraced STOCK"},
-        "select a from (select b as a from sales) s": {"untraced SALES"},
-    }
-    found = {text: set() for text in cases}
-    for query_id, columns in column_lineage.query_columns(query_marts(spark, cases, ["SALES", "STOCK"])).collect():
+    texts, expected = zip(*COLUMN_LINEAGE)
+    found = [set() for _ in texts]
+    for query_id, columns in column_lineage.query_columns(query_marts(spark, texts, ["SALES", "STOCK"])).collect():
         for role, output, mart, column in columns:
             label = f"{output}<" if role == "output" else f"{role} "
-            found[list(cases)[int(query_id)]].add(label + ".".join(filter(None, [mart, column])))
-    assert found == cases
+            found[int(query_id)].add(label + ".".join(filter(None, [mart, column])))
+    assert found == list(expected)
 
 
 def test_column_lineage_finds_every_summed_column_of_the_sample(spark, sample):
@@ -226,11 +242,20 @@ def test_column_lineage_finds_every_summed_column_of_the_sample(spark, sample):
 
 def test_clusters_recover_planted_subjects(spark):
     areas = ["FIN", "CRM", "OPS"]
-    rows = [(f"{area}{n}", [f"{area}_M{n % 4}", "CALENDAR"], [f"{area.lower()}_v{n % 3}", None]) for area in areas for n in range(20)]
-    elements = table(spark, "dashboard_id string, element_uses_marts array<string>, element_view array<string>", [*rows, ("bare", [], [])])
+    rows = [
+        (f"{area}{n}", [f"{area}_M{n % 4}", "CALENDAR"], [f"{area.lower()}_v{n % 3}", None])
+        for area in areas
+        for n in range(20)
+    ]
+    elements = table(
+        spark,
+        "dashboard_id string, element_uses_marts array<string>, element_view array<string>",
+        [*rows, ("bare", [], [])],
+    )
     placed = grouping.subject_clusters(elements.select("dashboard_id"), elements, subjects=3).collect()
 
-    assert len({(row.dashboard_id[:3], row.cluster_id) for row in placed}) == len({row.cluster_id for row in placed}) == 4
+    pairings = {(row.dashboard_id[:3], row.cluster_id) for row in placed}
+    assert len(pairings) == len({row.cluster_id for row in placed}) == 4
     for row in placed:
         if row.dashboard_id == "bare":
             assert row.cluster_id is None

@@ -19,9 +19,12 @@ def command(spark, sample, tmp_path):
     return run
 
 
-@pytest.mark.parametrize(("mart", "status"), [("ORDERS", cli.OK), ("LINEITEM", cli.CHECK_FAILED), ("orders", cli.MISCONFIGURED)])
+@pytest.mark.parametrize(
+    ("mart", "status"), [("ORDERS", cli.OK), ("LINEITEM", cli.CHECK_FAILED), ("orders", cli.MISCONFIGURED)]
+)
 def test_a_mart_check_signals_its_verdict(command, mart, status):
-    assert command(f"check-marts --data DATA --target OUT/details --outbox OUT/outbox --mart {mart} --now 2024-04-01") == status
+    outputs = "--target OUT/details --outbox OUT/outbox"
+    assert command(f"check-marts --data DATA {outputs} --mart {mart} --now 2024-04-01") == status
 
 
 def test_assertions_signal_any_failure(command, tmp_path):
@@ -38,8 +41,8 @@ def test_run_alerts(spark, command, tmp_path):
 
 
 def test_mail_jobs_in_sequence(spark, command, sample, tmp_path):
-    events = Table(spark, f"{tmp_path}/mail/events", schemas.MAIL_EVENTS)
-    command("adopt-table --source DATA/mail_events.parquet --target OUT/mail/events")
+    events = Table(spark, f"{tmp_path}/mail/mail_events", schemas.MAIL_EVENTS)
+    command("adopt-table --source DATA/mail_events.parquet --target OUT/mail/mail_events")
     command("ingest-mail --landing DATA/mail_pages.parquet --target OUT/mail")
     assert_matches_sql(events.read(), MAIL_EVENT_INGEST, sample)
 
@@ -49,6 +52,9 @@ def test_mail_jobs_in_sequence(spark, command, sample, tmp_path):
     command("export-mail --source OUT/mail --target OUT/text")
     assert read_delimited(spark, f"{tmp_path}/text", events.read().columns).count() == ids
 
+    command("report mail_event_compaction --data OUT/mail --out OUT/report")
+    assert spark.read.parquet(f"{tmp_path}/report").where("copies = 1").count() == ids
+
 
 def test_catalog_jobs(spark, command, tmp_path):
     assert command("sync-dashboards --data DATA --target OUT --date 2024-04-01 --roots Nowhere") == cli.CHECK_FAILED
@@ -59,7 +65,9 @@ def test_catalog_jobs(spark, command, tmp_path):
 
 
 def test_a_stream_and_a_report(spark, command, tmp_path):
-    write_parquet(tmp_path / "landing/0.parquet", schemas.TASK_RUNS, [dict(dag_id="d", run_id="r", task_id="t", state="failed")])
+    write_parquet(
+        tmp_path / "landing/0.parquet", schemas.TASK_RUNS, [dict(dag_id="d", run_id="r", task_id="t", state="failed")]
+    )
     command("stream failed-tasks --landing OUT/landing --target OUT/alerts")
     assert spark.read.parquet(f"{tmp_path}/alerts/outbox").count() == 1
 

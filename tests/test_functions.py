@@ -86,7 +86,9 @@ def test_items_keep_key_order_and_numbers_as_written(spark):
 
 def test_the_last_key_in_document_order_wins_and_arrays_are_not_entered(spark):
     items = '{"id":"a","x":{"id":"b"}}', '{"id":"a","x":{"id":"b"},"id":"c"}', '{"x":[{"id":"a"}]}', "7"
-    ((nested, repeated, in_array, number),) = applied(spark, json_items.item_entries, [f'{{"items":[{",".join(items)}]}}'])
+    ((nested, repeated, in_array, number),) = applied(
+        spark, json_items.item_entries, [f'{{"items":[{",".join(items)}]}}']
+    )
     assert nested == (("id", '"b"', 2), ("x", '{"id": "b"}', 1))
     assert repeated[0] == ("id", '"c"', 3)
     assert [field for field, _, _ in in_array] == ["x"]
@@ -135,7 +137,8 @@ def test_a_price_lies_directly_under_the_exact_class(spark):
 
 def test_images_and_parameters(spark):
     html = """
-        <picture id="x-picture-box-id-generated-0"><source media="480px" srcset="small"><source media="1024px" srcset="a">
+        <picture id="x-picture-box-id-generated-0"><source media="480px" srcset="small">
+            <source media="1024px" srcset="a">
             <source media="1024px" srcset=""><source media="1024px"><span><source media="1024px" srcset="deep"></span>
             <source media="1024px" srcset="a"/></picture>
         <picture id="banner"><source media="1024px" srcset="banner"></picture>

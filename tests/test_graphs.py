@@ -63,7 +63,9 @@ def test_descendants_stay_within_their_scope_and_survive_a_root_in_a_cycle(spark
         for day, node, _, _ in rows
         if (depths := [depth for depth, above in enumerate(walk(trees[day], node)) if above in roots[day]])
     ]
-    assert_rows(descendants(table(spark, "day string, id int, parent_id int, is_root boolean", rows), ["day"]), expected)
+    assert_rows(
+        descendants(table(spark, "day string, id int, parent_id int, is_root boolean", rows), ["day"]), expected
+    )
 
 
 def test_depth_is_not_limited(spark):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from martkeeper.operators import joins
 from martkeeper.operators.cooccurrence import cooccurrences
-from martkeeper.operators.joins import lookup, repeat_rows
+from martkeeper.operators.joins import lookup, narrowed_to, repeat_rows
 from martkeeper.operators.ordered import SortedGroups, exact_medians
 from martkeeper.operators.picks import first_per_key, last_per_key, top_per_key
 from martkeeper.operators.substrings import with_names_in_text
@@ -43,6 +44,17 @@ def test_lookup_can_be_split_between_aggregations_on_its_own_key(spark, how):
     assert_rows(result, rows.join(totals, "key", how).groupBy("key").sum("value"))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+@pytest.mark.parametrize("keys", [["key"], ["key", "text"]])
+def test_narrowing_broadcasts_only_up_to_its_limit(spark, monkeypatch, keys, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    rows = skewed(spark, 1_000).withColumn("text", F.expr("string(value % 2)"))
+    wanted = table(spark, "key int, text string", [(0, "1"), (0, "1"), (7, "0"), (None, "0")])
+    narrowed = narrowed_to(rows, wanted, keys)
+    assert join in executed_plan(narrowed)
+    assert_rows(narrowed.select("id"), rows.join(wanted, keys, "left_semi").select("id"))
+
+
 def test_a_large_count_is_repeated_by_several_tasks(spark):
     counts = [("hot", 400_001), ("once", 1), (None, 2)]
     repeated = repeat_rows(table(spark, "key string, n bigint", counts), "n")
@@ -51,7 +63,9 @@ def test_a_large_count_is_repeated_by_several_tasks(spark):
 
 
 def test_picks(spark):
-    rows = table(spark, "value int, key string, note string", [(2, "a", "x"), (1, "a", None), (5, None, "y"), (3, "a", "z")])
+    rows = table(
+        spark, "value int, key string, note string", [(2, "a", "x"), (1, "a", None), (5, None, "y"), (3, "a", "z")]
+    )
     assert_rows(first_per_key(rows, ["key"], ["value"]), [(1, "a", None), (5, None, "y")])
     assert_rows(last_per_key(rows, ["key"], ["value"]), [(3, "a", "z"), (5, None, "y")])
     best = top_per_key(rows, ["key"], [F.desc("value")], 2).select("value", "place")
@@ -66,7 +80,10 @@ def test_sorted_groups_equal_plain_windows_and_are_even(spark):
 
     in_order = Window.partitionBy("key").orderBy("id")
     expected = rows.select(
-        "*", F.sum("value").over(in_order), F.sum("value").over(Window.partitionBy("key")), F.lag("value").over(in_order)
+        "*",
+        F.sum("value").over(in_order),
+        F.sum("value").over(Window.partitionBy("key")),
+        F.lag("value").over(in_order),
     )
     scanned = groups.with_running_sum("sum", F.col("value"), total="total").with_previous("before", F.col("value"))
     assert_rows(scanned.rows, expected)

@@ -17,6 +17,7 @@ from tests.support import (
     sql_rows,
     stopped_at_publish,
     table,
+    write_parquet,
     write_tables,
 )
 
@@ -40,7 +41,9 @@ def normalized(spark, *items):
 @pytest.fixture
 def landed(tmp_path) -> str:
     """A stored table whose mark is second 100, and polls that overlap, come late or are faulty."""
-    stored = [dict(id=id, event="stored", event_time=second(at)) for id, at in [("a", 50), ("a", 50), ("b", 100), ("b", 90)]]
+    stored = [
+        dict(id=id, event="stored", event_time=second(at)) for id, at in [("a", 50), ("a", 50), ("b", 100), ("b", 90)]
+    ]
     landing = [
         page(1, 1, item("late", 99.9), item("b", 100.5, "again"), item("c", 300, "first")),
         page(2, 1, item("c", 200, "second"), item("c", 150, "last")),
@@ -68,7 +71,9 @@ def test_recipients_join_strings_then_lists(spark):
 
 
 def test_event_columns(spark):
-    first = item("outer", 1.9, None, url=5, client={"ip": "192.0.2.1"}, envelope=None, message={"z": "é", "id": "inner"})
+    first = item(
+        "outer", 1.9, None, url=5, client={"ip": "192.0.2.1"}, envelope=None, message={"z": "é", "id": "inner"}
+    )
     assert_rows(
         normalized(spark, first, item("plain", files=[{"url": "hidden"}])).drop("page_no", "pos", "recipient"),
         [
@@ -85,7 +90,14 @@ def test_impossible_values_do_not_stop_a_load(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["mail_event_backfill", "mail_late_event_audit", "mail_poll_summary", "mail_payload_schema_drift", "mail_load_rejects"]
+    "name",
+    [
+        "mail_event_backfill",
+        "mail_late_event_audit",
+        "mail_poll_summary",
+        "mail_payload_schema_drift",
+        "mail_load_rejects",
+    ],
 )
 def test_faulty_polls_against_sql(spark, landed, name):
     assert_matches_sql(getattr(queries, name)(spark, landed), getattr(duckdb_sql, name.upper()), landed)
@@ -107,7 +119,8 @@ def test_ingest_takes_whole_polls_from_the_mark_on(spark, landed, tmp_path):
 @pytest.mark.parametrize("step", [1, 2, 3, 4])
 def test_ingest_can_be_stopped_at_every_step(spark, landed, tmp_path, step):
     root = str(tmp_path / "store")
-    before = load.EventStore(spark, root).events.start_from(f"{landed}/mail_events.parquet").read().select("id", "event")
+    stored = load.EventStore(spark, root).events.start_from(f"{landed}/mail_events.parquet")
+    before = stored.read().select("id", "event")
     with stopped_at_publish(step):
         load.EventStore(spark, root).ingest(f"{landed}/mail_pages.parquet")
     restarted = load.EventStore(spark, root)
@@ -117,6 +130,19 @@ def test_ingest_can_be_stopped_at_every_step(spark, landed, tmp_path, step):
     assert_rows(restarted.events.read().select("id", "event"), LOADED)
 
 
+def test_a_later_load_reads_only_the_new_pages(spark, tmp_path):
+    store, landing = load.EventStore(spark, str(tmp_path / "store")), tmp_path / "landing"
+    first = page(1, 1, item("a", 300, "superseded"), item("a", 100, "final"), item("b", 200))
+    write_parquet(landing / "1.parquet", schemas.MAIL_PAGES, [first, page(2, 2, status=500)])
+    store.ingest(str(landing))
+    store.compact()
+    write_parquet(landing / "2.parquet", schemas.MAIL_PAGES, [page(3, 3, None), page(4, 4, item("c", 200))])
+    for _ in range(2):
+        store.ingest(str(landing))
+        assert_rows(store.events.read().select("id", "event"), [("a", "final"), ("b", "opened"), ("c", "opened")])
+        assert_rows(store.rejected_polls().select("poll_id", "rejects"), [(2, 1), (3, 1)])
+
+
 def test_an_empty_table_takes_every_time(spark, landed, tmp_path):
     store = load.EventStore(spark, str(tmp_path / "store"))
     store.ingest(f"{landed}/mail_pages.parquet")
@@ -141,7 +167,9 @@ def test_compaction_breaks_ties_by_text_with_nulls_last(spark):
 
 
 def test_only_a_full_page_has_a_next_cursor(spark):
-    rows = table(spark, "id string, event_time timestamp_ntz", [(id, second(at)) for id, at in zip("dcba", (0, 1, 1, 2))])
+    rows = table(
+        spark, "id string, event_time timestamp_ntz", [(id, second(at)) for id, at in zip("dcba", (0, 1, 1, 2))]
+    )
     full = load.keyset_page(rows, second(1), size=2).drop("event_time")
     assert_rows(full, [(0, "b", "Thu, 01 Jan 1970 00:00:01 -0000"), (1, "c", "Thu, 01 Jan 1970 00:00:01 -0000")])
     assert_rows(load.keyset_page(rows, second(2), size=2), [(0, "a", second(2), None)])
@@ -157,13 +185,18 @@ def crowd(spark):
 
 
 def test_heavy_recipients(crowd):
-    exact = {("address", "loop@hub.example"): 100_000, ("domain", "hub.example"): 100_000, ("address", "no-domain"): 2_000}
+    exact = {
+        ("address", "loop@hub.example"): 100_000, ("domain", "hub.example"): 100_000, ("address", "no-domain"): 2_000
+    }
     found = {(kind, name): rows for kind, name, rows in delivery.heavy_recipients(crowd).collect()}
     assert found == pytest.approx(exact, abs=100)
 
 
 def test_recipient_reach(crowd):
-    reached = {time.date(): set(names) for time, names in crowd.groupBy("event_time").agg({"recipient": "collect_set"}).collect()}
+    reached = {
+        time.date(): set(names)
+        for time, names in crowd.groupBy("event_time").agg({"recipient": "collect_set"}).collect()
+    }
     estimates = delivery.recipient_reach(crowd).collect()
     assert {day for day, _, _ in estimates} == set(reached)
     for day, daily, weekly in estimates:
@@ -181,7 +214,11 @@ def test_open_scores_beat_each_senders_past_share(spark, sample):
     )
     sent = Counter(sender for _, _, sender, past, _ in mails if past)
     opened = Counter(sender for _, _, sender, past, at in mails if past and at and at < datetime(2024, 3, 11))
-    later = {(id, address): (at is not None, opened[sender] / sent[sender]) for id, address, sender, past, at in mails if not past}
+    later = {
+        (id, address): (at is not None, opened[sender] / sent[sender])
+        for id, address, sender, past, at in mails
+        if not past
+    }
 
     scored = queries.mail_open_model(spark, sample).collect()
     assert {row[:2]: row.opened for row in scored} == {mail: outcome for mail, (outcome, _) in later.items()}

@@ -55,7 +55,9 @@ def read(fetch: dict) -> SimpleNamespace:
     page.price_raw = next(iter(tree.values("div[@class='product-content']/div", "data-product-price")), None)
     page.price = number(float, page.price_raw)
     pictures = [one for one in tree.open[0].iter("picture") if "picture-box-id-generated-" in one.get("id", "")]
-    page.images = [s.get("srcset") for one in pictures for s in one.findall("source[@srcset]") if "1024px" in s.get("media", "")]
+    page.images = [
+        s.get("srcset") for one in pictures for s in one.findall("source[@srcset]") if "1024px" in s.get("media", "")
+    ]
     page.parameters = {}
     for group in tree.open[0].findall(".//div[@class='def-list__group']"):
         name, value = group.find("dt/text"), group.find("dd/text")
@@ -109,7 +111,8 @@ class Site:
         for link in self.latest:
             for old, new in pairwise(page for page in self.products if page.url == link and page.price is not None):
                 if old.price != new.price:
-                    yield new.seq, link, new.fetched_at, old.price, new.price, new.price / old.price if old.price else None
+                    ratio = new.price / old.price if old.price else None
+                    yield new.seq, link, new.fetched_at, old.price, new.price, ratio
 
     def crawl_frontier(self):
         linked = {(page.crawl_date, url) for page in self.listings for url in [*page.links, page.next_url] if url}
@@ -124,7 +127,8 @@ class Site:
         for (day, category), urls in links.items():
             pages = [self.last_in_crawl.get((day, url)) for url in urls]
             prices = [page.price for page in pages if page and page.price is not None]
-            yield day, category, len(urls), len(prices), *(pick(prices) if prices else None for pick in (min, median, max))
+            spread = [pick(prices) if prices else None for pick in (min, median, max)]
+            yield day, category, len(urls), len(prices), *spread
 
     def reachable_product_pages(self):
         hops = {}
@@ -141,11 +145,16 @@ class Site:
         reached = {seq for _, _, seq, _ in self.reachable_product_pages()}
         return self.upserted(page for page in self.pages if page.seq in reached)
 
+    def document_upsert(self):
+        return self.upserted(self.products)
+
     @staticmethod
     def upserted(pages):
         products = {}
         for page in pages:
-            product = products.setdefault(page.url, dict(link=page.url, name=None, price=None, price_raw=None, images=[]))
+            product = products.setdefault(
+                page.url, dict(link=page.url, name=None, price=None, price_raw=None, images=[])
+            )
             if page.name is not None:
                 product.update(name=page.name)
             if page.price_raw is not None:
@@ -162,7 +171,9 @@ def listing(current, total, *paths: str) -> str:
 def product(name="", price=None, images=(), **parameters) -> str:
     offer = "" if price is None else f'<div class="product-content"><div data-product-price="{price}"></div></div>'
     sources = "".join(f'<source media="1024px" srcset="{url}">' for url in images)
-    pairs = "".join(f'<div class="def-list__group"><dt>{key}</dt><dd>{value}</dd></div>' for key, value in parameters.items())
+    pairs = "".join(
+        f'<div class="def-list__group"><dt>{key}</dt><dd>{value}</dd></div>' for key, value in parameters.items()
+    )
     return f'<h1>{name}</h1>{offer}<picture id="picture-box-id-generated-0">{sources}</picture>{pairs}'
 
 
@@ -193,7 +204,15 @@ def odd_site(tmp_path_factory) -> str:
         (2, "/product/p/", 200, product("", "on request")),
     ]
     rows = [
-        (seq, date(2024, 1, day), ORIGIN + url if url[0] == "/" else url, datetime(2024, 1, day), status, html, f"f/{seq}")
+        (
+            seq,
+            date(2024, 1, day),
+            ORIGIN + url if url[0] == "/" else url,
+            datetime(2024, 1, day),
+            status,
+            html,
+            f"f/{seq}",
+        )
         for seq, (day, url, status, html) in enumerate(fetched)
     ]
     return write_tables(tmp_path_factory.mktemp("site"), site_fetches=rows)
@@ -226,7 +245,9 @@ def test_loading_an_older_crawl_again_changes_nothing(spark, odd_site, tmp_path)
 
 def test_price_estimates_beat_the_median_on_held_out_products(spark, sample):
     estimates, latest = queries.product_price_model(spark, sample).collect(), Site(sample).latest
-    splits = {link: "unpriced" if not page.price else "train" if page.seq % 5 else "test" for link, page in latest.items()}
+    splits = {
+        link: "unpriced" if not page.price else "train" if page.seq % 5 else "test" for link, page in latest.items()
+    }
     assert {row.link: row.split for row in estimates} == splits
     assert all(row.estimate > 0 for row in estimates)
 
@@ -239,5 +260,7 @@ def test_price_estimates_beat_the_median_on_held_out_products(spark, sample):
 @pytest.mark.parametrize(("price", "estimate"), [(20.0, 20.0), (-1.0, 1.0)])
 def test_price_estimates_with_next_to_nothing_to_learn_from(spark, price, estimate):
     schema = "seq int, link string, name string, price double, parameters array<struct<name string, value string>>"
-    rows = [(1, "a", None, price, [("Weight", "2")]), (5, "held out", "Saw", 999.0, [("Weight", None), ("Size", "NaN")])]
+    rows = [
+        (1, "a", None, price, [("Weight", "2")]), (5, "held out", "Saw", 999.0, [("Weight", None), ("Size", "NaN")])
+    ]
     assert_rows(price_model.estimate_prices(table(spark, schema, rows)).select("estimate"), [(estimate,)] * 2)

@@ -39,7 +39,9 @@ def sample_verdicts(sample) -> list[tuple]:
         missing = f"SELECT 1 FROM ({source_sql}) s ANTI JOIN {mart} USING ({key}) WHERE s.report_date < '{TODAY}'"
         for error_type, suffix, sql in [(DUPLICATES, "_duplicates", repeated), (MISSING_DATA, "_unsuff_err", missing)]:
             found = len(sql_rows(sql, sample)) if status == "ok" else None
-            verdicts.append((mart, error_type, found if found is None else found > 0, found, mart + suffix if found else None))
+            verdicts.append(
+                (mart, error_type, found if found is None else found > 0, found, mart + suffix if found else None)
+            )
     return verdicts
 
 
@@ -150,14 +152,17 @@ def test_touching_periods_are_one_and_a_handover_is_no_overlap(spark):
 
     spans = [(1, 1, 9), (1, 2, 4), (1, 4, 6), (1, 5, 6), (2, 1, 2), (2, 2, None), (2, 5, 3), (3, 1, None), (3, 2, None)]
     spans += [(None, 1, None), (None, 1, None)]
-    rows = table(spark, "id int, created_at timestamp_ntz, deleted_at timestamp_ntz", [(i, at(a), at(b)) for i, a, b in spans])
+    rows = table(
+        spark, "id int, created_at timestamp_ntz, deleted_at timestamp_ntz", [(i, at(a), at(b)) for i, a, b in spans]
+    )
     assert_rows(records.overlap_periods(rows), [(1, at(2), at(6), 3), (3, at(2), None, 2)])
 
 
 def test_column_profile_is_close_to_exact_counts(spark, sample):
     profile = {(row[0], row[1]): row[2:] for row in queries.approx_column_profile(spark, sample).collect()}
     for column in ("id", "subobject_id", "employee_id", "status", "deleted_at"):
-        sql = f"SELECT report_date, count(*), count(*) - count({column}), count(DISTINCT {column}) FROM erp_records GROUP BY 1"
+        counts = f"count(*), count(*) - count({column}), count(DISTINCT {column})"
+        sql = f"SELECT report_date, {counts} FROM erp_records GROUP BY 1"
         for day, rows, nulls, distinct in sql_rows(sql, sample):
             assert profile.pop((day, column)) == (rows, nulls, pytest.approx(distinct, rel=0.03))
     assert not profile
@@ -165,9 +170,15 @@ def test_column_profile_is_close_to_exact_counts(spark, sample):
 
 def test_one_monitoring_pass_fills_both_channels(spark, sample, sample_verdicts):
     kinds = {DUPLICATES: "duplicates", MISSING_DATA: "missing_data"}
-    expected = [(kinds[error_type], mart, "quality-alerts") for mart, error_type, failed, *_ in sample_verdicts if failed]
-    expected += [("task_failed", "/".join(row[:3]), "run-alerts") for row in sql_rows(runs_sql.FAILED_TASK_ALERTS, sample)]
-    expected += [("run_overdue", "/".join(row[:2]), "run-alerts") for row in sql_rows(runs_sql.OVERDUE_RUN_ALERTS, sample)]
+    expected = [
+        (kinds[error_type], mart, "quality-alerts") for mart, error_type, failed, *_ in sample_verdicts if failed
+    ]
+    expected += [
+        ("task_failed", "/".join(row[:3]), "run-alerts") for row in sql_rows(runs_sql.FAILED_TASK_ALERTS, sample)
+    ]
+    expected += [
+        ("run_overdue", "/".join(row[:2]), "run-alerts") for row in sql_rows(runs_sql.OVERDUE_RUN_ALERTS, sample)
+    ]
     assert_rows(queries.alert_outbox(spark, sample).where("message <> ''").drop("message"), expected)
 
 

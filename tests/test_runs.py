@@ -15,7 +15,9 @@ TICK = timedelta(microseconds=1)
 
 
 def run(run_id: str, start_date, end_date=None, state="running", is_paused=False) -> dict:
-    return dict(dag_id="load", run_id=run_id, state=state, start_date=start_date, end_date=end_date, is_paused=is_paused)
+    return dict(
+        dag_id="load", run_id=run_id, state=state, start_date=start_date, end_date=end_date, is_paused=is_paused
+    )
 
 
 def task(run_id: str, task_id="copy", execution_date=NOW, **others) -> dict:
@@ -53,7 +55,9 @@ def test_history_counts_the_checks_within_each_overdue_period(spark):
         return datetime(2024, 4, 1, hour, minute)
 
     runs = [run("on the hour", at(8, 40), at(11)), run("between", at(9), at(9, 50)), run("open", at(10, 41))]
-    runs += [run("just in time", at(9), at(9, 20)), run("lost", at(1), state="failed"), run("ends later", at(11), at(15))]
+    runs += [
+        run("just in time", at(9), at(9, 20)), run("lost", at(1), state="failed"), run("ends later", at(11), at(15))
+    ]
     found = history.overdue_history(table(spark, schemas.DAG_RUNS, runs), NOW, OVERDUE_AFTER, timedelta(hours=1))
     expected = [("on the hour", 2, at(9), at(10)), ("between", 0, None, None), ("open", 1, NOW, NOW)]
     assert_rows(found.drop("dag_id"), [*expected, ("ends later", 1, NOW, NOW)])
@@ -107,7 +111,9 @@ def test_overdue_risk_beats_each_workflows_past_share(spark, sample):
 def test_overdue_risk_does_not_see_later_outcomes(spark, sample):
     runs = read_table(spark, sample, "dag_runs")
     slower = runs.withColumn("end_date", F.expr("IF(end_date >= '2024-03-18', end_date + INTERVAL 9 HOUR, end_date)"))
-    original, changed = (durations.overdue_risk(rows, date(2024, 3, 18), OVERDUE_AFTER).drop("overdue") for rows in (runs, slower))
+    original, changed = (
+        durations.overdue_risk(rows, date(2024, 3, 18), OVERDUE_AFTER).drop("overdue") for rows in (runs, slower)
+    )
     assert_rows(changed.join(original, alerts.RUN, "left_semi"), original)
 
 

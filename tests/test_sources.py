@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import ParseException
@@ -42,6 +43,15 @@ def test_a_table_can_be_replaced_by_what_is_read_from_it(spark, location):
     assert len(reopened.unused_folders()) == 2
 
 
+def test_repacking_keeps_rows_and_notes(spark, location):
+    published = Table(spark, location)
+    published.append(spark.range(200, numPartitions=100), {"step": 1})
+    published.repack()
+    assert len(published.read().inputFiles()) < 100
+    assert_rows(published.read(), spark.range(200))
+    assert published.notes == {"step": 1}
+
+
 def test_a_stop_or_a_failed_write_leaves_the_old_version(spark, location):
     published = Table(spark, location, SCHEMA)
     published.replace(table(spark, SCHEMA, [(1, "old")]))
@@ -53,7 +63,9 @@ def test_a_stop_or_a_failed_write_leaves_the_old_version(spark, location):
 
 
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, location, tmp_path):
-    files = [write_parquet(tmp_path / "plain" / f"part {id}.parquet", SCHEMA, [(id, "old"), (-id, "old")]) for id in (1, 2)]
+    files = [
+        write_parquet(tmp_path / "plain" / f"part {id}.parquet", SCHEMA, [(id, "old"), (-id, "old")]) for id in (1, 2)
+    ]
     published = Table(spark, location, SCHEMA).start_from(str(tmp_path / "plain"))
     published.merge(table(spark, SCHEMA, [(2, "new"), (3, "new")]), ["id"], upsert)
 
@@ -107,7 +119,9 @@ def test_the_outbox_keeps_every_pass_by_channel(spark, tmp_path):
 def test_delimited_text_comes_back_unchanged(spark, tmp_path):
     values = [" a ", "\tb", 'say "hi"', '""', '"', "a,b", "back\\slash\\", '\\"', "null", "#c", "é😀", "x" * 100_000]
     values += ["two\nlines", "return\r", "both\r\nends", "\n", "﻿mark", "nul\0", "first"]
-    write_delimited(table(spark, "first string, second string", [(v, v) for v in [*values, "", None]]), str(tmp_path / "out"))
+    write_delimited(
+        table(spark, "first string, second string", [(v, v) for v in [*values, "", None]]), str(tmp_path / "out")
+    )
     read_back = read_delimited(spark, str(tmp_path / "out"), ["first", "second"])
     assert_rows(read_back, [(value, value) for value in [*values, "", ""]])
 
@@ -137,6 +151,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert workspace.new_workspace(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_table_is_gone_after_its_block(spark):
+    with workspace.scratch_table(spark.range(3, numPartitions=1)) as rows:
+        (file,) = [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+        assert rows.count() == 3 and file.exists()
+    assert not file.parent.exists() and file.parent.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

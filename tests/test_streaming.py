@@ -3,6 +3,7 @@
 import threading
 import time
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -41,17 +42,19 @@ def event(id: str, kind: str | None, at: float, mail="m", **others) -> dict:
 
 def test_the_last_page_wins_whenever_it_arrives(spark, deliver, tmp_path):
     stored = [dict(id=id, event="stored", event_time=second(500)) for id in ("a", "a", "b", "b")]
-    Table(spark, f"{tmp_path}/root/events").replace(table(spark, schemas.MAIL_EVENTS, stored))
+    Table(spark, f"{tmp_path}/root/mail_events").replace(table(spark, schemas.MAIL_EVENTS, stored))
     job = loads.upsert_events, schemas.MAIL_PAGES
 
     deliver(*job, [page(5, 1, item("b", 1, "early"), item("b", 1, "page 5"), None)], [page(6, 1, status=502)])
-    events = deliver(*job, [page(2, 1, item("b", 900, "page 2"), item("c", 1, "page 2"))], [page(7, 1, item("c", 1, "page 7"))])
+    events = deliver(
+        *job, [page(2, 1, item("b", 900, "page 2"), item("c", 1, "page 2"))], [page(7, 1, item("c", 1, "page 7"))]
+    )
     expected = [("a", "stored"), ("a", "stored"), ("b", "page 5"), ("c", "page 7")]
     assert_rows(events.read().select("id", "event"), expected)
 
     files = events.read().inputFiles()
     assert deliver(*job).read().inputFiles() == files
-    quarantine = Table(spark, f"{tmp_path}/root/quarantine").read()
+    quarantine = Table(spark, f"{tmp_path}/root/mail_quarantine").read()
     assert_rows(quarantine.select("page_no", "pos", "reason"), [(5, 2, "not_object"), (6, None, "bad_status")])
 
 
@@ -62,7 +65,9 @@ def test_products_keep_what_a_newer_page_lacks(deliver):
     job = loads.upsert_products, schemas.SITE_FETCHES
     deliver(*job, fetch(3, product("", "on request")), fetch(1, product("Old", 1, ["a"], Type="Saw")))
     products = deliver(*job, fetch(2, product("New", 2, Size="L"))).read()
-    assert_rows(products.select("name", "price", "price_raw", "images", "parameters"), [("New", None, "on request", ["a"], [])])
+    assert_rows(
+        products.select("name", "price", "price_raw", "images", "parameters"), [("New", None, "on request", ["a"], [])]
+    )
 
 
 def test_window_counts_take_late_rows_and_ignore_repeats(deliver):
@@ -73,6 +78,13 @@ def test_window_counts_take_late_rows_and_ignore_repeats(deliver):
     assert_rows(counts, [(minute(start), kind, count) for start, kind, count in expected])
 
 
+def test_a_horizon_ignores_only_the_events_beyond_it(deliver):
+    job = partial(mail_monitors.count_by_window, horizon=timedelta(hours=2)), schemas.MAIL_EVENTS
+    deliver(*job, [event("a", "opened", 0), event("b", "opened", 600)])
+    counts = deliver(*job, [event("too late", "opened", 0), event("late", "opened", 510), event("b", "opened", 600)])
+    assert_rows(counts.read().drop("event"), [(minute(0), 1), (minute(510), 1), (minute(600), 1)])
+
+
 def test_a_late_delivery_withdraws_a_finding(deliver):
     job = mail_monitors.watch_undelivered, schemas.MAIL_EVENTS
     accepted = [event(mail, "accepted", 0, mail) for mail in ("lost", "slow", "timely")]
