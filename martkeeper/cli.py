@@ -1,4 +1,7 @@
-"""The command line: one command per job, for a scheduler to call. A failed check gives exit status 1."""
+"""One command per job, for a scheduler to call.
+
+The exit status is 0 on success, 1 after a crash, 2 for wrong usage or configuration, and 3 for a failed check.
+"""
 
 import argparse
 import inspect
@@ -30,7 +33,7 @@ from martkeeper.streaming import loads, mail_monitors, task_alerts
 
 log = logging.getLogger(__name__)
 
-OK, CHECK_FAILED, MISCONFIGURED = 0, 1, 2
+OK, MISCONFIGURED, CHECK_FAILED = 0, 2, 3
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function

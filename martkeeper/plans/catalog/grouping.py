@@ -29,11 +29,12 @@ def query_groups(export: DataFrame) -> DataFrame:
     return lookup(placed, sizes, ["group_id"]).fillna(1, ["group_size"])
 
 
-def subject_clusters(dashboard_ids: DataFrame, elements: DataFrame, subjects: int = 12, seed: int = 1) -> DataFrame:
+def subject_clusters(dashboard_ids: DataFrame, elements: DataFrame, subjects: int = 16, seed: int = 1) -> DataFrame:
     """Each dashboard's ``cluster_id``, by k-means on what its ``elements`` read, and the cluster's main names.
 
     A dashboard is described by its marts and views, and by their first words, which by convention name a business
     area. One that reads nothing has no cluster. ``top_marts`` tells whose quality alerts concern a cluster.
+    Choose ``subjects`` on the high side: two clusters can go to one team, but one can't go to two.
     """
     names = """concat(transform(element_uses_marts, name -> struct('mart' AS kind, name AS name)),
                       transform(array_compact(element_view), name -> struct('view' AS kind, name AS name)))"""
@@ -70,7 +71,8 @@ def _assign_clusters(reads: DataFrame, subjects: int, seed: int) -> DataFrame:
     stages = [
         HashingTF(inputCol="terms", outputCol="counts", numFeatures=_TERM_SPACE),
         Normalizer(inputCol="counts", outputCol="features"),
-        KMeans(k=subjects, seed=seed, predictionCol="cluster_id", tol=1e-2),
+        # The row solver suits sparse vectors, and copes with fewer distinct dashboards than subjects.
+        KMeans(k=subjects, seed=seed, predictionCol="cluster_id", tol=1e-2, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(described)
     return checkpoint(model.transform(described).select("dashboard_id", "cluster_id"))

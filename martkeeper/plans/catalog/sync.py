@@ -22,8 +22,7 @@ from martkeeper.plans.catalog.elements import ELEMENT, all_elements, scan_elemen
 from martkeeper.plans.catalog.exports import export_of
 from martkeeper.plans.catalog.folders import export_statuses
 from martkeeper.plans.catalog.lineage import mart_names, marts_per_query, with_lineage
-from martkeeper.sources import schemas
-from martkeeper.sources.inputs import control_rows, read_table, spread
+from martkeeper.sources.inputs import control_rows, maintained_table, read_table, spread
 from martkeeper.sources.published import Table
 from martkeeper.sources.workspace import checkpoint
 
@@ -106,7 +105,7 @@ class Catalog:
     def __init__(self, spark: SparkSession, root: str):
         self.dashboards = Table(spark, f"{root}/dashboards", f"{_DASHBOARD}, {_STAMPS}")
         self.elements = Table(spark, f"{root}/elements", f"{_ELEMENT}, {_STAMPS}")
-        self.alerts = Table(spark, f"{root}/bi_alerts", schemas.BI_ALERTS)
+        self.alerts = maintained_table(spark, root, "bi_alerts")
         self.staged_dashboards = Table(spark, f"{root}/staged_dashboards", _DASHBOARD)
         self.staged_elements = Table(spark, f"{root}/staged_elements", f"{_ELEMENT}, export_date date")
         self.refreshes = Table(spark, f"{root}/refreshes", _REFRESH)

@@ -14,7 +14,7 @@ from martkeeper.operators.picks import last_per_key
 from martkeeper.plans.mail.pages import EVENT_COLUMNS, IS_EVENT, IS_REJECT, PLACE, checked_items, normalized_events
 from martkeeper.sources import schemas
 from martkeeper.sources.exports import write_delimited
-from martkeeper.sources.inputs import spread
+from martkeeper.sources.inputs import maintained_table, spread
 from martkeeper.sources.published import Table, read_location
 from martkeeper.sources.workspace import scratch_table
 
@@ -87,7 +87,7 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.events = Table(spark, f"{root}/mail_events", schemas.MAIL_EVENTS)
+        self.events = maintained_table(spark, root, "mail_events")
         self.staging = Table(spark, f"{root}/mail_staging", schemas.MAIL_EVENTS)
         self.quarantine = Table(spark, f"{root}/mail_quarantine", QUARANTINE_SCHEMA)
 

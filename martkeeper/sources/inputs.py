@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from martkeeper.sources import schemas
 from martkeeper.sources.files import Folder
-from martkeeper.sources.published import is_published, read_location
+from martkeeper.sources.published import Table, is_published, read_location
 
 _SUFFIX = ".parquet"
 MAX_CONTROL_ROWS = 100_000
@@ -28,6 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_location(spark, table_path(spark, data_dir, name), schemas.BY_TABLE.get(name))
 
 
+def maintained_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> Table:
+    """The published table that a job keeps in a data folder. It starts from ``NAME.parquet``, if that is there."""
+    table = Table(spark, f"{data_dir}/{name}", schema or schemas.BY_TABLE[name])
+    if not is_published(spark, table.path) and Folder(spark, data_dir).holds(name + _SUFFIX):
+        table.start_from(table.path + _SUFFIX)
+    return table
+
+
 def read_landing(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that arrive in a landing folder."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -13,6 +13,7 @@ from martkeeper.plans.mail.pages import IS_EVENT, IS_REJECT, PLACE, checked_item
 from martkeeper.plans.products.catalog import apply_pages, product_table
 from martkeeper.plans.products.pages import parse_products, product_pages
 from martkeeper.sources import schemas
+from martkeeper.sources.inputs import maintained_table
 from martkeeper.sources.published import Table
 from martkeeper.streaming.change_log import Changes, follow
 
@@ -24,8 +25,9 @@ def upsert_events(pages: DataFrame, root: str, every: timedelta | None = None) -
     can't undo a later one; rows that the table started with have none. What can't be loaded is set aside in
     ``mail_quarantine``.
     """
-    events = Table(pages.sparkSession, f"{root}/mail_events", f"{schemas.MAIL_EVENTS}, page_no bigint, pos int")
-    quarantine = Table(pages.sparkSession, f"{root}/mail_quarantine", QUARANTINE_SCHEMA)
+    spark = pages.sparkSession
+    events = maintained_table(spark, root, "mail_events", f"{schemas.MAIL_EVENTS}, page_no bigint, pos int")
+    quarantine = Table(spark, f"{root}/mail_quarantine", QUARANTINE_SCHEMA)
 
     def publish(changes: Changes) -> None:
         changes.where(IS_REJECT).append_to(quarantine)

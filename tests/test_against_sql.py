@@ -1,5 +1,6 @@
-"""Every query that SQL can state, against that SQL in DuckDB; and every query on tables without rows."""
+"""Every query that SQL can state, against that SQL in DuckDB; and every query on messy and on empty tables."""
 
+import math
 import shutil
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from martkeeper.plans.mail import duckdb_sql as mail_sql
 from martkeeper.plans.products import duckdb_sql as products_sql
 from martkeeper.plans.quality import duckdb_sql as quality_sql
 from martkeeper.plans.runs import duckdb_sql as runs_sql
+from tests.messy import write_messy_tables
 from tests.support import assert_matches_sql, executed_plan, write_tables
 
 SQL = {
@@ -31,6 +33,11 @@ def empty(tmp_path_factory, sample) -> str:
     return folder
 
 
+@pytest.fixture(scope="module")
+def messy(tmp_path_factory) -> str:
+    return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1)
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_sample_tables(spark, sample, name):
     result = REPORTS[name](spark, sample)
@@ -40,6 +47,16 @@ def test_sample_tables(spark, sample, name):
     assert plan.count("ArrowEvalPython") <= 1, "a text is parsed more than once"
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_messy_tables(spark, messy, name):
+    result = REPORTS[name](spark, messy)
+    if name in SQL:
+        assert_matches_sql(result, SQL[name], messy)
+    else:
+        numbers = [value for row in result.collect() for value in row if isinstance(value, float)]
+        assert all(map(math.isfinite, numbers))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_empty_tables(spark, empty, name):
     result = REPORTS[name](spark, empty)

@@ -261,3 +261,10 @@ def test_clusters_recover_planted_subjects(spark):
             assert row.cluster_id is None
         else:
             assert row.cluster_size == 20 and f"{row.dashboard_id[:3]}_M0" in row.top_marts
+
+
+def test_fewer_kinds_of_dashboard_than_subjects(spark):
+    schema = "dashboard_id string, element_uses_marts array<string>, element_view array<string>"
+    elements = table(spark, schema, [("a", ["FIN_M"], []), ("b", ["FIN_M"], []), ("c", [], ["crm_v"])])
+    placed = grouping.subject_clusters(elements.select("dashboard_id"), elements)
+    assert_rows(placed.select("dashboard_id", "cluster_size"), [("a", 2), ("b", 2), ("c", 1)])

@@ -103,9 +103,8 @@ def test_faulty_polls_against_sql(spark, landed, name):
     assert_matches_sql(getattr(queries, name)(spark, landed), getattr(duckdb_sql, name.upper()), landed)
 
 
-def test_ingest_takes_whole_polls_from_the_mark_on(spark, landed, tmp_path):
-    store = load.EventStore(spark, str(tmp_path / "store"))
-    store.events.start_from(f"{landed}/mail_events.parquet")
+def test_ingest_takes_whole_polls_from_the_mark_of_the_folders_own_table_on(spark, landed):
+    store = load.EventStore(spark, landed)
     store.ingest(f"{landed}/mail_pages.parquet")
 
     assert_rows(store.events.read().select("id", "event"), LOADED)

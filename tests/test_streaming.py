@@ -127,6 +127,17 @@ def test_a_failed_task_alerts_once_even_if_its_batch_runs_twice(deliver, tmp_pat
     assert_rows(outbox.select("task_id", "channel"), [(task_id, "run-alerts") for task_id in "abc"])
 
 
+def test_each_batch_is_taken_once_although_the_note_forgets_and_the_clock_steps_back(spark, tmp_path):
+    target, minute_ms = Table(spark, str(tmp_path), "id int"), 60_000
+    log = []
+    for id, at in enumerate([1_000, 1_001, 2_000, 1_990]):
+        log.append((id, at * minute_ms))
+        for _ in range(2):
+            change_log.Changes(table(spark, "id int, batch bigint", log)).append_to(target)
+    assert_rows(target.read(), [(0,), (1,), (2,), (3,)])
+    assert len(target.notes["batches"]) == 2
+
+
 def test_a_continuous_job_publishes_while_it_runs(spark, deliver, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "_POLL_SECONDS", 1)
 
