@@ -26,7 +26,7 @@ from martkeeper.plans.runs import queries as run_queries
 from martkeeper.plans.runs.alerts import alert_on_failed_tasks, alert_on_overdue_runs
 from martkeeper.session import build_session
 from martkeeper.sources import schemas
-from martkeeper.sources.inputs import read_landing
+from martkeeper.sources.inputs import read_landing, read_table
 from martkeeper.sources.outbox import Outbox
 from martkeeper.sources.published import Table, read_location
 from martkeeper.streaming import loads, mail_monitors, task_alerts
@@ -112,8 +112,8 @@ def compact_mail(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def export_mail(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the event table of a mail store as comma-separated text."""
-    export_text(EventStore(spark, args.source).events.read(), args.target)
+    """Write the event table as comma-separated text."""
+    export_text(read_table(spark, args.data, "mail_events"), args.target)
 
 
 def load_exports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -206,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
         ingest_mail: "--landing --target",
         backfill_mail: "--landing --target",
         compact_mail: "--target",
-        export_mail: "--source --target",
+        export_mail: "--data --target",
         load_exports: "--folders --dashboards --target",
         refresh_catalog: "--data --target --roots --fallback --model",
         sync_dashboards: "--data --target --date --roots --fallback",

@@ -1,12 +1,15 @@
 """Joins and expansions that a hot key can't pin to one task. Null keys match nothing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
-MAX_BROADCAST_KEYS = 8_000_000
+from martkeeper.sources.workspace import checkpoint
+
+MAX_BROADCAST_KEYS = 4_000_000
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -32,21 +35,45 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is probably among ``wanted``, which is read twice.
+@dataclass(frozen=True)
+class KeySet:
+    """Some keys, by which a much larger table can be divided without shuffling it.
 
-    Keys are compared by a fingerprint of eight bytes, so a count bounds their size. Up to ``MAX_BROADCAST_KEYS``
-    are broadcast and ``rows`` isn't shuffled at all; more are joined. No matching row is lost. A single
-    whole-number key is its own fingerprint, and for it no other row gets through either.
+    Keys are held as fingerprints of eight bytes, so a count bounds their size: up to ``MAX_BROADCAST_KEYS`` are
+    broadcast, and more are joined. A row with another key is inside the set only if fingerprints collide, which
+    they can't for a single whole-number key, as that is its own fingerprint.
     """
-    types = [rows.schema[key].dataType for key in keys]
-    fingerprint = ", ".join(f"CAST(`{key}` AS {kind.simpleString()})" for key, kind in zip(keys, types))
-    if len(keys) > 1 or not isinstance(types[0], IntegralType):
-        fingerprint = f"xxhash64({fingerprint})"
-
-    prints = wanted.dropna(subset=list(keys)).selectExpr(f"{fingerprint} AS _print")
-    prints = F.broadcast(prints) if prints.count() <= MAX_BROADCAST_KEYS else prints.distinct()
-    return lookup(rows.withColumn("_print", F.expr(fingerprint)), prints, ["_print"], "left_semi").drop("_print")
+
+    fingerprint: Column
+    prints: DataFrame
+
+    @classmethod
+    def of(cls, wanted: DataFrame, keys: Sequence[str], table_schema: StructType) -> "KeySet":
+        """The keys of ``wanted``, which is counted now and may be read again at each use."""
+        types = [table_schema[key].dataType for key in keys]
+        fingerprint = ", ".join(f"CAST(`{key}` AS {kind.simpleString()})" for key, kind in zip(keys, types))
+        if len(keys) > 1 or not isinstance(types[0], IntegralType):
+            fingerprint = f"xxhash64({fingerprint})"
+        prints = wanted.dropna(subset=list(keys)).selectExpr(f"{fingerprint} AS _print")
+        if prints.count() > MAX_BROADCAST_KEYS:
+            prints = checkpoint(prints.distinct())
+            if prints.count() > MAX_BROADCAST_KEYS:
+                return cls(F.expr(fingerprint), prints.hint("merge"))
+        return cls(F.expr(fingerprint), F.broadcast(prints))
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        return self._divide(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        return self._divide(rows, "left_anti")
+
+    def _divide(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows.withColumn("_print", self.fingerprint), self.prints, ["_print"], how).drop("_print")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is among ``wanted``, and hardly any other; see ``KeySet``."""
+    return KeySet.of(wanted, keys, rows.schema).inside(rows)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """One row, or a few, per key. Each task discards its losing rows before the shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,3 +30,16 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {places:d}")
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such first step, and would send all copies of a row to one task.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema.toNullable())

@@ -119,7 +119,7 @@ class Catalog:
         self, source: CatalogSource, first: date = date.min, after_each: Callable[[date, str], None] | None = None
     ) -> None:
         """Run the stages that are still due for each export from ``first`` on; none if its roots don't resolve."""
-        statuses = source.statuses(first)
+        statuses = source.statuses(max(first, _date_of(self.dashboards) or first))
         snapshots = source.dashboard_snapshots(publishable(statuses))
         for day, status in statuses.items():
             if status == PUBLISHED:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkeeper.operators.joins import narrowed_to
+from martkeeper.operators.joins import KeySet
 from martkeeper.sources.files import Folder, OwnFolders
 
 
@@ -85,14 +85,20 @@ class Table:
     ) -> None:
         """Publish ``combine(stored, batch)``, rewriting only the files that hold one of the batch's keys.
 
-        ``stored`` is all rows of those files, so ``combine`` must let the rows of other keys through. The batch
-        is read more than once and should be a staged or checkpointed table.
+        ``stored`` is the rows with those keys; the files' other rows are copied without a shuffle. Rarely, one of
+        them is in ``stored`` too, and ``combine`` must let it through. The batch is read more than once, so it
+        should be a staged or checkpointed table.
         """
         base = self._latest()
-        names = self._names_holding(base, batch, keys)
-        touched = [file for file in base.files if _name_of(file) in names]
-        kept = [file for file in base.files if _name_of(file) not in names]
-        self._write(base, kept, combine(self._read(base, touched), batch), notes)
+        kept, stored = [], self._read(base, [])
+        bystanders = stored
+        if base.files:
+            changed = KeySet.of(batch, keys, stored.schema)
+            names = self._names_holding(base, changed)
+            kept = [file for file in base.files if _name_of(file) not in names]
+            touched = self._read(base, [file for file in base.files if _name_of(file) in names])
+            stored, bystanders = changed.inside(touched), changed.outside(touched)
+        self._write(base, kept, bystanders.union(combine(stored, batch).select(*stored.columns)), notes)
 
     def repack(self) -> None:
         """Rewrite the same rows into fewer files, after many small appends or merges."""
@@ -116,13 +122,10 @@ class Table:
         used = {file.rsplit("/", 2)[-2] for file in self._latest().files}
         return [f"{self._data.path}/{name}" for name in sorted(self._data.names()) if name not in used]
 
-    def _names_holding(self, version: _Version, batch: DataFrame, keys: Sequence[str]) -> set[str]:
+    def _names_holding(self, version: _Version, keys: KeySet) -> set[str]:
         """Some of the version's own file names, found by scanning the key columns only."""
-        if not version.files:
-            return set()
-        stored = self._read(version, version.files).select(*keys, F.col("_metadata.file_name").alias("_file"))
-        found = narrowed_to(stored, batch, keys).select("_file").distinct()
-        return {unquote(name) for (name,) in found.collect()}
+        rows = self._read(version, version.files).withColumn("_file", F.col("_metadata.file_name"))
+        return {unquote(name) for (name,) in keys.inside(rows).select("_file").distinct().collect()}
 
     def _schema_of(self, version: _Version) -> StructType:
         if self._declared:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martkeeper.functions.text import first_address
 from martkeeper.functions.times import epoch_seconds, floor_time, interval
 from martkeeper.operators.merge import union_batches
+from martkeeper.operators.picks import thin_copies
 from martkeeper.plans.mail.delivery import MAIL, with_mail_keys
 from martkeeper.sources.published import Table
 from martkeeper.streaming.change_log import Changes, derive, follow
@@ -30,6 +31,7 @@ _VIOLATION = (
 
 
 def _without_repeats(rows: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
+    rows = thin_copies(rows)
     if horizon is None:
         return rows.dropDuplicates()
     # A watermark needs a timestamp with a zone.

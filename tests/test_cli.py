@@ -49,7 +49,7 @@ def test_mail_jobs_in_sequence(spark, command, sample, tmp_path):
     command("backfill-mail --landing DATA/mail_pages.parquet --target OUT/mail")
     ids = events.read().select("id").distinct().count()
     command("compact-mail --target OUT/mail")
-    command("export-mail --source OUT/mail --target OUT/text")
+    command("export-mail --data OUT/mail --target OUT/text")
     assert read_delimited(spark, f"{tmp_path}/text", events.read().columns).count() == ids
 
     command("report mail_event_compaction --data OUT/mail --out OUT/report")

@@ -11,7 +11,7 @@ from martkeeper.operators import joins
 from martkeeper.operators.cooccurrence import cooccurrences
 from martkeeper.operators.joins import lookup, narrowed_to, repeat_rows
 from martkeeper.operators.ordered import SortedGroups, exact_medians
-from martkeeper.operators.picks import first_per_key, last_per_key, top_per_key
+from martkeeper.operators.picks import first_per_key, last_per_key, thin_copies, top_per_key
 from martkeeper.operators.substrings import with_names_in_text
 from tests.support import assert_rows, executed_plan, settings, table
 
@@ -44,7 +44,7 @@ def test_lookup_can_be_split_between_aggregations_on_its_own_key(spark, how):
     assert_rows(result, rows.join(totals, "key", how).groupBy("key").sum("value"))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHash"), (2, "BroadcastHash"), (1, "SortMergeJoin")])
 @pytest.mark.parametrize("keys", [["key"], ["key", "text"]])
 def test_narrowing_broadcasts_only_up_to_its_limit(spark, monkeypatch, keys, limit, join):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
@@ -73,6 +73,13 @@ def test_picks(spark):
     assert "Partial" in executed_plan(best)
 
 
+def test_thinning_leaves_one_copy_per_batch_and_loses_no_row(spark):
+    rows = skewed(spark, 8_000).selectExpr("key", "string(key) AS text")
+    thinned = thin_copies(rows)
+    assert thinned.where("key = 0").count() == thinned.where("key IS NULL").count() == 8
+    assert_rows(thinned.distinct(), rows.distinct())
+
+
 def test_sorted_groups_equal_plain_windows_and_are_even(spark):
     rows = skewed(spark, 3_000)
     groups = SortedGroups.of(rows, ["key"], ["id"])

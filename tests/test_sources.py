@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import ParseException
 
+from martkeeper.operators import joins
 from martkeeper.operators.merge import delete_insert
 from martkeeper.session import run_side_by_side
 from martkeeper.sources import inputs, workspace
@@ -62,7 +63,9 @@ def test_a_stop_or_a_failed_write_leaves_the_old_version(spark, location):
     assert_rows(Table(spark, location).read(), [(1, "old")])
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, location, tmp_path):
+@pytest.mark.parametrize("limit", [100, 0])
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, location, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     files = [
         write_parquet(tmp_path / "plain" / f"part {id}.parquet", SCHEMA, [(id, "old"), (-id, "old")]) for id in (1, 2)
     ]
