@@ -167,6 +167,11 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     options = {
@@ -216,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
         report: "name --data --now --out",
     }
     parser = argparse.ArgumentParser(prog="martkeeper", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, flags in commands.items():
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -230,7 +236,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     args = _parser().parse_args(argv)
     try:
-        return args.command(spark or build_session(), args) or OK
+        return args.command(spark or build_session(settings=dict(args.conf)), args) or OK
     except ConfigurationError as error:
         log.error("%s", error)
         return MISCONFIGURED

@@ -96,10 +96,10 @@ class Forest:
 
         own = checkpoint(own.groupBy("id", "item").agg(*sums))
         gathered = own
-        for paths in self.passes[:-1]:
+        for pass_no, paths in enumerate(self.passes[:-1], 1):
             lifted = lookup(gathered, paths.where("NOT done").select("id", "above"), ["id"])
             both = lifted.withColumn("id", F.expr("explode(array(id, above))")).where("id IS NOT NULL")
-            gathered = both.groupBy("id", "item").agg(*sums)
+            gathered = end_pass(both.groupBy("id", "item").agg(*sums), pass_no)
 
         # Sums run around a cycle many times, so its members are counted apart, from all that leads into it.
         members = self._cycle_members()

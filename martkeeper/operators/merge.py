@@ -60,8 +60,13 @@ def retire_missing(target: DataFrame, snapshot: DataFrame, keys: Sequence[str],
 
 def purge_retired(rows: DataFrame, pointer: str, dimension: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``pointer`` isn't the ``key`` of any retired row of ``dimension``."""
-    retired = dimension.where("replaced_at IS NOT NULL").select(F.col(key).alias(pointer))
-    return without_keys(rows, retired, [pointer])
+    return purge_pointers(rows, pointer, dimension.where("replaced_at IS NOT NULL"), key)
+
+
+def purge_pointers(rows: DataFrame, pointer: str, gone: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``pointer`` isn't a ``key`` of ``gone``. Those without one, often most, skip the join."""
+    pointing = without_keys(rows.dropna(subset=[pointer]), gone.select(F.col(key).alias(pointer)), [pointer])
+    return union_batches(pointing, rows.where(F.col(pointer).isNull()))
 
 
 def upsert_documents(stored: DataFrame | None, updates: DataFrame, key: str, seq: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkeeper.operators.joins import lookup, without_keys
-from martkeeper.operators.merge import merge_snapshot, purge_retired, union_batches
+from martkeeper.operators.merge import merge_snapshot, purge_pointers, purge_retired, union_batches
 from martkeeper.plans import defaults
 from martkeeper.plans.catalog.dashboards import dashboard_snapshots
 from martkeeper.plans.catalog.elements import ELEMENT, all_elements, scan_elements
@@ -206,9 +206,8 @@ def surviving_alerts(alerts: DataFrame, source: CatalogSource) -> DataFrame:
     def ever_retired(rows: DataFrame, keys: list[str]) -> DataFrame:
         return rows.groupBy(*keys).agg((F.count_distinct("export_date") < snapshots_since).alias("gone")).where("gone")
 
-    alerts = without_keys(alerts, ever_retired(dashboards, ["dashboard_id"]), ["dashboard_id"])
-    gone = ever_retired(elements, ELEMENT).withColumnRenamed("element_id", "alert_element_id")
-    return without_keys(alerts, gone, ["alert_element_id"])
+    alerts = purge_pointers(alerts, "dashboard_id", ever_retired(dashboards, ["dashboard_id"]), "dashboard_id")
+    return purge_pointers(checkpoint(alerts), "alert_element_id", ever_retired(elements, ELEMENT), "element_id")
 
 
 def _dated(day: date) -> dict:

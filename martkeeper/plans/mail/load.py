@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkeeper.functions.times import epoch_seconds, instant, rfc2822_text, time_text
-from martkeeper.operators.joins import without_keys
+from martkeeper.operators.joins import KeySet
 from martkeeper.operators.merge import delete_insert
 from martkeeper.operators.picks import last_per_key
 from martkeeper.plans.mail.pages import EVENT_COLUMNS, IS_EVENT, IS_REJECT, PLACE, checked_items, normalized_events
@@ -46,7 +46,7 @@ def incremental_batch(items: DataFrame, stored: DataFrame) -> DataFrame:
     A poll counts whole or not at all, so that the mark never moves past a page that was lost.
     """
     fresh = since_mark(items.where(IS_EVENT), stored)
-    accepted = without_keys(fresh, items.where(IS_REJECT), ["poll_id"])
+    accepted = KeySet.of(items.where(IS_REJECT), ["poll_id"], items.schema).outside(fresh)
     return last_per_key(accepted.select(*PLACE, *EVENT_COLUMNS), ["id"], PLACE).select(*EVENT_COLUMNS)
 
 

@@ -28,9 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_side_by_side[T, R](
-    spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T], width: int = 8
-) -> list[R]:
+def run_side_by_side(spark: SparkSession, action: Callable, inputs: Iterable, width: int = 8) -> list:
     """Call ``action`` on every input, ``width`` at a time, under the caller's job group and scheduler pool."""
     with ThreadPoolExecutor(width) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in inputs]
