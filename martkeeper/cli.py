@@ -233,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     args = _parser().parse_args(argv)
     try:

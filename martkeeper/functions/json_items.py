@@ -47,6 +47,7 @@ def as_json(value) -> str:
 
 
 def as_string(value) -> str | None:
+    """A JSON string's text; None for any other type."""
     return _storable(value) if type(value) is str else None
 
 

@@ -13,7 +13,18 @@ from pyspark.sql import Column
 
 from martkeeper.functions.python_udf import parse_with
 
+# The tags, attributes and classes by which the shop's pages mark their fields.
+_CARD_TAG = "product-card"
+_CARD_LINK = "data-product-url"
+_PAGER_TAG = "uc-pagination"
+_OFFER_CLASS = "product-content"
+_PRICE = "data-product-price"
+_GALLERY_ID = "picture-box-id-generated-"
+_LARGE_MEDIA = "1024px"
+_PARAMETER_CLASS = "def-list__group"
+
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
+# Text, an element whose content is no markup, a start or end tag, a comment, or a declaration.
 _TOKEN = re.compile(
     rf"""((?:[^<]++|<(?![a-z/!?]))++)
       | <(script|style|title|textarea|template|iframe|xmp)(?=[\s/>]){_INSIDE_TAG}.*?(?:</\2(?=[\s/>])[^>]*+>?|\Z)
@@ -24,6 +35,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
+_OVERLONG_CODE = re.compile(r"&#[0-9]{100,};?")
 
 # Groups of tags from the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,9 +68,14 @@ class _Element:
         return self.tag == "div" and self.get("class") == css_class
 
 
+def _decode(text: str) -> str:
+    """Decode entities. An absurdly long character code is no character, and would make ``unescape`` raise."""
+    return unescape(_OVERLONG_CODE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _decode_in_attribute(entity: re.Match) -> str:
     """In an attribute only a whole entity name counts, so that a link with '&copy=1' stays as it is."""
-    return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
 
 
 def _close(current: _Element, tags, barriers) -> _Element:
@@ -76,11 +93,14 @@ def _elements(html: str, wanted: set[str]) -> list[_Element]:
         tag = tag.lower()
         if text:
             if in_first_text or current.first_text is None:
-                current.first_text, in_first_text = (current.first_text or "") + unescape(text), True
+                current.first_text = (current.first_text or "") + _decode(text)
+                in_first_text = True
         elif ending:
             barriers = () if tag in _TABLE_PARTS else _CELLS if tag in _BLOCKS else _BLOCKS
             outer = _close(current, _HEADINGS if tag in _HEADINGS else (tag,), barriers)
-            current, in_first_text = outer, in_first_text and outer is current and tag not in ("p", "br")
+            # A stray end tag is ignored and so doesn't split a text, except for the two that make an element.
+            in_first_text = in_first_text and outer is current and tag not in ("p", "br")
+            current = outer
         else:
             in_first_text = False
             if complete:
@@ -101,9 +121,9 @@ def _first(values) -> str | None:
 
 
 def _listing(html: str) -> tuple:
-    elements = _elements(html, {"product-card", "uc-pagination"})
-    paths = [element.get("data-product-url") for element in elements if element.tag == "product-card"]
-    pager = _first(element for element in elements if element.tag == "uc-pagination")
+    elements = _elements(html, {_CARD_TAG, _PAGER_TAG})
+    paths = [element.get(_CARD_LINK) for element in elements if element.tag == _CARD_TAG]
+    pager = _first(element for element in elements if element.tag == _PAGER_TAG)
     return [path for path in paths if path is not None], pager and pager.get("current"), pager and pager.get("total")
 
 
@@ -114,13 +134,13 @@ def _product(html: str) -> tuple:
         if tag == "h1":
             names.append(element.first_text)
         elif tag == "div":
-            if parent.is_div("product-content"):
-                prices.append(element.get("data-product-price"))
-            if element.is_div("def-list__group"):
+            if parent.is_div(_OFFER_CLASS):
+                prices.append(element.get(_PRICE))
+            if element.is_div(_PARAMETER_CLASS):
                 groups[element] = {}
         elif tag == "source":
-            is_large = "1024px" in (element.get("media") or "")
-            if is_large and parent.tag == "picture" and "picture-box-id-generated-" in (parent.get("id") or ""):
+            is_large = _LARGE_MEDIA in (element.get("media") or "")
+            if is_large and parent.tag == "picture" and _GALLERY_ID in (parent.get("id") or ""):
                 images.append(element.get("srcset"))
         elif parent in groups and element.first_text is not None:
             groups[parent].setdefault(tag, element.first_text)

@@ -34,6 +34,7 @@ def in_domain(host: Column | str, domain: str) -> Column:
 
 
 def has_scheme(url: Column | str) -> Column:
+    """Whether a URL starts with letters and '://', and so can be requested as it is."""
     return column(url).rlike(r"\A[A-Za-z]+://")
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 def cooccurrences(rows: DataFrame, names: str) -> DataFrame:
     """For all names ``a`` <= ``b`` that share a row's set of ``names``, the number of such ``sets``.
 
-    This is the product of the incidence matrix with its transpose. Each task multiplies its own rows and sends on
-    only the non-zero totals, so a set of k names crosses the shuffle in no more than its share of them.
+    This is the product of the incidence matrix with its transpose. Each task multiplies its own rows, batch by
+    batch, and only the non-zero totals are shuffled.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     partial = rows.select(names).mapInArrow(_multiply, "a string, b string, sets bigint")

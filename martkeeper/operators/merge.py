@@ -22,6 +22,7 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
 
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise a ValueError that names one repeated key, if there is any."""
     repeated = rows.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1").select(*keys).first()
     if repeated is not None:
         raise ValueError(f"the snapshot holds the key {repeated.asDict()} more than once")

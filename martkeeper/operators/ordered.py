@@ -25,6 +25,7 @@ class SortedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SortedGroups":
+        """Sort and slice ``rows``. They are read twice, so checkpoint them first if they are costly to compute."""
         # The ranges come from a sample, so the checkpoint is what makes every reader see the same slices.
         sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
         return cls(sliced, max(sliced.rdd.getNumPartitions(), 1), keys, order)

@@ -11,6 +11,7 @@ from martkeeper.sources.workspace import checkpoint
 
 
 def mart_names(config: DataFrame) -> DataFrame:
+    """The registry of marts to look for. Names stay as entered, so one in lower case never matches."""
     return config.where("kind = 'mart'").selectExpr("name AS mart_name").distinct()
 
 

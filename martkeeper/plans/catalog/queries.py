@@ -1,4 +1,4 @@
-"""The catalog jobs and reports, ready to run over a data folder. Jobs write to a new workspace."""
+"""The catalog jobs and reports, over the data folder ``sf_dir``. Jobs write to a new workspace."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -17,161 +17,161 @@ from martkeeper.sources.workspace import new_workspace
 WATCHED_FOLDERS = ("Shared", "Users", "Archive", "Board room")
 
 
-def _latest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return latest_export(read_table(spark, data_dir, table))
+def _latest(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    return latest_export(read_table(spark, sf_dir, table))
 
 
-def _marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.mart_names(read_table(spark, data_dir, "check_config"))
+def _marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return lineage.mart_names(read_table(spark, sf_dir, "check_config"))
 
 
-def _query_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    queries = spread(read_table(spark, data_dir, "bi_queries"), "query_id")
-    return lineage.marts_per_query(queries, _marts(spark, data_dir))
+def _query_marts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    queries = spread(read_table(spark, sf_dir, "bi_queries"), "query_id")
+    return lineage.marts_per_query(queries, _marts(spark, sf_dir))
 
 
-def _latest_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return elements.scan_elements(_latest(spark, data_dir, "bi_dashboards"))
+def _latest_elements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return elements.scan_elements(_latest(spark, sf_dir, "bi_dashboards"))
 
 
-def _latest_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    scanned = _latest_elements(spark, data_dir)
-    return lineage.with_lineage(scanned, _query_marts(spark, data_dir), defaults.TRACKED_MODEL)
+def _latest_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    scanned = _latest_elements(spark, sf_dir)
+    return lineage.with_lineage(scanned, _query_marts(spark, sf_dir), defaults.TRACKED_MODEL)
 
 
-def _new_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+def _new_catalog(spark: SparkSession, sf_dir: str) -> Catalog:
     catalog = Catalog(spark, new_workspace(spark, "catalog"))
-    catalog.alerts.start_from(table_path(spark, data_dir, "bi_alerts"))
+    catalog.alerts.start_from(table_path(spark, sf_dir, "bi_alerts"))
     return catalog
 
 
-def catalog_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole daily job for every export; returns its log of the tables' sizes after each."""
-    catalog = _new_catalog(spark, data_dir)
-    catalog.refresh(CatalogSource.over_folder(spark, data_dir))
+    catalog = _new_catalog(spark, sf_dir)
+    catalog.refresh(CatalogSource.over_folder(spark, sf_dir))
     return catalog.refreshes.read()
 
 
-def dashboard_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_snapshot_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboards table, with its soft deletes, after syncing export by export."""
-    catalog = _new_catalog(spark, data_dir)
-    catalog.sync_dashboards(CatalogSource.over_folder(spark, data_dir))
+    catalog = _new_catalog(spark, sf_dir)
+    catalog.sync_dashboards(CatalogSource.over_folder(spark, sf_dir))
     return catalog.dashboards.read()
 
 
-def element_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_snapshot_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The elements table, with lineage and soft deletes, after syncing export by export."""
-    catalog = _new_catalog(spark, data_dir)
-    catalog.sync(CatalogSource.over_folder(spark, data_dir))
+    catalog = _new_catalog(spark, sf_dir)
+    catalog.sync(CatalogSource.over_folder(spark, sf_dir))
     return catalog.elements.read()
 
 
-def element_scan_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_scan_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staging table after the last two exports were scanned with no publishing in between."""
-    root, source = new_workspace(spark, "catalog"), CatalogSource.over_folder(spark, data_dir)
+    root, source = new_workspace(spark, "catalog"), CatalogSource.over_folder(spark, sf_dir)
     for day in export_dates(source.dashboards)[-2:]:
         Catalog(spark, root).stage_elements(source, day)
     staged = Catalog(spark, root).staged_elements.read()
     return staged.select(*ELEMENT, "element_title", "element_uses_marts", "export_date")
 
 
-def retired_alert_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def retired_alert_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The alerts table without the alerts of any dashboard or element that an export retired."""
-    alerts = _new_catalog(spark, data_dir).alerts
-    alerts.replace(surviving_alerts(alerts.read(), CatalogSource.over_folder(spark, data_dir)))
+    alerts = _new_catalog(spark, sf_dir).alerts
+    alerts.replace(surviving_alerts(alerts.read(), CatalogSource.over_folder(spark, sf_dir)))
     return alerts.read()
 
 
-def quality_dashboard_impact(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
+def quality_dashboard_impact(spark: SparkSession, sf_dir: str, today: date = defaults.TODAY) -> DataFrame:
     """The live dashboards, and their creators, that read a mart which fails a quality check."""
-    verdicts = verdict_table(spark, QualitySuite.over_folder(spark, data_dir).evaluate(today))
-    source = CatalogSource.over_folder(spark, data_dir)
+    verdicts = verdict_table(spark, QualitySuite.over_folder(spark, sf_dir).evaluate(today))
+    source = CatalogSource.over_folder(spark, sf_dir)
     # Whatever came before, the live rows are those of the last export that can be published.
     day = max(publishable(source.statuses()), default=date.max)
     live = source.dashboard_snapshots([day])
     return lineage.failure_impact(verdicts, live, source.elements(day, live))
 
 
-def root_folder_resolve(spark: SparkSession, data_dir: str, names: Sequence[str] = WATCHED_FOLDERS) -> DataFrame:
+def root_folder_resolve(spark: SparkSession, sf_dir: str, names: Sequence[str] = WATCHED_FOLDERS) -> DataFrame:
     """Per export, whether each folder name is found, missing or ambiguous."""
-    return folders.resolve_roots(read_table(spark, data_dir, "bi_folders"), names)
+    return folders.resolve_roots(read_table(spark, sf_dir, "bi_folders"), names)
 
 
-def folder_descendants(spark: SparkSession, data_dir: str, roots: Sequence[str] = defaults.ROOT_FOLDERS) -> DataFrame:
+def folder_descendants(spark: SparkSession, sf_dir: str, roots: Sequence[str] = defaults.ROOT_FOLDERS) -> DataFrame:
     """Per export in which the roots resolve, every folder at or beneath them."""
-    return folders.folders_under(folders.usable_exports(read_table(spark, data_dir, "bi_folders"), roots), roots)
+    return folders.folders_under(folders.usable_exports(read_table(spark, sf_dir, "bi_folders"), roots), roots)
 
 
-def folder_tree_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_tree_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each folder of the latest export leads: to a root, to a missing parent or into a cycle."""
-    return folders.tree_audit(_latest(spark, data_dir, "bi_folders"))
+    return folders.tree_audit(_latest(spark, sf_dir, "bi_folders"))
 
 
-def folder_dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_dashboard_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number of folders and dashboards beneath each folder of the latest export."""
-    return folders.dashboard_rollup(_latest(spark, data_dir, "bi_folders"))
+    return folders.dashboard_rollup(_latest(spark, sf_dir, "bi_folders"))
 
 
-def dashboard_creators(spark: SparkSession, data_dir: str, fallback: str = defaults.FALLBACK_CREATOR) -> DataFrame:
+def dashboard_creators(spark: SparkSession, sf_dir: str, fallback: str = defaults.FALLBACK_CREATOR) -> DataFrame:
     """Every dashboard that the latest export lists, with its creator's address or the reason it has none."""
-    listed = dashboards.listed_dashboards(_latest(spark, data_dir, "bi_folders")).drop("export_date").distinct()
-    return dashboards.with_creators(listed, read_table(spark, data_dir, "employees"), fallback)
+    listed = dashboards.listed_dashboards(_latest(spark, sf_dir, "bi_folders")).drop("export_date").distinct()
+    return dashboards.with_creators(listed, read_table(spark, sf_dir, "employees"), fallback)
 
 
-def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_directory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The address that each name resolves to. Where there are namesakes, a dashboard may get the wrong creator."""
-    return dashboards.employee_directory(read_table(spark, data_dir, "employees"))
+    return dashboards.employee_directory(read_table(spark, sf_dir, "employees"))
 
 
-def element_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The models and views behind each element of the latest export."""
-    return _latest_elements(spark, data_dir).select(*ELEMENT, "source", "element_model", "element_view")
+    return _latest_elements(spark, sf_dir).select(*ELEMENT, "source", "element_model", "element_view")
 
 
-def element_sql_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_sql_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SQL behind each element of the latest export, to see why its lineage is what it is."""
-    answers = read_table(spark, data_dir, "bi_queries")
-    with_sql = lineage.with_sql(_latest_elements(spark, data_dir), answers, defaults.TRACKED_MODEL)
+    answers = read_table(spark, sf_dir, "bi_queries")
+    with_sql = lineage.with_sql(_latest_elements(spark, sf_dir), answers, defaults.TRACKED_MODEL)
     return with_sql.select(*ELEMENT, "sql_query_id", "sql_text", "sql_error")
 
 
-def element_mart_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_mart_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The marts that each element of the latest export reads."""
-    return _latest_lineage(spark, data_dir).select(*ELEMENT, "sql_query_id", "sql_error", "element_uses_marts")
+    return _latest_lineage(spark, sf_dir).select(*ELEMENT, "sql_query_id", "sql_error", "element_uses_marts")
 
 
-def element_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def element_change_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The elements added, removed or changed by each export."""
-    return elements.change_log(read_table(spark, data_dir, "bi_dashboards"))
+    return elements.change_log(read_table(spark, sf_dir, "bi_dashboards"))
 
 
-def mart_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_usage_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many elements, dashboards and queries depend on each mart."""
-    return lineage.usage_summary(_latest_lineage(spark, data_dir), _marts(spark, data_dir))
+    return lineage.usage_summary(_latest_lineage(spark, sf_dir), _marts(spark, sf_dir))
 
 
-def mart_co_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_co_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The marts that feed the same dashboards, and so should be refreshed together."""
-    return lineage.co_usage(_latest_lineage(spark, data_dir))
+    return lineage.co_usage(_latest_lineage(spark, sf_dir))
 
 
-def lineage_partial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def lineage_partial_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The marts that a query only seems to read, because their name is part of a longer one."""
-    return lineage.partial_matches(_query_marts(spark, data_dir))
+    return lineage.partial_matches(_query_marts(spark, sf_dir))
 
 
-def sql_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_column_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mart columns behind each element of the latest export; filter on one to see what changing it breaks."""
-    tracked = lineage.with_tracked_query(_latest_elements(spark, data_dir), defaults.TRACKED_MODEL)
-    return column_lineage.element_columns(tracked, _query_marts(spark, data_dir))
+    tracked = lineage.with_tracked_query(_latest_elements(spark, sf_dir), defaults.TRACKED_MODEL)
+    return column_lineage.element_columns(tracked, _query_marts(spark, sf_dir))
 
 
-def dashboard_query_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_query_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of dashboards that shared queries tie together, and that must be changed or moved as one."""
-    return grouping.query_groups(_latest(spark, data_dir, "bi_dashboards"))
+    return grouping.query_groups(_latest(spark, sf_dir, "bi_dashboards"))
 
 
-def dashboard_subject_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_subject_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dashboards of the latest export in subject areas, each with its leading marts and views."""
-    ids = _latest(spark, data_dir, "bi_dashboards").selectExpr("id AS dashboard_id").distinct()
-    return grouping.subject_clusters(ids, _latest_lineage(spark, data_dir))
+    ids = _latest(spark, sf_dir, "bi_dashboards").selectExpr("id AS dashboard_id").distinct()
+    return grouping.subject_clusters(ids, _latest_lineage(spark, sf_dir))

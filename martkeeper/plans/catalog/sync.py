@@ -68,6 +68,7 @@ class CatalogSource:
 
     @cached_property
     def query_marts(self) -> DataFrame:
+        """The marts of every query, searched once for all export dates."""
         return checkpoint(marts_per_query(self.queries, self.marts).select("query_id", "marts"))
 
     def statuses(self, first: date = date.min, last: date = date.max) -> dict[date, str]:
@@ -152,6 +153,7 @@ class Catalog:
         return self.dashboards.read().where("replaced_at IS NULL")
 
     def stage_dashboards(self, snapshots: DataFrame, day: date) -> None:
+        """Replace the staging table with the day's snapshot. Going back in time is an error."""
         if day < (_date_of(self.dashboards) or day):
             raise ValueError(f"the export of {day} is older than the published one")
         self.staged_dashboards.replace(export_of(snapshots, day), _dated(day))

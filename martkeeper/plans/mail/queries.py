@@ -1,4 +1,4 @@
-"""The mail jobs and reports, ready to run over a data folder. Jobs write to a new workspace, never to the folder."""
+"""The mail jobs and reports, over the data folder ``sf_dir``. Jobs write to a new workspace, never to the folder."""
 
 from datetime import date, datetime
 
@@ -13,133 +13,133 @@ LEARN_UNTIL = date(2024, 3, 11)
 FORECAST_TYPES = ("accepted", "delivered", "failed", "opened", "clicked")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mail_events")
+def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "mail_events")
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.read_pages(spark, table_path(spark, data_dir, "mail_pages"))
+def _pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return load.read_pages(spark, table_path(spark, sf_dir, "mail_pages"))
 
 
-def _new_store(spark: SparkSession, data_dir: str) -> load.EventStore:
+def _new_store(spark: SparkSession, sf_dir: str) -> load.EventStore:
     store = load.EventStore(spark, new_workspace(spark, "mail"))
-    store.events.start_from(table_path(spark, data_dir, "mail_events"))
+    store.events.start_from(table_path(spark, sf_dir, "mail_events"))
     return store
 
 
-def mail_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_event_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table after one incremental load of the landed pages."""
-    store = _new_store(spark, data_dir)
-    store.ingest(table_path(spark, data_dir, "mail_pages"))
+    store = _new_store(spark, sf_dir)
+    store.ingest(table_path(spark, sf_dir, "mail_pages"))
     return store.events.read()
 
 
-def mail_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_event_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table after reloading all landed events, whatever their time."""
-    store = _new_store(spark, data_dir)
-    store.backfill(table_path(spark, data_dir, "mail_pages"))
+    store = _new_store(spark, sf_dir)
+    store.backfill(table_path(spark, sf_dir, "mail_pages"))
     return store.events.read()
 
 
-def mail_event_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_event_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table rewritten with one row per id."""
-    return _new_store(spark, data_dir).compact()
+    return _new_store(spark, sf_dir).compact()
 
 
-def mail_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_load_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pages and items that would keep their poll from loading, as written to the quarantine."""
     store = load.EventStore(spark, new_workspace(spark, "mail"))
-    store.quarantine_rejects(pages.checked_items(_pages(spark, data_dir), with_content=False))
+    store.quarantine_rejects(pages.checked_items(_pages(spark, sf_dir), with_content=False))
     return store.quarantine.read().drop("raw_text")
 
 
-def mail_event_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_event_text_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table as it reads back from comma-separated text files."""
     folder = new_workspace(spark, "export")
-    load.export_text(_events(spark, data_dir), folder)
+    load.export_text(_events(spark, sf_dir), folder)
     return read_delimited(spark, folder, pages.EVENT_COLUMNS)
 
 
-def event_pages_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_pages_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every landed item as JSON text, with its page and position."""
-    return pages.raw_items(_pages(spark, data_dir))
+    return pages.raw_items(_pages(spark, sf_dir))
 
 
-def mail_event_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_event_normalize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid landed item as an event row."""
-    return pages.normalized_events(_pages(spark, data_dir))
+    return pages.normalized_events(_pages(spark, sf_dir))
 
 
-def mail_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_payload_flatten(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys of every landed item on one level, showing where a nested key hides another."""
-    return pages.flattened_items(_pages(spark, data_dir))
+    return pages.flattened_items(_pages(spark, sf_dir))
 
 
-def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_water_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The time and the cursor text from which the next poll should ask."""
-    return load.high_water_mark(_events(spark, data_dir))
+    return load.high_water_mark(_events(spark, sf_dir))
 
 
-def events_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_since_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed events that are recent enough for an incremental load."""
-    return load.since_mark(pages.normalized_events(_pages(spark, data_dir)), _events(spark, data_dir))
+    return load.since_mark(pages.normalized_events(_pages(spark, sf_dir)), _events(spark, sf_dir))
 
 
-def mail_late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_late_event_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed events that only a backfill would store."""
-    return audits.late_events(_pages(spark, data_dir), _events(spark, data_dir))
+    return audits.late_events(_pages(spark, sf_dir), _events(spark, sf_dir))
 
 
-def mail_poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_poll_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each poll fetched, how much of it was new, and how late."""
-    return audits.poll_summary(_pages(spark, data_dir))
+    return audits.poll_summary(_pages(spark, sf_dir))
 
 
-def mail_payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_payload_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which keys and types the API has sent, how often and when."""
-    return audits.schema_drift(_pages(spark, data_dir))
+    return audits.schema_drift(_pages(spark, sf_dir))
 
 
-def mail_event_keyset_page(spark: SparkSession, data_dir: str, cursor: datetime = datetime(2024, 3, 1)) -> DataFrame:
+def mail_event_keyset_page(spark: SparkSession, sf_dir: str, cursor: datetime = datetime(2024, 3, 1)) -> DataFrame:
     """One page of stored events from a time cursor, with the cursor of the next."""
-    return load.keyset_page(_events(spark, data_dir), cursor)
+    return load.keyset_page(_events(spark, sf_dir), cursor)
 
 
-def mail_message_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_message_lifecycle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One delivery record per message and address."""
-    return delivery.message_lifecycle(_events(spark, data_dir))
+    return delivery.message_lifecycle(_events(spark, sf_dir))
 
 
-def mail_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_daily_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accepted, delivered, opened and clicked mails per day and sender."""
-    return delivery.daily_funnel(_events(spark, data_dir))
+    return delivery.daily_funnel(_events(spark, sf_dir))
 
 
-def mail_domain_deliverability(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_domain_deliverability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliveries, failures and complaints per recipient domain and week."""
-    return delivery.domain_deliverability(_events(spark, data_dir))
+    return delivery.domain_deliverability(_events(spark, sf_dir))
 
 
-def mail_top_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def mail_top_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's ten most clicked links."""
-    return delivery.top_links(_events(spark, data_dir))
+    return delivery.top_links(_events(spark, sf_dir))
 
 
-def approx_recipient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_recipient_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct addresses reached per day and trailing week."""
-    return delivery.recipient_reach(_events(spark, data_dir))
+    return delivery.recipient_reach(_events(spark, sf_dir))
 
 
-def approx_heavy_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_recipients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The addresses and domains with an outsized part of the events, such as mail loops."""
-    return delivery.heavy_recipients(_events(spark, data_dir))
+    return delivery.heavy_recipients(_events(spark, sf_dir))
 
 
-def mail_open_model(spark: SparkSession, data_dir: str, cutoff: date = LEARN_UNTIL) -> DataFrame:
+def mail_open_model(spark: SparkSession, sf_dir: str, cutoff: date = LEARN_UNTIL) -> DataFrame:
     """The predicted chance and the true outcome of being opened, for every mail from the cutoff on."""
-    return forecasts.open_scores(_events(spark, data_dir), cutoff)
+    return forecasts.open_scores(_events(spark, sf_dir), cutoff)
 
 
-def mail_volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = LEARN_UNTIL) -> DataFrame:
+def mail_volume_forecast(spark: SparkSession, sf_dir: str, cutoff: date = LEARN_UNTIL) -> DataFrame:
     """Expected and actual events per type and hour of the week from the cutoff; a gap points to a stalled load."""
-    return forecasts.volume_forecast(_events(spark, data_dir), cutoff, FORECAST_TYPES)
+    return forecasts.volume_forecast(_events(spark, sf_dir), cutoff, FORECAST_TYPES)

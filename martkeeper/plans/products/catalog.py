@@ -1,6 +1,6 @@
 """The product table: one document per link, in which a page overwrites only the fields that it supplies."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +35,6 @@ def apply_pages(stored: DataFrame | None, parsed: DataFrame) -> DataFrame:
     return upsert_documents(stored, updates, "link", "seq").withColumns(derived)
 
 
-def upsert_products(products: Table, parsed: DataFrame, notes: Mapping | None = None) -> None:
-    products.merge(parsed, ["link"], apply_pages, notes)
-
-
 def load_crawls(
     spark: SparkSession,
     fetches_path: str,
@@ -56,5 +52,5 @@ def load_crawls(
     parsed = checkpoint(parse_products(pages_numbered(pages, reachable_pages(pages, origin, seeds))))
     products = product_table(spark, target)
     for (day,) in sorted(control_rows(parsed.select("crawl_date").distinct(), "crawls")):
-        upsert_products(products, parsed.where(f"crawl_date = DATE '{day}'"))
+        products.merge(parsed.where(f"crawl_date = DATE '{day}'"), ["link"], apply_pages)
     return products

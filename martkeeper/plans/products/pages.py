@@ -39,6 +39,7 @@ def pages_numbered(pages: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
+    """Each URL's last fetch among ``pages``."""
     return pages_numbered(pages, pages.groupBy("url").agg(F.expr("max(seq) AS seq")))
 
 

@@ -1,4 +1,4 @@
-"""The product jobs and reports, ready to run over a data folder. Jobs write to a new workspace."""
+"""The product jobs and reports, over the data folder ``sf_dir``. Jobs write to a new workspace."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,91 +8,91 @@ from martkeeper.sources.inputs import read_table, table_path
 from martkeeper.sources.workspace import new_workspace
 
 
-def _fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.read_fetches(spark, table_path(spark, data_dir, "site_fetches"))
+def _fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return pages.read_fetches(spark, table_path(spark, sf_dir, "site_fetches"))
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_listings(pages.listing_pages(_fetches(spark, data_dir), SHOP_ORIGIN), SHOP_ORIGIN)
+def _listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return pages.parse_listings(pages.listing_pages(_fetches(spark, sf_dir), SHOP_ORIGIN), SHOP_ORIGIN)
 
 
-def _every_product_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_products(pages.product_pages(_fetches(spark, data_dir), SHOP_ORIGIN))
+def _every_product_page(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return pages.parse_products(pages.product_pages(_fetches(spark, sf_dir), SHOP_ORIGIN))
 
 
-def _latest_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.parse_products(pages.latest_pages(pages.product_pages(_fetches(spark, data_dir), SHOP_ORIGIN)))
+def _latest_product_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return pages.parse_products(pages.latest_pages(pages.product_pages(_fetches(spark, sf_dir), SHOP_ORIGIN)))
 
 
-def product_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_catalog_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product table after loading every stored crawl."""
-    products = catalog.load_crawls(spark, table_path(spark, data_dir, "site_fetches"), new_workspace(spark, "products"))
+    products = catalog.load_crawls(spark, table_path(spark, sf_dir, "site_fetches"), new_workspace(spark, "products"))
     return products.read().select(*catalog.PRODUCT_COLUMNS)
 
 
-def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products that all fetched product pages add up to, including those that no listing links any more."""
-    return catalog.apply_pages(None, _every_product_page(spark, data_dir)).select(*catalog.PRODUCT_COLUMNS)
+    return catalog.apply_pages(None, _every_product_page(spark, sf_dir)).select(*catalog.PRODUCT_COLUMNS)
 
 
-def allowed_site_pages(spark: SparkSession, data_dir: str, domain: str = SHOP_DOMAIN) -> DataFrame:
+def allowed_site_pages(spark: SparkSession, sf_dir: str, domain: str = SHOP_DOMAIN) -> DataFrame:
     """The fetched pages of the shop's domain and subdomains."""
-    return pages.allowed_pages(read_table(spark, data_dir, "site_fetches"), domain).select("seq", "url", "host", "html")
+    return pages.allowed_pages(read_table(spark, sf_dir, "site_fetches"), domain).select("seq", "url", "host", "html")
 
 
-def listing_product_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_product_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every product link on every fetched listing."""
-    links = _listings(spark, data_dir).selectExpr("seq", "url", "posexplode(product_urls) AS (pos, product_url)")
+    links = _listings(spark, sf_dir).selectExpr("seq", "url", "posexplode(product_urls) AS (pos, product_url)")
     return links.select("seq", "pos", "url", "product_url")
 
 
-def listing_next_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_next_page(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each fetched listing's page numbers and the URL of its next page."""
-    listings = _listings(spark, data_dir).withColumn("next_url", pages.next_url())
+    listings = _listings(spark, sf_dir).withColumn("next_url", pages.next_url())
     return listings.select("seq", "url", "current_page", "total_pages", "next_url")
 
 
-def reachable_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def reachable_product_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product pages that each crawl reaches by paging through the categories."""
-    return crawl.reachable_pages(_fetches(spark, data_dir), SHOP_ORIGIN)
+    return crawl.reachable_pages(_fetches(spark, sf_dir), SHOP_ORIGIN)
 
 
-def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_frontier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The URLs with which each crawl should be resumed."""
-    return crawl.frontier(_fetches(spark, data_dir), SHOP_ORIGIN)
+    return crawl.frontier(_fetches(spark, sf_dir), SHOP_ORIGIN)
 
 
-def product_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_page_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The name, price and large images on every fetched product page."""
-    return _every_product_page(spark, data_dir).select("seq", "link", "name", "price", "price_raw", "images")
+    return _every_product_page(spark, sf_dir).select("seq", "link", "name", "price", "price_raw", "images")
 
 
-def product_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The attributes in the definition lists of every fetched product page."""
-    pairs = _every_product_page(spark, data_dir).selectExpr("seq", "link", "inline(parameters)")
+    pairs = _every_product_page(spark, sf_dir).selectExpr("seq", "link", "inline(parameters)")
     return pairs.select("seq", "name", "link", "value")
 
 
-def image_request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_request_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The images to download for each product's latest page."""
-    return images.request_manifest(_latest_product_pages(spark, data_dir))
+    return images.request_manifest(_latest_product_pages(spark, sf_dir))
 
 
-def image_results_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_results_attach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's successfully downloaded images and where they are stored."""
-    return images.attach_results(_latest_product_pages(spark, data_dir), read_table(spark, data_dir, "site_fetches"))
+    return images.attach_results(_latest_product_pages(spark, sf_dir), read_table(spark, sf_dir, "site_fetches"))
 
 
-def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price changes from fetch to fetch, of which the product table keeps only the last."""
-    return prices.price_changes(_every_product_page(spark, data_dir))
+    return prices.price_changes(_every_product_page(spark, sf_dir))
 
 
-def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_price_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size and price range of each category in each crawl."""
-    return prices.category_prices(_fetches(spark, data_dir), SHOP_ORIGIN)
+    return prices.category_prices(_fetches(spark, sf_dir), SHOP_ORIGIN)
 
 
-def product_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An estimated price for every product, beside its stated price if it has one."""
-    return price_model.estimate_prices(_latest_product_pages(spark, data_dir))
+    return price_model.estimate_prices(_latest_product_pages(spark, sf_dir))

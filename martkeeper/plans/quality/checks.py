@@ -67,7 +67,7 @@ def daily_completeness(source: DataFrame, mart: DataFrame, keys: Sequence[str],
 
 
 def screen_missing_rows(source: DataFrame, mart: DataFrame, keys: Sequence[str], today: date) -> DataFrame:
-    """The closed-day source rows that the mart surely lacks, found without shuffling the mart's keys.
+    """The closed-day source rows that the mart surely lacks, found with a much smaller shuffle of the mart.
 
     The mart is packed into 64-bit words, one bit per key. A single whole-number key is its own bit number, which
     packs dense ids 64 to a row and misses nothing. Any other key is hashed to eight bytes first, and a missing
@@ -77,8 +77,8 @@ def screen_missing_rows(source: DataFrame, mart: DataFrame, keys: Sequence[str],
         number = f"CAST(`{keys[0]}` AS bigint)"
     else:
         filled = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
-        texts = ", ".join(f"CAST(`{key}` AS {mart.schema[key].dataType.simpleString()})" for key in keys)
-        number = f"IF({filled}, xxhash64({texts}), NULL)"
+        values = ", ".join(f"CAST(`{key}` AS {mart.schema[key].dataType.simpleString()})" for key in keys)
+        number = f"IF({filled}, xxhash64({values}), NULL)"
     word, bit = f"shiftright({number}, 6) AS _word", f"shiftleft(1L, CAST({number} & 63 AS int)) AS _bit"
 
     packed = mart.selectExpr(word, bit).groupBy("_word").agg(F.expr("bit_or(_bit) AS _present"))

@@ -1,4 +1,4 @@
-"""The quality jobs and reports, ready to run over a data folder."""
+"""The quality jobs and reports, over the data folder ``sf_dir``."""
 
 from datetime import date, datetime
 
@@ -15,35 +15,35 @@ from martkeeper.sources.published import Table
 from martkeeper.sources.workspace import new_workspace
 
 
-def mart_quality_suite(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
+def mart_quality_suite(spark: SparkSession, sf_dir: str, today: date = defaults.TODAY) -> DataFrame:
     """Check every configured mart for repeated keys and missing rows, keep the violations and alert on them."""
     workspace = new_workspace(spark, "quality")
-    suite = QualitySuite.over_folder(spark, data_dir)
+    suite = QualitySuite.over_folder(spark, sf_dir)
     return verdict_table(spark, suite.run(today, f"{workspace}/details", Outbox(spark, f"{workspace}/outbox")))
 
 
-def sql_assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_assertion_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcome of every configured SQL assertion."""
-    configured = assertions.load_assertions(read_table(spark, data_dir, "check_config"))
-    warehouse = warehouse_session(spark, data_dir, [assertion.sql_text for assertion in configured])
+    configured = assertions.load_assertions(read_table(spark, sf_dir, "check_config"))
+    warehouse = warehouse_session(spark, sf_dir, [assertion.sql_text for assertion in configured])
     return control_table(spark, assertions.run_assertions(warehouse, configured), assertions.OUTCOME_SCHEMA)
 
 
-def quality_rule_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rule_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each mart's rule as the suite would use it, and what the rule still lacks."""
-    return rules.resolve_rules(read_table(spark, data_dir, "check_config"))
+    return rules.resolve_rules(read_table(spark, sf_dir, "check_config"))
 
 
-def mart_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order lines that occur more than once, returned goods aside, as kept in a violations table."""
-    lines = read_table(spark, data_dir, "lineitem")
+    lines = read_table(spark, sf_dir, "lineitem")
     return _saved(checks.duplicate_keys(lines, ["l_orderkey", "l_linenumber"], "mart.l_returnflag <> 'R'"))
 
 
-def mart_missing_source_rows(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
+def mart_missing_source_rows(spark: SparkSession, sf_dir: str, today: date = defaults.TODAY) -> DataFrame:
     """The employee of every live record whom the staff table lacks, as kept in a violations table."""
-    source = records.live_records(read_table(spark, data_dir, "erp_records"))
-    return _saved(checks.missing_source_rows(source, read_table(spark, data_dir, "employees"), ["employee_id"], today))
+    source = records.live_records(read_table(spark, sf_dir, "erp_records"))
+    return _saved(checks.missing_source_rows(source, read_table(spark, sf_dir, "employees"), ["employee_id"], today))
 
 
 def _saved(violations: DataFrame) -> DataFrame:
@@ -52,48 +52,48 @@ def _saved(violations: DataFrame) -> DataFrame:
     return details.read() if checks.save_violations(violations, details) else violations.limit(0)
 
 
-def multiple_active_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiple_active_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source system's objects that have several live records now."""
-    return records.objects_with_several_records(read_table(spark, data_dir, "erp_records"))
+    return records.objects_with_several_records(read_table(spark, sf_dir, "erp_records"))
 
 
-def active_record_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_record_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every period in which an object had several live records."""
-    return records.overlap_periods(read_table(spark, data_dir, "erp_records"))
+    return records.overlap_periods(read_table(spark, sf_dir, "erp_records"))
 
 
-def mart_daily_completeness(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
+def mart_daily_completeness(spark: SparkSession, sf_dir: str, today: date = defaults.TODAY) -> DataFrame:
     """Per closed day, the share of task rows whose run the run table lacks."""
-    source = read_table(spark, data_dir, "task_runs").selectExpr("*", "CAST(execution_date AS date) AS report_date")
-    return checks.daily_completeness(source, read_table(spark, data_dir, "dag_runs"), ["dag_id", "run_id"], today)
+    source = read_table(spark, sf_dir, "task_runs").selectExpr("*", "CAST(execution_date AS date) AS report_date")
+    return checks.daily_completeness(source, read_table(spark, sf_dir, "dag_runs"), ["dag_id", "run_id"], today)
 
 
-def mart_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_key_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How close each small set of columns comes to being a key of the live records."""
-    scope = records.live_records(read_table(spark, data_dir, "erp_records"))
+    scope = records.live_records(read_table(spark, sf_dir, "erp_records"))
     return profiling.key_candidates(scope, ["id", "subobject_id", "employee_id", "status", "report_date"])
 
 
-def approx_missing_rows_screen(spark: SparkSession, data_dir: str, today: date = defaults.TODAY) -> DataFrame:
+def approx_missing_rows_screen(spark: SparkSession, sf_dir: str, today: date = defaults.TODAY) -> DataFrame:
     """The orders without any line, found against a packed copy of the line table's keys."""
-    source = read_table(spark, data_dir, "orders").selectExpr("o_orderkey", "CAST(o_orderdate AS date) AS report_date")
-    mart = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS o_orderkey")
+    source = read_table(spark, sf_dir, "orders").selectExpr("o_orderkey", "CAST(o_orderdate AS date) AS report_date")
+    mart = read_table(spark, sf_dir, "lineitem").selectExpr("l_orderkey AS o_orderkey")
     return checks.screen_missing_rows(source, mart, ["o_orderkey"], today)
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per business day and column of the source records: rows, nulls and estimated distinct values."""
     columns = ["id", "subobject_id", "employee_id", "status", "deleted_at"]
-    return profiling.column_profile(read_table(spark, data_dir, "erp_records"), "report_date", columns)
+    return profiling.column_profile(read_table(spark, sf_dir, "erp_records"), "report_date", columns)
 
 
-def alert_outbox(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
+def alert_outbox(spark: SparkSession, sf_dir: str, now: datetime = defaults.NOW) -> DataFrame:
     """One monitoring pass over runs, tasks and marts, read back from a new outbox."""
     workspace = new_workspace(spark, "monitoring")
     outbox = Outbox(spark, f"{workspace}/outbox")
-    runs, tasks = read_table(spark, data_dir, "dag_runs"), read_table(spark, data_dir, "task_runs")
+    runs, tasks = read_table(spark, sf_dir, "dag_runs"), read_table(spark, sf_dir, "task_runs")
     monitors = [
-        lambda: QualitySuite.over_folder(spark, data_dir).run(now.date(), f"{workspace}/details", outbox),
+        lambda: QualitySuite.over_folder(spark, sf_dir).run(now.date(), f"{workspace}/details", outbox),
         lambda: alert_on_overdue_runs(runs, tasks, outbox, now),
         lambda: alert_on_failed_tasks(tasks, outbox),
     ]

@@ -15,6 +15,8 @@ class ConfigurationError(ValueError):
 
 @dataclass(frozen=True)
 class Rule:
+    """How to check one mart. ``status`` is 'ok', or says what is missing: 'no_source' or 'no_keys'."""
+
     mart_name: str
     key_columns: list[str] | None
     keep_predicate: str | None
@@ -24,6 +26,7 @@ class Rule:
 
     @property
     def keys(self) -> list[str]:
+        """The key columns of a complete rule. An incomplete one raises a ``ConfigurationError``."""
         if self.status != "ok":
             raise ConfigurationError(f"configuration error: the rule of {self.mart_name} has status {self.status}")
         return [name.strip() for name in self.key_columns]

@@ -1,4 +1,4 @@
-"""The run-monitoring jobs and reports, ready to run over a data folder."""
+"""The run-monitoring jobs and reports, over the data folder ``sf_dir``."""
 
 from datetime import date, datetime, timedelta
 
@@ -11,56 +11,56 @@ from martkeeper.sources.outbox import Outbox
 from martkeeper.sources.workspace import new_workspace
 
 
-def overdue_run_alerts(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
+def overdue_run_alerts(spark: SparkSession, sf_dir: str, now: datetime = defaults.NOW) -> DataFrame:
     """Alert on every active run that has been going for too long, naming its last task."""
-    runs, tasks = read_table(spark, data_dir, "dag_runs"), read_table(spark, data_dir, "task_runs")
+    runs, tasks = read_table(spark, sf_dir, "dag_runs"), read_table(spark, sf_dir, "task_runs")
     return alerts.alert_on_overdue_runs(runs, tasks, Outbox(spark, new_workspace(spark, "outbox")), now)
 
 
-def failed_task_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_task_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alert once on every task that failed for good."""
-    tasks = read_table(spark, data_dir, "task_runs")
+    tasks = read_table(spark, sf_dir, "task_runs")
     return alerts.alert_on_failed_tasks(tasks, Outbox(spark, new_workspace(spark, "outbox")))
 
 
-def last_task_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_task_per_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every run now in progress, overdue or not, with the task that it will end on."""
-    runs = alerts.active_runs(read_table(spark, data_dir, "dag_runs"))
-    return alerts.with_last_task(runs, read_table(spark, data_dir, "task_runs"))
+    runs = alerts.active_runs(read_table(spark, sf_dir, "dag_runs"))
+    return alerts.with_last_task(runs, read_table(spark, sf_dir, "task_runs"))
 
 
-def overdue_alert_history(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
+def overdue_alert_history(spark: SparkSession, sf_dir: str, now: datetime = defaults.NOW) -> DataFrame:
     """How often the hourly check has alerted on each overdue run, and which runs slipped between two checks."""
-    runs = read_table(spark, data_dir, "dag_runs")
+    runs = read_table(spark, sf_dir, "dag_runs")
     return history.overdue_history(runs, now, defaults.OVERDUE_AFTER, check_every=timedelta(hours=1))
 
 
-def dag_daily_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def dag_daily_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Failures, retries and slow runs per workflow and day."""
-    runs, tasks = read_table(spark, data_dir, "dag_runs"), read_table(spark, data_dir, "task_runs")
+    runs, tasks = read_table(spark, sf_dir, "dag_runs"), read_table(spark, sf_dir, "task_runs")
     return history.daily_reliability(runs, tasks, slow_from=defaults.OVERDUE_AFTER)
 
 
-def task_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_failure_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each task's consecutive failures as incidents, with the time of recovery."""
-    return history.failure_streaks(read_table(spark, data_dir, "task_runs"))
+    return history.failure_streaks(read_table(spark, sf_dir, "task_runs"))
 
 
-def task_concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_concurrency_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's highest number of tasks running at once."""
-    return history.concurrency_peaks(read_table(spark, data_dir, "task_runs"))
+    return history.concurrency_peaks(read_table(spark, sf_dir, "task_runs"))
 
 
-def task_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_duration_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The task runs that took far longer than their task usually does."""
-    return durations.duration_outliers(read_table(spark, data_dir, "task_runs"))
+    return durations.duration_outliers(read_table(spark, sf_dir, "task_runs"))
 
 
-def approx_task_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_task_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each task's usual and extreme duration, to set thresholds by."""
-    return durations.duration_quantiles(read_table(spark, data_dir, "task_runs"))
+    return durations.duration_quantiles(read_table(spark, sf_dir, "task_runs"))
 
 
-def run_overdue_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 18)) -> DataFrame:
+def run_overdue_risk_model(spark: SparkSession, sf_dir: str, cutoff: date = date(2024, 3, 18)) -> DataFrame:
     """The predicted risk and the true outcome of being overdue, for every run from the cutoff on."""
-    return durations.overdue_risk(read_table(spark, data_dir, "dag_runs"), cutoff, defaults.OVERDUE_AFTER)
+    return durations.overdue_risk(read_table(spark, sf_dir, "dag_runs"), cutoff, defaults.OVERDUE_AFTER)

@@ -52,6 +52,7 @@ class Table:
         return self._latest().notes
 
     def read(self) -> DataFrame:
+        """The current version. Later changes don't affect the result, unless they empty or drop the table."""
         version = self._latest()
         return self._read(version, version.files)
 
@@ -73,6 +74,7 @@ class Table:
         self._write(self._latest(), [], rows, notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Publish the table with ``rows`` added. A missing table counts as empty."""
         base = self._latest()
         self._write(base, base.files, rows, notes)
 

@@ -1,4 +1,5 @@
 import json
+import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -117,6 +118,7 @@ def test_a_name_is_the_first_text_directly_in_a_heading(spark):
         "<h1 title='a > b'>1 < 2</h1>": "1 < 2",
         "<h1>a</b>c<br>d</h1>": "ac",
         "<h1><img src=x>after\r\nimage</h2>outside": "after\nimage",
+        f"<h1>&#{'9' * 5_000};&#xd800;</h1>": "\ufffd\ufffd",
         "<h1></h1>outside": None,
         '<h1 class="never closed>text</h1>': None,
     }
@@ -160,6 +162,15 @@ def test_listing_fields(spark):
     check(spark, listing_fields, {html: (("/a?x=1&y=2&copy=3", "/b/"), " 1 ", None), "": ((), None, None), None: None})
 
 
+def test_no_markup_makes_a_reader_fail(spark):
+    # Pages of scrambled markup, made up for the test.
+    pieces = [*"<>/=\"'&#;! -\0é", "<h1", "</h1", "<div class=def-list__group>", "<dt", "<dd", "</p", "<script", "<!--"]
+    chance = random.Random(1)
+    pages = ["".join(chance.choices([*pieces, "<product-card data-product-url"], k=40)) for _ in range(5_000)]
+    for read in (product_fields, listing_fields):
+        assert None not in applied(spark, read, pages)
+
+
 def test_a_page_is_read_to_its_end(spark):
     padding = F.repeat(F.lit("<p>filler <b>text</b>"), 20_000)
     found = spark.range(1).select(product_fields(F.concat(padding, F.lit("<h1>last</h1>")))["name"])
