@@ -48,9 +48,13 @@ def with_creators(dashboards: DataFrame, employees: DataFrame, fallback: str) ->
     )
 
 
+def listed_under(folders: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """The listings of the folders at or beneath the roots, in each export."""
+    place = ["export_date", "folder_id"]
+    return lookup(listed_dashboards(folders), folders_under(folders, roots).select(*place), place, "left_semi")
+
+
 def dashboard_snapshots(folders: DataFrame, employees: DataFrame, roots: Sequence[str], fallback: str) -> DataFrame:
     """Per export, each dashboard under the roots once, as its first listing in the lowest folder shows it."""
-    place = ["export_date", "folder_id"]
-    listed = lookup(listed_dashboards(folders), folders_under(folders, roots).select(*place), place, "left_semi")
-    chosen = first_per_key(listed, ["export_date", "dashboard_id"], ["folder_id", "pos"])
+    chosen = first_per_key(listed_under(folders, roots), ["export_date", "dashboard_id"], ["folder_id", "pos"])
     return with_creators(chosen, employees, fallback).select("export_date", "dashboard_id", "dashboard_name", "creator")

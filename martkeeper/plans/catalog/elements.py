@@ -8,7 +8,6 @@ from martkeeper.plans.catalog.exports import export_dates
 from martkeeper.sources.inputs import control_table
 
 ELEMENT = ["dashboard_id", "element_id"]
-QUERY_ID = "coalesce(element.query_id, element.look.query.id)"
 
 
 def all_elements(dashboards: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def scan_elements(dashboards: DataFrame) -> DataFrame:
             _by_source("'look'", "'query'", "'filterables'", "'none'") + " AS source",
             f"{_source_values('model')} AS element_model",
             f"{_source_values('view')} AS element_view",
-            f"{QUERY_ID} AS query_id",
+            "coalesce(element.query_id, element.look.query.id) AS query_id",
         )
     )
     return first_per_key(described, ["export_date", *ELEMENT], ["pos"]).drop("pos")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martkeeper.operators.hierarchy import Forest, descendants
 from martkeeper.operators.joins import lookup
+from martkeeper.sources.workspace import checkpoint
 
 
 def resolve_roots(folders: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -58,7 +59,7 @@ def tree_audit(export: DataFrame) -> DataFrame:
 def dashboard_rollup(export: DataFrame) -> DataFrame:
     """Per folder of one export, the folders and distinct dashboards that choosing it as a root would sync."""
     listed = F.expr("coalesce(array_distinct(array_compact(dashboards.id)), array()) AS listed")
-    folders = export.select("id", "parent_id", listed).distinct()
+    folders = checkpoint(export.select("id", "parent_id", listed).distinct())
     counts = Forest.of(folders.drop("listed")).subtree_counts(folders.selectExpr("id", "explode(listed) AS item"))
     return counts.join(folders, "id").selectExpr(
         "id AS folder_id",

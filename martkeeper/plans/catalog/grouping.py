@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from martkeeper.operators.components import connected_components
 from martkeeper.operators.joins import lookup
 from martkeeper.operators.picks import top_per_key
-from martkeeper.plans.catalog.elements import QUERY_ID, all_elements
 from martkeeper.sources.workspace import checkpoint
 
 _TERM_SPACE = 2**12
@@ -20,7 +19,10 @@ def query_groups(export: DataFrame) -> DataFrame:
 
     A query links each of its dashboards to the lowest of them only, which connects the same groups as all pairs.
     """
-    uses = all_elements(export).selectExpr("dashboard_id AS a", f"{QUERY_ID} AS query_id").dropna().distinct()
+    # Taking the two ids out before the list is exploded lets the scan skip the elements' other fields.
+    own, of_look = "dashboard_elements.query_id", "dashboard_elements.look.query.id"
+    query_ids = f"zip_with({own}, {of_look}, (own, of_look) -> coalesce(own, of_look))"
+    uses = checkpoint(export.selectExpr("id AS a", f"explode({query_ids}) AS query_id").dropna().distinct())
     links = lookup(uses, uses.groupBy("query_id").agg(F.expr("min(a) AS b")), ["query_id"])
     followers = connected_components(links).selectExpr("node AS dashboard_id", "leader")
     sizes = followers.groupBy(F.col("leader").alias("group_id")).agg(F.expr("count(*) + 1 AS group_size"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from martkeeper.operators.joins import lookup, without_keys
 from martkeeper.operators.merge import merge_snapshot, purge_pointers, purge_retired, union_batches
 from martkeeper.plans import defaults
-from martkeeper.plans.catalog.dashboards import dashboard_snapshots
-from martkeeper.plans.catalog.elements import ELEMENT, all_elements, scan_elements
+from martkeeper.plans.catalog.dashboards import dashboard_snapshots, listed_under
+from martkeeper.plans.catalog.elements import ELEMENT, scan_elements
 from martkeeper.plans.catalog.exports import export_of
 from martkeeper.plans.catalog.folders import export_statuses
 from martkeeper.plans.catalog.lineage import mart_names, marts_per_query, with_lineage
@@ -199,9 +199,11 @@ def surviving_alerts(alerts: DataFrame, source: CatalogSource) -> DataFrame:
     A row is retired at some point exactly if it is absent from one of the snapshots after its first.
     """
     days = publishable(source.statuses())
-    dashboards = source.dashboard_snapshots(days).select("export_date", "dashboard_id")
-    elements = all_elements(export_of(source.dashboards, *days))
-    elements = elements.selectExpr("export_date", "dashboard_id", "element.id AS element_id")
+    listed = listed_under(export_of(source.folders, *days), source.roots)
+    dashboards = checkpoint(listed.select("export_date", "dashboard_id").distinct())
+    elements = export_of(source.dashboards, *days).selectExpr(
+        "export_date", "id AS dashboard_id", "explode(dashboard_elements.id) AS element_id"
+    )
     elements = lookup(elements, dashboards, dashboards.columns, "left_semi")
     snapshots_since = F.array_position(F.lit(days[::-1]).cast("array<date>"), F.min("export_date"))
 

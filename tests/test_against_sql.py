@@ -1,6 +1,7 @@
 """Every query that SQL can state, against that SQL in DuckDB; and every query on messy and on empty tables."""
 
 import math
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from martkeeper.plans.products import duckdb_sql as products_sql
 from martkeeper.plans.quality import duckdb_sql as quality_sql
 from martkeeper.plans.runs import duckdb_sql as runs_sql
 from tests.messy import write_messy_tables
-from tests.support import assert_matches_sql, executed_plan, write_tables
+from tests.support import assert_matches_sql, executed_plan, settings, write_tables
 
 SQL = {
     name: getattr(module, name.upper())
@@ -47,6 +48,22 @@ def test_sample_tables(spark, sample, name):
     assert plan.count("ArrowEvalPython") <= 1, "a text is parsed more than once"
 
 
+@pytest.mark.parametrize(
+    ("name", "columns", "pushed"),
+    [
+        ("multiple_active_records", "id subobject_id deleted_at", "IsNull(deleted_at)"),
+        ("mail_event_keyset_page", "id event_time", "GreaterThanOrEqual(event_time"),
+        ("mail_top_links", "id event url event_time", "EqualTo(event,clicked)"),
+        ("product_page_extract", "seq url status html", "StringStartsWith(url"),
+    ],
+)
+def test_scans_read_only_what_is_needed(spark, sample, name, columns, pushed):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        (scan,) = [line for line in executed_plan(REPORTS[name](spark, sample)).splitlines() if "FileScan" in line]
+    assert re.findall(r"(\w+):", scan.split("ReadSchema: ")[1]) == columns.split()
+    assert pushed in scan
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_messy_tables(spark, messy, name):
     result = REPORTS[name](spark, messy)
