@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from martkeeper import cli
@@ -6,7 +8,7 @@ from martkeeper.sources import schemas
 from martkeeper.sources.exports import read_delimited
 from martkeeper.sources.outbox import Outbox
 from martkeeper.sources.published import Table
-from tests.support import assert_matches_sql, write_parquet, write_tables
+from tests.support import assert_matches_sql, assert_rows, write_parquet, write_tables
 
 
 @pytest.fixture
@@ -64,6 +66,29 @@ def test_catalog_jobs(spark, command, tmp_path):
     assert elements.count() == elements.where("size(element_uses_marts) = 0").count() > 0
 
 
+def test_loaded_exports_feed_the_daily_refresh(spark, command, tmp_path):
+    write_tables(tmp_path, bi_alerts=[dict(alert_id=1, dashboard_id="d")])
+    exports = {
+        "folders": {"id": "f", "name": "Shared", "dashboards": [{"id": "d"}]},
+        "dashboards": {"id": "d", "dashboard_elements": [{"id": "a"}, {"id": "b"}]},
+    }
+    for name, row in exports.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps({"export_date": "2024-01-01", **row}))
+
+    command("load-exports --folders OUT/folders.json --dashboards OUT/dashboards.json --target OUT")
+    command("refresh-catalog --data OUT --target OUT")
+    assert_rows(Table(spark, f"{tmp_path}/refreshes").read().drop("export_date"), [("published", 1, 0, 2, 0, 1)])
+
+
+def test_products_are_loaded_and_repacked(spark, command, tmp_path, capsys):
+    command("load-products --source DATA/site_fetches.parquet --target OUT")
+    loaded = Table(spark, str(tmp_path)).read()
+    command("repack-table --target OUT")
+    assert not loaded.isEmpty()
+    assert_rows(Table(spark, str(tmp_path)).read(), loaded)
+    assert capsys.readouterr().out.split() == Table(spark, str(tmp_path)).unused_folders() != []
+
+
 def test_a_stream_and_a_report(spark, command, tmp_path):
     write_parquet(
         tmp_path / "landing/0.parquet", schemas.TASK_RUNS, [dict(dag_id="d", run_id="r", task_id="t", state="failed")]
