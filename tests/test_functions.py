@@ -1,3 +1,5 @@
+"""The addresses, URLs with user information and damaged texts here are made up for the tests."""
+
 import json
 import random
 from datetime import date, datetime, timedelta, timezone
