@@ -1,34 +1,30 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by alternating large-star and small-star steps, in DataFrame operations only.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Neither step adds edges, and both are
-an aggregation and a join, so a node with very many neighbours is never gathered in one task. Between passes each
-task also shortens the paths among the edges it happens to hold, which saves most of the passes.
+an aggregation and a join, so a node with very many neighbours is never gathered in one task.
 """
 
-import sys
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.operators.joins import lookup
 from martkeeper.sources.workspace import checkpoint, end_pass
 
-_NODES_IN_MEMORY = 1_000_000
+_LINKS_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For ``edges`` (a, b), every ``node`` that is connected to a lower one, with the lowest as ``leader``."""
-    links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS leader")
-    links = checkpoint(_shortened(links))
+    links = checkpoint(edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS leader").distinct())
+    # A graph is often far smaller than the table it came from, and it never grows, so its size sets the task count.
+    tasks = links.count() // _LINKS_PER_TASK + 1
+    links = links.coalesce(tasks)
     passes = 0
     while not _only_stars(links):
         passes += 1
-        links = end_pass(_large_star(links), passes)
+        links = end_pass(_large_star(links).coalesce(tasks), passes)
         passes += 1
-        links = end_pass(_shortened(_small_star(links)), passes)
+        links = end_pass(_small_star(links).coalesce(tasks).distinct().coalesce(tasks), passes)
     return links
 
 
@@ -48,35 +44,3 @@ def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a leader has just that one link."""
     ends = links.selectExpr("stack(2, node, true, leader, false) AS (id, follows)")
     return ends.groupBy("id").agg(F.expr("bool_or(follows) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
-
-
-def _shortened(links: DataFrame) -> DataFrame:
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return links.distinct().mapInArrow(_stars_within_task, links.schema.toNullable())
-
-
-def _stars_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    leaders: dict = {}
-
-    def leader_of(node):
-        while node in leaders:
-            parent = leaders[node]
-            leaders[node] = leaders.get(parent, parent)
-            node = leaders[node]
-        return node
-
-    def drain(kind: pa.DataType) -> pa.RecordBatch:
-        nodes = list(leaders)
-        stars = [pa.array(nodes, kind), pa.array([leader_of(node) for node in nodes], kind)]
-        leaders.clear()
-        return pa.record_batch(stars, names=["node", "leader"])
-
-    for batch in batches:
-        for ends in zip(batch["node"].to_pylist(), batch["leader"].to_pylist()):
-            low, high = sorted(map(leader_of, ends))
-            if low != high:
-                leaders[high] = low
-        if len(leaders) >= _NODES_IN_MEMORY:
-            yield drain(batch["node"].type)
-    if leaders:
-        yield drain(batch["node"].type)

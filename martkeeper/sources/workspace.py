@@ -48,6 +48,11 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
         scratch.remove_own()
 
 
+def stored_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` as Parquet in a new workspace: like ``scratch_table``, for a result that is read after the call."""
+    return _written(rows, new_workspace(rows.sparkSession, purpose))
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -61,4 +66,4 @@ def end_pass(rows: DataFrame, pass_no: int) -> DataFrame:
     """
     if pass_no % _PASSES_PER_TABLE:
         return checkpoint(rows)
-    return _written(rows, new_workspace(rows.sparkSession, "pass"))
+    return stored_table(rows, "pass")
