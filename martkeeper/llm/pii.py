@@ -62,7 +62,7 @@ def train_pii_model(docs: DataFrame, text: str = "text", max_examples: int = 5_0
     votes = np.array([row.votes for row in sample]).reshape(-1, len(LABELERS) + 1)
     # Each example is also shown with its votes hidden. Otherwise the classifier would just repeat the label model.
     features = _features(np.concatenate([votes, 0 * votes]), 2 * [row.traits for row in sample])
-    prior = np.concatenate([[_PRIOR_BIAS], logit(labelers.accuracies[:-1]), np.zeros(_TRAIT_SLOTS)])
+    prior = np.concatenate([[_PRIOR_BIAS], logit(labelers.accuracies), np.zeros(_TRAIT_SLOTS)])
     return PiiModel(labelers, fit_logistic(features, np.tile(labelers.posterior(votes), 2), prior, _RIDGE))
 
 
@@ -86,8 +86,8 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text", min_score: fl
 
 
 def _features(votes: np.ndarray, traits: Sequence[Sequence[str]]) -> np.ndarray:
-    """A constant, the votes of ``LABELERS``, and the hashed traits."""
+    """A constant, the votes, and the hashed traits."""
     slots = np.zeros((len(votes), _TRAIT_SLOTS))
     for row, names in zip(slots, traits):
         row[[zlib.crc32(name.encode()) % _TRAIT_SLOTS for name in names]] = 1
-    return np.hstack([np.ones((len(votes), 1)), votes[:, : len(LABELERS)], slots])
+    return np.hstack([np.ones((len(votes), 1)), votes, slots])

@@ -83,7 +83,7 @@ def surname(mention: Mention) -> int:
 
 
 def registered(mention: Mention) -> int:
-    """Gazetteer: the value has a known domain, issuer, country or kind of street."""
+    """Gazetteer: the value has a known domain, issuer, calling code or kind of street; or an unknown country."""
     match mention.kind:
         case "email" | "spelled_email":
             return not lists.TOP_LEVEL_DOMAINS.isdisjoint(mention.words[-1:])
@@ -92,7 +92,7 @@ def registered(mention: Mention) -> int:
         case "phone":
             return mention.value.startswith(lists.CALLING_CODES)
         case "iban":
-            return mention.value[:2] in lists.IBAN_COUNTRIES
+            return -(mention.value[:2] not in lists.IBAN_COUNTRIES)
         case kind:
             return kind == "address"
 

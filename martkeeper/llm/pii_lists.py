@@ -30,7 +30,10 @@ IMPERSONAL_WORDS = _words("""
 ROLE_MAILBOXES = _words("abuse admin contact hello help info noreply office postmaster sales support webmaster")
 STREET_WORDS = tuple("Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street Way".split())
 TOP_LEVEL_DOMAINS = _words("at be ca ch com de edu es eu fr gov io it mx net nl org uk us")
-IBAN_COUNTRIES = _words("AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE")
+IBAN_COUNTRIES = _words("""
+    AD AE AL AT AZ BA BE BG BH BR BY CH CR CY CZ DE DK DO EE EG ES FI FO FR GB GE GI GL GR GT HR HU IE IL IQ IS IT JO
+    KW KZ LB LI LT LU LV MC MD ME MK MT MU NL NO PK PL PS PT QA RO RS SA SE SI SK SM TN TR UA VA XK
+""")
 # The first digits of Visa, Mastercard, American Express and Discover cards.
 CARD_PREFIXES = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65")
 CALLING_CODES = ("+1", "+31", "+32", "+33", "+34", "+39", "+41", "+43", "+44", "+49", "+52")

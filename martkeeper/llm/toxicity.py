@@ -139,8 +139,15 @@ def train_toxicity_model(
         examples = examples.limit(0)
 
     lexicon = _learn_lexicon(examples, seed_terms, max_terms)
-    features, targets = _left_out_features(examples, lexicon)
-    return ToxicityModel(lexicon, fit_logistic(features, targets, _PRIOR_COEFFICIENTS, _RIDGE))
+    return ToxicityModel(lexicon, _fit_rising(*_left_out_features(examples, lexicon)))
+
+
+def _fit_rising(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Coefficients by which more evidence never lowers a score: a feature that would is left out."""
+    active = np.ones(len(_PRIOR_COEFFICIENTS))
+    while (fitted := fit_logistic(features * active, targets, _PRIOR_COEFFICIENTS * active, _RIDGE))[1:].min() < 0:
+        active[1 + fitted[1:].argmin()] = 0
+    return fitted
 
 
 def _abusive_log_odds(toxic, clean, base_rate: float):
@@ -150,9 +157,10 @@ def _abusive_log_odds(toxic, clean, base_rate: float):
 
 
 def _learn_lexicon(examples: DataFrame, seed_terms: Sequence[str], max_terms: int) -> Lexicon:
-    counts = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint").groupBy("term").sum()
-    counts = checkpoint(counts.toDF("term", "toxic", "clean"))
-    (base_rate,) = counts.selectExpr("least(coalesce((sum(toxic) + 1) / sum(toxic + clean), 0.1D), 0.5D)").first()
+    words = examples.mapInArrow(_count_words, "term string, toxic bigint, clean bigint").groupBy("term").sum()
+    words = checkpoint(words.toDF("term", "toxic", "clean"))
+    counts = words.union(_count_stems(words))
+    (base_rate,) = words.selectExpr("least(coalesce((sum(toxic) + 1) / sum(toxic + clean), 0.1D), 0.5D)").first()
     seeded = F.col("term").isin(*seed_terms)
     # Terms that one clean document less would admit are needed to leave that document out.
     log_odds = _abusive_log_odds(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), base_rate)
@@ -162,29 +170,34 @@ def _learn_lexicon(examples: DataFrame, seed_terms: Sequence[str], max_terms: in
     toxic, clean = np.array(list(found.values()), float).reshape(-1, 2).T
     toxic += [_SEED_DOCUMENTS * (term in seed_terms) for term in found]
     lexicon = Lexicon(list(found), toxic, clean, np.zeros((len(found), MAX_EDITS + 1)), base_rate)
-    return replace(lexicon, near=_near_misses(counts.where(~F.col("term").endswith(STEM_MARK)), lexicon))
+    return replace(lexicon, near=_near_misses(words, lexicon))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean documents of each slice use each word and stem, other than to quote it."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic and clean documents of each slice use each word, other than to quote it."""
     for batch in (batch[start:end] for batch in batches for start, end in slice_bounds(batch["text"], 4 << 20)):
         words, toxic = WordsInContext.of(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-        owners, codes = _distinct_pairs(words.owners[words.scores >= 1], words.codes[words.scores >= 1])
+        pairs = np.sort((words.owners << 32 | words.codes)[words.scores >= 1])
+        owners, codes = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+        uses = np.bincount(2 * codes + toxic[owners], minlength=2 * len(words.vocabulary)).reshape(-1, 2)
         letters = pc.utf8_length(words.vocabulary).to_numpy()
-        forms = [(words.vocabulary, (letters > 0) & (letters <= MAX_TERM_LETTERS))]
-        forms += [(pc.utf8_replace_slice(words.vocabulary, n, 2**31, STEM_MARK), letters > n) for n in _STEM_LETTERS]
-        for spellings, usable in forms:
-            terms, kept = spellings.dictionary_encode(), usable[codes]
-            users, used = _distinct_pairs(owners[kept], terms.indices.to_numpy()[codes[kept]])
-            uses = np.bincount(2 * used + toxic[users], minlength=2 * len(terms.dictionary)).reshape(-1, 2)
-            columns = {"term": terms.dictionary.cast(pa.string()), "toxic": uses[:, 1], "clean": uses[:, 0]}
-            yield pa.record_batch(columns).filter(uses.any(axis=1))
+        counts = pa.record_batch({"term": words.vocabulary.cast(pa.string()), "toxic": uses[:, 1], "clean": uses[:, 0]})
+        yield counts.filter(uses.any(axis=1) & (letters > 0) & (letters <= MAX_TERM_LETTERS))
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(left << 32 | right)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _count_stems(words: DataFrame) -> DataFrame:
+    """The uses of the words that continue each stem.
+
+    A stem gets no credit for its commonest continuation, which a longer term explains without taking in other words.
+    """
+    lengths = f"explode(filter(sequence({_STEM_LETTERS[0]}, {_STEM_LETTERS[-1]}), n -> n < length(term))) AS n"
+    return (
+        words.selectExpr("*", lengths)
+        .groupBy(F.expr(f"left(term, n) || '{STEM_MARK}' AS stem"), F.expr("substr(term, n + 1, 1)"))
+        .agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(clean) AS clean"))
+        .groupBy("stem")
+        .agg(F.expr("sum(toxic) - max(toxic)"), F.expr("sum(clean)"))
+    )
 
 
 def _near_misses(words: DataFrame, lexicon: Lexicon) -> np.ndarray:
@@ -204,7 +217,7 @@ def _near_misses(words: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
 
 def _left_out_features(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's features as if the lexicon had been learned without it, as is so for new texts; and its label."""
+    """Each example's features, with its own use taken off every count so that it looks like a new text; and its label."""
     matchers = {
         True: Matcher(replace(lexicon, toxic=lexicon.toxic - 1)),
         False: Matcher(replace(lexicon, clean=np.maximum(lexicon.clean - 1, 0))),
