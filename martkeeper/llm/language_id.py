@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkeeper.llm import byte_gru
 from martkeeper.llm.arrays import matching, offsets_of, owners_of, text_bytes, translated
-from martkeeper.llm.batches import whole_text, with_text_results
+from martkeeper.llm.batches import with_text_results
 from martkeeper.llm.byte_gru import PAD, ByteGru
 from martkeeper.operators.picks import top_per_key
 
@@ -63,12 +63,12 @@ def train_language_model(
     ``max_examples`` in all. Hashes choose it, so the model doesn't depend on order or partitioning. More languages
     need more ``hidden`` units and ``steps``.
     """
-    rows = docs.select(F.xxhash64(key).alias("draw"), F.col(language).cast("string"), whole_text(text))
+    rows = docs.select(F.xxhash64(key).alias("draw"), F.col(language).cast("string"), F.col(text).cast("string"))
     excerpt = f"substr(text, 1 + pmod(draw, greatest(length(text) - {_EXCERPT_CHARS}, 0) + 1), {_EXCERPT_CHARS})"
     excerpts = (
         rows.toDF("draw", "language", "text")
         .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .selectExpr("language", "draw", f"{excerpt} AS excerpt")
+        .selectExpr("language", "draw", f"make_valid_utf8({excerpt}) AS excerpt")
     )
     chosen = top_per_key(excerpts, ["language"], ["draw", "excerpt"], per_language)
     sample = chosen.orderBy("place", "language").limit(max_examples).collect()
