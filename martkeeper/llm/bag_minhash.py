@@ -40,7 +40,8 @@ class Bags:
         lengths = np.diff(words.offsets)
         padded = offsets_of(lengths + width)
         values = np.zeros(padded[-1] + width, np.uint64)
-        values[ranges(padded[:-1], lengths)] = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
+        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+        values[ranges(padded[:-1], lengths)] = word_hashes[words.codes]
 
         rolling = np.zeros(padded[-1], np.uint64)
         for shift in range(width):
@@ -103,6 +104,8 @@ class Bags:
             holds = np.zeros((len(sizes), columns[chosen].max() + 1), np.float32)
             holds[owners[chosen], columns[chosen]] = 1
             overlaps += holds[:left] @ holds[-right:].T
+        on_both_sides = np.arange(len(sizes) - right, left)
+        overlaps[on_both_sides, on_both_sides - len(sizes)] = sizes[on_both_sides]
         return overlaps / np.maximum(sizes[:left, None] + sizes[-right:] - overlaps, 1)
 
     def _runs(self) -> tuple[np.ndarray, np.ndarray]:

@@ -2,26 +2,22 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martkeeper.llm.columns import whole_text, with_fields
+
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that very many short texts also fill a slice.
 _ROW_BYTES = 512
 
 
-def whole_text(name: str) -> Column:
-    """A text column with null as the empty text and broken UTF-8 as U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
-
-
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Divide texts into runs of about ``size`` bytes. No text is cut, so a run can be longer by one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
@@ -29,16 +25,6 @@ def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int
     return pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(texts)])
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, in place of any columns with those names.
-
-    The generator keeps the optimizer from copying the computation into later filters.
-    """
-    name = f"_{uuid4().hex}"
-    rows = rows.withColumn(name, struct)
-    return rows.drop(*rows.schema[name].dataType.names).select("*", F.inline(F.array(name))).drop(name)
-
-
 def with_text_results(
     docs: DataFrame, text: str, compute: Callable[[pa.Array], Sequence], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:

@@ -61,7 +61,8 @@ class ByteGru(NamedTuple):
 
         cells = np.arange(self.inputs.size).reshape(self.inputs.shape).take(symbols, axis=1).swapaxes(0, 1)
         by_symbol = np.bincount(cells.ravel(), by_input.ravel(), self.inputs.size).reshape(self.inputs.shape)
-        return ByteGru(by_symbol, by_recurrent, (both_errors @ states[1:]).sum(axis=0), errors.sum(axis=(0, 2))[:, None])
+        by_head, by_bias = (both_errors @ states[1:]).sum(axis=0), errors.sum(axis=(0, 2))[:, None]
+        return ByteGru(by_symbol, by_recurrent, by_head, by_bias)
 
     def _states(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The states (t + 1, d, w, h) before and after every step. ``tape`` gets what the way back needs."""
@@ -100,7 +101,8 @@ def train(
     mean_decay, square_decay = _ADAM_DECAYS
     for step, drawn in enumerate(random.choice(len(windows), (steps, batch), p=chances / chances.sum()), 1):
         pace = rate * (1 - (step - 1) / steps) * (1 - square_decay**step) ** 0.5 / (1 - mean_decay**step)
-        for weights, mean, square, slope in zip(network, means, squares, network.gradients(windows[drawn], labels[drawn])):
+        slopes = network.gradients(windows[drawn], labels[drawn])
+        for weights, mean, square, slope in zip(network, means, squares, slopes):
             mean += (1 - mean_decay) * (slope - mean)
             square += (1 - square_decay) * (slope * slope - square)
             weights -= pace * mean / (np.sqrt(square) + 1e-8)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.llm.arrays import mixed, offsets_of
-from martkeeper.llm.batches import with_fields
+from martkeeper.llm.columns import with_fields
 from martkeeper.llm.tiles import Tile, leaders, map_tiles, tile_rows, tiled
 from martkeeper.operators.components import connected_components
 from martkeeper.operators.joins import lookup

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from martkeeper.llm.arrays import binary_array, mixed, text_bytes
 from martkeeper.llm.bag_minhash import Bags
-from martkeeper.llm.batches import whole_text, with_text_results
+from martkeeper.llm.batches import with_text_results
+from martkeeper.llm.columns import whole_text
 from martkeeper.llm.tiles import Tile, leaders, map_tiles, tile_rows, tiled
 from martkeeper.operators.components import connected_components
 from martkeeper.operators.joins import KeySet, lookup, narrowed_to
 from martkeeper.sources.workspace import checkpoint, stored_table
 
 _SIGNED = "fingerprint binary, weight bigint, buckets array<bigint>, sketch binary"
+_SUSPECT = "bucket bigint, tile bigint, side tinyint, id bigint"
 # What a document weighs besides the bytes of its text, so that a block of short texts isn't too many of them.
 _DOCUMENT_BYTES = 4096
 # How many standard deviations below the threshold an estimated similarity must be to spare the exact check.
@@ -124,8 +126,7 @@ def _classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def links(members: DataFrame) -> DataFrame:
         sketched = checkpoint(members.join(signed.select("id", "weight", "sketch"), "id"))
         places = tiled(sketched, ["bucket"], similarity.block_bytes)
-        suspects = map_tiles(places, ["bucket"], similarity.screen, "bucket bigint, tile bigint, side tinyint, id bigint")
-        suspects = checkpoint(suspects)
+        suspects = checkpoint(map_tiles(places, ["bucket"], similarity.screen, _SUSPECT))
         with_texts = suspects.join(narrowed_to(texts, suspects, ["id"]), "id")
         return map_tiles(with_texts, ["bucket"], similarity.verify, "a bigint, b bigint")
 
@@ -150,4 +151,5 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(count, class_id)).class_id AS largest"), F.expr("count(*) AS classes"))
         .where("classes > 1")
     )
-    return lookup(members, mixed_buckets, ["bucket"], "inner").selectExpr(*members.columns, "class_id = largest AS settled")
+    judged = lookup(members, mixed_buckets, ["bucket"], "inner")
+    return judged.selectExpr(*members.columns, "class_id = largest AS settled")

@@ -54,7 +54,8 @@ def cut_pieces(
         pieces = pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"])
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), pieces)]
 
-    return with_text_results(docs.select(key, text), text, cut, _PIECES, bpe.SLICE_BYTES).select(key, F.inline("pieces"))
+    tokenized = with_text_results(docs.select(key, text), text, cut, _PIECES, bpe.SLICE_BYTES)
+    return tokenized.select(key, F.inline("pieces"))
 
 
 def pack(
@@ -77,7 +78,7 @@ def pack(
     length = F.col("length").cast("bigint")
     checked = F.when(length.between(1, capacity), length).otherwise(F.raise_error(f"a length is not in 1..{capacity}"))
     pieces = pieces.drop("sequence_id", "offset")
-    items = checkpoint(pieces.select(F.xxhash64(*keys).alias("item"), checked.alias("size"), F.struct("*").alias("row")))
+    items = checkpoint(pieces.select(F.xxhash64(*keys), checked, F.struct("*")).toDF("item", "size", "row"))
     groups = items.count() // group_size + 1
     level = _Level(capacity, slack, group_size // fan_in)
 
@@ -122,7 +123,7 @@ class _Level:
     passed_up: int
 
     def pack(self, items: DataFrame, level: int) -> DataFrame:
-        """Add ``bin`` and ``offset``. ``residual`` is the bin's fill on the first item of a bin that goes on, else 0."""
+        """Add ``bin`` and ``offset``. The first item of a bin that goes on has its fill as ``residual``, others 0."""
 
         def pack_group(group: pa.Table) -> pa.Table:
             group = group.sort_by([("size", "descending"), ("item", "ascending")])
@@ -133,7 +134,7 @@ class _Level:
             added = [numbers, offsets, np.where(offsets == 0, residuals[bins], 0)]
             return pa.table([*group.columns, *added], schema.names)
 
-        schema = StructType([*items.schema.toNullable(), *StructType.fromDDL(_PLACE)])
+        schema = StructType([*items.schema, *StructType.fromDDL(_PLACE)])
         return items.groupBy("group").applyInArrow(pack_group, schema)
 
 

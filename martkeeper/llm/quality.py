@@ -86,7 +86,8 @@ def fit_rules(measured: DataFrame, rules: Mapping[str, tuple[str, str]] = RULES)
 
 
 def _votes(rules: Mapping[str, tuple[str, str]]) -> Column:
-    votes = (f"CASE WHEN n_words = 0 THEN 0 WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END" for good, bad in rules.values())
+    vote = "CASE WHEN n_words = 0 THEN 0 WHEN {bad} THEN -1 WHEN {good} THEN 1 ELSE 0 END"
+    votes = (vote.format(good=good, bad=bad) for good, bad in rules.values())
     return F.array(*map(F.expr, votes))
 
 

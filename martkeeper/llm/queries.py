@@ -9,16 +9,14 @@ from martkeeper.llm import bpe, language_id, packing, pii, quality, secret_scan,
 from martkeeper.llm.embedding_dedup import embedding_duplicates
 from martkeeper.llm.near_dedup import near_duplicate_classes
 from martkeeper.llm.pii_candidates import CERTAIN_KINDS
-from martkeeper.sources.inputs import control_table, read_table, spread
+from martkeeper.sources.inputs import read_table, spread
 from martkeeper.sources.workspace import checkpoint
 
 TOXIC_FROM = 0.3
-URL_RULES = (
-    {"host": "net", "path": "/", "action": "block"},
-    {"host": "example.net", "path": "/en/", "action": "allow"},
-    {"host": "example.com", "path": "/de/", "action": "block"},
-    {"host": "org", "path": "/fr/", "action": "allow"},
-)
+URL_RULES = """
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
+           ('org', '/fr/', 'allow') AS rules (host, path, action)
+"""
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +81,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, by ``URL_RULES`` on its own URL or else on its aliases."""
-    rules = control_table(spark, URL_RULES, url_filter.RULES_SCHEMA)
-    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), rules)
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), spark.sql(URL_RULES))
 
 
 def sequence_layout(docs: DataFrame) -> DataFrame:

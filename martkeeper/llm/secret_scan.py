@@ -11,8 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkeeper.llm.batches import whole_text, with_fields
-from martkeeper.llm.spans import let, located_matches, redacted
+from martkeeper.llm.columns import whole_text, with_fields
+from martkeeper.llm.spans import located_matches, redacted
+from martkeeper.operators.columns import let
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "entropy")
@@ -72,14 +73,19 @@ def _secret_spans(text: str, allow_list: Sequence[str]) -> Column:
             return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), order, m["end"].alias("end")))
 
         return F.concat(
-            found("assign", _ASSIGNMENT, lambda value: F.length(F.regexp_extract(value, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED),
+            found("assign", _ASSIGNMENT, _assigns_enough),
             found("access", _ACCESS_KEY),
             found("hex", _HEX),
             found("entropy", _CANDIDATE, is_random),
         )
 
     ordered = F.sort_array(let(whole_text(text), search))
-    return F.transform(ordered, lambda span: span.withField("kind", F.lit(list(KINDS))[span["order"]]).dropFields("order"))
+    kinds = F.lit(list(KINDS))
+    return F.transform(ordered, lambda span: span.withField("kind", kinds[span["order"]]).dropFields("order"))
+
+
+def _assigns_enough(assignment: Column) -> Column:
+    return F.length(F.regexp_extract(assignment, _ASSIGNMENT, 2)) >= _MIN_ASSIGNED
 
 
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:

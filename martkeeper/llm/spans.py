@@ -10,12 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start bigint, end bigint, kind string>>"
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often, and in whichever loop, the body reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from martkeeper.operators.columns import let
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -45,7 +40,7 @@ def located_matches(text: Column, pattern: str) -> Column:
 
 
 def redacted(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
-    """The text with ``mask`` for each stretch that ``spans``, ordered by start, cover. Without spans it is unchanged."""
+    """The text with ``mask`` for each stretch that ``spans``, ordered by start, cover; without any, unchanged."""
 
     def rebuild(units: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -70,4 +65,5 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 def as_text(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(parts, ",")

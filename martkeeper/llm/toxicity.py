@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.llm.arrays import Memo
-from martkeeper.llm.batches import slice_bounds, whole_text, with_text_results
+from martkeeper.llm.batches import slice_bounds, with_text_results
+from martkeeper.llm.columns import whole_text
 from martkeeper.llm.fuzzy_trie import MAX_EDITS, MAX_TERM_LETTERS, STEM_MARK, FuzzyTrie
 from martkeeper.llm.logistic import fit_logistic, logit, sigmoid
 from martkeeper.llm.word_context import WordsInContext
@@ -35,6 +36,7 @@ _MIN_WEIGHT, _MIN_FUZZY_WEIGHT = 0.05, 0.4
 # A term of so many letters tolerates one edit, and two.
 _LETTERS_FOR_EDITS = (5, 9)
 _EDIT_DISCOUNT, _MISSPELLED_SHARE = 0.85, 0.1
+_ADDED_WORDS, _MAX_PERCENT_PER_WORD = 20, 5
 # The weights of ``Matcher.features`` before any labels: one plain insult in a short text suffices.
 _PRIOR_COEFFICIENTS = np.array([-4.0, 2.0, 2.0, 0.5])
 _RIDGE = 0.2
@@ -88,9 +90,12 @@ class Matcher:
         strongest = np.zeros(len(texts))
         np.maximum.at(strongest, owners, evidence)
         # The added words keep one weak hit in a very short text from looking dense.
-        percent = 100 * np.bincount(owners, evidence, len(texts)) / (np.bincount(words.owners, None, len(texts)) + 20)
+        lengths = np.bincount(words.owners, minlength=len(texts)) + _ADDED_WORDS
+        percent = 100 * np.bincount(owners, evidence, len(texts)) / lengths
         variety = np.bincount(owners, evidence / repeats[same_word], len(texts))
-        return np.stack([np.ones(len(texts)), strongest, np.log1p(np.minimum(percent, 5 * variety)), np.log1p(variety)], 1)
+        # Nor does one word that is repeated without end make a text dense.
+        density = np.minimum(percent, _MAX_PERCENT_PER_WORD * variety)
+        return np.stack([np.ones(len(texts)), strongest, np.log1p(density), np.log1p(variety)], axis=1)
 
     def _weigh(self, words: pa.Array) -> pa.Array:
         numbers, terms, edits = self.trie.matches(words)
@@ -111,7 +116,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     Only the text is read. All texts without a hit, null and empty ones included, get the same low score.
     """
     matcher, coefficients = Matcher(model.lexicon), model.coefficients
-    return with_text_results(docs, text, lambda texts: [sigmoid(matcher.features(texts) @ coefficients)], "score double")
+
+    def score(texts: pa.Array) -> list[np.ndarray]:
+        return [sigmoid(matcher.features(texts) @ coefficients)]
+
+    return with_text_results(docs, text, score, "score double")
 
 
 def train_toxicity_model(
@@ -217,7 +226,7 @@ def _near_misses(words: DataFrame, lexicon: Lexicon) -> np.ndarray:
 
 
 def _left_out_features(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's features, with its own use taken off every count so that it looks like a new text; and its label."""
+    """Each example's features, with its own use taken off every count so that it looks new; and its label."""
     matchers = {
         True: Matcher(replace(lexicon, toxic=lexicon.toxic - 1)),
         False: Matcher(replace(lexicon, clean=np.maximum(lexicon.clean - 1, 0))),

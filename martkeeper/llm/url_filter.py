@@ -13,8 +13,6 @@ from martkeeper.operators.joins import lookup
 from martkeeper.operators.picks import last_per_key
 from martkeeper.sources.workspace import checkpoint
 
-RULES_SCHEMA = "host string, path string, action string"
-
 
 def filter_urls(
     pages: DataFrame,
@@ -24,7 +22,7 @@ def filter_urls(
     url: str = "url",
     html: str = "html",
 ) -> DataFrame:
-    """Each page's ``key``, ``host``, ``path``, its own ``rule``, its ``verdict``, and the ``alias_rule`` that blocks it.
+    """Each page's ``key``, ``host``, ``path``, own ``rule`` and ``verdict``, and any ``alias_rule`` that blocks it.
 
     ``rules`` are as in ``with_rule``. Edges come from the canonical links and refresh tags in each whole ``html``,
     and from ``redirects`` (source, target), such as a crawler's log; chains and loops may have any length. A page

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martkeeper.llm.spans import let
+from martkeeper.operators.columns import let
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that only track the visitor.

@@ -55,7 +55,9 @@ class WordsInContext:
 
         opening = places(matching(words.vocabulary, f"^[{_QUOTES}].|^[«“„]"))
         closing = np.append(places(matching(words.vocabulary, f"[{_QUOTES}]!*$")), len(owners))
-        ends = closing[np.searchsorted(closing, opening + (pc.utf8_length(normal).to_numpy()[words.codes[opening]] == 0))]
+        # A mark that stands alone doesn't close its own quotation.
+        alone = pc.utf8_length(normal).to_numpy()[words.codes[opening]] == 0
+        ends = closing[np.searchsorted(closing, opening + alone)]
         closed = (ends - opening <= _QUOTE_WINDOW) & (ends < words.offsets[owners[opening] + 1])
 
         scores = np.ones(len(owners))

@@ -51,7 +51,7 @@ def edited(text: str, changes: int, seed: int = 0) -> str:
 def documents(spark: SparkSession, texts: Sequence[str | None], languages: Sequence[str | None] = ()) -> DataFrame:
     """Documents numbered from 0."""
     rows = zip(texts, languages or [None] * len(texts), strict=True)
-    return table(spark, DOCUMENTS, [(n, text, lang, None, text and len(text) or None) for n, (text, lang) in enumerate(rows)])
+    return table(spark, DOCUMENTS, [dict(doc_id=n, text=text, lang=lang) for n, (text, lang) in enumerate(rows)])
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

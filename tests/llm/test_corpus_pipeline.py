@@ -34,7 +34,7 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark):
         before, docs = docs, stored_table(stage(spark, docs, ""), name)
         assert docs.dtypes == before.dtypes
         removed[name] = sorted(key for (key,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
-    assert removed == {"language_id": [30, 31, 32], "quality_rules": [33, 34, 35], "near_dedup": [2, 36, 37], "secret_scan": []}
+    assert removed == dict(language_id=[30, 31, 32], quality_rules=[33, 34, 35], near_dedup=[2, 36, 37], secret_scan=[])
 
     masked = leaky.replace("password=madeup123", "[REDACTED]")
     texts = {key: text for key, (text, _) in CLEAN.items()} | {38: masked, 39: planted[39][0]}
@@ -48,5 +48,6 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, "12", prose(1, 60)]], ids=["empty", "unlabelled"])
 def test_a_corpus_with_nothing_to_learn_from(spark, tmp_path, texts):
-    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, [dict(doc_id=n, text=text) for n, text in enumerate(texts)])
+    rows = [dict(doc_id=n, text=text) for n, text in enumerate(texts)]
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, rows)
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "offset"), [(2, 0)] * bool(texts))

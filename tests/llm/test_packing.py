@@ -45,7 +45,8 @@ def test_each_item_goes_to_the_fullest_bin_that_takes_it(sizes):
 
 
 def test_sequences_hold_every_token_of_odd_documents(spark):
-    texts = [*ODD_TEXTS, *(" a" * tokens for tokens in (254, 255, 256, 511, 512)), *(prose(n, 9 * n) for n in range(20))]
+    texts = [*ODD_TEXTS, *(" a" * tokens for tokens in (254, 255, 256, 511, 512))]
+    texts += [prose(n, 9 * n) for n in range(20)]
     pieces = packing.cut_pieces(with_clashing_columns(documents(spark, texts)), bpe.Tokenizer(), 256)
     expected = plain_pieces(range(len(texts)), texts, 256)
     assert_rows(pieces, expected)

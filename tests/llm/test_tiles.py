@@ -14,7 +14,8 @@ def test_every_unsettled_pair_meets_once_in_tiles_of_bounded_size(spark):
     members = [(0, id, 1, id >= 60) for id in range(400)] + [(1, 0, 1, False), (2, 0, 1, True), (2, 1, 1, True)]
     members += [(3, 0, 10_000, False), (3, 1, 10_000, False)]
     sides = defaultdict(lambda: defaultdict(list))
-    for row in tiled(table(spark, "bucket int, id int, weight int, settled boolean", members), ["bucket"], 20).collect():
+    rows = table(spark, "bucket int, id int, weight int, settled boolean", members)
+    for row in tiled(rows, ["bucket"], 20).collect():
         sides[row.bucket, row.tile][row.side].append(row.id)
 
     met = Counter(

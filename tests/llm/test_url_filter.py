@@ -14,7 +14,7 @@ PAGES = "page_id bigint, url string, html string"
 
 @pytest.fixture(scope="module")
 def rules(spark):
-    return table(spark, url_filter.RULES_SCHEMA, queries.URL_RULES)
+    return spark.sql(queries.URL_RULES)
 
 
 def canonical(target: str) -> str:
@@ -50,7 +50,7 @@ def test_ties_go_to_allow_and_unusable_rules_are_ignored(spark):
     listed = [("A.test", "/x", "block"), ("a.test", "/x", "allow"), ("test", "/xyz", "block"), (None, "/", "block")]
     listed += [("a.test", None, "block"), ("a.test", "/xyz", "maybe"), ("", "", "block")]
     pages = table(spark, PAGES, [(1, "http://a.test/xyz", None), (2, None, None)])
-    ruled = url_filter.with_rule(pages, table(spark, url_filter.RULES_SCHEMA, listed))
+    ruled = url_filter.with_rule(pages, table(spark, "host string, path string, action string", listed))
     assert by_id(ruled, "rule", "action") == [("a.test/x", "allow"), (None, None)]
 
 
@@ -71,7 +71,8 @@ def test_blocks_spread_to_all_aliases_but_not_to_allowed_ones(spark, rules, many
         *((f"http://spoke.test/{n}", canonical("http://hub.test"), "block") for n in range(200)),
     ]
     hops = [(f"http://hop.test/{n}", f"http://hop.test/{n + 1}") for n in range(20)]
-    redirects = table(spark, "source string, target string", [*hops, ("http://hop.test/20", "http://y.net/"), (None, "")])
+    hops += [("http://hop.test/20", "http://y.net/"), (None, "")]
+    redirects = table(spark, "source string, target string", hops)
     pages = table(spark, PAGES, [(n, url, html) for n, (url, html, _) in enumerate(cases)])
     judged = by_id(url_filter.filter_urls(pages, rules, redirects), "verdict", "alias_rule")
     assert [verdict for verdict, _ in judged] == [verdict for *_, verdict in cases]
@@ -80,7 +81,7 @@ def test_blocks_spread_to_all_aliases_but_not_to_allowed_ones(spark, rules, many
 
 def test_references_resolve_as_in_the_standard_library(spark):
     base = "http://a.test/b/c/d?q"
-    references = ["g", "./g/", "/g", "//h.test/g", "?y", "../g?x=/../y", "../..", "../../../g", ".", "g/./h/../i", "..g"]
+    references = "g ./g/ /g //h.test/g ?y ../g?x=/../y ../.. ../../../g . g/./h/../i ..g".split()
     rows = table(spark, "n int, reference string", enumerate([*references, "", "#top", "mailto:x"]))
     found = by_id(rows.withColumn("url", urls.resolved(F.lit(base), F.col("reference"))), "url")
     assert found == [*(urljoin(base, reference) for reference in references), None, None, None]
