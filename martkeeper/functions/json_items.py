@@ -6,9 +6,11 @@ are decoded to tuples of pairs, and numbers stay the text they were written as.
 """
 
 import json
+import sys
 from collections import Counter
 from collections.abc import Callable, Mapping
 from json.encoder import encode_basestring_ascii
+from json.scanner import py_make_scanner
 
 from pyspark.sql import Column
 
@@ -23,6 +25,8 @@ class _Number(str):
 
 _JSON_TYPES = {tuple: "object", list: "array", str: "string", _Number: "number", bool: "boolean", type(None): "null"}
 _WORDS = {True: "true", False: "false", None: "null"}
+# A timestamp is a signed 64-bit count of microseconds.
+_LAST_SECOND = 2**63 // 10**6
 
 
 def _refuse(word: str):
@@ -52,8 +56,8 @@ def as_string(value) -> str | None:
 
 
 def as_epoch(value) -> str | None:
-    """A number that, as seconds since 1970, lies in the years 1 to 9999."""
-    return value if type(value) is _Number and -62135596800 <= float(value) < 253402300800 else None
+    """A number that a timestamp can hold as seconds since 1970."""
+    return value if type(value) is _Number and -_LAST_SECOND <= float(value) < _LAST_SECOND + 1 else None
 
 
 def as_joined_list(value) -> str | None:
@@ -86,15 +90,30 @@ def _typed_paths(pairs: tuple, prefix: str, found: set) -> set:
 def _from_items(body: Column | str, convert: Callable[[list], list], row_type: str) -> Column:
     """``convert`` of the items; null unless the body is a whole JSON object with an ``items`` array."""
 
-    def parse(text: str) -> list | None:
+    def read(text: str, in_pure_python: bool = False) -> list | None:
+        decoder = json.JSONDecoder(
+            object_pairs_hook=tuple, parse_int=_Number, parse_float=_Number, parse_constant=_refuse
+        )
+        if in_pure_python:
+            decoder.scan_once = py_make_scanner(decoder)
         try:
-            answer = json.loads(
-                text, object_pairs_hook=tuple, parse_int=_Number, parse_float=_Number, parse_constant=_refuse
-            )
-            items = dict(answer).get("items") if type(answer) is tuple else None
-            return convert(items) if type(items) is list else None
-        except (ValueError, RecursionError):
+            answer = decoder.decode(text)
+        except ValueError:
             return None
+        items = dict(answer).get("items") if type(answer) is tuple else None
+        return convert(items) if type(items) is list else None
+
+    def parse(text: str) -> list | None:
+        try:
+            return read(text)
+        except RecursionError:
+            # Calls among Python functions take no native stack, so with the pure-Python scanner any depth is safe.
+            limit = sys.getrecursionlimit()
+            sys.setrecursionlimit(limit + 2 * (text.count("[") + text.count("{")))
+            try:
+                return read(text, in_pure_python=True)
+            finally:
+                sys.setrecursionlimit(limit)
 
     return parse_with(parse, body, f"array<{row_type}>")
 

@@ -1,11 +1,14 @@
 """Picks the few fields that matter out of a shop's listing and product pages.
 
 Spark's XPath functions need well-formed XML, so this step reads the markup in Python, by the rules of browsers
-that bear on these fields: caseless names, entities, comments and scripts, void tags and omitted end tags.
+that bear on these fields: caseless names, entities, comments, scripts and templates, inline SVG and MathML, void tags
+and omitted end tags. It takes time in proportion to the page, however malformed that is.
 """
 
 import re
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Hashable
+from dataclasses import dataclass, field
 from html import unescape
 from html.entities import html5
 
@@ -24,15 +27,15 @@ _LARGE_MEDIA = "1024px"
 _PARAMETER_CLASS = "def-list__group"
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-# Text, an element whose content is no markup, a start or end tag, a comment, or a declaration.
+# Text, a start or end tag, a comment, or a declaration.
 _TOKEN = re.compile(
     rf"""((?:[^<]++|<(?![a-z/!?]))++)
-      | <(script|style|title|textarea|template|iframe|xmp)(?=[\s/>]){_INSIDE_TAG}.*?(?:</\2(?=[\s/>])[^>]*+>?|\Z)
       | <(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})(>?)
       | <!--(?:-?>|.*?(?:--!?>|\Z))
       | <[^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_SELF_CLOSING = re.compile(r"""(?:[^=/]++|=\s*+(?:"[^"]*+"|'[^']*+'|\S*+)|/(?!\Z))*+/""", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]+[;=]?)", re.ASCII)
 _OVERLONG_CODE = re.compile(r"&#[0-9]{100,};?")
@@ -47,8 +50,20 @@ _ENDS_PARAGRAPH = _HEADINGS | frozenset(
 )
 _BLOCKS = _ENDS_PARAGRAPH | _CELLS | {"button"}
 _AROUND_ITEMS = _BLOCKS - {"address", "div", "p"}
-_ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+_ITEMS = {"li": frozenset(["li"]), **dict.fromkeys(["dt", "dd"], frozenset(["dt", "dd"]))}
 _TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z" if tag != "plaintext" else r"\Z", re.ASCII | re.IGNORECASE)
+    for tag in "iframe noembed noframes noscript plaintext script style textarea title xmp".split()
+}
+_HOLDS_HTML = frozenset("desc foreignobject mi mn mo ms mtext title".split())
+_LEAVES_FOREIGN = _HEADINGS | frozenset(
+    "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta nobr ol p pre ruby "
+    "s small span strike strong sub sup table tt u ul var".split()
+)
+# The groups whose open elements are looked for, by each of their tags.
+_GROUPS = _HEADINGS, _CELLS, _BLOCKS, _AROUND_ITEMS, _ITEMS["li"], _ITEMS["dt"]
+_KEYS = {tag: (tag, *(group for group in _GROUPS if tag in group)) for tag in _BLOCKS}
 
 
 @dataclass(slots=True, eq=False)
@@ -56,7 +71,13 @@ class _Element:
     tag: str
     attributes: str
     parent: "_Element | None"
-    first_text: str | None = None
+    # Its content is SVG or MathML.
+    foreign: bool = False
+    text_parts: list[str] = field(default_factory=list)
+
+    @property
+    def first_text(self) -> str | None:
+        return "".join(map(_decode, self.text_parts)) if self.text_parts else None
 
     def get(self, name: str) -> str | None:
         for found, double, single, bare in _ATTRIBUTE.findall(self.attributes):
@@ -78,41 +99,74 @@ def _decode_in_attribute(entity: re.Match) -> str:
     return _decode(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
 
 
-def _close(current: _Element, tags, barriers) -> _Element:
-    """What is open after ending the nearest of ``tags``, unless one of ``barriers`` lies in between."""
-    element = current
-    while element.parent and element.tag not in tags and element.tag not in barriers:
-        element = element.parent
-    return element.parent if element.tag in tags else current
+class _OpenElements:
+    """The elements not yet ended, with the depths at which each tag and group of tags is open."""
+
+    def __init__(self):
+        self.stack = [_Element("", "", None)]
+        self.depths: dict[Hashable, list[int]] = defaultdict(list)
+
+    def start(self, tag: str, attributes: str) -> _Element:
+        while tag in _LEAVES_FOREIGN and self.stack[-1].foreign:
+            self._pop()
+        foreign = tag in ("svg", "math") or self.stack[-1].foreign
+        if not foreign and tag in _ENDS_PARAGRAPH:
+            if tag in _ITEMS:
+                self._close(_ITEMS[tag], _AROUND_ITEMS)
+            self._close("p", _BLOCKS)
+            if tag in _HEADINGS and self.stack[-1].tag in _HEADINGS:
+                self._pop()
+        element = _Element(tag, attributes, self.stack[-1], foreign and tag not in _HOLDS_HTML)
+        if not (_SELF_CLOSING.fullmatch(attributes) if foreign else tag in _VOID):
+            for key in _KEYS.get(tag) or (tag,):
+                self.depths[key].append(len(self.stack))
+            self.stack.append(element)
+        return element
+
+    def end(self, tag: str) -> bool:
+        if tag == self.stack[-1].tag:
+            self._pop()
+            return True
+        barrier = "template" if tag in _TABLE_PARTS or tag == "template" else _CELLS if tag in _BLOCKS else _BLOCKS
+        return self._close(_HEADINGS if tag in _HEADINGS else tag, barrier)
+
+    def _close(self, key: Hashable, barrier: Hashable) -> bool:
+        """End the nearest element of ``key``, unless one of ``barrier``, or a template, lies in between."""
+        depth, *limits = (open_at[-1] if (open_at := self.depths[one]) else 0 for one in (key, barrier, "template"))
+        if depth < max(1, *limits):
+            return False
+        while len(self.stack) > depth:
+            self._pop()
+        return True
+
+    def _pop(self) -> None:
+        tag = self.stack.pop().tag
+        for key in _KEYS.get(tag) or (tag,):
+            self.depths[key].pop()
 
 
 def _elements(html: str, wanted: set[str]) -> list[_Element]:
     """The elements with ``wanted`` tags in document order, each with its parent and its first direct text."""
-    found, current, in_first_text = [], _Element("", "", None), False
-    for text, _, ending, tag, attributes, complete in _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
-        tag = tag.lower()
+    html = html.replace("\r\n", "\n").replace("\r", "\n")
+    found, elements, in_first_text, position = [], _OpenElements(), False, 0
+    while token := _TOKEN.match(html, position):
+        text, ending, tag, attributes, complete = token.groups("")
+        position, tag, current = token.end(), tag.lower(), elements.stack[-1]
         if text:
-            if in_first_text or current.first_text is None:
-                current.first_text = (current.first_text or "") + _decode(text)
+            if current.tag in wanted and (in_first_text or not current.text_parts):
+                current.text_parts.append(text)
                 in_first_text = True
         elif ending:
-            barriers = () if tag in _TABLE_PARTS else _CELLS if tag in _BLOCKS else _BLOCKS
-            outer = _close(current, _HEADINGS if tag in _HEADINGS else (tag,), barriers)
             # A stray end tag is ignored and so doesn't split a text, except for the two that make an element.
-            in_first_text = in_first_text and outer is current and tag not in ("p", "br")
-            current = outer
+            in_first_text = not elements.end(tag) and in_first_text and tag not in ("p", "br")
         else:
             in_first_text = False
-            if complete:
-                if tag in _ITEMS:
-                    current = _close(current, _ITEMS[tag], _AROUND_ITEMS)
-                if tag in _ENDS_PARAGRAPH:
-                    current = _close(current, ("p",), _BLOCKS)
-                element = _Element(tag, attributes, current)
-                if tag in wanted:
+            if tag in _RAW_TEXT_ENDS and not current.foreign:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+            elif complete:
+                element = elements.start(tag, attributes)
+                if tag in wanted and not elements.depths["template"]:
                     found.append(element)
-                if tag not in _VOID:
-                    current = element
     return found
 
 

@@ -1,8 +1,13 @@
-"""Prices, URLs and mail addresses held as text."""
+"""JSON values, prices, URLs and mail addresses held as text."""
+
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martkeeper.operators.columns import let
+
 # A decimal number with optional sign, point and exponent, between any Unicode white space.
 _DECIMAL = r"(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 _AUTHORITY = r"\A[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)"
@@ -17,6 +22,16 @@ def null_to_empty(value: Column | str) -> Column:
     return F.coalesce(column(value).cast("string"), F.lit(""))
 
 
+def json_string(document: Column | str, path: str) -> Column:
+    """The string at ``path`` in a JSON text; null if the text is no JSON, or if there is no value or another type."""
+    # A variant tells the type but refuses repeated keys, which ``from_json`` accepts; so only the value becomes one.
+    schema = "variant"
+    for key in reversed(path.split(".")):
+        schema = f"struct<`{key}` {schema}>"
+    value = reduce(getitem, path.split("."), F.from_json(document, schema))
+    return let(value, lambda found: F.when(F.schema_of_variant(found) == "STRING", found.cast("string")))
+
+
 def parse_price(text: Column | str) -> Column:
     """The number that a price text states; null for grouped digits, a decimal comma or words."""
     return F.regexp_extract(text, _DECIMAL, 1).try_cast("double")

@@ -21,7 +21,7 @@ def interval(length: timedelta) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in seconds, as an exact decimal."""
-    return (column(end) - column(start)).cast("decimal(18,6)")
+    return (column(end) - column(start)).cast("decimal(19,6)")
 
 
 def epoch_seconds(time: Column | str) -> Column:
@@ -47,5 +47,6 @@ def time_text(time: Column | str) -> Column:
 
 def rfc2822_text(time: Column | str) -> Column:
     """Text such as 'Fri, 01 Mar 2024 09:05:00 -0000'."""
-    day = F.date_format(column(time).cast("date"), "EEE, dd MMM yyyy ")
-    return F.concat(day, F.substring_index(time_text(time), " ", -1), F.lit(" -0000"))
+    day, clock = column(time).cast("date"), F.substring_index(time_text(time), " ", -1)
+    dated = F.format_string("%s, %02d %s %04d ", F.dayname(day), F.day(day), F.monthname(day), F.year(day))
+    return F.concat(dated, clock, F.lit(" -0000"))

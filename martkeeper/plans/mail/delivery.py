@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.functions.sketches import distinct_sketch
-from martkeeper.functions.text import address_domain, first_address, without_query
+from martkeeper.functions.text import address_domain, first_address, json_string, without_query
 from martkeeper.operators.columns import with_computed_once
 from martkeeper.operators.picks import top_per_key
 
@@ -17,14 +17,14 @@ _SKETCH_GROUPS = 256
 
 def with_mail_keys(events: DataFrame) -> DataFrame:
     """Add each event's own ``address`` and its ``message_id``, either of which may be null."""
-    message_id = F.get_json_object("message", "$.headers['message-id']")
+    message_id = json_string("message", "headers.message-id")
     return with_computed_once(events, message_id=message_id, address=first_address("recipient"))
 
 
 def mail_events(events: DataFrame) -> DataFrame:
     """The events that belong to a known mail, with its keys and the envelope's ``sender``."""
     keyed = with_mail_keys(events).where("message_id IS NOT NULL AND address IS NOT NULL")
-    return keyed.withColumn("sender", F.expr("IF(event = 'accepted', get_json_object(envelope, '$.sender'), NULL)"))
+    return keyed.withColumn("sender", F.when(F.col("event") == "accepted", json_string("envelope", "sender")))
 
 
 def message_lifecycle(events: DataFrame) -> DataFrame:

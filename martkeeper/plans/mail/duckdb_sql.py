@@ -141,8 +141,10 @@ FROM (SELECT * REPLACE (strftime(event_time, '%Y-%m-%d %H:%M:%S') AS event_time)
 ADDRESSED_EVENTS = """
 SELECT *, lower(trim(split_part(recipient, '|', 1), ' ')) AS address,
        IF(contains(address, '@'), split_part(address, '@', -1), NULL) AS domain,
-       try_cast(message AS JSON) ->> '$.headers."message-id"' AS message_id,
-       try_cast(envelope AS JSON) ->> '$.sender' AS sender
+       try_cast(message AS JSON) -> '$.headers."message-id"' AS message_id_json,
+       try_cast(envelope AS JSON) -> '$.sender' AS sender_json,
+       IF(json_type(message_id_json) = 'VARCHAR', message_id_json ->> '$', NULL) AS message_id,
+       IF(json_type(sender_json) = 'VARCHAR', sender_json ->> '$', NULL) AS sender
 FROM mail_events WHERE address <> ''
 """
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from martkeeper.functions import json_items, text, times
+from martkeeper.functions import json_items, shop_html, text, times
 from martkeeper.functions.shop_html import listing_fields, product_fields
 from tests.support import plain, table
 
@@ -122,6 +123,14 @@ def test_a_name_is_the_first_text_directly_in_a_heading(spark):
         "<h1><img src=x>after\r\nimage</h2>outside": "after\nimage",
         f"<h1>&#{'9' * 5_000};&#xd800;</h1>": "\ufffd\ufffd",
         "<h1></h1>outside": None,
+        "<svg><title/><style/></svg><h1>after an icon</h1>": "after an icon",
+        "<h1><svg/><math><mspace/></math>Saw</h1>": "Saw",
+        "<h1><svg width=1/>inside</svg>Saw</h1>": "Saw",
+        "<svg><g><h1>breaks out": "breaks out",
+        "<h1><span/>still inside</h1>": None,
+        "<noframes><h1>a</h1></noframes><template><template></template><div><h1>b</template><h1>real": "real",
+        "<div><template></div><h1>hidden</h1>": None,
+        "<h1><h2>x</h2>Tail</h1>": None,
         '<h1 class="never closed>text</h1>': None,
     }
     check(spark, lambda html: product_fields(html)["name"], cases)
@@ -173,6 +182,21 @@ def test_no_markup_makes_a_reader_fail(spark):
         assert None not in applied(spark, read, pages)
 
 
+@pytest.mark.parametrize("repeated", ["</i>", "<li></li>"])
+def test_malformed_markup_takes_linear_time(repeated):
+    html = "<span>" * 20_000 + repeated * 20_000
+    started = time.process_time()
+    assert shop_html._product(f"{html}<h1>last</h1>")[0] == "last"
+    assert time.process_time() - started < 1
+
+
+def test_only_a_json_string_is_read_as_one(spark):
+    values = {'"7"': "7", '""': "", '"{}"': "{}", '"\\u00e9"': "é"} | dict.fromkeys(["7", "true", "null", '{"b": 1}'])
+    cases = {f'{{"x": 1, "x": 2, "a": {{"b-c": {value}}}}}': expected for value, expected in values.items()}
+    cases |= dict.fromkeys(['{"a": 5}', "[", "", None])
+    check(spark, lambda document: text.json_string(document, "a.b-c"), cases)
+
+
 def test_a_page_is_read_to_its_end(spark):
     padding = F.repeat(F.lit("<p>filler <b>text</b>"), 20_000)
     found = spark.range(1).select(product_fields(F.concat(padding, F.lit("<h1>last</h1>")))["name"])
