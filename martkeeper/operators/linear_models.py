@@ -1,52 +1,81 @@
-"""Linear models over traits: a row is described by an array of strings such as 'sender billing'.
+"""Linear models over terms: a row is described by pairs such as ('sender billing', 1.0).
 
-Traits are hashed, so no vocabulary is gathered and a model has a bounded size however many there are.
+Every distinct term has a feature of its own. The vocabulary is a table that is joined, and only a model's weights,
+eight bytes per term, are ever held in one place.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from martkeeper.operators.joins import lookup
+from martkeeper.operators.ordered import SortedGroups
 from martkeeper.sources.workspace import checkpoint
 
-_MIN_WIDTH_BITS, _MAX_WIDTH_BITS = 12, 20
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """Terms with their feature ``index``, from 1. Feature 0 stands for any other term and is always zero."""
+
+    indexes: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "Vocabulary":
+        terms = checkpoint(entries.selectExpr("term", "0 AS all").dropna().distinct())
+        indexes = SortedGroups.of(terms, ["all"], ["term"]).with_running_sum("index", F.lit(1)).rows
+        return cls(indexes.drop("all"), terms.count() + 1)
+
+    def vectors(self, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Per key of ``entries`` (keys, term, value), the sparse ``features`` that add up its values by term."""
+        sparse = f"named_struct('type', 0, 'size', {self.size}, 'indices', pairs.index, 'values', pairs.value)"
+        # JSON is the one way from arrays to a sparse vector that stays in the JVM.
+        features = F.from_json(F.expr(f"to_json(struct({sparse} AS vector))"), StructType().add("vector", VectorUDT()))
+        return (
+            lookup(entries, self.indexes, ["term"])
+            .groupBy(*keys, F.expr("coalesce(index, 0) AS index"))
+            .agg(F.expr("sum(IF(index IS NULL, 0D, value)) AS value"))
+            .groupBy(*keys)
+            .agg(F.expr("sort_array(collect_list(struct(index, value))) AS pairs"))
+            .select(*keys, features["vector"].alias("features"))
+        )
 
-def _hasher(cases: DataFrame, traits: str) -> HashingTF:
-    """Hashes ``traits`` into ``_features``, in a space with about twenty slots for each distinct one."""
-    (distinct,) = cases.selectExpr(f"explode(`{traits}`) AS trait").selectExpr("approx_count_distinct(trait)").first()
-    bits = min(max(distinct.bit_length() + 4, _MIN_WIDTH_BITS), _MAX_WIDTH_BITS)
-    return HashingTF(inputCol=traits, outputCol="_features", numFeatures=2**bits)
+
+def with_margin(rows: DataFrame, model: LinearRegressionModel | LogisticRegressionModel) -> DataFrame:
+    """Add the model's weighted sum of ``features`` as ``margin``.
+
+    Only the weights go to the executors. The fitted model holds on to its session, which may not serialize.
+    """
+    weigh = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="margin")
+    total = F.aggregate(F.unwrap_udt("margin")["values"], F.lit(model.intercept), lambda so_far, term: so_far + term)
+    return weigh.transform(rows).withColumn("margin", total)
 
 
 def predict_probability(
     past: DataFrame, rows: DataFrame, traits: str, outcome: str, name: str, prior_spread: float
 ) -> DataFrame:
-    """Add to ``rows`` the probability of the boolean ``outcome``, by logistic regression on ``past``.
+    """Add to ``rows`` the probability of the boolean ``outcome``, by logistic regression on the ``traits`` of ``past``.
 
     ``prior_spread`` is how much one trait is expected to move the log-odds. It sets the ridge penalty, which thus
     fades as the evidence grows. Without both outcomes in ``past``, every row gets the smoothed base rate.
     """
-    label = F.expr(f"CAST(`{outcome}` AS int) AS _label")
-    cases = checkpoint(past.groupBy(traits, label).agg(F.expr("count(*) AS _weight")))
-    total, positive = cases.selectExpr("coalesce(sum(_weight), 0)", "coalesce(sum(_weight * _label), 0)").first()
+    label = F.expr(f"CAST(`{outcome}` AS int) AS label")
+    cases = checkpoint(past.groupBy(traits, label).agg(F.expr("count(*) AS weight")))
+    total, positive = cases.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
     if positive in (0, total):
         return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
 
-    hasher = _hasher(cases, traits)
-    regression = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_label",
-        weightCol="_weight",
-        regParam=1 / (total * prior_spread**2),
-        standardization=False,
-        maxIter=50,
-        tol=1e-4,
-    )
-    model = regression.fit(hasher.transform(cases))
-
-    # Only the weights go to the executors. The fitted model holds on to its session, which may not serialize.
-    weigh = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="_features", outputCol="_terms")
-    log_odds = F.aggregate(F.unwrap_udt("_terms")["values"], F.lit(model.intercept), lambda so_far, term: so_far + term)
-    return weigh.transform(hasher.transform(rows)).select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
+    profiles = cases.unionByName(rows.select(traits).distinct(), allowMissingColumns=True)
+    entries = profiles.selectExpr("*", f"explode_outer(`{traits}`) AS term", "1D AS value")
+    vectors = checkpoint(Vocabulary.of(entries.where("weight > 0")).vectors(entries, cases.columns))
+    penalty = 1 / (total * prior_spread**2)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
+    scored = with_margin(vectors.where("weight IS NULL"), regression.fit(vectors.where("weight > 0")))
+    return lookup(rows, scored.select(traits, F.expr("1 / (1 + exp(-margin))").alias(name)), [traits])

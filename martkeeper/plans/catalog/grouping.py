@@ -2,17 +2,16 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.operators.components import connected_components
 from martkeeper.operators.joins import lookup
+from martkeeper.operators.linear_models import Vocabulary
 from martkeeper.operators.picks import top_per_key
 from martkeeper.sources.workspace import checkpoint
 
-_TERM_SPACE = 2**12
-
 
 def query_groups(export: DataFrame) -> DataFrame:
     """Each dashboard of one export with the group that shared queries tie it to, directly or through others.
@@ -57,24 +56,20 @@ def subject_clusters(dashboard_ids: DataFrame, elements: DataFrame, subjects: in
 
 
 def _assign_clusters(reads: DataFrame, subjects: int, seed: int) -> DataFrame:
-    # Terms are folded into a fixed space, and weighed by a logarithm, before they are gathered per dashboard.
-    # That bounds a dashboard's row however much it reads.
-    slots = f"transform(array(name, lower(substring_index(name, '_', 1))), term -> pmod(hash(term), {_TERM_SPACE}))"
-    described = checkpoint(
-        reads.selectExpr("dashboard_id", f"explode({slots}) AS slot")
-        .groupBy("dashboard_id", "slot")
-        .agg(F.expr("int(log2(count(*))) * 2 + 1 AS weight"))
-        .groupBy("dashboard_id")
-        .agg(F.expr("flatten(collect_list(array_repeat(slot, weight))) AS terms"))
-        .sortWithinPartitions("dashboard_id")
+    terms = "array(kind || ' ' || name, lower(substring_index(name, '_', 1)))"
+    entries = checkpoint(
+        reads.selectExpr("dashboard_id", f"explode({terms}) AS term")
+        .groupBy("dashboard_id", "term")
+        .agg(F.expr("1 + 2 * log2(count(*)) AS value"))
     )
+    vectors = Vocabulary.of(entries).vectors(entries, ["dashboard_id"])
+    described = checkpoint(vectors.sortWithinPartitions("dashboard_id"))
     if described.isEmpty():
         return described.selectExpr("dashboard_id", "0 AS cluster_id")
     stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=_TERM_SPACE),
-        Normalizer(inputCol="counts", outputCol="features"),
+        Normalizer(inputCol="features", outputCol="direction"),
         # The row solver suits sparse vectors, and copes with fewer distinct dashboards than subjects.
-        KMeans(k=subjects, seed=seed, predictionCol="cluster_id", tol=1e-2, solver="row"),
+        KMeans(featuresCol="direction", k=subjects, seed=seed, predictionCol="cluster_id", tol=1e-2, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(described)
     return checkpoint(model.transform(described).select("dashboard_id", "cluster_id"))

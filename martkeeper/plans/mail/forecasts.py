@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkeeper.functions.times import instant, seconds_between
@@ -44,30 +44,30 @@ def open_scores(events: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def volume_forecast(events: DataFrame, cutoff: date, types: Sequence[str], weeks: int = 8) -> DataFrame:
+def volume_forecast(events: DataFrame, cutoff: date, types: Sequence[str]) -> DataFrame:
     """For each event type and hour of the week from ``cutoff``, the ``actual`` and ``expected`` number of events.
 
-    The forecast is the weekday's usual total, spread by the type's usual daily curve, both taken from the last
-    ``weeks`` weeks. It is fitted twice: hours far above the first fit are damped for the second, so that a past
+    The forecast is the weekday's usual total, spread by the type's usual daily curve, both taken from all days
+    before the cutoff. It is fitted twice: hours far above the first fit are damped for the second, so that a past
     mass mailing isn't expected again.
     """
     hourly = checkpoint(
         events.where(F.col("event").isin(*types))
-        .withColumn("hour", F.floor(seconds_between(instant(cutoff), "event_time") / 3600).cast("int"))
+        .withColumn("hour", F.floor(seconds_between(instant(cutoff), "event_time") / 3600).cast("bigint"))
         .where(f"hour < {WEEK_HOURS}")
         .groupBy("event", "hour")
         .agg(F.expr("count(DISTINCT id) AS volume"))
     )
-    # Hours are counted from the cutoff. Every table from here on has at most one row per type and hour.
-    calendar = control_table(events.sparkSession, [{"event": name} for name in types], "event string").selectExpr(
-        "event", f"explode(sequence({-weeks * WEEK_HOURS}, {WEEK_HOURS - 1})) AS hour"
+    # Hours are counted from the cutoff. Every table from here on has at most one row per type and hour. A past hour
+    # without events has none, and counts through the number of ``days`` since the first event.
+    week = control_table(events.sparkSession, [{"event": name} for name in types], "event string").selectExpr(
+        "event", f"explode(sequence(0, {WEEK_HOURS - 1})) AS hour"
     )
-    first_day = hourly.selectExpr("least(floor(min(hour) / 24), 0)").scalar()
     hours = (
-        calendar.join(hourly, ["event", "hour"], "left")
-        .selectExpr("event", "hour", "coalesce(volume, 0) AS actual", "floor(hour / 24) AS day")
-        .where(F.col("day") >= first_day)
-        .selectExpr("event", "hour", "actual", "pmod(hour, 24) AS clock", "pmod(day, 7) AS weekday")
+        week.join(hourly, ["event", "hour"], "full")
+        .selectExpr("event", "hour", "coalesce(volume, 0) AS actual")
+        .withColumns({"clock": F.expr("pmod(hour, 24)"), "weekday": F.expr("pmod(floor(hour / 24), 7)")})
+        .withColumn("days", hourly.selectExpr("greatest(-floor(min(hour) / 24), 0)").scalar())
         .repartition("event")
     )
     fitted = _with_expected(_with_expected(hours, "actual"), "least(actual, expected + 3 * sqrt(expected) + 1)")
@@ -78,10 +78,14 @@ def volume_forecast(events: DataFrame, cutoff: date, types: Sequence[str], weeks
 def _with_expected(hours: DataFrame, volume: str) -> DataFrame:
     """Set ``expected`` from the ``volume`` of the hours before the cutoff: weekday level times time-of-day share."""
     past = F.expr(f"IF(hour < 0, {volume}, NULL)")
+
+    def mean(hours_in_group: str, *group: str) -> Column:
+        return F.try_divide(F.zeroifnull(F.sum(past).over(Window.partitionBy("event", *group))), F.expr(hours_in_group))
+
     levels = {
-        "level": F.avg(past).over(Window.partitionBy("event")),
-        "weekday_level": F.avg(past).over(Window.partitionBy("event", "weekday")),
-        "clock_level": F.avg(past).over(Window.partitionBy("event", "clock")),
+        "level": mean("24 * days"),
+        "weekday_level": mean("24 * ((days + weekday) DIV 7)", "weekday"),
+        "clock_level": mean("days", "clock"),
     }
     expected = "coalesce(try_divide(coalesce(weekday_level, level) * clock_level, level), 0D)"
     return hours.withColumns(levels).withColumn("expected", F.expr(expected))

@@ -1,18 +1,15 @@
 """Estimates a product's price from its name and parameters, for the pages that lack a readable one."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.functions.text import parse_price
+from martkeeper.operators.joins import lookup
+from martkeeper.operators.linear_models import Vocabulary, with_margin
 from martkeeper.sources.workspace import checkpoint
 
-# With this many weights, the normal equations fit the model in a single pass over any number of products.
-_MODEL_TERMS = 512
 _RIDGE = 1.5
-_EVERY_PRODUCT = ""
 
 
 def _term(name: Column, size: Column | None = None) -> Column:
@@ -29,31 +26,22 @@ def _parameter_term(parameter: Column) -> Column:
 
 def _terms() -> Column:
     """What the model may know of a product: the words of its name, and its parameters."""
-    words = F.expr(rf"array_append(regexp_extract_all(lower(coalesce(name, '')), r'\pL+', 0), '{_EVERY_PRODUCT}')")
+    words = F.expr(r"regexp_extract_all(lower(coalesce(name, '')), r'\pL+', 0)")
     from_words = F.transform(words, lambda word: _term(word))
     return F.array_distinct(F.concat(from_words, F.transform("parameters", _parameter_term)))
 
 
-def _commonest_terms(training: DataFrame) -> list[Row]:
-    """The first is the term that every product has. A term of a single product says nothing about others."""
-    return (
-        training.selectExpr("inline(terms)")
-        .groupBy("term")
-        .agg(F.expr("count(*) AS products"), F.expr("avg(size) AS usual_size"))
-        .where(f"products > 1 OR term = '{_EVERY_PRODUCT}'")
-        .orderBy(F.desc("products"), "term")
-        .take(_MODEL_TERMS)
-    )
-
-
-def _size_above_usual(measure: Row) -> Column:
-    """Zero for a product that doesn't state the measure."""
-    own = F.get(F.filter("terms", lambda term: term["term"] == measure.term), 0)
-    return F.coalesce(own["size"] - measure.usual_size, F.lit(0.0))
+def _entries(described: DataFrame) -> DataFrame:
+    """Each product's terms with the value 1, and for each measure a second one: its size above the usual."""
+    terms = described.selectExpr("link", "learn", "inline_outer(terms)")
+    usual = terms.where("learn AND size IS NOT NULL").groupBy("term").agg(F.expr("avg(size) AS usual"))
+    measures = lookup(terms, usual, ["term"], "inner")
+    sizes = measures.selectExpr("link", "learn", "term || ' size'", "coalesce(size - usual, 0)")
+    return terms.selectExpr("link", "learn", "term", "1D AS value").union(sizes)
 
 
 def estimate_prices(products: DataFrame, test_every: int = 5) -> DataFrame:
-    """Give every product an ``estimate``, by ridge regression of the log price on the most common terms.
+    """Give every product an ``estimate``, by ridge regression of the log price on all of its terms.
 
     Products without a positive price are 'unpriced'. Of the others, those whose ``seq`` divides by ``test_every``
     are held out as 'test', to show how good the estimates are; the model learns from the 'train' rest. With
@@ -61,19 +49,15 @@ def estimate_prices(products: DataFrame, test_every: int = 5) -> DataFrame:
     """
     split = f"CASE WHEN price IS NULL THEN 'unpriced' WHEN seq % {test_every:d} = 0 THEN 'test' ELSE 'train' END"
     described = products.withColumns({"price": F.expr("IF(price > 0, price, NULL)"), "terms": _terms()})
-    described = checkpoint(described.selectExpr("link", f"{split} AS split", "price", "terms"))
-    is_training = "split = 'train' AND price < double('infinity')"
-    vocabulary = _commonest_terms(described.where(is_training))
-    if not vocabulary:
+    described = described.selectExpr("link", f"{split} AS split", "price", "terms")
+    described = checkpoint(described.withColumn("learn", F.expr("split = 'train' AND price < double('infinity')")))
+    examples = described.where("learn").count()
+    if not examples:
         return described.selectExpr("link", "split", "price", "1D AS estimate")
 
-    measures = [entry for entry in vocabulary if entry.usual_size is not None]
-    sizes = {f"size_{index}": _size_above_usual(measure) for index, measure in enumerate(measures)}
-    rows = described.withColumns({"words": F.col("terms.term"), "label": F.ln("price"), **sizes})
-    stages = [
-        CountVectorizerModel.from_vocabulary([entry.term for entry in vocabulary], "words", "present", binary=True),
-        VectorAssembler(inputCols=["present", *sizes], outputCol="features"),
-        LinearRegression(solver="normal", regParam=_RIDGE / vocabulary[0].products, standardization=False),
-    ]
-    model = Pipeline(stages=stages).fit(rows.where(is_training))
-    return model.transform(rows).selectExpr("link", "split", "price", "exp(prediction) AS estimate")
+    entries = _entries(described)
+    vectors = Vocabulary.of(entries.where("learn")).vectors(entries, ["link"])
+    rows = checkpoint(described.drop("terms").join(vectors, "link").withColumn("label", F.ln("price")))
+    regression = LinearRegression(solver="l-bfgs", regParam=_RIDGE / examples, standardization=False, tol=1e-5)
+    scored = with_margin(rows, regression.fit(rows.where("learn")))
+    return scored.selectExpr("link", "split", "price", "exp(margin) AS estimate")
