@@ -1,12 +1,5 @@
-"""How often two names lie in the same set, without listing the pairs of any one set."""
+"""How often two names lie in the same set."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +7,12 @@ from pyspark.sql import functions as F
 def cooccurrences(rows: DataFrame, names: str) -> DataFrame:
     """For all names ``a`` <= ``b`` that share a row's set of ``names``, the number of such ``sets``.
 
-    This is the product of the incidence matrix with its transpose. Each task multiplies its own rows, batch by
-    batch, and only the non-zero totals are shuffled.
+    Each task counts the pairs of its own rows as it makes them, so only totals are shuffled.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    partial = rows.select(names).mapInArrow(_multiply, "a string, b string, sets bigint")
-    return partial.groupBy("a", "b").agg(F.expr("sum(sets) AS sets"))
-
-
-def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = batch[0].flatten()
-        names = members.unique().sort()
-        codes = pc.index_in(members, names).to_numpy()
-        owners = pc.list_parent_indices(batch[0]).to_numpy()
-        for code, name in enumerate(names):
-            holds_name = np.zeros(len(batch), bool)
-            holds_name[owners[codes == code]] = True
-            partners, counts = np.unique(codes[holds_name[owners] & (codes >= code)], return_counts=True)
-            yield pa.record_batch({"a": pa.repeat(name, len(partners)), "b": names.take(partners), "sets": counts})
+    return (
+        rows.select(F.sort_array(names).alias("names"))
+        .selectExpr("names", "posexplode(names) AS (place, a)")
+        .selectExpr("a", "explode(slice(names, place + 1, size(names))) AS b")
+        .groupBy("a", "b")
+        .agg(F.expr("count(*) AS sets"))
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkeeper.operators.joins import lookup
+from martkeeper.operators.merge import union_batches
+from martkeeper.operators.ordered import SortedGroups
 from martkeeper.sources.workspace import checkpoint, end_pass
 
 
@@ -22,11 +24,11 @@ def _climb(nodes: DataFrame, scope: Sequence[str], lap_cycles: bool) -> list[Dat
     followed until each has entered its cycle and could have gone all the way around it.
     """
     start = ["id", "id AS top", "0L AS depth", "parent_id AS above", "id AS lowest", "parent_id IS NULL AS done"]
-    passes = [checkpoint(nodes.selectExpr(*scope, *start))]
+    latest = checkpoint(nodes.selectExpr(*scope, *start))
+    passes, finished, deepest = [latest], [], -1
     while True:
-        paths = passes[-1]
-        onward = paths.selectExpr(*scope, "id AS above", "struct(top, depth, above, lowest, done) AS rest")
-        longer = lookup(paths.where("NOT done"), onward, [*scope, "above"]).selectExpr(
+        onward = passes[-1].selectExpr(*scope, "id AS above", "struct(top, depth, above, lowest, done) AS rest")
+        longer = lookup(latest.where("NOT done"), onward, [*scope, "above"]).selectExpr(
             *scope,
             "id",
             "coalesce(rest.top, top) AS top",
@@ -35,10 +37,13 @@ def _climb(nodes: DataFrame, scope: Sequence[str], lap_cycles: bool) -> list[Dat
             "least(lowest, rest.lowest) AS lowest",
             "coalesce(rest.done, true) AS done",
         )
-        passes.append(end_pass(paths.where("done").unionByName(longer), len(passes)))
+        # A finished path stays where it was written, so a pass writes only those that it extended.
+        finished.append(latest.where("done"))
+        latest = end_pass(longer, len(passes))
+        passes.append(union_batches(*finished, latest))
 
         reach = 2 ** (len(passes) - 1)
-        unfinished, deepest = passes[-1].selectExpr("count_if(NOT done)", "max(IF(done, depth, -1))").first()
+        unfinished, deepest = latest.selectExpr("count_if(NOT done)", f"max(IF(done, depth, {deepest}))").first()
         if not unfinished:
             return passes
         # An unfinished path that does end runs through a finished one of nearly the full reach.
@@ -83,30 +88,61 @@ class Forest:
     def subtree_counts(self, holdings: DataFrame) -> DataFrame:
         """Per id, the ``nodes`` of its subtree and the distinct ``items`` they hold. A cycle shares one subtree.
 
-        ``holdings`` has distinct rows (id, item). Items held by one node are simply added up on the way; only
-        those held by several are carried upward by name.
+        ``holdings`` has distinct rows (id, item). Each counts 1 at its node, and 1 is taken off again where two
+        holders of an item that are neighbours in tree order meet. The sum over any subtree then has each item once.
         """
-        shared = holdings.groupBy("item").count().where("count > 1")
-        held = lookup(holdings, shared, ["item"]).selectExpr(
-            "id", "IF(count > 1, item, NULL) AS item", "0L AS nodes", "IF(count > 1, 0L, 1L) AS sole_items"
-        )
-        own = self.passes[0].selectExpr("id", "NULL AS item", "1L AS nodes", "0L AS sole_items").unionByName(held)
-        sums = F.expr("sum(nodes) AS nodes"), F.expr("sum(sole_items) AS sole_items")
-        counts = F.expr("sum(nodes) AS nodes"), F.expr("sum(sole_items) + count(item) AS items")
-
-        own = checkpoint(own.groupBy("id", "item").agg(*sums))
-        gathered = own
+        members = checkpoint(self._cycle_members())
+        if members.isEmpty():
+            return self._tree_counts(holdings)
+        entries = self.passes[0].select("id").unionByName(holdings, allowMissingColumns=True)
+        counts = F.expr("count_if(item IS NULL) AS nodes"), F.expr("count(DISTINCT item) AS items")
+        per_cycle = lookup(entries, self._cycle_reached(), ["id"], "inner").groupBy("cycle").agg(*counts)
+        trees = Forest.of(self.passes[0].selectExpr("id", "above AS parent_id").join(members, "id", "left_anti"))
+        return trees._tree_counts(holdings).unionByName(lookup(members, per_cycle, ["cycle"]).drop("cycle"))
+
+    def _tree_counts(self, holdings: DataFrame) -> DataFrame:
+        """``subtree_counts`` without cycles."""
+        sizes = self._summed_upward(self.passes[0].selectExpr("id", "1L AS value")).withColumnRenamed("value", "nodes")
+        held = checkpoint(lookup(holdings, self.passes[-1].select("id", "top"), ["id"], "inner"))
+        repeated = held.groupBy("top", "item").count().where("count > 1")
+        shared = checkpoint(lookup(held, repeated, ["top", "item"], "left_semi"))
+        changes = held.selectExpr("id", "1L AS value")
+        if not shared.isEmpty():
+            changes = changes.union(self._meeting_points(shared, sizes).selectExpr("id", "-1L"))
+        items = self._summed_upward(changes).withColumnRenamed("value", "items")
+        return self.passes[0].select("id").join(sizes, "id").join(items, "id", "left").fillna(0, ["items"])
+
+    def _summed_upward(self, values: DataFrame) -> DataFrame:
+        """Per id, even that of a missing parent, the sum of ``value`` over its subtree."""
         for pass_no, paths in enumerate(self.passes[:-1], 1):
-            lifted = lookup(gathered, paths.where("NOT done").select("id", "above"), ["id"])
+            lifted = lookup(values, paths.where("NOT done").select("id", "above"), ["id"])
             both = lifted.withColumn("id", F.expr("explode(array(id, above))")).where("id IS NOT NULL")
-            gathered = end_pass(both.groupBy("id", "item").agg(*sums), pass_no)
-
-        # Sums run around a cycle many times, so its members are counted apart, from all that leads into it.
-        members = self._cycle_members()
-        per_cycle = lookup(own, self._cycle_reached(), ["id"], "inner").groupBy("cycle", "item").agg(*sums)
-        in_cycles = lookup(members, per_cycle.groupBy("cycle").agg(*counts), ["cycle"]).drop("cycle")
-        outside = self.passes[0].select("id").join(members, "id", "left_anti")
-        return gathered.groupBy("id").agg(*counts).join(outside, "id").unionByName(in_cycles)
+            values = end_pass(both.groupBy("id").agg(F.expr("sum(value) AS value")), pass_no)
+        return values
+
+    def _meeting_points(self, holders: DataFrame, sizes: DataFrame) -> DataFrame:
+        """The lowest common ancestor of every two ``holders`` of an item that are neighbours in a tree's preorder."""
+        jumps = self._preorder_jumps(sizes)
+        placed = checkpoint(lookup(holders, jumps[-1].selectExpr("id", "back AS place"), ["id"]))
+        pairs = SortedGroups.of(placed, ["top", "item"], ["place"]).with_previous("before", F.col("place")).rows
+        # The later holder climbs as far as it can while it stays after the earlier one. They meet one step higher.
+        climbers = pairs.where("before IS NOT NULL").selectExpr("id", "place - before AS lead")
+        for pass_no, jump in enumerate(reversed(jumps[:-1]), 1):
+            moves = "IF(back < lead, above, id) AS id", "IF(back < lead, lead - back, lead) AS lead"
+            climbers = end_pass(lookup(climbers, jump, ["id"]).selectExpr(*moves), pass_no)
+        return lookup(climbers, jumps[0], ["id"]).selectExpr("above AS id")
+
+    def _preorder_jumps(self, sizes: DataFrame) -> list[DataFrame]:
+        """Entry ``k`` has each node's ancestor ``2**k`` steps ``above``, and how far ``back`` in preorder it lies."""
+        children = checkpoint(self.passes[0].select("id", "above").join(sizes, "id"))
+        siblings = SortedGroups.of(children, ["above"], ["id"]).with_running_sum("through", F.col("nodes")).rows
+        jumps = [checkpoint(siblings.selectExpr("id", "above", "through - nodes + 1 AS back"))]
+        while len(jumps) < len(self.passes):
+            onward = jumps[-1].selectExpr("id AS above", "struct(above, back) AS rest")
+            doubled = lookup(jumps[-1], onward, ["above"])
+            doubled = doubled.selectExpr("id", "rest.above", "back + coalesce(rest.back, 0) AS back")
+            jumps.append(end_pass(doubled, len(jumps)))
+        return jumps
 
     def _cycle_members(self) -> DataFrame:
         """The nodes at which endless paths have arrived, each with the least id of its ``cycle``."""

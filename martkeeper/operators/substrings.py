@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martkeeper.operators.columns import with_computed_once
 from martkeeper.operators.joins import lookup
+from martkeeper.sources.workspace import checkpoint
 
 MAX_INLINE_NAMES = 10_000
 _ANCHOR_LENGTH = 8
@@ -52,14 +53,13 @@ def _longest_of(names: list[str]) -> str:
 
 
 def _candidates(texts: DataFrame, key: str, text: str, names: DataFrame) -> DataFrame:
-    """Per text, the names whose first few characters occur anywhere in it."""
-    anchor = F.expr(f"left(name, {_ANCHOR_LENGTH}) AS anchor")
-    anchored = names.groupBy(anchor).agg(F.expr("collect_list(name) AS names"))
+    """Per text, the names whose anchor occurs in it. That is the piece which a name shares with the fewest others."""
+    starts = f"sequence(1, greatest(length(name) - {_ANCHOR_LENGTH} + 1, 1))"
+    own = names.selectExpr("name", f"explode(transform({starts}, at -> substr(name, at, {_ANCHOR_LENGTH}))) AS anchor")
+    sharers = lookup(own, own.groupBy("anchor").count(), ["anchor"])
+    anchored = checkpoint(sharers.groupBy("name").agg(F.expr("min(struct(count, anchor)).anchor AS anchor")))
     lengths = [length for (length,) in anchored.selectExpr("length(anchor)").distinct().collect()]
     pieces = [F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))")) for length in lengths]
     anchors = texts.select(key, F.explode(F.array_distinct(F.concat(*pieces))).alias("anchor"))
-    return (
-        lookup(anchors, anchored, ["anchor"], "inner")
-        .groupBy(key)
-        .agg(F.expr("sort_array(flatten(collect_list(names))) AS _candidates"))
-    )
+    found = lookup(anchors, anchored, ["anchor"], "inner")
+    return found.groupBy(key).agg(F.expr("sort_array(collect_list(name)) AS _candidates"))

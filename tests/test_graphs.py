@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from martkeeper.operators import components, hierarchy
 from martkeeper.operators.components import connected_components
 from martkeeper.operators.hierarchy import Forest, descendants, follow_chains
+from martkeeper.sources.workspace import end_pass
 from tests.support import assert_rows, table
 
 
@@ -75,6 +77,20 @@ def test_depth_is_not_limited(spark):
     assert_rows(follow_chains(chain.withColumnRenamed("is_root", "is_start")), expected)
 
 
+def test_items_held_twice_along_a_deep_chain_are_not_carried_to_every_ancestor(spark, monkeypatch):
+    sizes = []
+
+    def counted_pass(rows, pass_no):
+        sizes.append((rows := end_pass(rows, pass_no)).count())
+        return rows
+
+    monkeypatch.setattr(hierarchy, "end_pass", counted_pass)
+    chain = spark.range(1_000).selectExpr("id", "nullif(id - 1, -1) AS parent_id", "id DIV 2 AS item")
+    counts = Forest.of(chain.drop("item")).subtree_counts(chain.drop("parent_id"))
+    assert_rows(counts, [(node, 1_000 - node, 500 - node // 2) for node in range(1_000)])
+    assert max(sizes) <= 1_000
+
+
 def test_chains_end_at_missing_and_repeated_nodes(spark):
     pointers, starts = tangle(5), {69, 30, 70, 71, 110, 250}
     rows = [(node, following, node in starts) for node, following in pointers.items()]
@@ -83,7 +99,8 @@ def test_chains_end_at_missing_and_repeated_nodes(spark):
     assert_rows(follow_chains(table(spark, "id int, next_id int, is_start boolean", rows)), expected)
 
 
-def test_components_of_edges_spread_over_many_tasks(spark, many_partitions):
+def test_components_of_edges_spread_over_many_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 100)
     chance = random.Random(6)
     path = chance.sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((2_000, spoke) for spoke in range(1_900, 2_100)), (7, 7), (None, 1)]
