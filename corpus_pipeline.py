@@ -5,14 +5,19 @@ whatever their names, and every stage turns an empty table into an empty one. A
 cluster's shared folder, so a lost executor costs only its own tasks.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkeeper.llm import packing
+from martkeeper.llm.bpe import Tokenizer
 from martkeeper.llm.language_id import identify_language, train_language_model
 from martkeeper.llm.near_dedup import drop_near_duplicates
 from martkeeper.llm.quality import judge_quality, measure_texts
 from martkeeper.llm.queries import sequence_layout
 from martkeeper.llm.secret_scan import redact_secrets
+from martkeeper.session import build_session
 from martkeeper.sources.inputs import read_table, spread
 from martkeeper.sources.workspace import stored_table
 
@@ -69,8 +74,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the ``documents`` of a data folder, and return the last one's result."""
+    return _applied(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``run``, but ending in the sequences themselves, with their token ids, in place of their layout."""
+    docs = _applied(STAGES[:-1], spark, sf_dir)
+    return packing.sequences(packing.pack(packing.cut_pieces(spread(docs, "doc_id"), Tokenizer())))
+
+
+def _applied(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stored_table(stage(spark, docs, sf_dir), name)
     return docs
 
@@ -78,3 +93,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each text beside its whole ``document``, whose columns an operator's results then can't replace."""
     return spread(docs, "doc_id").select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="new folder to write the sequences to")
+    arguments = parser.parse_args()
+    training_sequences(build_session(), arguments.data).write.parquet(arguments.out)
