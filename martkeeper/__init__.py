@@ -1,3 +1,3 @@
 """Spark jobs that load, reconcile and watch over a reporting warehouse."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martkeeper.functions.times import instant
 from martkeeper.plans import defaults
 from martkeeper.plans.catalog import queries as catalog_queries
 from martkeeper.plans.catalog.exports import load_json_exports
@@ -20,13 +22,15 @@ from martkeeper.plans.mail.load import EventStore, export_text
 from martkeeper.plans.products import queries as product_queries
 from martkeeper.plans.products.catalog import load_crawls
 from martkeeper.plans.quality import queries as quality_queries
+from martkeeper.plans.quality.history import record_verdicts, verdict_history
 from martkeeper.plans.quality.rules import ConfigurationError
 from martkeeper.plans.quality.suite import QualitySuite, verdict_table
 from martkeeper.plans.runs import queries as run_queries
 from martkeeper.plans.runs.alerts import alert_on_failed_tasks, alert_on_overdue_runs
+from martkeeper.plans.runs.monitor import run_passes
 from martkeeper.session import build_session
 from martkeeper.sources import schemas
-from martkeeper.sources.inputs import read_landing, read_table
+from martkeeper.sources.inputs import control_rows, read_landing, read_optional_table, read_table
 from martkeeper.sources.outbox import Outbox
 from martkeeper.sources.published import Table, read_location
 from martkeeper.streaming import loads, mail_monitors, task_alerts
@@ -54,11 +58,14 @@ STREAMS = {
 
 
 def check_marts(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Check one mart, or all, for repeated keys and missing rows."""
+    """Check one mart, or all, for repeated keys and missing rows, and keep every verdict."""
     suite = QualitySuite.over_folder(spark, args.data)
     outputs = args.now.date(), args.target, Outbox(spark, args.outbox), args.mention
     verdicts = suite.check_mart(args.mart, *outputs) if args.mart else suite.run(*outputs)
     verdict_table(spark, verdicts).show(len(verdicts), truncate=False)
+    history = verdict_history(spark, args.verdicts or f"{args.target}/verdicts")
+    owners = read_optional_table(spark, args.data, "mart_owners")
+    record_verdicts(history, verdict_table(spark, verdicts), args.now.date(), owners, all_marts=not args.mart)
     if any(verdict.is_error for verdict in verdicts):
         return CHECK_FAILED
     return MISCONFIGURED if any(verdict.problem for verdict in verdicts) else OK
@@ -78,17 +85,23 @@ def alert_overdue_runs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def alert_failed_tasks(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Alert on every failed task in a table."""
+    """Alert on the failed tasks that the outbox has no alert for yet."""
     alert_on_failed_tasks(read_location(spark, args.tasks, schemas.TASK_RUNS), Outbox(spark, args.outbox))
 
 
+def monitor_runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Catch up on the hourly passes: alert at each on overdue runs, and once on every failed task."""
+    runs, tasks = read_location(spark, args.runs, schemas.DAG_RUNS), read_location(spark, args.tasks, schemas.TASK_RUNS)
+    run_passes(runs, tasks, Outbox(spark, args.outbox), args.now, args.minutes)
+
+
 def adopt_table(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a published table from an existing Parquet table, without copying it."""
     Table(spark, args.target).start_from(args.source)
 
 
 def repack_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a published table into fewer files, and print the folders that it no longer needs."""
+    """Rewrite a published table into fewer files without deltas, and print the folders that it no longer needs."""
     table = Table(spark, args.target)
     table.repack()
     print(*table.unused_folders(), sep="\n")
@@ -97,8 +110,10 @@ def repack_table(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest_mail(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load landed mail pages from the high-water mark on."""
     store = EventStore(spark, args.target)
-    store.ingest(args.landing)
-    store.rejected_polls().show(truncate=False)
+    still_landing = F.col("last_fetched_at") > instant(args.now - args.settle) if args.settle else None
+    store.ingest(args.landing, args.by_poll, still_landing)
+    for poll in control_rows(store.rejected_polls().orderBy("poll_id"), "rejected polls"):
+        print(f"rejected poll {poll.poll_id}: {', '.join(poll.reasons)}")
 
 
 def backfill_mail(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,7 +156,7 @@ def sync_elements(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load_products(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the products that stored crawls reach."""
-    load_crawls(spark, args.source, args.target, args.seeds, args.domain, args.origin, args.since)
+    load_crawls(spark, args.source, args.target, args.seeds, args.domain, args.origin, args.since, args.images)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +169,7 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and print its first rows or write all of them."""
     query = REPORTS[args.name]
     today = args.now.date()
-    clock = {"now": args.now, "today": today, "cutoff": today - timedelta(weeks=1), "cursor": args.now}
+    clock = {"now": args.now, "today": today, "cutoff": today - timedelta(weeks=1), "cursor": args.cursor}
     accepted = inspect.signature(query).parameters
     result = query(spark, args.data, **{name: value for name, value in clock.items() if name in accepted})
     if args.out:
@@ -189,6 +204,11 @@ def _parser() -> argparse.ArgumentParser:
         "--date": dict(required=True, type=date.fromisoformat, help="export date"),
         "--out": dict(help="new folder to write the result to"),
         "--now": dict(type=datetime.fromisoformat, default=now, help="date or time in UTC (default: the present)"),
+        "--cursor": dict(type=datetime.fromisoformat, default=datetime.min, help="time from which to serve a page"),
+        "--verdicts": dict(help="location of the table of all verdicts (default: verdicts under the target)"),
+        "--by-poll": dict(action="store_true", help="advance the mark after each poll, not once per load"),
+        "--settle": dict(type=_minutes, help="hold back the polls that have a page younger than so many minutes"),
+        "--images": dict(action="store_true", help="keep only downloaded images, with their stored paths"),
         "--mart": dict(help="check this mart only"),
         "--mention": dict(default=defaults.TEAM_MENTION, help="whom quality alerts address"),
         "--minutes": dict(type=_minutes, default=defaults.OVERDUE_AFTER, help="age from which a run is overdue"),
@@ -202,13 +222,14 @@ def _parser() -> argparse.ArgumentParser:
         "--every": dict(type=_minutes, help="keep running, with a batch every so many minutes"),
     }
     commands = {
-        check_marts: "--data --target --outbox --mart --now --mention",
+        check_marts: "--data --target --outbox --verdicts --mart --now --mention",
         run_assertions: "--data",
         alert_overdue_runs: "--runs --tasks --outbox --now --minutes",
         alert_failed_tasks: "--tasks --outbox",
+        monitor_runs: "--runs --tasks --outbox --now --minutes",
         adopt_table: "--source --target",
         repack_table: "--target",
-        ingest_mail: "--landing --target",
+        ingest_mail: "--landing --target --by-poll --settle --now",
         backfill_mail: "--landing --target",
         compact_mail: "--target",
         export_mail: "--data --target",
@@ -216,9 +237,9 @@ def _parser() -> argparse.ArgumentParser:
         refresh_catalog: "--data --target --roots --fallback --model",
         sync_dashboards: "--data --target --date --roots --fallback",
         sync_elements: "--data --target --date --model",
-        load_products: "--source --target --seeds --domain --origin --since",
+        load_products: "--source --target --seeds --domain --origin --since --images",
         stream: "job --landing --target --every",
-        report: "name --data --now --out",
+        report: "name --data --now --cursor --out",
     }
     parser = argparse.ArgumentParser(prog="martkeeper", description=__doc__)
     parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE")

@@ -1,6 +1,6 @@
 """Table changes as functions from the old table to the new one. Null keys never match."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from functools import reduce
 
@@ -70,6 +70,11 @@ def purge_pointers(rows: DataFrame, pointer: str, gone: DataFrame, key: str) ->
     return union_batches(pointing, rows.where(F.col(pointer).isNull()))
 
 
+def with_field_versions(updates: DataFrame, fields: Iterable[str], seq: str) -> DataFrame:
+    """Add ``FIELD_seq`` for each field: the update's ``seq`` if it supplies a value, else null."""
+    return updates.selectExpr("*", *(f"IF(`{name}` IS NULL, NULL, `{seq}`) AS `{name}_seq`" for name in fields))
+
+
 def upsert_documents(stored: DataFrame | None, updates: DataFrame, key: str, seq: str) -> DataFrame:
     """Apply partial updates: a field takes the non-null value with the highest ``seq`` and otherwise survives.
 
@@ -77,8 +82,7 @@ def upsert_documents(stored: DataFrame | None, updates: DataFrame, key: str, seq
     number of times.
     """
     fields = [name for name in updates.columns if name not in (key, seq)]
-    versions = [f"IF(`{name}` IS NULL, NULL, `{seq}`) AS `{name}_seq`" for name in fields]
-    documents = updates.selectExpr("*", *versions).drop(seq)
+    documents = with_field_versions(updates, fields, seq).drop(seq)
     if stored is not None:
         documents = union_batches(documents, stored.select(*documents.columns))
     return documents.groupBy(key).agg(

@@ -1,157 +1,128 @@
 """Which mart columns a query's output columns come from, and which others it needs in order to run.
 
-The BI tool generates plain SQL: flat SELECTs, perhaps united, perhaps chained through WITH. Patterns cut that into
-rows of column mentions, and joins follow the mentions through the WITH steps. Whatever doesn't fit, such as a
-subquery or a bare column in a join, is reported as 'untraced' for the whole mart instead of being guessed.
+Each query is cut into rows of column mentions. Joins then decide which table a name belongs to, and follow it
+through WITH steps and subqueries, from the innermost outwards. A query that can't be read, or has a name that no
+single table can be shown to own, is reported as 'untraced' instead of being guessed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkeeper.operators.joins import lookup
+from martkeeper.functions.select_names import select_names
+from martkeeper.operators.joins import lookup, without_keys
 from martkeeper.operators.merge import union_batches
 from martkeeper.sources.workspace import checkpoint, end_pass
 
-_COMMENT_OR_LITERAL = r"(?s)--[^\n]*|/\*.*?\*/|'[^']*'"
-_STEP_NAME = r"(?:^\s*WITH\s|\)\s*,)\s*(\w+)\s+AS\s*\((?=\s*SELECT\b)"
-_STEP_BREAK = rf"(?={_STEP_NAME})|\)(?=\s*SELECT\b)"
-_BRANCH_BREAK = r"\b(?:UNION|INTERSECT|EXCEPT)(?:\s+ALL|\s+DISTINCT)?(?=\s+SELECT\b)"
-_SELECT = r"(?s)\bSELECT\s+(?:DISTINCT\s+)?(.*?)(\bFROM\b.*)"
-_TOO_INTRICATE = r"(?s)\b(SELECT|FROM)\b.*\b\1\b|\bFROM\s+[\w.]+(?:\s+AS)?(?:\s+\w+)?\s*,|\bRECURSIVE\b"
+MART_SCHEMA = "MART"
+_MENTION = ["query_id", "number"]
 
-# Words of SQL that can stand where a column or an alias could.
-_KEYWORDS = (
-    "ALL|AND|AS|ASC|BETWEEN|BY|CASE|CROSS|CURRENT_DATE|CURRENT_TIMESTAMP|DATE|DESC|DISTINCT|ELSE|END|FALSE|FIRST|"
-    "FROM|FULL|GROUP|HAVING|ILIKE|IN|INNER|INTERVAL|IS|JOIN|LAST|LEFT|LIKE|LIMIT|NOT|NULL|NULLS|OFFSET|ON|OR|ORDER|"
-    "OUTER|PARTITION|RIGHT|THEN|TIMESTAMP|TRUE|USING|WHEN|WHERE"
-)
-_NAME = rf"(?!(?:{_KEYWORDS})\b)[A-Z_]\w*+"
-_TABLE = rf"\b(?:FROM|JOIN)\s+([\w.]+)(?:\s+(?:AS\s+)?({_NAME}))?"
-_MENTION = rf"(?<![\w.])(?<!\bAS\s){_NAME}(?:\.\w++)*+(?:\.\*)?(?!\s*\()|^\*$"
-_ALIAS = rf"(?:\s+AS\s+\w+|(?<=[\w)])(?<!\b(?:AND|ILIKE|LIKE|NOT|OR))\s+{_NAME})$"
 
+def with_custom_sql(queries: DataFrame, custom: DataFrame) -> DataFrame:
+    """The text that each query really runs: an analyst's own if there is one, else the BI tool's."""
+    generated = queries.where("NOT failed").select("query_id", "sql_text")
+    return union_batches(custom, generated.join(custom, "query_id", "left_anti"))
 
-def _up_to_comma(depth: int) -> str:
-    """A pattern for text up to the next comma outside parentheses, which may nest ``depth`` deep."""
-    inside = r"[^()]*+"
-    for _ in range(depth):
-        inside = rf"(?:[^()]++|\({inside}\))*+"
-    return rf"(?:[^(),]++|\({inside}\))++"
 
+def known_columns(mart_columns: DataFrame) -> DataFrame:
+    """The warehouse's column list as distinct (mart_name, mart_column) in upper case."""
+    return mart_columns.selectExpr("upper(mart_name) AS mart_name", "upper(column_name) AS mart_column").distinct()
 
-def _matches(text: Column | str, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), group)
 
+def query_columns(queries: DataFrame, marts: DataFrame, columns: DataFrame | None = None) -> DataFrame:
+    """Rows (query_id, role, output_column, mart_name, mart_column) for ``queries`` that read any of the ``marts``.
 
-def _select_items(text: str) -> Column:
-    return _matches(F.regexp_extract(text, _SELECT, 1), _up_to_comma(12))
-
-
-def _output_name(item: Column, index: Column) -> Column:
-    """An item's alias or column name, or else its position, as in '_3'."""
-    is_named = F.trim(item).rlike(rf"{_ALIAS}|^[\w.*]+$")
-    return F.when(is_named, F.regexp_extract(item, r"(\w+|\*)\s*$", 1)).otherwise(F.concat(F.lit("_"), index + 1))
-
-
-def _selects(queries: DataFrame) -> DataFrame:
-    """One row per SELECT, with the ``step`` it belongs to. The first SELECT of a union names the ``outputs``."""
-    bare = F.translate(F.regexp_replace("upper_sql", _COMMENT_OR_LITERAL, " "), '"`;', "")
-    expressions = F.transform(_select_items("text"), lambda item: F.regexp_replace(F.trim(item), _ALIAS, ""))
-    clauses = F.regexp_replace(F.regexp_extract("text", _SELECT, 2), _TABLE, " ")
-    return (
-        queries.select("query_id", F.split(F.trim(F.regexp_replace(bare, r"\s+", " ")), _STEP_BREAK).alias("steps"))
-        .withColumn("step_names", F.transform("steps", lambda text: F.regexp_extract(text, _STEP_NAME, 1)))
-        .selectExpr("query_id", "step_names", "posexplode(steps) AS (step, text)")
-        .withColumn("branches", F.split("text", _BRANCH_BREAK))
-        .selectExpr("query_id", "step_names", "step", "branches[0] AS first_branch", "explode(branches) AS text")
-        .withColumns(
-            {
-                "outputs": F.transform(_select_items("first_branch"), _output_name),
-                "in_items": F.transform(expressions, lambda expression: _matches(expression, _MENTION)),
-                "in_clauses": _matches(clauses, _MENTION),
-                "tables": _matches("text", _TABLE, 1),
-                "aliases": _matches("text", _TABLE, 2),
-                "too_intricate": F.col("text").rlike(_TOO_INTRICATE),
-            }
-        )
+    The role is 'output' for a column that feeds ``output_column``, and 'other' for the rest that the query names, as in
+    a join or filter. An 'untraced' query has one row without columns per mart. With ``known_columns``, a bare name in a
+    join belongs to the one table that has it.
+    """
+    read = checkpoint(queries.select("query_id", select_names("sql_text").alias("read")).select("query_id", "read.*"))
+    spellings = f"explode(array(mart_name, '{MART_SCHEMA}.' || mart_name)) AS source"
+    marts = marts.selectExpr("mart_name", spellings)
+    mentions = checkpoint(lookup(read.selectExpr("query_id", "last_step", "inline(mentions)"), marts, ["source"]))
+    resolved = _resolved(mentions, columns)
+
+    untraced = resolved.where("unclear").select("query_id")
+    named = mentions.join(untraced, "query_id", "left_semi").select("query_id", "source")
+    named = named.union(read.selectExpr("query_id", "explode(possible_tables)"))
+    traced = (
+        resolved.join(untraced, "query_id", "left_anti")
+        .withColumn("output", F.expr("IF(step = last_step, output, NULL)"))
+        .where("mart_name IS NOT NULL AND (mart_column <> '*' OR output = '*')")
+        .groupBy("query_id", "mart_name", "mart_column")
+        .agg(F.expr("collect_set(output) AS outputs"))
+        .selectExpr("*", "explode_outer(outputs) AS output_column")
+        .withColumn("role", F.expr("IF(output_column IS NULL, 'other', 'output')"))
+        .select("query_id", "role", "output_column", "mart_name", "mart_column")
     )
+    unknown = lookup(named, marts, ["source"], "inner").selectExpr("query_id", "'untraced' AS role", "mart_name")
+    return traced.unionByName(unknown.distinct(), allowMissingColumns=True)
 
 
-def _mentions(queries: DataFrame) -> DataFrame:
-    """One row per column that a step names, with its ``source`` table and the earlier step of that name, if any."""
-    aliases = "zip_with(aliases, tables, (alias, name) -> IF(alias = '', substring_index(name, '.', -1), alias))"
-    uses = """array_append(zip_with(outputs, in_items, (name, named) -> struct(name AS output, named AS named)),
-                           struct(string(NULL) AS output, array_except(in_clauses, outputs) AS named))"""
-    sources = """CASE WHEN size(parts) > 1
-                      THEN array(get(tables, int(array_position(aliases, element_at(parts, -2))) - 1))
-                      WHEN size(tables) = 1 OR parts[0] = '*' THEN tables ELSE array(NULL) END"""
-    return (
-        _selects(queries)
-        .withColumn("aliases", F.expr(aliases))
-        .selectExpr("*", f"inline({uses})")
-        .selectExpr("*", "explode(transform(named, mention -> split(mention, '[.]'))) AS parts")
-        .selectExpr("*", f"explode({sources}) AS source_table")
-        .selectExpr(
-            "query_id",
-            "step",
-            "step = size(step_names) - 1 AS is_last",
-            "output",
-            "IF(too_intricate, NULL, substring_index(source_table, '.', -1)) AS source",
-            "IF(too_intricate, NULL, nullif(array_position(slice(step_names, 1, step), source_table), 0) - 1)"
-            " AS source_step",
-            "element_at(parts, -1) AS source_column",
-        )
-    )
-
+def _resolved(mentions: DataFrame, columns: DataFrame | None) -> DataFrame:
+    """Every mention with the table columns that it stands for, or as ``unclear``. A pass takes one height of steps.
 
-def _followed(mentions: DataFrame) -> DataFrame:
-    """The mentions traced back through the WITH steps to real tables. Only the last step's keep an ``output``."""
-    supplied = (
-        mentions.where("output IS NOT NULL")
-        .groupBy("query_id", F.expr("bigint(step) AS source_step"))
-        .agg(F.expr("collect_set(struct(output, source, source_step, source_column)) AS offers"))
-    )
-    taken = "explode(filter(offers, offer -> source_column IN ('*', offer.output) OR offer.output = '*')) AS offer"
-    following = mentions.where("is_last OR source IS NULL OR source_column <> '*'").selectExpr(
-        "query_id", "IF(is_last, output, NULL) AS output", "source", "source_step", "source_column"
+    A candidate is ``sure`` if its ``owner`` is known to supply the name, and null there if it is known not to.
+    """
+    kept = [*_MENTION, "last_step", "step", "distance"]
+    direct = mentions.where("source_step IS NULL").selectExpr(
+        *kept, "height", "output", "source AS owner", "mart_name", "name AS mart_column", "name = '*' AS sure"
     )
-    arrived = [following.where("source_step IS NULL")]
-    while not following.where("source_step IS NOT NULL").isEmpty():
-        earlier = following.join(supplied, ["query_id", "source_step"]).selectExpr("*", taken)
-        earlier = earlier.selectExpr(
-            "query_id",
+    resolved = checkpoint(_best_candidates(direct.where("height = 0"), columns))
+    for height in range(1, (mentions.selectExpr("max(height)").first()[0] or 0) + 1):
+        offers = resolved.where("output IS NOT NULL").selectExpr(
+            "query_id AS of_query", "step AS of_step", "struct(output, owner, mart_name, mart_column) AS offer"
+        )
+        supplies = F.expr("name IN ('*', offer.output) OR offer.output = '*'")
+        asking = mentions.where(f"height = {height} AND source_step IS NOT NULL")
+        through_steps = asking.join(offers, F.expr("query_id = of_query AND source_step = of_step") & supplies, "left")
+        followed = through_steps.selectExpr(
+            *kept,
+            "height",
             "IF(output = '*', offer.output, output) AS output",
-            "offer.source",
-            "offer.source_step",
-            "IF(offer.output = '*', source_column, offer.source_column) AS source_column",
+            "IF(offer.output = '*' AND name <> '*', offer.owner, string(of_step)) AS owner",
+            "offer.mart_name",
+            "IF(offer.output = '*', name, offer.mart_column) AS mart_column",
+            "name = '*' OR offer.output <> '*' AS sure",
         )
-        following = end_pass(earlier.distinct(), len(arrived))
-        arrived.append(following.where("source_step IS NULL"))
-    return union_batches(*arrived)
-
-
-def query_columns(query_marts: DataFrame) -> DataFrame:
-    """Per query, the ``columns`` (role, output_column, mart_name, mart_column) that it takes from its marts.
-
-    The role is 'output' for a column that feeds ``output_column``, and 'supporting' for any other that the query
-    names, as in a join or filter. 'untraced', without columns, means that it may need further ones of the mart.
-    """
-    queries = checkpoint(query_marts).where("size(marts) > 0")
-    role = "IF(mart_column IS NULL, 'untraced', IF(output_column IS NULL, 'supporting', 'output'))"
+        candidates = followed.union(direct.where(f"height = {height}"))
+        resolved = end_pass(resolved.union(_best_candidates(candidates, columns)), height)
+    return resolved
+
+
+def _best_candidates(candidates: DataFrame, columns: DataFrame | None) -> DataFrame:
+    """Of each mention's possible owners, the innermost one that may have the column, preferring one that surely has."""
+    if columns is None:
+        judged = candidates.withColumns({"listed": F.lit(False), "present": F.lit(False)})
+    else:
+        judged = lookup(candidates, columns.selectExpr("mart_name", "true AS listed").distinct(), ["mart_name"])
+        judged = lookup(judged, columns.withColumn("present", F.lit(True)), ["mart_name", "mart_column"])
+    has = "(sure OR present) IS TRUE"
+    doubt = F.expr(f"struct(sure IS NULL, listed IS TRUE AND NOT {has}, distance, NOT {has})")
+    rivals = Window.partitionBy(*_MENTION)
     return (
-        _followed(checkpoint(_mentions(queries)))
-        .join(queries.select("query_id", "marts"), "query_id")
-        .selectExpr("*", "explode(filter(marts, mart -> source IS NULL OR mart = source)) AS mart_name")
-        .groupBy("query_id", "mart_name", F.expr("IF(source IS NULL, NULL, source_column) AS mart_column"))
-        .agg(F.expr("collect_set(IF(source IS NULL, NULL, output)) AS outputs"))
-        .selectExpr("*", "explode_outer(outputs) AS output_column")
-        .groupBy("query_id")
-        .agg(F.expr(f"collect_list(struct({role} AS role, output_column, mart_name, mart_column)) AS columns"))
+        judged.withColumn("place", F.rank().over(rivals.orderBy(doubt)))
+        .where("place = 1")
+        .withColumn("unclear", F.isnull("sure") | (F.min("owner").over(rivals) != F.max("owner").over(rivals)))
+        .select(*candidates.columns, "unclear")
     )
 
 
-def element_columns(elements: DataFrame, query_marts: DataFrame) -> DataFrame:
-    """One row per element (with ``sql_query_id``) and column that its query takes from a mart."""
-    traced = query_columns(query_marts).withColumnRenamed("query_id", "sql_query_id")
-    with_columns = lookup(elements, traced, ["sql_query_id"], "inner")
+def element_columns(elements: DataFrame, traced: DataFrame) -> DataFrame:
+    """One row per element (with ``sql_query_id``) and row of ``query_columns`` for its query."""
+    columns = F.collect_list(F.struct(*traced.drop("query_id").columns)).alias("columns")
+    per_query = traced.groupBy(F.col("query_id").alias("sql_query_id")).agg(columns)
+    with_columns = lookup(elements, per_query, ["sql_query_id"], "inner")
     return with_columns.selectExpr("dashboard_id", "element_id", "sql_query_id", "inline(columns)")
+
+
+def column_breaks(elements: DataFrame, queries: DataFrame, mart_columns: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per dashboard and column that its SQL names but its mart no longer has: the ``element_ids``, and the ``team``."""
+    columns = checkpoint(known_columns(mart_columns))
+    traced = query_columns(queries, columns.select("mart_name").distinct(), columns)
+    lost = without_keys(traced.where("mart_column <> '*'"), columns, columns.columns)
+    broken = (
+        element_columns(elements, lost)
+        .groupBy("dashboard_id", "mart_name", "mart_column")
+        .agg(F.expr("sort_array(collect_set(element_id)) AS element_ids"))
+    )
+    return lookup(broken, teams, ["mart_name"])

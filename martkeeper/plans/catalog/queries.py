@@ -10,6 +10,7 @@ from martkeeper.plans.catalog import column_lineage, dashboards, elements, folde
 from martkeeper.plans.catalog.elements import ELEMENT
 from martkeeper.plans.catalog.exports import export_dates, latest_export
 from martkeeper.plans.catalog.sync import Catalog, CatalogSource, publishable, surviving_alerts
+from martkeeper.plans.quality.history import mart_teams
 from martkeeper.plans.quality.suite import QualitySuite, verdict_table
 from martkeeper.sources.inputs import read_table, spread, table_path
 from martkeeper.sources.workspace import new_workspace
@@ -89,7 +90,7 @@ def quality_dashboard_impact(spark: SparkSession, sf_dir: str, today: date = def
     # Whatever came before, the live rows are those of the last export that can be published.
     day = max(publishable(source.statuses()), default=date.max)
     live = source.dashboard_snapshots([day])
-    return lineage.failure_impact(verdicts, live, source.elements(day, live))
+    return lineage.failure_impact(verdicts, live, source.elements([day], live))
 
 
 def root_folder_resolve(spark: SparkSession, sf_dir: str, names: Sequence[str] = WATCHED_FOLDERS) -> DataFrame:
@@ -163,7 +164,18 @@ def lineage_partial_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sql_column_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mart columns behind each element of the latest export; filter on one to see what changing it breaks."""
     tracked = lineage.with_tracked_query(_latest_elements(spark, sf_dir), defaults.TRACKED_MODEL)
-    return column_lineage.element_columns(tracked, _query_marts(spark, sf_dir))
+    queries = spread(read_table(spark, sf_dir, "bi_queries").where("NOT failed"), "query_id")
+    return column_lineage.element_columns(tracked, column_lineage.query_columns(queries, _marts(spark, sf_dir)))
+
+
+def dashboard_column_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dashboards of the latest export whose SQL, generated or hand-written, names a column that is gone."""
+    tracked = lineage.with_tracked_query(_latest_elements(spark, sf_dir), defaults.TRACKED_MODEL)
+    generated, custom, columns, owners = (
+        read_table(spark, sf_dir, name) for name in ("bi_queries", "bi_custom_sql", "mart_columns", "mart_owners")
+    )
+    queries = column_lineage.with_custom_sql(spread(generated, "query_id"), custom)
+    return column_lineage.column_breaks(tracked, queries, columns, mart_teams(owners))
 
 
 def dashboard_query_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from martkeeper.plans.catalog.elements import ELEMENT, scan_elements
 from martkeeper.plans.catalog.exports import export_of
 from martkeeper.plans.catalog.folders import export_statuses
 from martkeeper.plans.catalog.lineage import mart_names, marts_per_query, with_lineage
+from martkeeper.session import run_side_by_side
 from martkeeper.sources.inputs import control_rows, maintained_table, read_table, spread
 from martkeeper.sources.published import Table
 from martkeeper.sources.workspace import checkpoint
@@ -85,11 +86,17 @@ class CatalogSource:
         folders = export_of(self.folders, *days)
         return checkpoint(dashboard_snapshots(folders, self.employees, self.roots, self.fallback))
 
-    def elements(self, day: date, dashboards: DataFrame | None = None, skip: DataFrame | None = None) -> DataFrame:
-        """The day's elements with their lineage: those on ``dashboards``, if given, whose id isn't in ``skip``."""
-        export = export_of(self.dashboards, day)
+    def elements(
+        self, days: Sequence[date], dashboards: DataFrame | None = None, skip: DataFrame | None = None
+    ) -> DataFrame:
+        """The elements of ``days`` with their lineage: those on ``dashboards``, if given, whose id isn't in ``skip``.
+
+        Dashboards with an ``export_date`` count for that export only.
+        """
+        export = export_of(self.dashboards, *days)
         if dashboards is not None:
-            export = lookup(export, dashboards.selectExpr("dashboard_id AS id"), ["id"], "left_semi")
+            keys = ["id", *{"export_date"}.intersection(dashboards.columns)]
+            export = lookup(export, dashboards.withColumnRenamed("dashboard_id", "id").select(keys), keys, "left_semi")
         scanned = scan_elements(export)
         if skip is not None:
             scanned = without_keys(scanned, skip, ["element_id"])
@@ -104,6 +111,7 @@ class Catalog:
     """The catalog tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.dashboards = Table(spark, f"{root}/dashboards", f"{_DASHBOARD}, {_STAMPS}")
         self.elements = Table(spark, f"{root}/elements", f"{_ELEMENT}, {_STAMPS}")
         self.alerts = maintained_table(spark, root, "bi_alerts")
@@ -121,14 +129,19 @@ class Catalog:
     ) -> None:
         """Run the stages that are still due for each export from ``first`` on; none if its roots don't resolve."""
         statuses = source.statuses(max(first, _date_of(self.dashboards) or first))
-        snapshots = source.dashboard_snapshots(publishable(statuses))
+        days = publishable(statuses)
+        preparations = [lambda: source.dashboard_snapshots(days), lambda: source.query_marts]
+        snapshots, _ = run_side_by_side(self.spark, lambda prepare: prepare(), preparations)
+        # An export's live dashboards will be those of its snapshot, so one scan serves all exports.
+        elements = source.elements(days, snapshots)
+        elements = checkpoint(elements) if len(days) > 1 else elements
         for day, status in statuses.items():
             if status == PUBLISHED:
                 if day not in (_date_of(self.staged_dashboards), _date_of(self.dashboards)):
                     self.stage_dashboards(snapshots, day)
                 self.publish_dashboards()
                 if day not in (_date_of(self.staged_elements), _date_of(self.elements)):
-                    self.stage_elements(source, day, self.live_dashboards())
+                    self._stage_scanned(export_of(elements, day), day)
                 self.publish_elements()
             if after_each:
                 after_each(day, status)
@@ -165,22 +178,39 @@ class Catalog:
 
     def stage_elements(self, source: CatalogSource, day: date, dashboards: DataFrame | None = None) -> None:
         """Append the day's elements to staging, except those whose id an unfinished scan has already staged."""
-        self.staged_elements.append(source.elements(day, dashboards, skip=self.staged_elements.read()), _dated(day))
+        self.staged_elements.append(source.elements([day], dashboards, skip=self._already_staged()), _dated(day))
 
     def publish_elements(self) -> None:
         """Merge all staged elements, if any, retire the others, delete their alerts and empty the staging table."""
         if self._publish(self.staged_elements, self.elements, ELEMENT, alert_column="alert_element_id"):
             self.staged_elements.truncate()
 
+    def _already_staged(self) -> DataFrame | None:
+        return self.staged_elements.read() if _date_of(self.staged_elements) else None
+
+    def _stage_scanned(self, elements: DataFrame, day: date) -> None:
+        if (staged := self._already_staged()) is not None:
+            elements = without_keys(elements, staged, ["element_id"])
+        self.staged_elements.append(elements, _dated(day))
+
     def _publish(self, staging: Table, target: Table, keys: list[str], alert_column: str) -> bool:
         day = _date_of(staging)
         if day is None:
             return False
-        snapshot = staging.read().drop("export_date")
-        target.replace(merge_snapshot(target.read(), snapshot, keys, day, known_unique=True), _dated(day))
-        self.alerts.replace(purge_retired(self.alerts.read(), alert_column, target.read(), keys[-1]))
+        merged = merge_snapshot(target.read(), staging.read().drop("export_date"), keys, day, known_unique=True)
+        steps = [lambda: target.replace(merged, _dated(day))]
+        if target.exists():
+            steps.append(lambda: self._purge_alerts(alert_column, merged, keys[-1]))
+        run_side_by_side(self.spark, lambda step: step(), steps)
         return True
 
+    def _purge_alerts(self, column: str, dimension: DataFrame, key: str) -> None:
+        """Delete the alerts of the dimension's retired rows. If there are none, the alerts table isn't written."""
+        alerts, retired = self.alerts.read(), dimension.where("replaced_at IS NOT NULL").select(key, "replaced_at")
+        alerted = checkpoint(lookup(retired, alerts.select(F.col(column).alias(key)).distinct(), [key], "left_semi"))
+        if not alerted.isEmpty():
+            self.alerts.replace(purge_retired(alerts, column, alerted, key))
+
     def _log_refresh(self, day: date, status: str) -> None:
         state = "IF(replaced_at IS NULL, 'live', 'retired')"
         kinds = union_batches(

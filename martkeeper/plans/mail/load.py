@@ -2,27 +2,31 @@
 
 import logging
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martkeeper.functions.times import epoch_seconds, instant, rfc2822_text, time_text
-from martkeeper.operators.joins import KeySet
-from martkeeper.operators.merge import delete_insert
+from martkeeper.operators.deltas import MergeRule
+from martkeeper.operators.joins import narrowed_to, without_keys
 from martkeeper.operators.picks import last_per_key
-from martkeeper.plans.mail.pages import EVENT_COLUMNS, IS_EVENT, IS_REJECT, PLACE, checked_items, normalized_events
+from martkeeper.plans.mail.marks import since_own_mark
+from martkeeper.plans.mail.pages import EVENT_COLUMNS, IS_EVENT, IS_REJECT, PLACE, checked_items
 from martkeeper.sources import schemas
 from martkeeper.sources.exports import write_delimited
-from martkeeper.sources.inputs import maintained_table, spread
+from martkeeper.sources.inputs import control_rows, maintained_table, spread
 from martkeeper.sources.published import Table, read_location
-from martkeeper.sources.workspace import scratch_table
+from martkeeper.sources.workspace import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = "page_no bigint, pos int, poll_id bigint, reason string, raw_text string"
+# Every writer stores where a row came from. Rows that the table started with have nulls there.
+STORED_SCHEMA = f"{schemas.MAIL_EVENTS}, poll_id bigint, page_no bigint, pos int"
+STORED_COLUMNS = [*EVENT_COLUMNS, "poll_id", *PLACE]
 PAGE_SIZE = 300
-_LAST_PAGE = "last_page_no"
+# Up to so many new pages per core are dealt out evenly, since they may all lie in a few files of a large folder.
+_DEALT_PAGES_PER_CORE = 1000
 
 
 def read_pages(spark: SparkSession, landing: str) -> DataFrame:
@@ -40,26 +44,18 @@ def since_mark(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.where(F.coalesce(F.col("event_time") >= mark, F.lit(True)))
 
 
-def incremental_batch(items: DataFrame, stored: DataFrame) -> DataFrame:
-    """What a load adds: the last delivery of each id from the mark on, out of polls without any fault.
-
-    A poll counts whole or not at all, so that the mark never moves past a page that was lost.
-    """
-    fresh = since_mark(items.where(IS_EVENT), stored)
-    accepted = KeySet.of(items.where(IS_REJECT), ["poll_id"], items.schema).outside(fresh)
-    return last_per_key(accepted.select(*PLACE, *EVENT_COLUMNS), ["id"], PLACE).select(*EVENT_COLUMNS)
-
-
 def compacted(events: DataFrame) -> DataFrame:
     """Each id's latest row, with the number of ``copies`` it stands for. Ties go to the lowest text, nulls last."""
     texts = [name for name in EVENT_COLUMNS if name not in ("id", "event_time")]
     # The sort key holds the whole row, so that no text crosses the shuffle twice.
     ranking = ", ".join(["age", *(f"{name} IS NULL, {name}" for name in texts), "event_time"])
+    # An id keeps the last place from which it was loaded, so that an earlier page still can't replace it.
+    place = F.struct(*(name for name in (*PLACE, "poll_id") if name in events.columns))
     return (
         events.withColumn("age", -epoch_seconds("event_time"))
         .groupBy("id")
-        .agg(F.expr(f"min(struct({ranking})) AS kept"), F.expr("count(*) AS copies"))
-        .selectExpr("id", *(f"kept.{name}" for name in EVENT_COLUMNS[1:]), "copies")
+        .agg(F.expr(f"min(struct({ranking})) AS kept"), F.max(place).alias("place"), F.expr("count(*) AS copies"))
+        .selectExpr("id", *(f"kept.{name}" for name in EVENT_COLUMNS[1:]), "place.*", "copies")
     )
 
 
@@ -82,43 +78,60 @@ def export_text(events: DataFrame, folder: str) -> None:
 class EventStore:
     """The event table under ``root``, with the staging and quarantine tables of its loads.
 
-    The table notes the last page that an incremental load has seen, so the next one parses only newer pages.
+    Incremental loads are numbered, and ``pages_read`` lists the pages of each. They count as read once the event
+    table notes that number, so every page is parsed by exactly one finished load, in whatever order pages land.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.events = maintained_table(spark, root, "mail_events")
-        self.staging = Table(spark, f"{root}/mail_staging", schemas.MAIL_EVENTS)
+        self.events = maintained_table(spark, root, "mail_events", STORED_SCHEMA)
+        self.staging = Table(spark, f"{root}/mail_staging", STORED_SCHEMA)
         self.quarantine = Table(spark, f"{root}/mail_quarantine", QUARANTINE_SCHEMA)
+        self.pages_read = Table(spark, f"{root}/mail_pages_read", "load bigint, page_no bigint")
+
+    def ingest(self, landing: str, by_poll: bool = False, hold_back: Column | None = None) -> None:
+        """Load the new pages at ``landing``, after publishing whatever a stopped load had staged.
 
-    def ingest(self, landing: str) -> None:
-        """Load the new pages at ``landing``, after publishing whatever a stopped load had staged."""
+        All polls share the stored table's mark, unless ``by_poll`` lets it advance as if each were loaded on its own.
+        Polls that meet ``hold_back``, a condition on their ``first_page`` and ``last_fetched_at``, are left for a later
+        load. Use it for a poll that may still be landing, since a fault in its rest couldn't take back its beginning.
+        """
         self.publish()
-        self.stage_increment(landing)
+        self.stage_increment(landing, by_poll, hold_back)
         self.publish()
 
     def backfill(self, landing: str) -> None:
         """Load every valid item at ``landing``, whatever its time, in place of the stored rows of its id."""
-        self.staging.replace(normalized_events(read_pages(self.spark, landing)))
+        self.publish()
+        self.staging.replace(checked_items(read_pages(self.spark, landing)).where(IS_EVENT))
         self.publish()
 
-    def stage_increment(self, landing: str) -> None:
-        """If there are new pages, replace the staging table with their batch and quarantine their faults."""
-        pages = read_pages(self.spark, landing)
-        if _LAST_PAGE in self.events.notes:
-            pages = pages.where(F.col("page_no") > self.events.notes[_LAST_PAGE])
-        with scratch_table(checked_items(pages)) as items:
-            last_page, faults = items.selectExpr("max(page_no)", f"count_if({IS_REJECT})").first()
-            if faults:
+    def stage_increment(self, landing: str, by_poll: bool = False, hold_back: Column | None = None) -> None:
+        """If there are new pages, quarantine their faults and stage the last delivery of each id from the mark on.
+
+        A poll counts whole or not at all, in this load and later ones, so the mark never moves past a lost page.
+        """
+        landed, load = read_location(self.spark, landing, schemas.MAIL_PAGES), self.events.notes.get("loads", 0) + 1
+        new, polls = self._unread(landed, load, hold_back)
+        if not polls:
+            return
+        with scratch_table(checked_items(_bodies_of(landed, new, polls))) as items:
+            if not items.where(IS_REJECT).isEmpty():
                 self.quarantine_rejects(items)
-                log.warning("%d faults keep their polls from loading; %s lists them", faults, self.quarantine.path)
-            if last_page is not None:
-                self.staging.replace(incremental_batch(items, self.events.read()), {_LAST_PAGE: last_page})
+            accepted = self._accepted([poll.poll_id for poll in polls])
+            events, mark = items.where(IS_EVENT).where(F.col("poll_id").isin(accepted)), self._mark()
+            if by_poll:
+                batch = last_per_key(since_own_mark(events, accepted, mark), ["id"], ["turn", *PLACE])
+            else:
+                recent = events if mark is None else events.where(epoch_seconds("event_time") >= mark)
+                batch = last_per_key(recent.select(*STORED_COLUMNS), ["id"], PLACE)
+            self.pages_read.merge(new.withColumn("load", F.lit(load)), MergeRule(["load"]))
+            self.staging.replace(batch, {"loads": load, "mark": mark})
 
     def quarantine_rejects(self, items: DataFrame) -> None:
         """Keep the bad pages and items among checked ``items``, once even if their pages are checked again."""
         rejects = items.where(IS_REJECT).select(*PLACE, "poll_id", "reason", "raw_text")
-        self.quarantine.merge(rejects, ["page_no"], partial(delete_insert, keys=["page_no"]))
+        self.quarantine.append(without_keys(rejects, self.quarantine.read(), ["page_no"]))
 
     def rejected_polls(self) -> DataFrame:
         """The polls that loads have left out, with their reasons."""
@@ -127,12 +140,55 @@ class EventStore:
 
     def publish(self) -> None:
         """Swap the staged rows in for the stored rows of their ids, all at once, and drop the staging table."""
-        if self.staging.exists():
-            self.events.merge(self.staging.read(), ["id"], partial(delete_insert, keys=["id"]), self.staging.notes)
-            self.staging.drop()
+        if not self.staging.exists():
+            return
+        batch, notes = self.staging.read(), dict(self.staging.notes)
+        if "mark" in notes:
+            # No staged event lies before the old mark. The new one holds until another kind of job changes the table.
+            latest = _latest_second(batch)
+            notes |= {"mark": notes["mark"] if latest is None else latest, "marked_version": self.events.version + 1}
+        self.events.merge(batch, MergeRule(["id"]), notes)
+        self.staging.drop()
 
     def compact(self) -> DataFrame:
         """Rewrite the event table with one row per id. Returns the new rows with their former number of ``copies``."""
-        counted = Table(self.spark, self.events.path, f"{schemas.MAIL_EVENTS}, copies bigint")
+        counted = Table(self.spark, self.events.path, f"{STORED_SCHEMA}, copies bigint")
         counted.replace(compacted(self.events.read()))
-        return counted.read()
+        return counted.read().select(*EVENT_COLUMNS, "copies")
+
+    def _unread(self, landed: DataFrame, load: int, hold_back: Column | None) -> tuple[DataFrame, list[Row]]:
+        """The numbers of the pages to load, and a summary of each of their polls in order. No body is read."""
+        new = landed.select("page_no", "poll_id", "fetched_at")
+        if load > 1:
+            new = checkpoint(without_keys(new, self.pages_read.read().where(f"load < {load}"), ["page_no"]))
+        summary = "min(page_no) AS first_page", "max(page_no) AS last_page", "max(fetched_at) AS last_fetched_at"
+        polls = new.groupBy("poll_id").agg(F.expr("count(*) AS pages"), *map(F.expr, summary))
+        polls = control_rows(polls if hold_back is None else polls.where(~hold_back), "polls in one load")
+        polls.sort(key=lambda poll: poll.first_page)
+        return new.where(F.col("poll_id").isin([poll.poll_id for poll in polls])), polls
+
+    def _accepted(self, polls: list[int]) -> list[int]:
+        rejected = self.rejected_polls().where(F.col("poll_id").isin(polls)).select("poll_id", "reasons")
+        reasons = dict(rejected.collect())
+        for poll_id in sorted(reasons):
+            log.warning("poll %d is not loaded: %s; see %s", poll_id, reasons[poll_id], self.quarantine.path)
+        return [poll_id for poll_id in polls if poll_id not in reasons]
+
+    def _mark(self) -> int | None:
+        """The stored table's high-water mark, as the first whole second from it on."""
+        notes = self.events.notes
+        is_current = notes.get("marked_version") == self.events.version
+        return notes["mark"] if is_current else _latest_second(self.events.read())
+
+
+def _latest_second(events: DataFrame) -> int | None:
+    return events.select(F.ceil(epoch_seconds(F.max("event_time"))).cast("bigint")).first()[0]
+
+
+def _bodies_of(landed: DataFrame, new: DataFrame, polls: list[Row]) -> DataFrame:
+    """The ``new`` pages in full. Their range of numbers lets the scan skip the older files' bodies."""
+    in_range = F.col("page_no").between(polls[0].first_page, max(poll.last_page for poll in polls))
+    pages = narrowed_to(landed.where(in_range), new, ["page_no"])
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    few = sum(poll.pages for poll in polls) <= cores * _DEALT_PAGES_PER_CORE
+    return pages.repartition(cores, F.xxhash64("page_no")) if few else pages

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkeeper.plans.mail import audits, delivery, forecasts, load, pages
 from martkeeper.sources.exports import read_delimited
@@ -31,14 +32,24 @@ def mail_event_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table after one incremental load of the landed pages."""
     store = _new_store(spark, sf_dir)
     store.ingest(table_path(spark, sf_dir, "mail_pages"))
-    return store.events.read()
+    return store.events.read().select(*pages.EVENT_COLUMNS)
+
+
+def mail_event_ingest_by_poll(spark: SparkSession, sf_dir: str, runs: int = 3) -> DataFrame:
+    """The event table, with the poll that wrote each row, after loading all polls in turn over several runs."""
+    store, landing = _new_store(spark, sf_dir), table_path(spark, sf_dir, "mail_pages")
+    shares = [run / runs for run in range(1, runs)]
+    for page_no in read_table(spark, sf_dir, "mail_pages").approxQuantile("page_no", shares, 0.01):
+        store.ingest(landing, by_poll=True, hold_back=F.col("first_page") > page_no)
+    store.ingest(landing, by_poll=True)
+    return store.events.read().select(*pages.EVENT_COLUMNS, "poll_id")
 
 
 def mail_event_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event table after reloading all landed events, whatever their time."""
     store = _new_store(spark, sf_dir)
     store.backfill(table_path(spark, sf_dir, "mail_pages"))
-    return store.events.read()
+    return store.events.read().select(*pages.EVENT_COLUMNS)
 
 
 def mail_event_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:

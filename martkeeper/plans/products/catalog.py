@@ -1,5 +1,6 @@
 """The product table: one document per link, in which a page overwrites only the fields that it supplies."""
 
+import hashlib
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,32 +8,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkeeper.functions.text import parse_price
-from martkeeper.operators.merge import upsert_documents
+from martkeeper.operators.deltas import MergeRule
+from martkeeper.operators.merge import upsert_documents, with_field_versions
 from martkeeper.plans import defaults
 from martkeeper.plans.products.crawl import reachable_pages
-from martkeeper.plans.products.pages import allowed_pages, pages_numbered, parse_products, read_fetches
-from martkeeper.sources.inputs import control_rows
-from martkeeper.sources.published import Table
+from martkeeper.plans.products.images import with_crawl_results
+from martkeeper.plans.products.pages import allowed_pages, pages_numbered, parse_products
+from martkeeper.sources import schemas
+from martkeeper.sources.inputs import control_rows, spread
+from martkeeper.sources.published import Table, read_location
 from martkeeper.sources.workspace import checkpoint
 
 PRODUCT_COLUMNS = ["link", "name", "price", "price_raw", "images", "parameters"]
 _SCHEMA = (
-    "link string, name string, price double, price_raw string, images array<string>, "
+    "link string, name string, price double, price_raw string, images array<string>, image_paths array<string>, "
     "parameters array<struct<name string, value string>>, "
     "name_seq bigint, price_raw_seq bigint, images_seq bigint, parameters_seq bigint"
 )
+# Each field that a page may supply, with the columns that go with it.
+_FIELDS = {
+    "name": ["name"],
+    "price_raw": ["price_raw", "price"],
+    "images": ["images", "image_paths"],
+    "parameters": ["parameters"],
+}
+FIELD_BY_FIELD = MergeRule(
+    ["link"],
+    {
+        column: f"max_by({column}, struct({field}_seq, _layer))"
+        for field, columns in _FIELDS.items()
+        for column in [*columns, f"{field}_seq"]
+    },
+)
 
 
 def product_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, _SCHEMA)
 
 
-def apply_pages(stored: DataFrame | None, parsed: DataFrame) -> DataFrame:
-    """The products after ``parsed`` pages, in any order. A page without a name, price or images leaves the older."""
-    supplied_images = "IF(size(images) > 0, images, NULL) AS images"
-    updates = parsed.selectExpr("link", "seq", "name", "price_raw", supplied_images, "parameters")
+def _supplied(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("images", F.expr("IF(size(images) > 0, images, NULL)"))
+
+
+def products_of(parsed: DataFrame) -> DataFrame:
+    """What ``parsed`` pages add up to, in any order. A page without a name, price or images leaves the older."""
     derived = {"price": parse_price("price_raw"), "images": F.expr("coalesce(images, array())")}
-    return upsert_documents(stored, updates, "link", "seq").withColumns(derived)
+    return upsert_documents(None, _supplied(parsed).select("link", "seq", *_FIELDS), "link", "seq").withColumns(derived)
+
+
+def as_updates(parsed: DataFrame) -> DataFrame:
+    """``parsed`` pages as rows to merge into the product table by ``FIELD_BY_FIELD``, with the same effect."""
+    unattached = {"images": F.expr("coalesce(images, array())"), "image_paths": F.expr("CAST(NULL AS array<string>)")}
+    return with_field_versions(_supplied(parsed), _FIELDS, "seq").withColumns(unattached)
 
 
 def load_crawls(
@@ -43,14 +70,32 @@ def load_crawls(
     domain: str = defaults.SHOP_DOMAIN,
     origin: str = defaults.SHOP_ORIGIN,
     since: date = date.min,
+    with_images: bool = False,
 ) -> Table:
-    """Upsert the products that each crawl from ``since`` on reaches into the table at ``target``.
+    """Upsert the products that each new or changed crawl from ``since`` on reaches into the table at ``target``.
 
-    The crawls are walked and parsed together and published one by one. Loading one again changes nothing.
+    The crawls are walked and parsed together and published one by one, each with a note of the fetches and settings
+    that it was loaded from. ``with_images`` narrows a page's images to those downloaded by its crawl date.
     """
-    pages = allowed_pages(read_fetches(spark, fetches_path).where(f"crawl_date >= DATE '{since}'"), domain)
-    parsed = checkpoint(parse_products(pages_numbered(pages, reachable_pages(pages, origin, seeds))))
-    products = product_table(spark, target)
-    for (day,) in sorted(control_rows(parsed.select("crawl_date").distinct(), "crawls")):
-        products.merge(parsed.where(f"crawl_date = DATE '{day}'"), ["link"], apply_pages)
+    fetches, products = read_location(spark, fetches_path, schemas.SITE_FETCHES), product_table(spark, target)
+    states = _crawl_states(fetches, [seeds and sorted(seeds), domain, origin, with_images], cumulative=with_images)
+    due = [day for day, state in states.items() if day >= since and products.notes.get(f"crawl {day}") != state]
+    if not due:
+        return products
+
+    pages = allowed_pages(spread(fetches.where(F.col("crawl_date").isin(due)), "seq"), domain)
+    updates = checkpoint(as_updates(parse_products(pages_numbered(pages, reachable_pages(pages, origin, seeds)))))
+    if with_images:
+        updates = checkpoint(with_crawl_results(updates, fetches))
+    for day in due:
+        products.merge(updates.where(F.col("crawl_date") == day), FIELD_BY_FIELD, {f"crawl {day}": states[day]})
     return products
+
+
+def _crawl_states(fetches: DataFrame, settings: list, cumulative: bool) -> dict[date, str]:
+    """In order of date, a digest of the settings and of each crawl's fetch numbers, or of all up to it."""
+    summaries = fetches.groupBy("crawl_date").agg(F.count("*"), F.bit_xor(F.xxhash64("seq")))
+    states, state = {}, ""
+    for day, *summary in sorted(control_rows(summaries, "crawls")):
+        states[day] = state = hashlib.sha256(repr([settings, summary, cumulative and state]).encode()).hexdigest()[:16]
+    return states

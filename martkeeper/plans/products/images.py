@@ -1,5 +1,7 @@
 """Product images: which to download, and what came of the downloads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +19,32 @@ def attach_results(products: DataFrame, fetches: DataFrame) -> DataFrame:
 
     A product none of whose images was ever requested keeps its list, and has null paths.
     """
-    results = fetches.groupBy("url").agg(F.expr("max_by(IF(status = 200, stored_path, NULL), seq) AS path"))
-    images = products.selectExpr("link", "posexplode_outer(images) AS (pos, url)")
-    # The list that is gathered again is that of a single page.
+    return _downloads(products.withColumn("crawl_date", F.lit(date.max)), "link", fetches)
+
+
+def with_crawl_results(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """``attach_results`` for parsed pages, each by the downloads up to its own crawl, keeping their other columns."""
+    return pages.drop("images", "image_paths").join(_downloads(pages, "seq", fetches), "seq")
+
+
+def _downloads(pages: DataFrame, key: str, fetches: DataFrame) -> DataFrame:
+    # A URL's list has one entry per crawl, and the list that is gathered after the join is that of a single page.
+    results = (
+        fetches.groupBy("url", "crawl_date")
+        .agg(F.expr("max(struct(seq, crawl_date, IF(status = 200, stored_path, NULL) AS path)) AS result"))
+        .groupBy("url")
+        .agg(F.expr("collect_list(result) AS results"))
+    )
     return (
-        lookup(images, results.withColumn("requested", F.lit(True)), ["url"])
-        .groupBy("link")
+        lookup(pages.selectExpr(key, "crawl_date", "posexplode_outer(images) AS (pos, url)"), results, ["url"])
+        .withColumn("result", F.expr("array_max(filter(results, known -> known.crawl_date <= crawl_date))"))
+        .groupBy(key)
         .agg(
-            F.expr("sort_array(collect_list(IF(pos IS NULL, NULL, struct(pos, url, path)))) AS listed"),
-            F.expr("any(requested) AS requested"),
+            F.expr("sort_array(collect_list(IF(pos IS NULL, NULL, struct(pos, url, result.path)))) AS listed"),
+            F.expr("count(result) > 0 AS requested"),
         )
         .withColumn("stored", F.expr("filter(listed, image -> image.path IS NOT NULL)"))
         .selectExpr(
-            "link", "IF(requested, stored.url, listed.url) AS images", "IF(requested, stored.path, NULL) AS image_paths"
+            key, "IF(requested, stored.url, listed.url) AS images", "IF(requested, stored.path, NULL) AS image_paths"
         )
     )

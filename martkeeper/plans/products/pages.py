@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from martkeeper.functions.shop_html import listing_fields, product_fields
 from martkeeper.functions.text import in_domain, parse_price, url_host
 from martkeeper.operators.joins import narrowed_to
-from martkeeper.operators.picks import last_per_key
 from martkeeper.sources import schemas
 from martkeeper.sources.inputs import spread
 from martkeeper.sources.published import read_location
@@ -40,8 +39,8 @@ def pages_numbered(pages: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Each URL's last fetch among ``pages``."""
-    return last_per_key(pages, ["url"], ["seq"])
+    """Each URL's last fetch among ``pages``. Only URLs and numbers are shuffled to choose them."""
+    return pages_numbered(pages, pages.groupBy("url").agg(F.expr("max(seq) AS seq")))
 
 
 def parse_listings(pages: DataFrame, origin: str) -> DataFrame:

@@ -30,9 +30,16 @@ def product_catalog_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return products.read().select(*catalog.PRODUCT_COLUMNS)
 
 
+def product_catalog_image_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The product table after loading every stored crawl with the images that it downloaded, and their paths."""
+    fetches, target = table_path(spark, sf_dir, "site_fetches"), new_workspace(spark, "products")
+    products = catalog.load_crawls(spark, fetches, target, with_images=True).read()
+    return products.select("link", "name", "price", "price_raw", "images", "image_paths", "parameters")
+
+
 def document_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The products that all fetched product pages add up to, including those that no listing links any more."""
-    return catalog.apply_pages(None, _every_product_page(spark, sf_dir)).select(*catalog.PRODUCT_COLUMNS)
+    return catalog.products_of(_every_product_page(spark, sf_dir)).select(*catalog.PRODUCT_COLUMNS)
 
 
 def allowed_site_pages(spark: SparkSession, sf_dir: str, domain: str = SHOP_DOMAIN) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from martkeeper.plans import defaults
-from martkeeper.plans.runs import alerts, durations, history
+from martkeeper.plans.runs import alerts, durations, history, monitor
 from martkeeper.sources.inputs import read_table
 from martkeeper.sources.outbox import Outbox
 from martkeeper.sources.workspace import new_workspace
@@ -23,6 +23,15 @@ def failed_task_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alerts.alert_on_failed_tasks(tasks, Outbox(spark, new_workspace(spark, "outbox")))
 
 
+def run_monitor_passes(spark: SparkSession, sf_dir: str, now: datetime = defaults.NOW) -> DataFrame:
+    """A new outbox after the monitor has caught up on all hourly passes: up to a week ago, to yesterday, and to now."""
+    runs, tasks = read_table(spark, sf_dir, "dag_runs"), read_table(spark, sf_dir, "task_runs")
+    outbox = Outbox(spark, new_workspace(spark, "outbox"))
+    for days_behind in (7, 1, 0):
+        monitor.run_passes(runs, tasks, outbox, now, through=now - timedelta(days=days_behind))
+    return outbox.history()
+
+
 def last_task_per_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every run now in progress, overdue or not, with the task that it will end on."""
     runs = alerts.active_runs(read_table(spark, sf_dir, "dag_runs"))
@@ -32,7 +41,7 @@ def last_task_per_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def overdue_alert_history(spark: SparkSession, sf_dir: str, now: datetime = defaults.NOW) -> DataFrame:
     """How often the hourly check has alerted on each overdue run, and which runs slipped between two checks."""
     runs = read_table(spark, sf_dir, "dag_runs")
-    return history.overdue_history(runs, now, defaults.OVERDUE_AFTER, check_every=timedelta(hours=1))
+    return history.overdue_history(runs, now, defaults.OVERDUE_AFTER, check_every=monitor.HOURLY)
 
 
 def dag_daily_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:

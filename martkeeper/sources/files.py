@@ -16,6 +16,10 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same from any working directory."""
+        return self._system.makeQualified(self._to_path(self.path)).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it doesn't exist."""
         folder = self._to_path(self.path)
@@ -55,7 +59,7 @@ class OwnFolders(Folder):
     def new(self) -> str:
         name = uuid4().hex
         self._made.append(name)
-        return f"{self.path}/{name}"
+        return f"{self.uri()}/{name}"
 
     def remove_own(self) -> None:
         while self._made:

@@ -28,6 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_location(spark, table_path(spark, data_dir, name), schemas.BY_TABLE.get(name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for a declared table that counts as empty if the folder lacks it."""
+    if {name, name + _SUFFIX}.isdisjoint(Folder(spark, data_dir).names()):
+        return control_table(spark, [], schemas.BY_TABLE[name])
+    return read_table(spark, data_dir, name)
+
+
 def maintained_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> Table:
     """The published table that a job keeps in a data folder. It starts from ``NAME.parquet``, if that is there."""
     table = Table(spark, f"{data_dir}/{name}", schema or schemas.BY_TABLE[name])

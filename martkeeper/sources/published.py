@@ -2,30 +2,43 @@
 
 Plain Parquet has no transactions, and Spark can't overwrite a folder that it is reading. So each change is
 written to a fresh folder under ``data/`` and then published by adding one small file under ``versions/`` that
-lists the table's files. A job that stops at any point leaves the previous version whole.
+lists the table's folders. A job that stops at any point leaves the previous version whole.
+
+A merge publishes its batch as a delta and touches no stored row. Readers apply the deltas until ``repack`` does.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkeeper.operators.joins import KeySet
+from martkeeper.operators.deltas import MergeRule
+from martkeeper.operators.joins import KeySet, narrowed_to
+from martkeeper.operators.merge import union_batches
 from martkeeper.sources.files import Folder, OwnFolders
 
+# So many deltas of equal age become one, like the digits of a counter. A row is thus rewritten only a few times.
+_DELTAS_PER_FOLD = 8
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    exists: bool = False
-    files: list[str] = field(default_factory=list)
     schema: dict | None = None
+    partitioning: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    deltas: list[str] = field(default_factory=list)
+    merges: int = 0
+    rule: dict | None = None
     notes: dict = field(default_factory=dict)
 
+    def emptied(self) -> "_Version":
+        return replace(self, folders=[], deltas=[], merges=0, rule=None)
+
 
 class Table:
     """A published table at ``path``, with one writer at a time.
@@ -38,123 +51,144 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._ddl = schema
         self._declared = StructType.fromDDL(schema) if schema else None
         self._versions = Folder(spark, f"{self.path}/versions")
         self._data = OwnFolders(spark, f"{self.path}/data")
         self._seen: _Version | None = None
 
     def exists(self) -> bool:
-        return self._latest().exists
+        return self._latest().schema is not None
+
+    @property
+    def version(self) -> int:
+        """A number that every change raises."""
+        return self._latest().number
 
     @property
     def notes(self) -> Mapping:
         return self._latest().notes
 
     def read(self) -> DataFrame:
-        """The current version. Later changes don't affect the result, unless they empty or drop the table."""
+        """The current version. Later changes don't affect the result, unless they empty or drop the table.
+
+        Only the rows whose key is in a delta are shuffled, as long as those keys can be broadcast.
+        """
         version = self._latest()
-        return self._read(version, version.files)
+        if not version.deltas:
+            return self._scan(version, version.folders, self._schema_of(version))
+        stored, deltas = self._layers(version, [version.folders]), self._deltas(version, version.deltas)
+        changed = KeySet.of(deltas, version.rule["keys"][:1], stored.schema)
+        return self._resolved(version, changed.inside(stored).union(deltas), changed.outside(stored).drop("_layer"))
+
+    def read_keys(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``narrowed_to(read(), wanted, keys)`` for some of the merge keys, without combining any other rows."""
+        version = self._latest()
+        if not version.deltas:
+            return narrowed_to(self.read(), wanted, keys)
+        layers = self._layers(version, [version.folders]).union(self._deltas(version, version.deltas))
+        return self._resolved(version, narrowed_to(layers, wanted, keys))
 
     def start_from(self, path: str) -> "Table":
-        """Make the table at ``path`` the first version, in place. Its files are never changed."""
+        """Make the table at ``path`` the first version, in place and partitioned as it is. It is never changed."""
         if self.exists():
             raise FileExistsError(f"there already is a table at {self.path}")
-        rows = read_location(self.spark, path, self._ddl)
-        files = _files_of(rows)
-        if any("=" in file.rsplit("/", 2)[-2] for file in files):
-            # Partition values live in folder names, which a list of files doesn't keep.
-            self.replace(rows)
+        if is_published(self.spark, path):
+            first = replace(Table(self.spark, path)._latest(), notes={})
         else:
-            self._publish(self._latest(), files, rows.schema, None)
+            rows = (self.spark.read.schema(self._declared) if self._declared else self.spark.read).parquet(path)
+            folder = Folder(self.spark, path).uri()
+            partitioning = re.findall("/([^/=]+)=", "".join(rows.inputFiles()[:1]))[folder.count("=") :]
+            partitioning = [name for name in partitioning if name in rows.columns]
+            first = _Version(0, rows.schema.jsonValue(), partitioning, [folder])
+        self._publish(replace(first, number=self.version))
         return self
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Publish ``rows`` as the whole table. They may be derived from the table itself."""
-        self._write(self._latest(), [], rows, notes)
+        version, folder = self._write(self._latest().emptied(), rows)
+        self._publish(replace(version, folders=[folder]), notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Publish the table with ``rows`` added. A missing table counts as empty."""
-        base = self._latest()
-        self._write(base, base.files, rows, notes)
-
-    def merge(
-        self,
-        batch: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Mapping | None = None,
-    ) -> None:
-        """Publish ``combine(stored, batch)``, rewriting only the files that hold one of the batch's keys.
-
-        ``stored`` is the rows with those keys; the files' other rows are copied without a shuffle. Rarely, one of
-        them is in ``stored`` too, and ``combine`` must let it through. The batch is read more than once, so it
-        should be a staged or checkpointed table.
-        """
-        base = self._latest()
-        kept, stored = [], self._read(base, [])
-        bystanders = stored
-        if base.files:
-            changed = KeySet.of(batch, keys, stored.schema)
-            names = self._names_holding(base, changed)
-            kept = [file for file in base.files if _name_of(file) not in names]
-            touched = self._read(base, [file for file in base.files if _name_of(file) in names])
-            stored, bystanders = changed.inside(touched), changed.outside(touched)
-        self._write(base, kept, bystanders.union(combine(stored, batch).select(*stored.columns)), notes)
+        version, folder = self._write(self._ready_for(None), rows)
+        self._publish(replace(version, folders=[*version.folders, folder]), notes)
+
+    def merge(self, batch: DataFrame, rule: MergeRule, notes: Mapping | None = None) -> None:
+        """Publish the table with ``batch`` combined into it by ``rule``, at the cost of writing the batch."""
+        version, folder = self._write(self._ready_for(asdict(rule)), batch)
+        deltas, count = [*version.deltas, folder], version.merges + 1
+        while count % _DELTAS_PER_FOLD == 0:
+            folded = rule.fold(self._deltas(version, deltas[-_DELTAS_PER_FOLD:]))
+            deltas[-_DELTAS_PER_FOLD:] = [self._write(version, folded)[1]]
+            count //= _DELTAS_PER_FOLD
+        self._publish(replace(version, deltas=deltas, merges=version.merges + 1, rule=asdict(rule)), notes)
+
+    def note(self, notes: Mapping) -> None:
+        """Publish new notes for the same rows."""
+        self._publish(self._latest(), notes)
 
     def repack(self) -> None:
-        """Rewrite the same rows into fewer files, after many small appends or merges."""
+        """Rewrite the same rows into fewer files and without deltas, after many appends or merges."""
         self.replace(self.read())
 
     def truncate(self) -> None:
         """Empty the table, and remove the data that this object wrote."""
-        base = self._latest()
-        self._publish(_Version(base.number), [], self._schema_of(base), None)
+        version = self._latest()
+        self._publish(replace(version.emptied(), schema=self._schema_of(version).jsonValue(), notes={}))
         self._data.remove_own()
 
     def drop(self) -> None:
         """Make the table cease to exist, and remove the data that this object wrote."""
-        base = self._latest()
-        if base.exists:
-            self._add(_Version(base.number + 1))
+        if self.exists():
+            self._publish(_Version(self.version))
         self._data.remove_own()
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version doesn't read, for a retention job to clear."""
-        used = {file.rsplit("/", 2)[-2] for file in self._latest().files}
+        used = {folder.rsplit("/", 1)[-1] for folder in self._latest().folders + self._latest().deltas}
         return [f"{self._data.path}/{name}" for name in sorted(self._data.names()) if name not in used]
 
-    def _names_holding(self, version: _Version, keys: KeySet) -> set[str]:
-        """Some of the version's own file names, found by scanning the key columns only."""
-        rows = self._read(version, version.files).withColumn("_file", F.col("_metadata.file_name"))
-        return {unquote(name) for (name,) in keys.inside(rows).select("_file").distinct().collect()}
-
     def _schema_of(self, version: _Version) -> StructType:
-        if self._declared:
-            return self._declared
-        if not version.exists:
+        if not (self._declared or version.schema):
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return StructType.fromJson(version.schema)
+        return self._declared or StructType.fromJson(version.schema)
 
-    def _read(self, version: _Version, files: Sequence[str]) -> DataFrame:
-        schema = self._schema_of(version)
-        if not files:
+    def _scan(self, version: _Version, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*files)
-
-    def _write(self, base: _Version, kept: Sequence[str], rows: DataFrame, notes: Mapping | None) -> None:
-        if self._declared or kept:
-            schema = self._schema_of(base)
+        # Spark discovers partitions under one folder at a time.
+        groups = [[folder] for folder in folders] if version.partitioning else [folders]
+        scans = (self.spark.read.schema(schema).parquet(*group) for group in groups)
+        return union_batches(*scans).select(*schema.names)
+
+    def _layers(self, version: _Version, layers: Sequence[Sequence[str]], first: int = 0) -> DataFrame:
+        scans = (self._scan(version, folders, StructType.fromJson(version.schema)) for folders in layers)
+        return union_batches(*(scan.withColumn("_layer", F.lit(number)) for number, scan in enumerate(scans, first)))
+
+    def _deltas(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        return self._layers(version, [[folder] for folder in folders], first=1)
+
+    def _resolved(self, version: _Version, layers: DataFrame, *untouched: DataFrame) -> DataFrame:
+        rule = MergeRule(**version.rule)
+        return union_batches(rule.fold(layers).where(rule.live), *untouched).to(self._schema_of(version))
+
+    def _ready_for(self, rule: dict | None) -> _Version:
+        """The current version, once it has no deltas of another rule."""
+        if self._latest().rule not in (None, rule):
+            self.repack()
+        return self._latest()
+
+    def _write(self, version: _Version, rows: DataFrame) -> tuple[_Version, str]:
+        if self._declared or version.folders or version.deltas:
+            schema = self._schema_of(version)
             rows = rows.select(*schema.names).to(schema)
         folder = self._data.new()
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-        written = self.spark.read.schema(rows.schema).parquet(folder)
-        self._publish(base, [*kept, *_files_of(written)], written.schema, notes)
-
-    def _publish(self, base: _Version, files: list[str], schema: StructType, notes: Mapping | None) -> None:
-        self._add(_Version(base.number + 1, True, files, schema.jsonValue(), {**base.notes, **(notes or {})}))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy(*version.partitioning).parquet(folder)
+        return replace(version, schema=rows.schema.toNullable().jsonValue()), folder
 
-    def _add(self, version: _Version) -> None:
+    def _publish(self, changed: _Version, notes: Mapping | None = None) -> None:
+        version = replace(changed, number=changed.number + 1, notes={**changed.notes, **(notes or {})})
         self._versions.add_text(_version_file(version.number), json.dumps(asdict(version)))
         self._seen = version
 
@@ -167,27 +201,23 @@ class Table:
         return self._seen
 
     def _load(self, name: str) -> _Version:
-        return _Version(**json.loads(self._versions.read_text(name)))
+        fields = json.loads(self._versions.read_text(name))
+        if "files" in fields:
+            # Written by release 0.1, which listed single files.
+            return _Version(fields["number"], fields["schema"], folders=fields["files"], notes=fields["notes"])
+        return _Version(**fields)
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, path).holds("versions")
+    return not path.endswith(".parquet") and Folder(spark, path).holds("versions")
 
 
 def read_location(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a published table, or plain Parquet."""
-    if not path.endswith(".parquet") and is_published(spark, path):
+    if is_published(spark, path):
         return Table(spark, path, schema).read()
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _files_of(rows: DataFrame) -> list[str]:
-    return sorted(unquote(uri) for uri in rows.inputFiles())
-
-
-def _name_of(file: str) -> str:
-    return file.rsplit("/", 1)[-1]

@@ -34,6 +34,9 @@ TASK_RUNS = (
 SITE_FETCHES = (
     "seq bigint, crawl_date date, url string, fetched_at timestamp_ntz, status int, html string, stored_path string"
 )
+MART_COLUMNS = "column_no bigint, mart_name string, column_name string, position int, data_type string"
+MART_OWNERS = "assignment_no bigint, mart_name string, team string"
+BI_CUSTOM_SQL = "query_id string, sql_text string"
 
 BY_TABLE = {
     "mail_events": MAIL_EVENTS,
@@ -48,4 +51,7 @@ BY_TABLE = {
     "dag_runs": DAG_RUNS,
     "task_runs": TASK_RUNS,
     "site_fetches": SITE_FETCHES,
+    "mart_columns": MART_COLUMNS,
+    "mart_owners": MART_OWNERS,
+    "bi_custom_sql": BI_CUSTOM_SQL,
 }

@@ -62,8 +62,9 @@ def end_pass(rows: DataFrame, pass_no: int) -> DataFrame:
     """Cut the lineage after pass number ``pass_no`` (from 1) of a loop.
 
     A checkpoint inherits the size estimate of its plan, and estimates multiply through every self-join until
-    planning stalls on the arithmetic. A written table has a true size, so one is used now and then.
+    planning stalls on the arithmetic. A written table has a true size, so the rows pass through one now and then.
     """
     if pass_no % _PASSES_PER_TABLE:
         return checkpoint(rows)
-    return stored_table(rows, "pass")
+    with scratch_table(rows) as measured:
+        return checkpoint(measured)

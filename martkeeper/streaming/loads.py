@@ -1,46 +1,41 @@
 """Streaming loads: mail pages into the event table, and crawled pages into the product table."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from martkeeper.operators.joins import without_keys
-from martkeeper.operators.merge import union_batches
+from martkeeper.operators.deltas import MergeRule
 from martkeeper.operators.picks import last_per_key
 from martkeeper.plans import defaults
-from martkeeper.plans.mail.load import QUARANTINE_SCHEMA
+from martkeeper.plans.mail.load import STORED_COLUMNS, EventStore
 from martkeeper.plans.mail.pages import IS_EVENT, IS_REJECT, PLACE, checked_items
-from martkeeper.plans.products.catalog import apply_pages, product_table
+from martkeeper.plans.products.catalog import FIELD_BY_FIELD, as_updates, product_table
 from martkeeper.plans.products.pages import parse_products, product_pages
-from martkeeper.sources import schemas
-from martkeeper.sources.inputs import maintained_table
 from martkeeper.sources.published import Table
 from martkeeper.streaming.change_log import Changes, follow
 
+_LAST_DELIVERY = MergeRule(["id"], rank=", ".join([*PLACE, "_layer"]))
+
 
 def upsert_events(pages: DataFrame, root: str, every: timedelta | None = None) -> Table:
     """Keep the table ``mail_events`` under ``root`` current from a stream of landed pages, late events included.
 
-    Each streamed row keeps the page and position that it came from, so that a page which arrives out of turn
+    Each loaded row keeps the page and position that it came from, so that a page which arrives out of turn
     can't undo a later one; rows that the table started with have none. What can't be loaded is set aside in
     ``mail_quarantine``.
     """
-    spark = pages.sparkSession
-    events = maintained_table(spark, root, "mail_events", f"{schemas.MAIL_EVENTS}, page_no bigint, pos int")
-    quarantine = Table(spark, f"{root}/mail_quarantine", QUARANTINE_SCHEMA)
+    store = EventStore(pages.sparkSession, root)
+
+    def merge(arrived: DataFrame, notes: Mapping) -> None:
+        store.events.merge(last_per_key(arrived.select(*STORED_COLUMNS), ["id"], PLACE), _LAST_DELIVERY, notes)
 
     def publish(changes: Changes) -> None:
-        changes.where(IS_REJECT).append_to(quarantine)
-        changes.where(IS_EVENT).merge_into(events, ["id"], _latest_deliveries)
+        changes.where(IS_REJECT).append_to(store.quarantine)
+        changes.where(IS_EVENT).apply(store.events, merge)
 
     follow(checked_items(pages), root, publish, every)
-    return events
-
-
-def _latest_deliveries(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    streamed = union_batches(stored.where("page_no IS NOT NULL"), arrived.select(*stored.columns))
-    inherited = without_keys(stored.where("page_no IS NULL"), arrived, ["id"])
-    return union_batches(inherited, last_per_key(streamed, ["id"], PLACE))
+    return store.events
 
 
 def upsert_products(
@@ -48,6 +43,6 @@ def upsert_products(
 ) -> Table:
     """Upsert every product page of a stream of fetches, keeping the fields that a newer page lacks."""
     products = product_table(fetches.sparkSession, f"{root}/products")
-    parsed = parse_products(product_pages(fetches, origin)).drop("crawl_date", "fetched_at", "price")
-    follow(parsed, root, lambda changes: changes.merge_into(products, ["link"], apply_pages), every)
+    updates = as_updates(parse_products(product_pages(fetches, origin)))
+    follow(updates, root, lambda changes: changes.merge_into(products, FIELD_BY_FIELD), every)
     return products

@@ -1,10 +1,11 @@
 """Continuous reports over a stream of mail events.
 
-Where a report must recognise a repeated event, the stream's state store remembers the keys; everything else that
-accumulates lives in the tables. An event may come days late, so by default no key is ever forgotten. A ``horizon``
-bounds that state with a watermark, at the price of ignoring events that come later still.
+Where a report must recognise a repeated event, the stream's state store remembers the keys, for ever, since an event
+may come at any time. Everything else that accumulates lives in the tables, and a batch shuffles and writes only the
+rows that it changes.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from martkeeper.functions.text import first_address
 from martkeeper.functions.times import epoch_seconds, floor_time, interval
+from martkeeper.operators.deltas import MergeRule
+from martkeeper.operators.joins import lookup
 from martkeeper.operators.merge import union_batches
 from martkeeper.operators.picks import thin_copies
 from martkeeper.plans.mail.delivery import MAIL, with_mail_keys
 from martkeeper.sources.published import Table
-from martkeeper.streaming.change_log import Changes, derive, follow
+from martkeeper.sources.workspace import checkpoint
+from martkeeper.streaming.change_log import Changes, follow
 
 HALF_HOUR = timedelta(minutes=30)
 
@@ -29,33 +33,32 @@ _VIOLATION = (
     "id string, copies bigint, conflicting boolean, first_event_time timestamp_ntz, last_event_time timestamp_ntz"
 )
 
-
-def _without_repeats(rows: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
-    rows = thin_copies(rows)
-    if horizon is None:
-        return rows.dropDuplicates()
-    # A watermark needs a timestamp with a zone.
-    zoned = rows.withColumn("_time", F.timestamp_seconds(epoch_seconds(time)))
-    return zoned.withWatermark("_time", f"{horizon.total_seconds():f} seconds").dropDuplicates().drop("_time")
+_ADD_COUNTS = MergeRule(["window_start", "event"], {"event_count": "sum(event_count)"})
+_EARLIEST_TIMES = MergeRule(MAIL, {"accepted_at": "min(accepted_at)", "delivered_at": "min(delivered_at)"})
+_SET_OR_WITHDRAW = MergeRule(MAIL, live="accepted_at IS NOT NULL")
+_SET_OR_ABSORB = MergeRule(["address", "session_start"], live="session_end IS NOT NULL")
+_TALLY_COPIES = MergeRule(
+    ["id"],
+    {
+        "copies": "sum(copies)",
+        "conflicting": (
+            "any(conflicting) OR min(digest) <> max(digest) OR min(first_event_time) <> max(last_event_time)"
+        ),
+        "first_event_time": "min(first_event_time)",
+        "last_event_time": "max(last_event_time)",
+        "digest": "min(digest)",
+    },
+)
 
 
 def count_by_window(
-    events: DataFrame,
-    root: str,
-    width: timedelta = HALF_HOUR,
-    horizon: timedelta | None = None,
-    every: timedelta | None = None,
+    events: DataFrame, root: str, width: timedelta = HALF_HOUR, every: timedelta | None = None
 ) -> Table:
     """Keep the number of distinct events per period and type."""
     counts = Table(events.sparkSession, f"{root}/counts", _COUNT)
     sightings = events.select(floor_time("event_time", width).alias("window_start"), "event", "id")
-    first_sightings = _without_repeats(sightings, "window_start", horizon).drop("id")
-
-    def add(stored: DataFrame, sighted: DataFrame) -> DataFrame:
-        both = union_batches(stored, sighted.selectExpr("window_start", "event", "1L AS event_count"))
-        return both.groupBy("window_start", "event").agg(F.expr("sum(event_count) AS event_count"))
-
-    follow(first_sightings, root, lambda changes: changes.merge_into(counts, ["window_start"], add), every)
+    first_sightings = thin_copies(sightings).dropDuplicates().selectExpr("window_start", "event", "1L AS event_count")
+    follow(first_sightings, root, lambda changes: changes.merge_into(counts, _ADD_COUNTS), every)
     return counts
 
 
@@ -64,43 +67,40 @@ def watch_undelivered(
 ) -> Table:
     """Keep the accepted mails that weren't delivered within ``patience``, by the clock of the latest event.
 
-    A finding is withdrawn when a timely delivery turns up late.
+    A finding is withdrawn when a timely delivery turns up late. A batch judges only its own mails and those that are
+    still ``waiting`` for their deadline.
     """
-    mails = Table(events.sparkSession, f"{root}/mails", f"{_FINDING}, latest_at timestamp_ntz")
-    findings = Table(events.sparkSession, f"{root}/undelivered", _FINDING)
-
-    # Other events only move the clock. They share a null key, and shrink to one row before any shuffle.
+    mails, waiting, findings = (
+        Table(events.sparkSession, f"{root}/{name}", _FINDING) for name in ("mails", "waiting", "undelivered")
+    )
+    # Other events only move the clock, and have no key.
     matters = "event IN ('accepted', 'delivered') AND message_id IS NOT NULL AND address IS NOT NULL"
     milestones = with_mail_keys(events).selectExpr(
         *(f"IF({matters}, {key}, NULL) AS {key}" for key in MAIL),
         *(f"IF({matters} AND event = '{name}', event_time, NULL) AS {name}_at" for name in ("accepted", "delivered")),
-        "event_time AS latest_at",
+        "event_time",
     )
 
-    def earliest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        times = "min(accepted_at) AS accepted_at", "min(delivered_at) AS delivered_at", "max(latest_at) AS latest_at"
-        return union_batches(stored, arrived).groupBy(*MAIL).agg(*map(F.expr, times))
-
-    def overdue(known: DataFrame) -> DataFrame:
-        clock = known.selectExpr("max(latest_at)").scalar()
+    def judge(arrived: DataFrame, notes: Mapping) -> None:
+        before = F.lit(waiting.notes.get("clock")).cast("timestamp_ntz")
+        (clock,) = arrived.select(F.greatest(F.max("event_time"), before).cast("string")).first()
         deadline = F.col("accepted_at") + interval(patience)
-        return known.where(deadline < F.least("delivered_at", clock))
+        due = deadline < F.lit(clock).cast("timestamp_ntz")
+        untimely = F.isnull("delivered_at") | (F.col("delivered_at") > deadline)
+        judged = checkpoint(mails.read_keys(union_batches(arrived.drop("event_time"), waiting.read()), MAIL))
+        decided = judged.where(due).withColumn("accepted_at", F.when(untimely, F.col("accepted_at")))
+        findings.merge(decided, _SET_OR_WITHDRAW)
+        waiting.replace(judged.where(~due & untimely), {**notes, "clock": clock})
 
     def publish(changes: Changes) -> None:
-        changes.merge_into(mails, MAIL, earliest)
-        derive(findings, mails, overdue)
+        changes.where("message_id IS NOT NULL").merge_into(mails, _EARLIEST_TIMES)
+        changes.apply(waiting, judge)
 
     follow(milestones, root, publish, every)
     return findings
 
 
-def track_sessions(
-    events: DataFrame,
-    root: str,
-    gap: timedelta = HALF_HOUR,
-    horizon: timedelta | None = None,
-    every: timedelta | None = None,
-) -> Table:
+def track_sessions(events: DataFrame, root: str, gap: timedelta = HALF_HOUR, every: timedelta | None = None) -> Table:
     """Keep each address's reading sessions: its opens and clicks, until a pause of more than ``gap``."""
     sessions = Table(events.sparkSession, f"{root}/sessions", _SESSION)
     readings = (
@@ -108,25 +108,36 @@ def track_sessions(
         .select("id", first_address("recipient").alias("address"), "event", "event_time")
         .where("address IS NOT NULL")
     )
-    instants = _without_repeats(readings, "event_time", horizon).selectExpr(
+    instants = thin_copies(readings).dropDuplicates().selectExpr(
         "address",
         "event_time AS session_start",
         "event_time AS session_end",
         "IF(event = 'opened', 1L, 0L) AS open_count",
         "IF(event = 'clicked', 1L, 0L) AS click_count",
     )
+    first, last = (F.floor(epoch_seconds(bound) / gap.total_seconds()) for bound in ("session_start", "session_end"))
+
+    def extend(arrived: DataFrame, notes: Mapping) -> None:
+        # Readings within one period of the gap's length always share a session, and can join only the sessions that
+        # reach into the same or a neighbouring period. So a busy address sorts a few rows per period with news.
+        arrived = arrived.withColumn("part", first)
+        reach = sessions.read_keys(arrived, ["address"]).withColumn("part", F.explode(F.sequence(first - 1, last + 1)))
+        near = lookup(reach, arrived.select("address", "part").distinct(), ["address", "part"], "left_semi")
+        near = checkpoint(near.drop("part").distinct())
+        united = _united(union_batches(near, _fused(arrived)), gap)
+        # The outer join leaves an empty row for each session whose start is gone.
+        keys = _SET_OR_ABSORB.keys
+        sessions.merge(united.join(near.select(keys), keys, "full"), _SET_OR_ABSORB, notes)
+
+    follow(instants, root, lambda changes: changes.apply(sessions, extend), every)
+    return sessions
 
-    def extend(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        # Readings within one period of the gap's length always share a session. Fusing them first leaves an
-        # address at most two rows per period of the calendar, however many events it has.
-        pieces = union_batches(stored, _fused(arrived.withColumn("part", floor_time("session_start", gap))))
-        in_time = Window.partitionBy("address").orderBy("session_start", "session_end")
-        reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        pieces = pieces.withColumn("after_pause", F.col("session_start") > reached + interval(gap))
-        return _fused(pieces.withColumn("part", F.count_if("after_pause").over(in_time)))
 
-    follow(instants, root, lambda changes: changes.merge_into(sessions, ["address"], extend), every)
-    return sessions
+def _united(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    in_time = Window.partitionBy("address").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.withColumn("after_pause", F.col("session_start") > reached + interval(gap))
+    return _fused(pieces.withColumn("part", F.count_if("after_pause").over(in_time)))
 
 
 def _fused(pieces: DataFrame) -> DataFrame:
@@ -150,23 +161,12 @@ def watch_duplicates(events: DataFrame, root: str, every: timedelta | None = Non
         "digest",
     )
 
-    def tally(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        differs = "any(conflicting) OR min(digest) <> max(digest) OR min(first_event_time) <> max(last_event_time)"
-        return (
-            union_batches(stored, arrived)
-            .groupBy("id")
-            .agg(
-                F.expr("sum(copies) AS copies"),
-                F.expr(f"{differs} AS conflicting"),
-                F.expr("min(first_event_time) AS first_event_time"),
-                F.expr("max(last_event_time) AS last_event_time"),
-                F.expr("min(digest) AS digest"),
-            )
-        )
+    def judge(arrived: DataFrame, notes: Mapping) -> None:
+        violations.merge(ledger.read_keys(arrived, ["id"]).where("copies > 1"), MergeRule(["id"]), notes)
 
     def publish(changes: Changes) -> None:
-        changes.merge_into(ledger, ["id"], tally)
-        derive(violations, ledger, lambda ids: ids.where("copies > 1"))
+        changes.merge_into(ledger, _TALLY_COPIES)
+        changes.apply(violations, judge)
 
     follow(sightings, root, publish, every)
     return violations

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from martkeeper.plans.catalog import column_lineage, duckdb_sql, grouping, lineage, queries
+from martkeeper.plans.catalog import duckdb_sql, grouping, lineage, queries
 from martkeeper.plans.catalog.exports import export_inventory, load_json_exports
 from martkeeper.plans.catalog.sync import Catalog, CatalogSource
 from tests.support import assert_matches_sql, assert_rows, sql_rows, stopped_at_publish, table, write_tables
@@ -160,6 +160,16 @@ def test_single_exports_can_be_applied_again_but_not_out_of_order(spark, exports
     assert_fully_synced(catalog)
 
 
+def test_alerts_are_not_rewritten_when_none_is_deleted(spark, exports, tmp_path):
+    catalog, source = Catalog(spark, str(tmp_path)), CatalogSource.over_folder(spark, exports)
+    catalog.alerts.start_from(f"{exports}/bi_alerts.parquet")
+    versions = []
+    for day in (DAYS[0], DAYS[3], DAYS[3]):
+        catalog.sync_dashboards(source, day, day)
+        versions.append(catalog.alerts.version)
+    assert versions == [1, 2, 2]
+
+
 def test_several_roots_are_united_and_must_all_resolve(spark, exports):
     source = CatalogSource.over_folder(spark, exports, roots=["Team", "Loop"], fallback="desk@corp.example")
     assert source.statuses() == dict.fromkeys(DAYS[:3], "root_missing") | {DAYS[3]: "published"}
@@ -195,39 +205,6 @@ def test_a_partial_match_is_never_whole(spark):
     assert_rows(found, [("0", "ORDERS"), ("2", "A.B(\\E")])
 
 
-COLUMN_LINEAGE = [
-    (
-        "select a, coalesce(b, f(c, 'x, d')) as e, count(*) n, g + 1 from mart.sales -- , h\n where k > 1 order by e",
-        {"A<SALES.A", "E<SALES.B", "E<SALES.C", "_4<SALES.G", "supporting SALES.K"},
-    ),
-    (
-        'SELECT s."A", stock.b FROM "SALES" s LEFT JOIN stock ON s.id = stock.item JOIN raw.other o ON o.z = s.id',
-        {"A<SALES.A", "B<STOCK.B", "supporting SALES.ID", "supporting STOCK.ITEM"},
-    ),
-    (
-        "with one as (select sum(t.a) as n, t.b from sales as t), two as (select * from one) select n as x from two",
-        {"X<SALES.A", "supporting SALES.B"},
-    ),
-    ("with sales as (select * from mart.sales where old) select a from sales", {"A<SALES.A", "supporting SALES.OLD"}),
-    ("select a as x from sales union all select b from stock", {"X<SALES.A", "X<STOCK.B"}),
-    ("select * from sales", {"*<SALES.*"}),
-    ("select a and b, case when c then 1 end d from sales", {"_1<SALES.A", "_1<SALES.B", "D<SALES.C"}),
-    ("select a from sales_daily where note = 'stock'", set()),
-    ("select a from sales join stock using (id)", {"untraced SALES", "untraced STOCK"}),
-    ("select a from (select b as a from sales) s", {"untraced SALES"}),
-]
-
-
-def test_column_lineage(spark):
-    texts, expected = zip(*COLUMN_LINEAGE)
-    found = [set() for _ in texts]
-    for query_id, columns in column_lineage.query_columns(query_marts(spark, texts, ["SALES", "STOCK"])).collect():
-        for role, output, mart, column in columns:
-            label = f"{output}<" if role == "output" else f"{role} "
-            found[int(query_id)].add(label + ".".join(filter(None, [mart, column])))
-    assert found == list(expected)
-
-
 def test_column_lineage_finds_every_summed_column_of_the_sample(spark, sample):
     sql = rf"""
         SELECT dashboard_id, element_id,

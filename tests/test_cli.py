@@ -3,12 +3,12 @@ import json
 import pytest
 
 from martkeeper import cli
-from martkeeper.plans.mail.duckdb_sql import MAIL_EVENT_INGEST
+from martkeeper.plans.mail.duckdb_sql import MAIL_EVENT_INGEST, MAIL_LOAD_REJECTS
 from martkeeper.sources import schemas
 from martkeeper.sources.exports import read_delimited
 from martkeeper.sources.outbox import Outbox
 from martkeeper.sources.published import Table
-from tests.support import assert_matches_sql, assert_rows, write_parquet, write_tables
+from tests.support import assert_matches_sql, assert_rows, sql_rows, write_parquet, write_tables
 
 
 @pytest.fixture
@@ -29,6 +29,20 @@ def test_a_mart_check_signals_its_verdict(command, mart, status):
     assert command(f"check-marts --data DATA {outputs} --mart {mart} --now 2024-04-01") == status
 
 
+def test_verdicts_are_kept_by_date_and_show_a_recovery(spark, command, tmp_path):
+    rule = dict(entry_no=1, kind="keys", name="EMPLOYEES", ids="employee_id")
+    source = dict(entry_no=2, kind="source", name="employees.sql", sql_text="SELECT no_such_column FROM employees")
+    owners = [(2, "EMPLOYEES", "people"), (1, "EMPLOYEES", "former"), (3, "employees", "other")]
+    for day, copies in [(1, 2), (3, 2), (3, 1), (3, 1), (4, 1)]:
+        staff = [{"employee_id": 1}] * copies
+        write_tables(tmp_path / "data", check_config=[rule, source], employees=staff, mart_owners=owners)
+        command(f"check-marts --data OUT/data --target OUT/d --outbox OUT/o --verdicts OUT/v --now 2024-01-0{day}")
+
+    history = Table(spark, f"{tmp_path}/v").read().selectExpr("day(check_date)", "violations", "status", "team")
+    expected = [(1, 1, "failing"), (3, 0, "recovered"), (4, 0, "clean"), *((day, None, "unknown") for day in (1, 3, 4))]
+    assert_rows(history, [(*verdict, "people") for verdict in expected])
+
+
 def test_assertions_signal_any_failure(command, tmp_path):
     write_tables(tmp_path, check_config=[dict(entry_no=1, kind="assertion", name="fine", sql_text="SELECT true")])
     assert command("run-assertions --data OUT") == cli.OK
@@ -38,15 +52,20 @@ def test_assertions_signal_any_failure(command, tmp_path):
 def test_run_alerts(spark, command, tmp_path):
     shared = "--tasks DATA/task_runs.parquet --outbox OUT"
     command(f"alert-failed-tasks {shared}")
+    command(f"monitor-runs --runs DATA/dag_runs.parquet {shared} --now 2024-02-21")
     command(f"alert-overdue-runs --runs DATA/dag_runs.parquet {shared} --now 2024-04-01T12:00 --minutes 45")
     assert {alert.kind for alert in Outbox(spark, str(tmp_path)).read().collect()} == {"task_failed", "run_overdue"}
 
 
-def test_mail_jobs_in_sequence(spark, command, sample, tmp_path):
+def test_mail_jobs_in_sequence(spark, command, sample, tmp_path, capsys):
     events = Table(spark, f"{tmp_path}/mail/mail_events", schemas.MAIL_EVENTS)
     command("adopt-table --source DATA/mail_events.parquet --target OUT/mail/mail_events")
     command("ingest-mail --landing DATA/mail_pages.parquet --target OUT/mail")
     assert_matches_sql(events.read(), MAIL_EVENT_INGEST, sample)
+    rejected = {poll_id for _, _, poll_id, _ in sql_rows(MAIL_LOAD_REJECTS, sample)}
+    assert capsys.readouterr().out.count("rejected poll") == len(rejected)
+    command("report mail_event_keyset_page --data OUT/mail --cursor 2024-03-02 --out OUT/page")
+    assert spark.read.parquet(f"{tmp_path}/page").where("event_time >= '2024-03-02'").count() == 300
 
     command("backfill-mail --landing DATA/mail_pages.parquet --target OUT/mail")
     ids = events.read().select("id").distinct().count()

@@ -1,11 +1,13 @@
 """All addresses, events and damaged pages here are made up for the tests."""
 
 import json
+import random
 from collections import Counter
 from datetime import date, datetime, timedelta
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from martkeeper.plans.mail import delivery, duckdb_sql, forecasts, load, pages, queries
 from martkeeper.sources import schemas
@@ -115,7 +117,7 @@ def test_ingest_takes_whole_polls_from_the_mark_of_the_folders_own_table_on(spar
     assert (raw["not_object"], raw["no_event"], raw["bad_body"]) == ("null", '{"id": "x"}', '{"items": [{"id"')
 
 
-@pytest.mark.parametrize("step", [1, 2, 3, 4])
+@pytest.mark.parametrize("step", [1, 2, 3, 4, 5])
 def test_ingest_can_be_stopped_at_every_step(spark, landed, tmp_path, step):
     root = str(tmp_path / "store")
     stored = load.EventStore(spark, root).events.start_from(f"{landed}/mail_events.parquet")
@@ -123,7 +125,7 @@ def test_ingest_can_be_stopped_at_every_step(spark, landed, tmp_path, step):
     with stopped_at_publish(step):
         load.EventStore(spark, root).ingest(f"{landed}/mail_pages.parquet")
     restarted = load.EventStore(spark, root)
-    assert_rows(restarted.events.read().select("id", "event"), LOADED if step == 4 else before)
+    assert_rows(restarted.events.read().select("id", "event"), LOADED if step == 5 else before)
 
     restarted.ingest(f"{landed}/mail_pages.parquet")
     assert_rows(restarted.events.read().select("id", "event"), LOADED)
@@ -142,6 +144,56 @@ def test_a_later_load_reads_only_the_new_pages(spark, tmp_path):
         assert_rows(store.rejected_polls().select("poll_id", "rejects"), [(2, 1), (3, 1)])
 
 
+@pytest.fixture
+def land_and_ingest(spark, tmp_path):
+    """Lands pages as one more file, runs a load, and returns the stored ids with their event names."""
+
+    def run(*landing, **options):
+        write_parquet(tmp_path / "landing" / f"{landing[0][0]}.parquet", schemas.MAIL_PAGES, landing)
+        store = load.EventStore(spark, str(tmp_path / "store"))
+        store.ingest(str(tmp_path / "landing"), **options)
+        return sorted(map(tuple, store.events.read().select("id", "event").collect()))
+
+    return run
+
+
+def test_a_page_that_lands_after_higher_ones_is_loaded(land_and_ingest):
+    land_and_ingest(page(1, 1, item("a", 100)), page(5, 3, item("b", 200)))
+    stored = land_and_ingest(page(3, 2, item("late page", 300), item("before the mark", 199)))
+    assert [id for id, _ in stored] == ["a", "b", "late page"]
+
+
+def test_a_rejected_poll_stays_out_of_later_loads_and_a_landing_one_can_wait(land_and_ingest):
+    assert land_and_ingest(page(5, 3, status=500)) == []
+    landing = page(6, 3, item("a", 900)), page(7, 4, item("b", 900))
+    assert land_and_ingest(*landing, hold_back=F.expr("first_page = 7")) == []
+    assert land_and_ingest(page(8, 4, status=500), page(9, 5, item("c", 100))) == [("c", "opened")]
+
+
+def test_any_time_that_a_timestamp_holds_and_any_depth_of_nesting_load(spark, land_and_ingest, tmp_path):
+    deep = '{"id": "outer", "timestamp": 1710720000000, "x": ' + '{"x": ' * 30_000 + '{"event": "deep"}' + "}" * 30_001
+    assert land_and_ingest(page(1, 1, body=f'{{"items": [{deep}]}}')) == [("outer", "deep")]
+    assert len(land_and_ingest(page(2, 2, item("last", 9_223_372_036_854.5), item("first", -9e12)))) == 2
+    mark = load.high_water_mark(read_table(spark, f"{tmp_path}/store", "mail_events"))
+    assert_rows(mark.selectExpr("year(mark)", "cursor"), [(294_247, "Sun, 10 Jan 294247 04:00:54 -0000")])
+
+
+@pytest.mark.parametrize("polls_per_run", [40, 13])
+def test_polls_loaded_together_end_as_if_each_were_loaded_alone(land_and_ingest, polls_per_run):
+    chance, stored, landing = random.Random(1), {}, []
+    for turn in range(39):
+        times = [4 * turn + chance.randrange(14) for _ in range(6)]
+        items = [item(f"{chance.choice('abcd')}{turn // 2}", at, f"{turn}.{n}") for n, at in enumerate(times)]
+        rejected = turn % 9 == 5
+        halves = items[:3], items[3:] + [None] * rejected
+        landing.append([page(2 * turn + n, 99 - turn, *half) for n, half in enumerate(halves)])
+        mark = max((one["timestamp"] for one in stored.values()), default=0)
+        stored |= {one["id"]: one for one in items if one["timestamp"] >= mark and not rejected}
+    for first in range(0, len(landing), polls_per_run):
+        found = land_and_ingest(*sum(landing[first : first + polls_per_run], []), by_poll=True)
+    assert found == sorted((id, one["event"]) for id, one in stored.items())
+
+
 def test_an_empty_table_takes_every_time(spark, landed, tmp_path):
     store = load.EventStore(spark, str(tmp_path / "store"))
     store.ingest(f"{landed}/mail_pages.parquet")
@@ -155,8 +207,9 @@ def test_backfill_and_compaction_can_be_repeated(spark, landed, tmp_path):
         assert store.events.read().where("id = 'c'").count() == 3
     assert_rows(store.compact().where("id = 'c'").select("event", "copies"), [("first", 3)])
     compacted = store.events.read()
-    assert_rows(store.compact().drop("copies"), compacted)
-    assert store.events.read().columns == pages.EVENT_COLUMNS
+    assert_rows(store.compact().drop("copies"), compacted.select(*pages.EVENT_COLUMNS))
+    assert_rows(store.events.read(), compacted)
+    assert read_table(spark, str(tmp_path / "store"), "mail_events").columns == pages.EVENT_COLUMNS
 
 
 def test_compaction_breaks_ties_by_text_with_nulls_last(spark):
@@ -235,6 +288,13 @@ def test_volume_forecast_beats_repeating_last_week(spark, sample):
     assert mean(abs(actual - expected) for _, _, actual, expected in forecast) < 0.9 * repeating
 
 
+def test_the_volume_forecast_learns_from_all_of_the_history(spark):
+    cutoff = datetime(2024, 3, 11)
+    hours = spark.range(-20 * 168, -10 * 168).selectExpr("string(id) AS id", "'opened' AS event", "int(id) AS hour")
+    events = hours.withColumn("event_time", F.expr(f"timestampadd(HOUR, hour, TIMESTAMP_NTZ '{cutoff}')"))
+    assert_rows(forecasts.volume_forecast(events, cutoff, ["opened"]).select("actual", "expected"), [(0, 0.5)] * 168)
+
+
 def test_forecasts_do_not_see_beyond_the_cutoff(spark, sample):
     events, cutoff = read_table(spark, sample, "mail_events"), date(2024, 3, 11)
     blinded = events.where("event_time < '2024-03-11' OR event = 'accepted'")

@@ -15,7 +15,9 @@ import pytest
 
 from martkeeper.plans.defaults import SHOP_ORIGIN as ORIGIN
 from martkeeper.plans.products import catalog, price_model, queries
-from tests.support import assert_rows, executed_plan, table, write_tables
+from martkeeper.plans.products.pages import latest_pages
+from martkeeper.sources import schemas
+from tests.support import assert_rows, executed_plan, table, write_parquet, write_tables
 
 
 class Tree(HTMLParser):
@@ -145,6 +147,16 @@ class Site:
         reached = {seq for _, _, seq, _ in self.reachable_product_pages()}
         return self.upserted(page for page in self.pages if page.seq in reached)
 
+    def product_catalog_image_load(self):
+        reached = {seq for _, _, seq, _ in self.reachable_product_pages()}
+        pictured = {page.url: page for page in self.pages if page.seq in reached and page.images}
+        for *fields, images, parameters in map(dict.values, self.product_catalog_load()):
+            known = (one for one in self.fetches if images and one["crawl_date"] <= pictured[fields[0]].crawl_date)
+            paths = {one["url"]: one["stored_path"] if one["status"] == 200 else None for one in known}
+            stored = [url for url in images if paths.get(url) is not None]
+            attached = (stored, [paths[url] for url in stored]) if paths.keys() & images else (images, None)
+            yield *fields, *attached, parameters
+
     def document_upsert(self):
         return self.upserted(self.products)
 
@@ -243,6 +255,44 @@ def test_loading_an_older_crawl_again_changes_nothing(spark, odd_site, tmp_path)
         assert_rows(load(seeds=[f"{ORIGIN}/catalogue/a/"]), Site(odd_site).product_catalog_load())
 
 
+def test_a_later_load_parses_only_new_and_changed_crawls(spark, tmp_path, monkeypatch):
+    parsed_days, parse = [], catalog.parse_products
+
+    def land_and_load(*fetched):
+        rows = [(seq, date(2024, 1, day), ORIGIN + path, None, 200, html, None) for seq, day, path, html in fetched]
+        write_parquet(tmp_path / "fetches" / f"{len(parsed_days)}.parquet", schemas.SITE_FETCHES, rows)
+        return catalog.load_crawls(spark, f"{tmp_path}/fetches", f"{tmp_path}/products").read().select("name")
+
+    def watched(pages):
+        parsed_days.append({page.crawl_date.day for page in pages.collect()})
+        return parse(pages)
+
+    monkeypatch.setattr(catalog, "parse_products", watched)
+    cards = listing(1, 1, "/product/p/", "/product/q/")
+    land_and_load((1, 1, "/catalogue/a/", cards), (2, 1, "/product/p/", product("Old")))
+    land_and_load((5, 2, "/catalogue/a/", cards), (6, 2, "/product/p/", product("New")))
+    land_and_load((3, 1, "/product/q/", product("Late")))
+    assert_rows(land_and_load(), [("New",), ("Late",)])
+    assert parsed_days == [{1}, {2}, {1}]
+
+
+def test_choosing_the_latest_pages_shuffles_no_html(spark, sample):
+    plan = executed_plan(latest_pages(spark.read.parquet(f"{sample}/site_fetches.parquet")))
+    assert "max_by" not in plan and plan.count("Exchange hashpartitioning") == 0
+
+
+def test_price_estimates_know_thousands_of_brands(spark):
+    products = spark.range(18_006).selectExpr(
+        "id AS seq",
+        "string(id) AS link",
+        "'Saw' AS name",
+        "exp(pmod(hash(id % 3001), 500) / 100) AS price",
+        "array(struct('Brand' AS name, concat('b', id % 3001) AS value)) AS parameters",
+    )
+    held_out = price_model.estimate_prices(products).where("split = 'test'")
+    assert held_out.selectExpr("avg(abs(ln(estimate / price))) / avg(abs(ln(price) - 2.5))").first()[0] < 0.3
+
+
 def test_price_estimates_beat_the_median_on_held_out_products(spark, sample):
     estimates, latest = queries.product_price_model(spark, sample).collect(), Site(sample).latest
     splits = {

@@ -2,10 +2,11 @@ import math
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkeeper.plans.defaults import NOW, OVERDUE_AFTER
-from martkeeper.plans.runs import alerts, duckdb_sql, durations, history, queries
+from martkeeper.plans.runs import alerts, duckdb_sql, durations, history, monitor, queries
 from martkeeper.sources import schemas
 from martkeeper.sources.inputs import read_table
 from martkeeper.sources.outbox import Outbox
@@ -50,6 +51,32 @@ def test_only_a_final_failure_alerts_and_only_once(spark):
     assert_rows(alerts.failed_tasks(tasks).select("run_id"), [("failed",)])
 
 
+def test_a_failure_alerts_once_however_often_the_job_runs(spark, tmp_path):
+    outbox = Outbox(spark, str(tmp_path))
+    for run_ids, expected in [("a", "a"), ("ab", "b"), ("ab", "")]:
+        tasks = table(spark, schemas.TASK_RUNS, [task(run_id, state="failed") for run_id in run_ids])
+        assert_rows(alerts.alert_on_failed_tasks(tasks, outbox).select("run_id"), [(run_id,) for run_id in expected])
+    assert outbox.read().count() == 2
+
+
+@pytest.mark.parametrize("calls", [[12], [9, 10, 10, 12, 12]])
+def test_monitor_passes_do_not_depend_on_how_calls_divide_them(spark, tmp_path, calls):
+    def at(hour, minute=0):
+        return datetime(2024, 4, 1, hour, minute)
+
+    runs = table(spark, schemas.DAG_RUNS, [run("slow", at(8, 40), at(11)), run("brief", at(9), at(9, 50))])
+    ends = {"sharp": at(9), "after": at(9) + TICK, "unknown": None, "ahead": at(15)}
+    failures = [task("slow", name, state="failed", end_date=end) for name, end in ends.items()]
+    tasks = table(spark, schemas.TASK_RUNS, failures * 2)
+    outbox = Outbox(spark, str(tmp_path))
+    for hour in calls:
+        monitor.run_passes(runs, tasks, outbox, NOW, through=at(hour))
+
+    failed = [("task_failed", f"load/slow/{name}", at(hour)) for name, hour in zip(ends, (9, 10, 12, 12))]
+    overdue = [("run_overdue", "load/slow", at(hour)) for hour in (9, 10)]
+    assert_rows(outbox.history().dropna().select("kind", "subject", "raised_at"), failed + overdue)
+
+
 def test_history_counts_the_checks_within_each_overdue_period(spark):
     def at(hour, minute=0):
         return datetime(2024, 4, 1, hour, minute)

@@ -6,15 +6,16 @@ import pytest
 from pyspark.errors import ParseException
 
 from martkeeper.operators import joins
-from martkeeper.operators.merge import delete_insert
+from martkeeper.operators.deltas import MergeRule
 from martkeeper.session import run_side_by_side
 from martkeeper.sources import inputs, workspace
 from martkeeper.sources.exports import read_delimited, read_json_lines, write_delimited
 from martkeeper.sources.outbox import Outbox
 from martkeeper.sources.published import Table
-from tests.support import assert_rows, stopped_at_publish, table, write_parquet, write_tables
+from tests.support import assert_rows, executed_plan, stopped_at_publish, table, write_parquet, write_tables
 
 SCHEMA = "id int, value string"
+UPSERT = MergeRule(["id"])
 
 
 @pytest.fixture
@@ -22,10 +23,6 @@ def location(tmp_path) -> str:
     return str(tmp_path / "a table, 100%")
 
 
-def upsert(stored, batch):
-    return delete_insert(stored, batch, ["id"])
-
-
 def test_a_missing_table_is_empty_only_if_its_schema_is_declared(spark, location):
     assert Table(spark, location, SCHEMA).read().isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -64,35 +61,64 @@ def test_a_stop_or_a_failed_write_leaves_the_old_version(spark, location):
 
 
 @pytest.mark.parametrize("limit", [100, 0])
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, location, tmp_path, monkeypatch, limit):
+def test_a_merge_neither_reads_nor_rewrites_the_stored_files(spark, location, tmp_path, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     files = [
-        write_parquet(tmp_path / "plain" / f"part {id}.parquet", SCHEMA, [(id, "old"), (-id, "old")]) for id in (1, 2)
+        Path(write_parquet(tmp_path / "plain" / f"part {n}.parquet", SCHEMA, [(id, "old") for id in (n, -n, None)]))
+        for id in (1, 2)
     ]
-    published = Table(spark, location, SCHEMA).start_from(str(tmp_path / "plain"))
-    published.merge(table(spark, SCHEMA, [(2, "new"), (3, "new")]), ["id"], upsert)
-
-    assert_rows(published.read(), [(1, "old"), (-1, "old"), (-2, "old"), (2, "new"), (3, "new")])
-    assert [file[-9:] for file in published.read().inputFiles() if "/plain/" in file] == ["1.parquet"]
+    published, contents = Table(spark, location, SCHEMA).start_from(str(tmp_path / "plain")), {}
+    for file in files:
+        contents[file] = file.read_bytes()
+        file.write_text("made unreadable for the length of the merge")
+    published.merge(table(spark, SCHEMA, [(2, "new"), (3, "new"), (3, "new"), (None, "new")]), UPSERT)
+    for file in files:
+        file.write_bytes(contents[file])
+
+    unchanged = [(1, "old"), (-1, "old"), (-2, "old"), (None, "old"), (None, "old")]
+    assert_rows(published.read(), [*unchanged, (2, "new"), (3, "new"), (3, "new"), (None, "new")])
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{location}/data").count() == 4
     published.drop()
-    assert all(Path(file).exists() for file in files)
+    assert all(file.exists() for file in files)
+
+
+def test_deltas_are_folded_and_any_reader_applies_them(spark, location):
+    adding = MergeRule(["id"], {"total": "sum(total)"}, live="total <> 0")
+    published = Table(spark, location, "total bigint, id int")
+    published.append(table(spark, "id int, total int", [(0, 9), (7, 7)]))
+    for step in range(9):
+        published.merge(table(spark, "id int, total int", [(0, -1), (1 + step % 2, 1)]), adding)
+
+    expected = [(5, 1), (4, 2), (7, 7)]
+    assert len(published.unused_folders()) == 8
+    assert_rows(Table(spark, location).read(), expected)
+    assert_rows(Table(spark, f"{location} copy", "id int").start_from(location).read(), [(1,), (2,), (7,)])
+    assert_rows(published.read_keys(table(spark, "id int", [(0,), (2,)]), ["id"]), [(4, 2)])
+    published.merge(table(spark, "id int, total int", [(1, 0)]), UPSERT)
+    published.append(table(spark, "id int, total int", [(1, 1)]))
+    assert_rows(published.read(), [(0, 1), (1, 1), *expected[1:]])
 
 
-def test_a_partitioned_table_keeps_its_partition_column(spark, location, tmp_path):
-    rows = table(spark, SCHEMA, [(1, "a"), (2, "b")])
-    rows.write.partitionBy("value").parquet(str(tmp_path / "plain"))
-    assert_rows(Table(spark, location, SCHEMA).start_from(str(tmp_path / "plain")).read(), rows)
+def test_a_partitioned_table_is_adopted_without_a_copy_and_still_prunes(spark, location, tmp_path):
+    table(spark, SCHEMA, [(1, "a"), (2, "b")]).write.partitionBy("id").parquet(str(tmp_path / "x=y" / "plain"))
+    published = Table(spark, location, SCHEMA).start_from(str(tmp_path / "x=y" / "plain"))
+    assert not list(Path(location).rglob("*.parquet"))
+    for change in (lambda: published.merge(table(spark, SCHEMA, [(2, "c")]), UPSERT), published.repack):
+        change()
+        assert_rows(published.read(), [(1, "a"), (2, "c")])
+        assert "PartitionFilters: [isnotnull(id" in executed_plan(published.read().where("id = 1"))
 
 
-def test_a_second_writer_is_noticed(spark, location):
-    rows = table(spark, SCHEMA, [(1, "a")])
+def test_a_second_writer_is_noticed(spark, location, monkeypatch):
+    rows, first = table(spark, SCHEMA, [(1, "a")]), Table(spark, location, SCHEMA)
 
-    def overtaken(stored, batch):
+    def overtaken(new_folder=first._data.new):
         Table(spark, location, SCHEMA).append(rows)
-        return batch
+        return new_folder()
 
+    monkeypatch.setattr(first._data, "new", overtaken)
     with pytest.raises(FileExistsError):
-        Table(spark, location, SCHEMA).merge(rows, ["id"], overtaken)
+        first.merge(rows, UPSERT)
 
 
 def test_dropping_removes_only_what_the_same_object_wrote(spark, location):

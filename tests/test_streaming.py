@@ -1,18 +1,20 @@
 """Each delivery is a new run of the job, so every test is also one of restarting. All rows are made up."""
 
+import re
 import threading
 import time
 from datetime import datetime, timedelta
-from functools import partial
 
 import pytest
 
 from martkeeper.plans.defaults import SHOP_ORIGIN
+from martkeeper.plans.mail.load import EventStore
 from martkeeper.sources import schemas
 from martkeeper.sources.inputs import read_landing
+from martkeeper.sources.outbox import Outbox
 from martkeeper.sources.published import Table
 from martkeeper.streaming import change_log, loads, mail_monitors, task_alerts
-from tests.support import assert_rows, stopped_at_publish, table, write_parquet
+from tests.support import assert_rows, settings, stopped_at_publish, table, write_parquet
 from tests.test_mail import item, page, second
 from tests.test_products import product
 
@@ -58,6 +60,13 @@ def test_the_last_page_wins_whenever_it_arrives(spark, deliver, tmp_path):
     assert_rows(quarantine.select("page_no", "pos", "reason"), [(5, 2, "not_object"), (6, None, "bad_status")])
 
 
+def test_the_last_page_still_wins_after_a_compaction(spark, deliver, tmp_path):
+    job = loads.upsert_events, schemas.MAIL_PAGES
+    deliver(*job, [page(5, 1, item("a", 1, "page 5"))])
+    EventStore(spark, f"{tmp_path}/root").compact()
+    assert_rows(deliver(*job, [page(2, 1, item("a", 1, "page 2"))]).read().select("event"), [("page 5",)])
+
+
 def test_products_keep_what_a_newer_page_lacks(deliver):
     def fetch(seq: int, html: str) -> list[dict]:
         return [dict(seq=seq, url=f"{SHOP_ORIGIN}/product/p/", status=200, html=html)]
@@ -78,13 +87,6 @@ def test_window_counts_take_late_rows_and_ignore_repeats(deliver):
     assert_rows(counts, [(minute(start), kind, count) for start, kind, count in expected])
 
 
-def test_a_horizon_ignores_only_the_events_beyond_it(deliver):
-    job = partial(mail_monitors.count_by_window, horizon=timedelta(hours=2)), schemas.MAIL_EVENTS
-    deliver(*job, [event("a", "opened", 0), event("b", "opened", 600)])
-    counts = deliver(*job, [event("too late", "opened", 0), event("late", "opened", 510), event("b", "opened", 600)])
-    assert_rows(counts.read().drop("event"), [(minute(0), 1), (minute(510), 1), (minute(600), 1)])
-
-
 def test_a_late_delivery_withdraws_a_finding(deliver):
     job = mail_monitors.watch_undelivered, schemas.MAIL_EVENTS
     accepted = [event(mail, "accepted", 0, mail) for mail in ("lost", "slow", "timely")]
@@ -94,6 +96,22 @@ def test_a_late_delivery_withdraws_a_finding(deliver):
     assert_rows(findings.select("message_id", "delivered_at"), [("lost", None), ("slow", minute(30.5))])
 
 
+@pytest.mark.parametrize("step", [2, 3])
+def test_a_waiting_mail_is_not_forgotten_across_a_stop_between_tables(spark, deliver, tmp_path, step):
+    job = mail_monitors.watch_undelivered, schemas.MAIL_EVENTS
+    with stopped_at_publish(step):
+        deliver(*job, [event("1", "accepted", 0, "lost"), event("2", "accepted", 20, "recent")])
+    assert_rows(deliver(*job, [event("tick", "opened", 31)]).read().select("message_id"), [("lost",)])
+    assert_rows(Table(spark, f"{tmp_path}/root/waiting").read().select("message_id"), [("recent",)])
+
+
+def test_a_reading_rewrites_only_the_sessions_beside_it(spark, deliver, tmp_path):
+    job = mail_monitors.track_sessions, schemas.MAIL_EVENTS
+    deliver(*job, [event(str(number), "opened", 200 * number) for number in range(50)])
+    assert deliver(*job, [event("late", "clicked", 410)]).read().count() == 50
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/root/sessions/data").count() == 51
+
+
 def test_a_late_reading_unites_two_sessions(deliver):
     job = mail_monitors.track_sessions, schemas.MAIL_EVENTS
     first = [event("a", "opened", 0), event("b", "clicked", 60), event("c", "opened", 90.01), event("d", "failed", 30)]
@@ -113,7 +131,7 @@ def test_duplicates_are_counted_once_across_a_stop_between_tables(deliver, step)
     assert_rows(violations, [("copy", 2, False), ("text", 2, True), ("time", 2, True)])
 
 
-def test_a_failed_task_alerts_once_even_if_its_batch_runs_twice(deliver, tmp_path):
+def test_a_failed_task_alerts_once_even_if_its_batch_runs_twice(spark, deliver, tmp_path):
     def task(task_id: str, state="failed") -> dict:
         return dict(dag_id="load", run_id="r", task_id=task_id, state=state, execution_date=minute(0))
 
@@ -125,17 +143,31 @@ def test_a_failed_task_alerts_once_even_if_its_batch_runs_twice(deliver, tmp_pat
         (tmp_path / "root/progress/commits" / record).unlink(missing_ok=True)
     outbox = deliver(*job, [task("b"), task("c")])
     assert_rows(outbox.select("task_id", "channel"), [(task_id, "run-alerts") for task_id in "abc"])
-
-
-def test_each_batch_is_taken_once_although_the_note_forgets_and_the_clock_steps_back(spark, tmp_path):
-    target, minute_ms = Table(spark, str(tmp_path), "id int"), 60_000
-    log = []
-    for id, at in enumerate([1_000, 1_001, 2_000, 1_990]):
-        log.append((id, at * minute_ms))
-        for _ in range(2):
-            change_log.Changes(table(spark, "id int, batch bigint", log)).append_to(target)
-    assert_rows(target.read(), [(0,), (1,), (2,), (3,)])
-    assert len(target.notes["batches"]) == 2
+    notified = Outbox(spark, f"{tmp_path}/root/outbox").read().select("kind", "subject")
+    assert_rows(notified, [("task_failed", f"load/r/{task_id}") for task_id in "abc"])
+
+
+@pytest.mark.parametrize("days", [1, -8], ids=["clock set back", "long pause"])
+def test_each_batch_is_taken_once_whatever_the_clock_says(spark, deliver, tmp_path, days):
+    prompt, behind = (Table(spark, f"{tmp_path}/{name}", "id int") for name in ("prompt", "behind"))
+
+    def job(*tables):
+        return lambda rows, root: change_log.follow(rows, root, lambda changes: [*map(changes.append_to, tables)])
+
+    def shifted(found: re.Match) -> str:
+        return str(int(found[0]) + days * 86_400_000)
+
+    with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "3"}):
+        deliver(job(prompt, behind), "id int", [(0,)])
+        deliver(job(prompt), "id int", [(1,)])
+        # Every time that the stream has recorded is moved, as if the clock had since jumped the other way.
+        for record in [*tmp_path.glob("root/progress/offsets/?"), *tmp_path.glob("root/changes/_spark_metadata/?")]:
+            record.write_text(re.sub(r'(?<=":)\d{13}', shifted, record.read_text()))
+            record.with_name(f".{record.name}.crc").unlink(missing_ok=True)
+        deliver(job(prompt), "id int", [(2,)], [(3,)])
+        deliver(job(prompt, behind), "id int", [(4,)], [(5,)], [(6,)])
+    for target in (prompt, behind):
+        assert_rows(target.read(), [(id,) for id in range(7)])
 
 
 def test_a_continuous_job_publishes_while_it_runs(spark, deliver, tmp_path, monkeypatch):
