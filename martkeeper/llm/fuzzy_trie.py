@@ -15,34 +15,31 @@ from martkeeper.llm.arrays import offsets_of, owners_of, ranges, text_bytes
 
 MAX_EDITS = 2
 MAX_TERM_LETTERS = 40
-# Ends a term that stands for every longer word that begins with it. Normalised words never end in it.
-STEM_MARK = "*"
-# No longer word is near a whole term, and its first letters decide about stems. The states then fit into 64 bits.
+# No longer word is near any term, so the states fit into 64 bits.
 _LETTERS_READ = MAX_TERM_LETTERS + MAX_EDITS + 1
-_WORDS_PER_WALK = 1024
+_WORDS_PER_WALK = 2048
 
 
 class FuzzyTrie:
     """A trie of distinct ``terms``, each of which tolerates its own number of insertions, deletions and changes."""
 
     def __init__(self, terms: Sequence[str], tolerances: Sequence[int]):
-        spellings = [term.removesuffix(STEM_MARK) for term in terms]
-        if not all(0 < len(spelling) <= MAX_TERM_LETTERS for spelling in spellings):
+        if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
             raise ValueError(f"a term must have 1 to {MAX_TERM_LETTERS} letters")
         # Nodes are numbered level by level, so the children of each are neighbours.
-        prefixes = {"", *(spelling[:end] for spelling in spellings for end in range(1, len(spelling) + 1))}
+        prefixes = {"", *(term[:end] for term in terms for end in range(1, len(term) + 1))}
         nodes = {prefix: number for number, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
         parents = [nodes[prefix[:-1]] if prefix else -1 for prefix in nodes]
         self._children = np.searchsorted(parents, np.arange(len(nodes) + 1))
         self._alphabet, self._letters = np.unique([ord(prefix[-1:] or "\0") for prefix in nodes], return_inverse=True)
 
-        self._tolerances = np.array([*tolerances, -1])
-        self._word_terms, self._stem_terms = np.full((2, len(nodes)), -1)
-        self._edits_left_open = np.zeros(len(nodes), np.int64)
-        for number, (term, spelling) in enumerate(zip(terms, spellings)):
-            (self._word_terms if term == spelling else self._stem_terms)[nodes[spelling]] = number
-            path = [nodes[spelling[:end]] for end in range(len(spelling) + 1)]
-            self._edits_left_open[path] = np.maximum(self._edits_left_open[path], tolerances[number])
+        self._tolerances = np.array(tolerances)
+        # Per node: the term that ends there, if any, and the most edits that a term of its branch tolerates.
+        self._terms, self._budgets = np.full(len(nodes), -1), np.zeros(len(nodes), np.int64)
+        for number, term in enumerate(terms):
+            path = [nodes[term[:end]] for end in range(len(term) + 1)]
+            self._terms[path[-1]] = number
+            self._budgets[path] = np.maximum(self._budgets[path], tolerances[number])
 
     def matches(self, words: pa.Array) -> np.ndarray:
         """Three rows, with a column per match: the word's number, the term's number, and their edit distance."""
@@ -63,15 +60,14 @@ class FuzzyTrie:
             states = before << 1 & letter_bits.take(word * len(self._alphabet) + self._letters[node])
             for edits in range(1, MAX_EDITS + 1):
                 states[edits] |= before[edits - 1] | (before[edits - 1] | states[edits - 1]) << 1
-            alive = np.flatnonzero(states.take(self._edits_left_open[node] * len(word) + np.arange(len(word))))
-            word, node, states = word[alive], node[alive], states[:, alive]
+            alive = np.flatnonzero(states.take(self._budgets[node] * len(word) + np.arange(len(word))))
+            word, node, states = word[alive], node[alive], states.take(alive, axis=1)
 
-            ended = states >> lengths[word] & 1
-            distances, terms = MAX_EDITS + 1 - ended.sum(axis=0), self._word_terms[node]
-            whole = distances <= self._tolerances[terms]
-            yield word[whole], terms[whole], distances[whole]
-            begun = np.flatnonzero((self._stem_terms[node] >= 0) & (states[0] != 0) & (ended[0] == 0))
-            yield word[begun], self._stem_terms[node[begun]], np.zeros_like(begun)
+            ends = np.flatnonzero(self._terms[node] >= 0)
+            terms, accepted = self._terms[node[ends]], states[:, ends] >> lengths[word[ends]] & 1
+            distances = MAX_EDITS + 1 - accepted.sum(axis=0)
+            near = distances <= self._tolerances[terms]
+            yield word[ends[near]], terms[near], distances[near]
 
     def _letter_bits(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words' lengths, and per word and letter of the alphabet the positions (from 1) where it has that."""

@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 from martkeeper.llm.arrays import Memo
 from martkeeper.llm.batches import slice_bounds, with_text_results
 from martkeeper.llm.columns import whole_text
-from martkeeper.llm.fuzzy_trie import MAX_EDITS, MAX_TERM_LETTERS, STEM_MARK, FuzzyTrie
+from martkeeper.llm.fuzzy_trie import MAX_EDITS, MAX_TERM_LETTERS, FuzzyTrie
 from martkeeper.llm.logistic import fit_logistic, logit, sigmoid
 from martkeeper.llm.word_context import WordsInContext
-from martkeeper.operators.joins import narrowed_to
 from martkeeper.sources.workspace import checkpoint
 
 # Common English insults. Each counts as seen in ``_SEED_DOCUMENTS`` toxic documents, so labels can overrule it.
 SEED_TERMS = tuple("asshole bastard bitch cretin dickhead dumbass idiot imbecile jackass moron scumbag".split())
 _SEED_DOCUMENTS = 10
 
+# Ends a term that stands for every longer word that begins with it. Normalised words never end in it.
+STEM_MARK = "*"
 _STEM_LETTERS = range(3, 9)
 # Before any evidence, this share of all terms is taken to be abusive, and such a term to be this precise.
 _ABUSIVE_SHARE, _ABUSIVE_PRECISION = 0.003, 0.8
@@ -74,9 +75,11 @@ class Matcher:
 
     def __init__(self, lexicon: Lexicon):
         weights = lexicon.weights()
-        self.used = np.flatnonzero(weights[:, 0])
-        self._weights = weights[self.used]
-        self.trie = FuzzyTrie([lexicon.terms[term] for term in self.used], np.count_nonzero(self._weights, axis=1) - 1)
+        used, self.fuzzy_terms = np.flatnonzero(weights[:, 0]), np.flatnonzero(weights[:, 1])
+        self._terms = pa.array([lexicon.terms[term] for term in used], pa.large_string())
+        self._exact_weights, self._fuzzy_weights = pa.array(weights[used, 0]), weights[self.fuzzy_terms]
+        tolerances = np.count_nonzero(self._fuzzy_weights, axis=1) - 1
+        self.trie = FuzzyTrie([lexicon.terms[term] for term in self.fuzzy_terms], tolerances)
         self._word_weights = Memo(self._weigh)
 
     def features(self, texts: pa.Array) -> np.ndarray:
@@ -98,9 +101,13 @@ class Matcher:
         return np.stack([np.ones(len(texts)), strongest, np.log1p(density), np.log1p(variety)], axis=1)
 
     def _weigh(self, words: pa.Array) -> pa.Array:
+        """Each word's strongest hit. Stems, and terms that tolerate no edit, need a lookup but no automaton."""
+        forms = [words, *(pc.utf8_replace_slice(words, n, 2**31, STEM_MARK) for n in _STEM_LETTERS)]
+        exact = [self._exact_weights.take(pc.index_in(form, self._terms)).fill_null(0).to_numpy() for form in forms]
+        long_enough = pc.utf8_length(words).to_numpy() > np.array([0, *_STEM_LETTERS])[:, None]
+        weights = np.max(exact * long_enough, axis=0)
         numbers, terms, edits = self.trie.matches(words)
-        weights = np.zeros(len(words))
-        np.maximum.at(weights, numbers, self._weights[terms, edits])
+        np.maximum.at(weights, numbers, self._fuzzy_weights[terms, edits])
         return pa.array(weights)
 
 
@@ -139,11 +146,10 @@ def train_toxicity_model(
     ``max_terms`` best-attested terms. Without labels of both kinds, the model rests on the seed terms alone.
     """
     known = labels.select(key, (F.col(label) == 1).alias("toxic")).dropna()
-    known = checkpoint(known.orderBy(F.xxhash64(key), "toxic").limit(max_examples))
-    texts = narrowed_to(docs.select(key, whole_text(text).alias("text")), known, [key])
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    examples = texts.join(known, key).repartition(tasks, "text").groupBy("text").agg(F.expr("bool_or(toxic) AS toxic"))
-    examples = checkpoint(examples)
+    known = known.orderBy(F.xxhash64(key), "toxic").limit(max_examples)
+    # The labels are broadcast, as the limit bounds them. Copies of a text are merged before they are shuffled.
+    texts = docs.select(key, text).join(F.broadcast(known), key)
+    examples = checkpoint(texts.groupBy(whole_text(text).alias("text")).agg(F.expr("bool_or(toxic) AS toxic")))
     if examples.select("toxic").distinct().count() < 2:
         examples = examples.limit(0)
 
@@ -216,7 +222,8 @@ def _near_misses(words: DataFrame, lexicon: Lexicon) -> np.ndarray:
     def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers, terms, edits = matcher.trie.matches(batch["term"])
-            yield pa.record_batch({"term": matcher.used[terms], "edits": edits, "clean": batch["clean"].take(numbers)})
+            uses = batch["clean"].take(numbers)
+            yield pa.record_batch({"term": matcher.fuzzy_terms[terms], "edits": edits, "clean": uses})
 
     found = words.where("clean > toxic").mapInArrow(near_terms, "term bigint, edits bigint, clean bigint")
     near = np.zeros_like(lexicon.near)

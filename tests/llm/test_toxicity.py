@@ -43,15 +43,14 @@ def model(spark) -> toxicity.ToxicityModel:
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.dictionaries(SPELLINGS, st.integers(0, 2)), st.sets(SPELLINGS, max_size=3), st.lists(st.text("abé😀x\0")))
-def test_the_automata_find_exactly_the_terms_within_their_tolerance(tolerances, stems, words):
-    terms = [*tolerances, *(f"{stem}*" for stem in stems)]
-    trie = FuzzyTrie(terms, [tolerances.get(term, 0) for term in terms])
+@given(st.dictionaries(SPELLINGS, st.integers(0, 2)), st.lists(st.text("abé😀x\0")))
+def test_the_automata_find_exactly_the_terms_within_their_tolerance(tolerances, words):
+    trie = FuzzyTrie(list(tolerances), list(tolerances.values()))
     expected = [
-        [n, t, edit_distance(word, term) if term in tolerances else 0]
+        [n, t, distance]
         for n, word in enumerate(words)
-        for t, term in enumerate(terms)
-        if (edit_distance(word, term) <= tolerances[term] if term in tolerances else word[:-1].startswith(term[:-1]))
+        for t, (term, tolerance) in enumerate(tolerances.items())
+        if (distance := edit_distance(word, term)) <= tolerance
     ]
     assert sorted(trie.matches(pa.array(words, pa.string())).T.tolist()) == expected
 
