@@ -3,6 +3,9 @@
 A hash is a Gaussian projection of the normalised vector, shifted at random and cut into intervals. Several of them
 name a bucket, and there are as many tables of buckets as the wanted recall takes. See Datar et al.,
 "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004).
+
+Vectors within half the threshold's angle of one centre are all linked to each other. Such a *clique* is counted, not
+compared pair by pair, so a large group of near copies takes linear work.
 """
 
 import math
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martkeeper.llm.arrays import mixed, offsets_of
 from martkeeper.llm.columns import with_fields
-from martkeeper.llm.tiles import Tile, leaders, map_tiles, tile_rows, tiled
+from martkeeper.llm.tiles import Tile, largest_classes, leaders, map_tiles, tile_rows, tiled
 from martkeeper.operators.components import connected_components
 from martkeeper.operators.joins import lookup
 from martkeeper.sources.workspace import checkpoint
@@ -30,6 +33,8 @@ _USABLE = """
 # How many unrelated vectors a vector should meet in one bucket.
 _CHANCE_NEIGHBOURS = 0.5
 _VECTORS_PER_STEP = 1024
+# Cliques are looked for in the buckets of the first few tables that have more than so many vectors.
+_CLIQUE_TABLES, _CROWD = 8, 16
 
 
 def embedding_duplicates(
@@ -57,12 +62,15 @@ def embedding_duplicates(
     distinct = rows.where(usable).groupBy("label", "vector").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
     distinct = checkpoint(distinct)
     (largest,) = distinct.groupBy("label").count().selectExpr("coalesce(max(count), 1)").first()
-    found = checkpoint(_tile_links(distinct, PStableHash.tuned(threshold, recall, largest), threshold, block_size))
+    hashed = checkpoint(_with_codes(distinct, PStableHash.tuned(threshold, recall, largest)))
+    cliques = checkpoint(_cliques(hashed, threshold))
+    found = checkpoint(_tile_links(hashed, cliques, threshold, block_size))
 
+    sizes = cliques.groupBy("clique").agg(F.expr("sum(copies) AS size"))
+    found = found.union(lookup(cliques, sizes, ["clique"]).selectExpr("id", "size - copies", "clique"))
     components = connected_components(found.selectExpr("id AS a", "leader AS b")).withColumnRenamed("node", "id")
-    totals = found.groupBy("id").agg(F.expr("sum(links) AS links"))
     results = (
-        distinct.join(totals, "id", "left")
+        distinct.join(found.groupBy("id").agg(F.expr("sum(links) AS links")), "id", "left")
         .join(components, "id", "left")
         .selectExpr("label", "vector", "copies - 1 + coalesce(links, 0) AS links", "coalesce(leader, id) AS leader")
     )
@@ -113,31 +121,64 @@ def collision_chance(cosine: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) / ratio * math.expm1(-(ratio**2) / 2)
 
 
-def _tile_links(distinct: DataFrame, hasher: PStableHash, threshold: float, block_size: int) -> DataFrame:
-    """Rows (id, links, leader) from every tile in which a vector has links. Only shared buckets get the vectors."""
-
+def _with_codes(distinct: DataFrame, hasher: PStableHash) -> DataFrame:
     def hash_batch(vectors: pa.Array) -> pa.Array:
         codes = pa.FixedSizeListArray.from_arrays(hasher.codes(vectors).ravel(), hasher.tables)
-        return pa.StructArray.from_arrays([codes.cast(pa.list_(pa.int32()))], ["codes"])
+        return codes.cast(pa.list_(pa.int32()))
 
-    hashed = checkpoint(with_fields(distinct, F.arrow_udf(hash_batch, "codes array<int>")("vector")))
-    members = hashed.selectExpr("id", "label", "size(vector) AS dimension", "posexplode(codes)").selectExpr(
-        "shiftleft(bigint(pos), 32) + (col & 4294967295) AS bucket", "label", "dimension", "id"
-    )
-    places = tiled(members.withColumns({"weight": F.lit(1), "settled": F.lit(False)}), _BUCKET, block_size)
-    rows = places.join(hashed.drop("label"), "id").withColumn("codes", F.expr("slice(codes, 1, int(bucket >> 32))"))
+    codes = F.arrow_udf(hash_batch, "array<int>")("vector")
+    return distinct.withColumns({"dimension": F.size("vector"), "codes": codes})
+
+
+def _members(hashed: DataFrame, *columns: str) -> DataFrame:
+    """One row per vector and table. The high half of a ``bucket`` is the table's number."""
+    shared = "label", "dimension", "id", *columns
+    bucket = "shiftleft(bigint(pos), 32) + (col & 4294967295) AS bucket"
+    return hashed.select(*shared, F.posexplode("codes")).selectExpr(bucket, *shared)
+
+
+def _cliques(hashed: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that lie close enough to the centre of one of their crowded buckets, with its id as ``clique``."""
+
+    def cosines(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        starts = offsets_of(vectors.value_lengths())[:-1]
+        return pa.array(np.add.reduceat(_unit_values(vectors) * _unit_values(centres), starts))
+
+    # The centre is the member with the lowest hash, so that the buckets of one group agree on it.
+    members = _members(hashed.withColumn("codes", F.slice("codes", 1, _CLIQUE_TABLES)))
+    crowds = members.groupBy(*_BUCKET).agg(F.expr("min(struct(hash(id), id)) AS centre"), F.expr("count(*) AS size"))
+    offered = lookup(members, crowds.where(f"size > {_CROWD}"), _BUCKET, "inner")
+    chosen = offered.groupBy("id").agg(F.expr("min(centre).id AS clique")).join(hashed, "id")
+    paired = lookup(chosen, hashed.selectExpr("id AS clique", "vector AS centre"), ["clique"], "inner")
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-12
+    measured = with_fields(paired, F.struct(F.arrow_udf(cosines, "double")("vector", "centre").alias("cosine")))
+    return measured.where(F.col("cosine") >= half_angle).drop("vector", "centre", "cosine")
+
+
+def _tile_links(hashed: DataFrame, cliques: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """Rows (id, links, leader) for the links beyond cliques, from every tile. Only shared buckets get the vectors."""
+    tight = _members(cliques, "clique")
+    tight = lookup(tight, largest_classes(tight, _BUCKET, "clique"), _BUCKET)
+    loose = _members(hashed.drop("vector").join(cliques, "id", "left_anti")).withColumn("settled", F.lit(False))
+    members = loose.union(tight.selectExpr(*_BUCKET, "id", "clique = largest"))
+
+    payload = hashed.drop("label", "dimension").join(cliques.select("id", "clique"), "id", "left")
+    rows = tiled(members.withColumn("weight", F.lit(1)), _BUCKET, block_size).join(payload, "id")
+    rows = rows.withColumn("codes", F.expr("slice(codes, 1, int(bucket >> 32))"))
     return map_tiles(rows, _BUCKET, partial(_compare, threshold), "id bigint, links bigint, leader bigint")
 
 
 def _compare(threshold: float, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Iterator[tuple]:
     """A pair counts in the first table in which it collides, so ``codes`` holds the buckets of the earlier ones."""
     ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
+    cliques, loose = batch["clique"].fill_null(0).to_numpy(), batch["clique"].is_null().to_numpy(zero_copy_only=False)
     units = partial(_matrix, _unit_values(batch["vector"]), offsets_of(batch["vector"].value_lengths()))
     codes = partial(_matrix, batch["codes"].flatten().to_numpy(), offsets_of(batch["codes"].value_lengths()))
     for left, right in tiles:
         linked = units(left) @ units(right).T >= threshold
         if left == right:
             np.fill_diagonal(linked, False)
+        linked &= (cliques[left, None] != cliques[right]) | loose[left, None] | loose[right]
         for left_codes, right_codes in zip(codes(left).T, codes(right).T):
             if not linked.any():
                 break

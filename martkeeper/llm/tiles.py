@@ -47,6 +47,12 @@ def tiled(members: DataFrame, keys: Sequence[str], block_weight: int) -> DataFra
     )
 
 
+def largest_classes(members: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per bucket, the number of ``classes`` in ``column``, and the ``largest``, whose members are best ``settled``."""
+    sizes = members.groupBy(*keys, column).count().groupBy(*keys)
+    return sizes.agg(F.expr(f"max(struct(count, {column})).{column} AS largest"), F.expr("count(*) AS classes"))
+
+
 def map_tiles(
     rows: DataFrame,
     keys: Sequence[str],

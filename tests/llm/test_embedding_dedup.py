@@ -5,8 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martkeeper.llm import duckdb_sql, queries
+from martkeeper.llm import duckdb_sql, embedding_dedup, queries
 from martkeeper.llm.embedding_dedup import PStableHash, embedding_duplicates
+from martkeeper.llm.tiles import map_tiles
 from tests.llm.support import lowest_reachable, with_clashing_columns
 from tests.support import assert_matches_sql, assert_rows, settings, table
 
@@ -25,7 +26,7 @@ def test_links_and_components_equal_all_pairs_with_a_hot_cluster(spark, many_par
     vectors = list(random.standard_normal((100, 32)))
     vectors += [turned(vectors[0], random.uniform(0.95, 1), random) for _ in range(120)]
     vectors += [turned(vectors[n], cosine, random) for n, cosine in enumerate([0.9299999, 0.9300001] * 10, 1)]
-    vectors += [vectors[100]] * 30
+    vectors += [turned(vectors[n], 0.999, random) for n in (0, 101) for _ in range(40)] + [vectors[100]] * 30
     for _ in range(12):
         vectors.append(turned(vectors[-1], 0.94, random))
     labels = [int(n % 7 == 6) for n in range(len(vectors))]
@@ -41,6 +42,21 @@ def test_links_and_components_equal_all_pairs_with_a_hot_cluster(spark, many_par
         assert_rows(embedding_duplicates(rows, recall=0.999999, block_size=32), expected)
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared = []
+
+    def counted(rows, *others):
+        compared.append(rows.count())
+        return map_tiles(rows, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", counted)
+    random = np.random.default_rng(3)
+    centre = random.standard_normal(16)
+    rows = table(spark, VECTORS, [(n, turned(centre, 0.9995, random), 0) for n in range(3_000)])
+    assert_rows(embedding_duplicates(rows, block_size=64), [(n, 2_999, 0, n == 0) for n in range(3_000)])
+    assert compared == [0]
+
+
 @pytest.mark.parametrize("count", [10, 100_000, 10**9])
 def test_pairs_at_the_threshold_collide_as_promised_at_every_size(count):
     random, hasher = np.random.default_rng(2), PStableHash.tuned(0.93, 0.995, count)
