@@ -2,8 +2,9 @@
 
 Equal bags of shingles are first reduced to one. The members of each band bucket are then checked against the
 bucket's lowest member, which settles a large group of near copies in linear work. Where a bucket still holds several
-classes after that, all remaining pairs are examined in tiles, so no candidate is lost to a bucket's size. Texts are
-shuffled only for documents whose whole signatures come close to a partner's.
+classes after that, all remaining pairs are examined in tiles, so no candidate is lost to a bucket's size; but a crowd
+that only a shared passage brought together is first regrouped by its members' rarest shingles. Texts are shuffled
+only for documents whose whole signatures come close to a partner's.
 """
 
 import math
@@ -20,12 +21,13 @@ from martkeeper.llm.arrays import binary_array, mixed, text_bytes
 from martkeeper.llm.bag_minhash import Bags
 from martkeeper.llm.batches import with_text_results
 from martkeeper.llm.columns import whole_text
-from martkeeper.llm.tiles import Tile, leaders, map_tiles, tile_rows, tiled
+from martkeeper.llm.tiles import Tile, largest_classes, leaders, map_tiles, tile_rows, tiled
 from martkeeper.operators.components import connected_components
-from martkeeper.operators.joins import KeySet, lookup, narrowed_to
-from martkeeper.sources.workspace import checkpoint, stored_table
+from martkeeper.operators.joins import KeySet, lookup, narrowed_to, without_keys
+from martkeeper.sources.workspace import checkpoint, scratch_table
 
 _SIGNED = "fingerprint binary, weight bigint, buckets array<bigint>, sketch binary"
+_SLOTS = "buckets array<bigint>"
 _SUSPECT = "bucket bigint, tile bigint, side tinyint, id bigint"
 # What a document weighs besides the bytes of its text, so that a block of short texts isn't too many of them.
 _DOCUMENT_BYTES = 4096
@@ -38,7 +40,8 @@ class Similarity:
     """When texts are near duplicates, and how they are searched for.
 
     With the defaults, a pair exactly at the threshold is missed less than once in 10,000 times, and one at 0.85
-    less than once in a million. A lower threshold needs more ``bands`` or fewer ``band_size``.
+    less than once in a million. A lower threshold needs more ``bands`` or a smaller ``band_size``. ``block_bytes`` and
+    ``crowd``, the number of unsettled members from which a bucket is regrouped, change the work but not the result.
     """
 
     threshold: float = 0.8
@@ -46,11 +49,22 @@ class Similarity:
     bands: int = 32
     band_size: int = 6
     block_bytes: int = 1 << 20
+    crowd: int = 4096
+
+    @property
+    def slots(self) -> int:
+        return self.bands * self.band_size
+
+    @property
+    def max_differing(self) -> int:
+        """In how many slots the signatures of a pair may differ for it to get the exact check."""
+        expected = (1 - self.threshold) * self.slots
+        return int(expected + _SCREEN_DEVIATIONS * math.sqrt(expected * self.threshold))
 
     def sign(self, texts: pa.Array) -> list:
         """Each text's fingerprint, weight, band buckets, and sketch: one byte of each slot of the signature."""
         bags = Bags.of(texts, self.shingle_words)
-        signatures = bags.signatures(self.bands * self.band_size)
+        signatures = bags.signatures(self.slots)
         buckets = np.arange(self.bands, dtype=np.uint64)
         for slots in np.split(signatures, self.band_size, axis=1):
             buckets = mixed(buckets + slots)
@@ -58,17 +72,20 @@ class Similarity:
             bags.fingerprints(),
             pc.add(pc.binary_length(texts), _DOCUMENT_BYTES),
             pa.FixedSizeListArray.from_arrays(buckets.view(np.int64).ravel(), self.bands),
-            binary_array(signatures.astype(np.uint8).ravel(), np.arange(len(texts) + 1) * signatures.shape[1]),
+            binary_array(signatures.astype(np.uint8).ravel(), np.arange(len(texts) + 1) * self.slots),
         ]
 
+    def slot_buckets(self, texts: pa.Array) -> list:
+        """Each text's buckets for bands of a single slot."""
+        buckets = Bags.of(texts, self.shingle_words).signatures(self.slots) + np.arange(self.slots, dtype=np.uint64)
+        return [pa.FixedSizeListArray.from_arrays(buckets.view(np.int64).ravel(), self.slots)]
+
     def screen(self, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Iterator[list]:
         """The members of each tile whose sketch is close to that of a member of another class."""
         sketches = text_bytes(batch["sketch"])[0].reshape(len(batch), -1)
-        expected = self.threshold * sketches.shape[1]
-        needed = expected - _SCREEN_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
         classes, suspect = batch["class_id"].to_numpy(), np.zeros(len(batch), bool)
         for left, right in tiles:
-            close = (sketches[left, None] == sketches[right]).sum(axis=2, dtype=np.uint16) >= needed
+            close = (sketches[left, None] != sketches[right]).sum(axis=2, dtype=np.uint16) <= self.max_differing
             close &= classes[left, None] != classes[right]
             suspect[left] |= close.any(axis=1)
             suspect[right] |= close.any(axis=0)
@@ -93,19 +110,14 @@ def near_duplicate_classes(
     threshold. Words are split at ASCII white space and keep their case; a text shorter than a shingle is one shingle.
     A row with a null key, or with a null or wordless text, links with nothing. Repeated rows share their result.
     """
-    texts = docs.select(F.col(key).cast("bigint").alias("id"), whole_text(text).alias("text"))
-    signed = stored_table(with_text_results(texts, "text", similarity.sign, _SIGNED).drop("text"), "signatures")
-    linkable = F.expr("id IS NOT NULL AND fingerprint IS NOT NULL")
-    prints = signed.where(linkable).select("id", "fingerprint")
-    firsts = prints.groupBy("fingerprint").agg(F.expr("min(id) AS node"), F.expr("count(*) AS copies"))
-    copies = checkpoint(lookup(prints, firsts.where("copies > 1"), ["fingerprint"], "inner").select("id", "node"))
-    distinct = KeySet.of(copies.where("id <> node"), ["id"], signed.schema).outside(signed.where(linkable))
-
-    classes = _classes(distinct, texts, similarity)
-    nodes = lookup(signed.select("id"), copies.groupBy("id").agg(F.expr("min(node) AS node")), ["id"])
-    found = lookup(nodes.withColumn("node", F.coalesce("node", "id")), classes, ["node"])
-    class_id = F.coalesce("leader", "node")
-    return found.select("id", class_id, class_id.eqNullSafe(F.col("id"))).toDF(key, "class_id", "kept")
+    texts = docs.select(F.col(key).cast("bigint"), text).toDF("id", "text")
+    with scratch_table(with_text_results(texts, "text", similarity.sign, _SIGNED).drop("text")) as signed:
+        linkable = signed.dropna(subset=["id", "fingerprint"])
+        copies = checkpoint(_copies(linkable.select("id", "fingerprint")))
+        classes = _classes(KeySet.of(copies, ["id"], signed.schema).outside(linkable), texts, similarity)
+        nodes = lookup(signed.select("id"), copies, ["id"]).withColumn("node", F.coalesce("node", "id"))
+        found = checkpoint(lookup(nodes, classes, ["node"]).selectExpr("id", "coalesce(leader, node) AS class_id"))
+    return found.withColumn("kept", F.expr("id <=> class_id")).withColumnRenamed("id", key)
 
 
 def drop_near_duplicates(
@@ -120,6 +132,13 @@ def drop_near_duplicates(
     return others.union(narrowed_to(docs, repeated, [key]).dropDuplicates([key, text]))
 
 
+def _copies(prints: DataFrame) -> DataFrame:
+    """Every ``id`` whose bag a lower one has too, with the lowest as the ``node`` that stands for it."""
+    firsts = prints.groupBy("fingerprint").agg(F.expr("min(id) AS node"), F.expr("count(*) AS copies"))
+    copies = lookup(prints, firsts.where("copies > 1"), ["fingerprint"], "inner").where("id <> node")
+    return copies.groupBy("id").agg(F.expr("min(node) AS node"))
+
+
 def _classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Every ``node`` that is connected to a lower one, with the lowest as ``leader``."""
 
@@ -127,7 +146,7 @@ def _classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         sketched = checkpoint(members.join(signed.select("id", "weight", "sketch"), "id"))
         places = tiled(sketched, ["bucket"], similarity.block_bytes)
         suspects = checkpoint(map_tiles(places, ["bucket"], similarity.screen, _SUSPECT))
-        with_texts = suspects.join(narrowed_to(texts, suspects, ["id"]), "id")
+        with_texts = suspects.join(narrowed_to(texts, suspects, ["id"]).withColumn("text", whole_text("text")), "id")
         return map_tiles(with_texts, ["bucket"], similarity.verify, "a bigint, b bigint")
 
     entries = signed.select("id", F.explode("buckets").alias("bucket"))
@@ -139,17 +158,30 @@ def _classes(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     others = members.where("size > 2 AND id <> lowest").selectExpr("bucket", "id", "id AS node")
     others = lookup(others, first, ["node"]).selectExpr("bucket", "id", "coalesce(leader, id) AS class_id")
-    return connected_components(links(_in_mixed_buckets(others)).union(first))
+    unsettled = _without_crowds(checkpoint(_in_mixed_buckets(others)), texts, similarity)
+    return connected_components(links(unsettled).union(first))
+
+
+def _without_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Move the members of crowded buckets to one bucket for each of their rarest slots.
+
+    Two signatures that differ in at most ``n`` slots agree in one that is among the ``n + 1`` rarest of both, so no
+    close pair is parted. The slots of a shared passage are the commonest, and so hold no crowd together any more.
+    """
+    crowded = members.where("NOT settled").groupBy("bucket").count().where(f"count >= {similarity.crowd:d}")
+    if crowded.isEmpty():
+        return members
+    movers = checkpoint(lookup(members, crowded, ["bucket"], "left_semi").select("id", "class_id").distinct())
+    signed = with_text_results(narrowed_to(texts, movers, ["id"]), "text", similarity.slot_buckets, _SLOTS)
+    slots = checkpoint(signed.select("id", F.explode("buckets").alias("bucket")).distinct())
+    rarest = f"slice(sort_array(collect_list(struct(count, bucket))), 1, {similarity.max_differing + 1}) AS rarest"
+    ranked = lookup(slots, slots.groupBy("bucket").count(), ["bucket"]).groupBy("id").agg(F.expr(rarest))
+    moved = ranked.join(movers, "id").selectExpr("inline(rarest)", "id", "class_id").where("count > 1").drop("count")
+    return without_keys(members, crowded, ["bucket"]).union(_in_mixed_buckets(checkpoint(moved)))
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets with several classes. Those of a bucket's largest class are settled among themselves."""
-    mixed_buckets = (
-        members.groupBy("bucket", "class_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("max(struct(count, class_id)).class_id AS largest"), F.expr("count(*) AS classes"))
-        .where("classes > 1")
-    )
+    mixed_buckets = largest_classes(members, ["bucket"], "class_id").where("classes > 1")
     judged = lookup(members, mixed_buckets, ["bucket"], "inner")
     return judged.selectExpr(*members.columns, "class_id = largest AS settled")
