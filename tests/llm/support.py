@@ -55,7 +55,7 @@ def documents(spark: SparkSession, texts: Sequence[str | None], languages: Seque
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("clash").alias(name) for name in [*_CLASHING, "a.b c"]))
+    return rows.select("*", *(F.lit("clash").alias(name) for name in [*_CLASHING, "a.b c"] if name not in rows.columns))
 
 
 def by_id(result: DataFrame, *columns: str) -> list:

@@ -1,10 +1,12 @@
 """The documents here, with their spoiled texts and their password, are made up for the tests."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from martkeeper.sources.workspace import stored_table
 from tests.llm.support import DOCUMENTS, edited, prose, with_clashing_columns
+from tests.llm.test_bpe import LIBRARY
 from tests.llm.test_packing import fills_of, plain_pieces
 from tests.support import assert_rows, table, write_parquet
 
@@ -46,6 +48,14 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark):
     assert fills_of(placed, 2048)
 
 
+def test_the_sequences_decode_to_the_documents_that_were_kept(spark, tmp_path):
+    rows = [(key, text, language, None, None) for key, (text, language) in enumerate([*CLEAN.values()] * 2)]
+    write_parquet(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    sequences = corpus_pipeline.training_sequences(spark, str(tmp_path)).collect()
+    decoded = "".join(LIBRARY.decode(np.frombuffer(sequence.ids, "<u4").tolist()) for sequence in sequences)
+    assert sorted(decoded.split(LIBRARY.decode([0]))[:-1]) == sorted(text for text, _ in CLEAN.values())
+
+
 @pytest.mark.parametrize("texts", [[], [None, "12", prose(1, 60)]], ids=["empty", "unlabelled"])
 def test_a_corpus_with_nothing_to_learn_from(spark, tmp_path, texts):
     rows = [dict(doc_id=n, text=text) for n, text in enumerate(texts)]

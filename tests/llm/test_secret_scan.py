@@ -73,6 +73,11 @@ def test_random_strings_of_every_class_are_found_and_harmless_ones_are_not(spark
     assert spans_of(documents(spark, harmless[6:7]), allow_list=()) == [[(0, 39, "entropy")]]
 
 
+def test_one_random_window_is_found_at_the_end_of_a_huge_candidate(spark):
+    texts = ["aB" * 100_000 + "q7Zr1LxV0pNwT5bKyH3d", "word-" * 100_000 + "1", "token" + " " * 500_000]
+    assert spans_of(documents(spark, texts)) == [[(0, 200_020, "entropy")], [], []]
+
+
 def test_redaction_masks_overlapping_spans_once(spark):
     cases = {
         None: None,
