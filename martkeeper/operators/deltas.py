@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkeeper.operators.joins import lookup
+from martkeeper.operators.joins import KeySet, lookup, without_few_keys
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,15 @@ class MergeRule:
     rank: str = "_layer"
     live: str = "true"
 
+    def applied(self, stored: DataFrame, deltas: DataFrame) -> DataFrame:
+        """The live rows after ``deltas``. While their keys can be broadcast, no other ``stored`` row is shuffled."""
+        if not self.aggregates and self.rank == "_layer":
+            untouched, competing = without_few_keys(stored, deltas, self.keys), deltas
+        else:
+            changed = KeySet.of(deltas, self.keys[:1], stored.schema)
+            untouched, competing = changed.outside(stored), changed.inside(stored).union(deltas)
+        return untouched.drop("_layer").union(self.fold(competing).where(self.live))
+
     def fold(self, layers: DataFrame) -> DataFrame:
         """Combine rows that have a ``_layer``. Folding some neighbouring layers beforehand changes nothing."""
         columns = layers.drop("_layer").columns

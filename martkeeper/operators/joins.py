@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, StructType
 from martkeeper.sources.workspace import checkpoint
 
 MAX_BROADCAST_KEYS = 4_000_000
+_BYTES_PER_ENTRY = 32
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -35,6 +36,15 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def without_few_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``without_keys`` for far more ``rows`` than ``others``: keys that measure small spare the rows their shuffle."""
+    others = others.select(*keys)
+    (size,) = others.select(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY)).first()
+    if (size or 0) > _BYTES_PER_ENTRY * MAX_BROADCAST_KEYS:
+        return without_keys(rows, others, keys)
+    return lookup(rows, F.broadcast(others), keys, "left_anti")
+
+
 @dataclass(frozen=True)
 class KeySet:
     """Some keys, by which a much larger table can be divided without shuffling it.

@@ -89,14 +89,10 @@ class CatalogSource:
     def elements(
         self, days: Sequence[date], dashboards: DataFrame | None = None, skip: DataFrame | None = None
     ) -> DataFrame:
-        """The elements of ``days`` with their lineage: those on ``dashboards``, if given, whose id isn't in ``skip``.
-
-        Dashboards with an ``export_date`` count for that export only.
-        """
+        """The elements of ``days`` with their lineage: those on ``dashboards``, if given, and not in ``skip``."""
         export = export_of(self.dashboards, *days)
         if dashboards is not None:
-            keys = ["id", *{"export_date"}.intersection(dashboards.columns)]
-            export = lookup(export, dashboards.withColumnRenamed("dashboard_id", "id").select(keys), keys, "left_semi")
+            export = lookup(export, dashboards.selectExpr("dashboard_id AS id"), ["id"], "left_semi")
         scanned = scan_elements(export)
         if skip is not None:
             scanned = without_keys(scanned, skip, ["element_id"])
@@ -130,11 +126,9 @@ class Catalog:
         """Run the stages that are still due for each export from ``first`` on; none if its roots don't resolve."""
         statuses = source.statuses(max(first, _date_of(self.dashboards) or first))
         days = publishable(statuses)
-        preparations = [lambda: source.dashboard_snapshots(days), lambda: source.query_marts]
-        snapshots, _ = run_side_by_side(self.spark, lambda prepare: prepare(), preparations)
-        # An export's live dashboards will be those of its snapshot, so one scan serves all exports.
-        elements = source.elements(days, snapshots)
-        elements = checkpoint(elements) if len(days) > 1 else elements
+        # One walk of the tree and one scan of the elements serve all exports.
+        preparations = [lambda: source.dashboard_snapshots(days), lambda: checkpoint(source.elements(days))]
+        snapshots, elements = run_side_by_side(self.spark, lambda prepare: prepare(), preparations)
         for day, status in statuses.items():
             if status == PUBLISHED:
                 if day not in (_date_of(self.staged_dashboards), _date_of(self.dashboards)):
@@ -189,6 +183,7 @@ class Catalog:
         return self.staged_elements.read() if _date_of(self.staged_elements) else None
 
     def _stage_scanned(self, elements: DataFrame, day: date) -> None:
+        elements = lookup(elements, self.live_dashboards().select("dashboard_id"), ["dashboard_id"], "left_semi")
         if (staged := self._already_staged()) is not None:
             elements = without_keys(elements, staged, ["element_id"])
         self.staged_elements.append(elements, _dated(day))
@@ -198,19 +193,15 @@ class Catalog:
         if day is None:
             return False
         merged = merge_snapshot(target.read(), staging.read().drop("export_date"), keys, day, known_unique=True)
-        steps = [lambda: target.replace(merged, _dated(day))]
-        if target.exists():
-            steps.append(lambda: self._purge_alerts(alert_column, merged, keys[-1]))
-        run_side_by_side(self.spark, lambda step: step(), steps)
+        alerts = self.alerts.read()
+        retired = merged.where("replaced_at IS NOT NULL").select(keys[-1]).toDF(alert_column)
+        doomed = lookup(alerts.select(alert_column).dropna(), retired, [alert_column], "left_semi")
+        steps = [lambda: target.replace(merged, _dated(day)), doomed.isEmpty]
+        _, all_alerts_stay = run_side_by_side(self.spark, lambda step: step(), steps)
+        if not all_alerts_stay:
+            self.alerts.replace(purge_retired(alerts, alert_column, target.read(), keys[-1]))
         return True
 
-    def _purge_alerts(self, column: str, dimension: DataFrame, key: str) -> None:
-        """Delete the alerts of the dimension's retired rows. If there are none, the alerts table isn't written."""
-        alerts, retired = self.alerts.read(), dimension.where("replaced_at IS NOT NULL").select(key, "replaced_at")
-        alerted = checkpoint(lookup(retired, alerts.select(F.col(column).alias(key)).distinct(), [key], "left_semi"))
-        if not alerted.isEmpty():
-            self.alerts.replace(purge_retired(alerts, column, alerted, key))
-
     def _log_refresh(self, day: date, status: str) -> None:
         state = "IF(replaced_at IS NULL, 'live', 'retired')"
         kinds = union_batches(

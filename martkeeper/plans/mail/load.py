@@ -1,6 +1,7 @@
 """The stored event table and the jobs that change it: incremental load, backfill and compaction."""
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,6 +13,7 @@ from martkeeper.operators.joins import narrowed_to, without_keys
 from martkeeper.operators.picks import last_per_key
 from martkeeper.plans.mail.marks import since_own_mark
 from martkeeper.plans.mail.pages import EVENT_COLUMNS, IS_EVENT, IS_REJECT, PLACE, checked_items
+from martkeeper.session import run_side_by_side
 from martkeeper.sources import schemas
 from martkeeper.sources.exports import write_delimited
 from martkeeper.sources.inputs import control_rows, maintained_table, spread
@@ -116,16 +118,18 @@ class EventStore:
         if not polls:
             return
         with scratch_table(checked_items(_bodies_of(landed, new, polls))) as items:
-            if not items.where(IS_REJECT).isEmpty():
-                self.quarantine_rejects(items)
-            accepted = self._accepted([poll.poll_id for poll in polls])
-            events, mark = items.where(IS_EVENT).where(F.col("poll_id").isin(accepted)), self._mark()
+            steps = [
+                lambda: self._accepted(items, [poll.poll_id for poll in polls]),
+                self._mark,
+                lambda: self.pages_read.merge(new.withColumn("load", F.lit(load)), MergeRule(["load"])),
+            ]
+            accepted, mark, _ = run_side_by_side(self.spark, lambda step: step(), steps)
+            events = items.where(IS_EVENT).where(_of_polls(accepted))
             if by_poll:
                 batch = last_per_key(since_own_mark(events, accepted, mark), ["id"], ["turn", *PLACE])
             else:
                 recent = events if mark is None else events.where(epoch_seconds("event_time") >= mark)
                 batch = last_per_key(recent.select(*STORED_COLUMNS), ["id"], PLACE)
-            self.pages_read.merge(new.withColumn("load", F.lit(load)), MergeRule(["load"]))
             self.staging.replace(batch, {"loads": load, "mark": mark})
 
     def quarantine_rejects(self, items: DataFrame) -> None:
@@ -165,11 +169,13 @@ class EventStore:
         polls = new.groupBy("poll_id").agg(F.expr("count(*) AS pages"), *map(F.expr, summary))
         polls = control_rows(polls if hold_back is None else polls.where(~hold_back), "polls in one load")
         polls.sort(key=lambda poll: poll.first_page)
-        return new.where(F.col("poll_id").isin([poll.poll_id for poll in polls])), polls
+        return new.where(_of_polls(poll.poll_id for poll in polls)), polls
 
-    def _accepted(self, polls: list[int]) -> list[int]:
-        rejected = self.rejected_polls().where(F.col("poll_id").isin(polls)).select("poll_id", "reasons")
-        reasons = dict(rejected.collect())
+    def _accepted(self, items: DataFrame, polls: list[int]) -> list[int]:
+        """Quarantine the faults among ``items``, report the ``polls`` that ever had one, and return the others."""
+        if not items.where(IS_REJECT).isEmpty():
+            self.quarantine_rejects(items)
+        reasons = dict(self.rejected_polls().where(_of_polls(polls)).select("poll_id", "reasons").collect())
         for poll_id in sorted(reasons):
             log.warning("poll %d is not loaded: %s; see %s", poll_id, reasons[poll_id], self.quarantine.path)
         return [poll_id for poll_id in polls if poll_id not in reasons]
@@ -181,6 +187,10 @@ class EventStore:
         return notes["mark"] if is_current else _latest_second(self.events.read())
 
 
+def _of_polls(poll_ids: Iterable[int]) -> str:
+    return f"poll_id IN ({', '.join(map(str, poll_ids)) or 'NULL'})"
+
+
 def _latest_second(events: DataFrame) -> int | None:
     return events.select(F.ceil(epoch_seconds(F.max("event_time"))).cast("bigint")).first()[0]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkeeper.operators.deltas import MergeRule
-from martkeeper.operators.joins import KeySet, narrowed_to
+from martkeeper.operators.joins import narrowed_to
 from martkeeper.operators.merge import union_batches
 from martkeeper.sources.files import Folder, OwnFolders
 
@@ -69,24 +69,19 @@ class Table:
         return self._latest().notes
 
     def read(self) -> DataFrame:
-        """The current version. Later changes don't affect the result, unless they empty or drop the table.
-
-        Only the rows whose key is in a delta are shuffled, as long as those keys can be broadcast.
-        """
+        """The current version. Later changes don't affect the result, unless they empty or drop the table."""
         version = self._latest()
         if not version.deltas:
             return self._scan(version, version.folders, self._schema_of(version))
-        stored, deltas = self._layers(version, [version.folders]), self._deltas(version, version.deltas)
-        changed = KeySet.of(deltas, version.rule["keys"][:1], stored.schema)
-        return self._resolved(version, changed.inside(stored).union(deltas), changed.outside(stored).drop("_layer"))
+        return MergeRule(**version.rule).applied(*self._stored_and_deltas(version)).to(self._schema_of(version))
 
     def read_keys(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``narrowed_to(read(), wanted, keys)`` for some of the merge keys, without combining any other rows."""
         version = self._latest()
         if not version.deltas:
             return narrowed_to(self.read(), wanted, keys)
-        layers = self._layers(version, [version.folders]).union(self._deltas(version, version.deltas))
-        return self._resolved(version, narrowed_to(layers, wanted, keys))
+        rule, layers = MergeRule(**version.rule), union_batches(*self._stored_and_deltas(version))
+        return rule.fold(narrowed_to(layers, wanted, keys)).where(rule.live).to(self._schema_of(version))
 
     def start_from(self, path: str) -> "Table":
         """Make the table at ``path`` the first version, in place and partitioned as it is. It is never changed."""
@@ -114,7 +109,10 @@ class Table:
         self._publish(replace(version, folders=[*version.folders, folder]), notes)
 
     def merge(self, batch: DataFrame, rule: MergeRule, notes: Mapping | None = None) -> None:
-        """Publish the table with ``batch`` combined into it by ``rule``, at the cost of writing the batch."""
+        """Publish the table with ``batch`` combined into it by ``rule``, at the cost of writing the batch.
+
+        All of a table's deltas share one rule, so changing the rule first repacks the table.
+        """
         version, folder = self._write(self._ready_for(asdict(rule)), batch)
         deltas, count = [*version.deltas, folder], version.merges + 1
         while count % _DELTAS_PER_FOLD == 0:
@@ -161,16 +159,14 @@ class Table:
         scans = (self.spark.read.schema(schema).parquet(*group) for group in groups)
         return union_batches(*scans).select(*schema.names)
 
-    def _layers(self, version: _Version, layers: Sequence[Sequence[str]], first: int = 0) -> DataFrame:
-        scans = (self._scan(version, folders, StructType.fromJson(version.schema)) for folders in layers)
-        return union_batches(*(scan.withColumn("_layer", F.lit(number)) for number, scan in enumerate(scans, first)))
+    def _layer(self, version: _Version, folders: Sequence[str], number: int) -> DataFrame:
+        return self._scan(version, folders, StructType.fromJson(version.schema)).withColumn("_layer", F.lit(number))
 
     def _deltas(self, version: _Version, folders: Sequence[str]) -> DataFrame:
-        return self._layers(version, [[folder] for folder in folders], first=1)
+        return union_batches(*(self._layer(version, [folder], number) for number, folder in enumerate(folders, 1)))
 
-    def _resolved(self, version: _Version, layers: DataFrame, *untouched: DataFrame) -> DataFrame:
-        rule = MergeRule(**version.rule)
-        return union_batches(rule.fold(layers).where(rule.live), *untouched).to(self._schema_of(version))
+    def _stored_and_deltas(self, version: _Version) -> tuple[DataFrame, DataFrame]:
+        return self._layer(version, version.folders, 0), self._deltas(version, version.deltas)
 
     def _ready_for(self, rule: dict | None) -> _Version:
         """The current version, once it has no deltas of another rule."""
@@ -201,11 +197,7 @@ class Table:
         return self._seen
 
     def _load(self, name: str) -> _Version:
-        fields = json.loads(self._versions.read_text(name))
-        if "files" in fields:
-            # Written by release 0.1, which listed single files.
-            return _Version(fields["number"], fields["schema"], folders=fields["files"], notes=fields["notes"])
-        return _Version(**fields)
+        return _Version(**json.loads(self._versions.read_text(name)))
 
 
 def is_published(spark: SparkSession, path: str) -> bool:

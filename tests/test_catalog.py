@@ -135,7 +135,7 @@ def test_refresh_ends_the_same_when_it_is_stopped_again_and_again(spark, exports
     root, source = str(tmp_path), CatalogSource.over_folder(spark, exports)
     Catalog(spark, root).alerts.start_from(f"{exports}/bi_alerts.parquet")
     # A stage makes up to three table changes, so these stops fall within stages as well as between them.
-    for step in (2, 2, 3, 4, 2, 2, 3, 4, 3, 4, 6):
+    for step in (2, 2, 3, 2, 2, 3, 2, 3, 2, 2, 3, 2):
         with stopped_at_publish(step):
             Catalog(spark, root).refresh(source)
     for _ in range(2):

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import groupby
 from statistics import mean
 
 import pytest
@@ -194,6 +195,19 @@ def test_polls_loaded_together_end_as_if_each_were_loaded_alone(land_and_ingest,
     assert found == sorted((id, one["event"]) for id, one in stored.items())
 
 
+def test_the_sample_polls_load_as_in_a_plain_loop(spark, sample):
+    rejected = {poll_id for _, _, poll_id, _ in sql_rows(duckdb_sql.MAIL_LOAD_REJECTS, sample)}
+    in_turn = f"""SELECT events.* EXCLUDE (page_no, pos), poll_id FROM ({duckdb_sql.MAIL_EVENT_NORMALIZE}) events
+                  JOIN (SELECT *, min(page_no) OVER (PARTITION BY poll_id) AS turn FROM mail_pages) USING (page_no)
+                  ORDER BY turn, page_no, pos"""
+    stored = sql_rows("SELECT *, NULL FROM mail_events", sample)
+    for poll_id, events in groupby(sql_rows(in_turn, sample), key=lambda event: event[-1]):
+        mark = max(event[5] for event in stored)
+        batch = {event[0]: event for event in events if event[5] >= mark and poll_id not in rejected}
+        stored = [*(event for event in stored if event[0] not in batch), *batch.values()]
+    assert_rows(queries.mail_event_ingest_by_poll(spark, sample), stored)
+
+
 def test_an_empty_table_takes_every_time(spark, landed, tmp_path):
     store = load.EventStore(spark, str(tmp_path / "store"))
     store.ingest(f"{landed}/mail_pages.parquet")

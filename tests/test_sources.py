@@ -65,7 +65,7 @@ def test_a_merge_neither_reads_nor_rewrites_the_stored_files(spark, location, tm
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     files = [
         Path(write_parquet(tmp_path / "plain" / f"part {n}.parquet", SCHEMA, [(id, "old") for id in (n, -n, None)]))
-        for id in (1, 2)
+        for n in (1, 2)
     ]
     published, contents = Table(spark, location, SCHEMA).start_from(str(tmp_path / "plain")), {}
     for file in files:
