@@ -15,7 +15,7 @@ from martkeeper.llm import byte_gru
 from martkeeper.llm.arrays import matching, offsets_of, owners_of, text_bytes, translated
 from martkeeper.llm.batches import with_text_results
 from martkeeper.llm.byte_gru import PAD, ByteGru
-from martkeeper.operators.picks import top_per_key
+from martkeeper.llm.sampling import with_place_in_group
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -59,19 +59,19 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a language and a text with a letter. Without any, the model knows no language.
 
-    The sample is one excerpt, from anywhere in the text, of at most ``per_language`` rows of each language and
+    The sample is one excerpt, from anywhere in the text, of about ``per_language`` rows of each language and at most
     ``max_examples`` in all. Hashes choose it, so the model doesn't depend on order or partitioning. More languages
     need more ``hidden`` units and ``steps``.
     """
-    rows = docs.select(F.xxhash64(key).alias("draw"), F.col(language).cast("string"), F.col(text).cast("string"))
+    rows = docs.select(F.xxhash64(key), F.col(language).cast("string"), F.col(text).cast("string"))
     excerpt = f"substr(text, 1 + pmod(draw, greatest(length(text) - {_EXCERPT_CHARS}, 0) + 1), {_EXCERPT_CHARS})"
-    excerpts = (
-        rows.toDF("draw", "language", "text")
-        .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .selectExpr("language", "draw", f"make_valid_utf8({excerpt}) AS excerpt")
+    sample = (
+        with_place_in_group(rows.toDF("draw", "language", "text"), ["language"], F.col("draw"), max_examples)
+        .where(F.when(F.col("place") < per_language, F.col("text").rlike(r"\p{L}")))
+        .selectExpr("place", "language", f"make_valid_utf8({excerpt}) AS excerpt")
+        .orderBy("place", "language", "excerpt")
+        .take(max_examples)
     )
-    chosen = top_per_key(excerpts, ["language"], ["draw", "excerpt"], per_language)
-    sample = chosen.orderBy("place", "language").limit(max_examples).collect()
     if not sample:
         return LanguageModel((), None)
     languages, labels = np.unique([row.language for row in sample], return_inverse=True)
