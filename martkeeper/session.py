@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A job repeats more plans per date, batch or pass than the default 100 generated classes cover.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The de-duplicating streams remember more keys than fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
