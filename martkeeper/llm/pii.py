@@ -20,7 +20,7 @@ from martkeeper.llm.label_model import LabelModel
 from martkeeper.llm.logistic import fit_logistic, logit, sigmoid
 from martkeeper.llm.pii_candidates import CERTAIN_KINDS, candidates_by_text
 from martkeeper.llm.pii_labelers import LABELERS, Mention
-from martkeeper.operators.picks import top_per_key
+from martkeeper.llm.sampling import with_place_in_group
 from martkeeper.sources.workspace import scratch_table
 
 _VOTED = "mentions array<struct<kind string, votes array<tinyint>, traits array<string>>>"
@@ -56,8 +56,8 @@ def train_pii_model(docs: DataFrame, text: str = "text", max_examples: int = 5_0
 
     with scratch_table(with_text_results(docs.select(text), text, vote, _VOTED).select(F.inline("mentions"))) as voted:
         labelers = LabelModel.fit(voted, F.col("votes"), len(LABELERS) + 1, balance=0.5)
-        varied = top_per_key(voted.distinct(), ["kind", "votes"], [F.xxhash64("traits")], _EXAMPLES_PER_PATTERN)
-        sample = varied.orderBy("place", "kind", "votes").limit(max_examples).collect()
+        varied = with_place_in_group(voted.distinct(), ["kind", "votes"], F.xxhash64("traits"), max_examples)
+        sample = varied.where(f"place < {_EXAMPLES_PER_PATTERN}").orderBy("place", *voted.columns).take(max_examples)
 
     votes = np.array([row.votes for row in sample]).reshape(-1, len(LABELERS) + 1)
     # Each example is also shown with its votes hidden. Otherwise the classifier would just repeat the label model.
