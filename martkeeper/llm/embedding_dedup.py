@@ -5,7 +5,8 @@ name a bucket, and there are as many tables of buckets as the wanted recall take
 "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004).
 
 Vectors within half the threshold's angle of one centre are all linked to each other. Such a *clique* is counted, not
-compared pair by pair, so a large group of near copies takes linear work.
+compared pair by pair, so a large group of near copies takes linear work. Other members of a bucket first meet as
+*sketches* of one byte per component, and only those that may have a link are sent again in full precision.
 """
 
 import math
@@ -15,19 +16,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkeeper.llm.arrays import mixed, offsets_of
+from martkeeper.llm.arrays import binary_array, mixed, offsets_of, text_bytes
 from martkeeper.llm.columns import with_fields
 from martkeeper.llm.tiles import Tile, largest_classes, leaders, map_tiles, tile_rows, tiled
 from martkeeper.operators.components import connected_components
-from martkeeper.operators.joins import lookup
+from martkeeper.operators.joins import lookup, narrowed_to
 from martkeeper.sources.workspace import checkpoint
 
 _BUCKET = ("bucket", "label", "dimension")
+_SUSPECT = "bucket bigint, tile bigint, side tinyint, id bigint"
+# Sixteen bytes by which a row finds the result of its vector.
+_FINGERPRINT = "array(xxhash64(0, label, vector), xxhash64(1, label, vector))"
 _USABLE = """
-    id IS NOT NULL AND label IS NOT NULL
+    key IS NOT NULL AND label IS NOT NULL
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity')) AND exists(vector, x -> x <> 0)
 """
 # How many unrelated vectors a vector should meet in one bucket.
@@ -54,13 +59,15 @@ def embedding_duplicates(
 
     A row links with nothing if its key, label or vector is null, or the vector is empty, zero, or holds a null or
     non-finite number. Copies of a vector, repeated rows included, are hashed and compared once but each counted.
+    Different vectors under one key are different rows, each with its own result.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    rows = vectors.select(F.col(key).cast("bigint"), label, vector).toDF("id", "label", "vector")
-    usable = F.expr(f"({_USABLE}) IS TRUE")
-    distinct = rows.where(usable).groupBy("label", "vector").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
-    distinct = checkpoint(distinct)
+    rows = vectors.select(F.col(key).cast("bigint"), label, vector).toDF("key", "label", "vector")
+    by_vector = rows.where(_USABLE).groupBy("label", "vector")
+    distinct = by_vector.agg(F.expr("min(key) AS key"), F.expr("count(*) AS copies"))
+    # The checkpoint fixes the ids. They only tell the vectors apart, which a repeated key wouldn't.
+    distinct = checkpoint(distinct.withColumn("id", F.monotonically_increasing_id()))
     (largest,) = distinct.groupBy("label").count().selectExpr("coalesce(max(count), 1)").first()
     hashed = checkpoint(_with_codes(distinct, PStableHash.tuned(threshold, recall, largest)))
     cliques = checkpoint(_cliques(hashed, threshold))
@@ -68,16 +75,10 @@ def embedding_duplicates(
 
     sizes = cliques.groupBy("clique").agg(F.expr("sum(copies) AS size"))
     found = found.union(lookup(cliques, sizes, ["clique"]).selectExpr("id", "size - copies", "clique"))
-    components = connected_components(found.selectExpr("id AS a", "leader AS b")).withColumnRenamed("node", "id")
-    results = (
-        distinct.join(found.groupBy("id").agg(F.expr("sum(links) AS links")), "id", "left")
-        .join(components, "id", "left")
-        .selectExpr("label", "vector", "copies - 1 + coalesce(links, 0) AS links", "coalesce(leader, id) AS leader")
-    )
+    prints = rows.selectExpr("key", f"IF({_USABLE}, {_FINGERPRINT}, NULL) AS fingerprint")
     return (
-        lookup(rows.where(usable), results, ["label", "vector"])
-        .unionByName(rows.where(~usable), allowMissingColumns=True)
-        .selectExpr("id", "coalesce(links, 0)", "coalesce(leader, id)", "coalesce(leader = id, true)")
+        lookup(prints, _results(distinct, found), ["fingerprint"])
+        .selectExpr("key", "coalesce(links, 0)", "coalesce(lowest, key)", "coalesce(lowest = key, true)")
         .toDF(key, "n_links", "component_id", "kept")
     )
 
@@ -126,8 +127,26 @@ def _with_codes(distinct: DataFrame, hasher: PStableHash) -> DataFrame:
         codes = pa.FixedSizeListArray.from_arrays(hasher.codes(vectors).ravel(), hasher.tables)
         return codes.cast(pa.list_(pa.int32()))
 
-    codes = F.arrow_udf(hash_batch, "array<int>")("vector")
-    return distinct.withColumns({"dimension": F.size("vector"), "codes": codes})
+    codes, sketch = F.arrow_udf(hash_batch, "array<int>")("vector"), F.arrow_udf(sketches, "binary")("vector")
+    return distinct.withColumns({"dimension": F.size("vector"), "codes": codes, "sketch": sketch})
+
+
+def sketches(vectors: pa.Array) -> pa.Array:
+    """Each vector scaled to a largest component of 127 and rounded to signed bytes."""
+    rounded = np.rint(127 * _scaled_values(vectors)).astype(np.int8)
+    return binary_array(rounded, offsets_of(vectors.value_lengths())).cast(pa.binary())
+
+
+def read_sketches(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The flat components of the sketches at length 1, their offsets, and the most that rounding has turned each.
+
+    Rounding moves a component by at most a half, and so the vector by at most half the root of its dimension.
+    """
+    data, offsets = text_bytes(encoded)
+    values, dimensions = data.view(np.int8).astype(np.float64), np.diff(offsets)
+    norms = np.sqrt(np.add.reduceat(values * values, offsets[:-1]))
+    turns = np.arcsin(np.minimum(np.sqrt(dimensions) / 2 / norms, 1))
+    return values / np.repeat(norms, dimensions), offsets, turns
 
 
 def _members(hashed: DataFrame, *columns: str) -> DataFrame:
@@ -145,40 +164,69 @@ def _cliques(hashed: DataFrame, threshold: float) -> DataFrame:
         return pa.array(np.add.reduceat(_unit_values(vectors) * _unit_values(centres), starts))
 
     # The centre is the member with the lowest hash, so that the buckets of one group agree on it.
-    members = _members(hashed.withColumn("codes", F.slice("codes", 1, _CLIQUE_TABLES)))
-    crowds = members.groupBy(*_BUCKET).agg(F.expr("min(struct(hash(id), id)) AS centre"), F.expr("count(*) AS size"))
+    members = _members(hashed.withColumn("codes", F.slice("codes", 1, _CLIQUE_TABLES)), "key")
+    crowds = members.groupBy(*_BUCKET).agg(F.expr("min(struct(hash(key), id)) AS centre"), F.expr("count(*) AS size"))
     offered = lookup(members, crowds.where(f"size > {_CROWD}"), _BUCKET, "inner")
-    chosen = offered.groupBy("id").agg(F.expr("min(centre).id AS clique")).join(hashed, "id")
-    paired = lookup(chosen, hashed.selectExpr("id AS clique", "vector AS centre"), ["clique"], "inner")
+    chosen = checkpoint(offered.groupBy("id").agg(F.expr("min(centre).id AS clique")))
+    crowded = narrowed_to(hashed.drop("key", "sketch"), chosen, ["id"])
+    paired = lookup(chosen.join(crowded, "id"), crowded.selectExpr("id AS clique", "vector AS centre"), ["clique"])
     half_angle = math.sqrt((1 + threshold) / 2) + 1e-12
     measured = with_fields(paired, F.struct(F.arrow_udf(cosines, "double")("vector", "centre").alias("cosine")))
     return measured.where(F.col("cosine") >= half_angle).drop("vector", "centre", "cosine")
 
 
 def _tile_links(hashed: DataFrame, cliques: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """Rows (id, links, leader) for the links beyond cliques, from every tile. Only shared buckets get the vectors."""
+    """Rows (id, links, leader) for the links beyond cliques, from every tile. Only suspects' vectors are shuffled."""
     tight = _members(cliques, "clique")
     tight = lookup(tight, largest_classes(tight, _BUCKET, "clique"), _BUCKET)
     loose = _members(hashed.drop("vector").join(cliques, "id", "left_anti")).withColumn("settled", F.lit(False))
     members = loose.union(tight.selectExpr(*_BUCKET, "id", "clique = largest"))
 
-    payload = hashed.drop("label", "dimension").join(cliques.select("id", "clique"), "id", "left")
-    rows = tiled(members.withColumn("weight", F.lit(1)), _BUCKET, block_size).join(payload, "id")
+    def with_clique(vectors: DataFrame) -> DataFrame:
+        return vectors.join(cliques.select("id", "clique"), "id", "left")
+
+    places = tiled(members.withColumn("weight", F.lit(1)), _BUCKET, block_size)
+    sketched = places.join(with_clique(hashed.select("id", "sketch")), "id")
+    suspects = checkpoint(map_tiles(sketched, _BUCKET, partial(_screen, threshold), _SUSPECT))
+    rows = suspects.join(with_clique(narrowed_to(hashed.drop("key", "sketch"), suspects, ["id"])), "id")
     rows = rows.withColumn("codes", F.expr("slice(codes, 1, int(bucket >> 32))"))
     return map_tiles(rows, _BUCKET, partial(_compare, threshold), "id bigint, links bigint, leader bigint")
 
 
+def _results(distinct: DataFrame, found: DataFrame) -> DataFrame:
+    """By ``fingerprint``, the number of ``links`` of each copy of a vector, and the ``lowest`` key of its component."""
+    components = connected_components(found.selectExpr("id AS a", "leader AS b")).withColumnRenamed("node", "id")
+    nodes = (
+        distinct.selectExpr("id", "key", "copies", f"{_FINGERPRINT} AS fingerprint")
+        .join(found.groupBy("id").agg(F.expr("sum(links) AS links")), "id", "left")
+        .join(components, "id", "left")
+        .selectExpr("fingerprint", "key", "copies - 1 + coalesce(links, 0) AS links", "coalesce(leader, id) AS leader")
+        .where("links > 0")
+    )
+    lowest = nodes.groupBy("leader").agg(F.expr("min(key) AS lowest"))
+    return lookup(nodes, lowest, ["leader"]).select("fingerprint", "links", "lowest")
+
+
+def _screen(threshold: float, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Iterator[list]:
+    """The members of each tile that may have a link there, however the rounding of the sketches fell."""
+    values, offsets, turns = read_sketches(batch["sketch"])
+    units, groups, suspect = partial(_matrix, values, offsets), _groups(batch), np.zeros(len(batch), bool)
+    for left, right in tiles:
+        widest = min(math.acos(threshold) + turns[left].max() + turns[right].max(), math.pi)
+        close = (units(left) @ units(right).T >= math.cos(widest)) & (groups[left, None] != groups[right])
+        if close.any():
+            suspect[left] |= close.any(axis=1)
+            suspect[right] |= close.any(axis=0)
+    yield [batch[name].to_numpy()[suspect] for name in ("bucket", "tile", "side", "id")]
+
+
 def _compare(threshold: float, batch: pa.RecordBatch, tiles: Iterable[Tile]) -> Iterator[tuple]:
     """A pair counts in the first table in which it collides, so ``codes`` holds the buckets of the earlier ones."""
-    ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
-    cliques, loose = batch["clique"].fill_null(0).to_numpy(), batch["clique"].is_null().to_numpy(zero_copy_only=False)
+    ids, copies, groups = batch["id"].to_numpy(), batch["copies"].to_numpy(), _groups(batch)
     units = partial(_matrix, _unit_values(batch["vector"]), offsets_of(batch["vector"].value_lengths()))
     codes = partial(_matrix, batch["codes"].flatten().to_numpy(), offsets_of(batch["codes"].value_lengths()))
     for left, right in tiles:
-        linked = units(left) @ units(right).T >= threshold
-        if left == right:
-            np.fill_diagonal(linked, False)
-        linked &= (cliques[left, None] != cliques[right]) | loose[left, None] | loose[right]
+        linked = (units(left) @ units(right).T >= threshold) & (groups[left, None] != groups[right])
         for left_codes, right_codes in zip(codes(left).T, codes(right).T):
             if not linked.any():
                 break
@@ -191,13 +239,22 @@ def _compare(threshold: float, batch: pa.RecordBatch, tiles: Iterable[Tile]) ->
             yield members[links > 0], links[links > 0], leaders(members, linked)[links > 0]
 
 
+def _groups(batch: pa.RecordBatch) -> np.ndarray:
+    """Numbers that are equal where there is no link to find: within a clique, and from a vector to itself."""
+    return pc.coalesce(batch["clique"], pc.bit_wise_not(batch["id"])).to_numpy()
+
+
 def _matrix(values: np.ndarray, offsets: np.ndarray, rows: slice) -> np.ndarray:
     return values[offsets[rows.start] : offsets[rows.stop]].reshape(rows.stop - rows.start, -1)
 
 
-def _unit_values(vectors: pa.ListArray) -> np.ndarray:
-    """The flat components of the vectors, scaled to length 1. The first scaling keeps the squares in range."""
+def _scaled_values(vectors: pa.ListArray) -> np.ndarray:
+    """The flat components of the vectors, scaled to a largest one of 1, which keeps their squares in range."""
     values, lengths = vectors.flatten().to_numpy().astype(np.float64), vectors.value_lengths().to_numpy()
-    starts = offsets_of(lengths)[:-1]
-    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
-    return values / np.repeat(np.sqrt(np.add.reduceat(values * values, starts)), lengths)
+    return values / np.repeat(np.maximum.reduceat(np.abs(values), offsets_of(lengths)[:-1]), lengths)
+
+
+def _unit_values(vectors: pa.ListArray) -> np.ndarray:
+    """The flat components of the vectors, scaled to length 1."""
+    values, lengths = _scaled_values(vectors), vectors.value_lengths().to_numpy()
+    return values / np.repeat(np.sqrt(np.add.reduceat(values * values, offsets_of(lengths)[:-1])), lengths)

@@ -54,7 +54,34 @@ def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spa
     centre = random.standard_normal(16)
     rows = table(spark, VECTORS, [(n, turned(centre, 0.9995, random), 0) for n in range(3_000)])
     assert_rows(embedding_duplicates(rows, block_size=64), [(n, 2_999, 0, n == 0) for n in range(3_000)])
-    assert compared == [0]
+    assert compared == [0, 0]
+
+
+def test_only_vectors_near_a_link_are_shuffled_in_full(spark, monkeypatch):
+    sent_in_full = set()
+
+    def noted(rows, *others):
+        if "vector" in rows.columns:
+            sent_in_full.update(tuple(vector) for (vector,) in rows.select("vector").collect())
+        return map_tiles(rows, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", noted)
+    random = np.random.default_rng(4)
+    vectors = list(random.standard_normal((1_000, 64)))
+    vectors.append(turned(vectors[0], 0.97, random))
+    found = embedding_duplicates(table(spark, VECTORS, [(n, vector, 0) for n, vector in enumerate(vectors)]))
+    assert_rows(found.where("n_links > 0"), [(0, 1, 0, True), (1_000, 1, 0, False)])
+    assert sent_in_full == {tuple(vectors[0]), tuple(vectors[-1])}
+
+
+@pytest.mark.parametrize("dimension", [1, 2, 64, 4_096, 100_000])
+def test_a_sketch_is_never_turned_further_than_it_reports(dimension):
+    random = np.random.default_rng(5)
+    all_rounded_away = np.r_[127, np.full(dimension - 1, 0.499)]
+    vectors = np.vstack([all_rounded_away, random.normal(size=(9, dimension)), random.standard_cauchy((9, dimension))])
+    values, _, turns = embedding_dedup.read_sketches(embedding_dedup.sketches(pa.array(list(vectors))))
+    cosines = (values.reshape(vectors.shape) * vectors).sum(axis=1) / np.linalg.norm(vectors, axis=1)
+    assert (cosines >= np.cos(turns)).all()
 
 
 @pytest.mark.parametrize("count", [10, 100_000, 10**9])
@@ -78,5 +105,13 @@ def test_unusable_vectors_link_with_nothing_and_copies_with_each_other(spark):
     assert embedding_duplicates(vectors.limit(0)).isEmpty()
 
 
+def test_different_vectors_under_one_key_get_their_own_results(spark):
+    rows = [(5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (5, [1.0, 0.0, 0.0], 1), (5, [1.0, 0.01], 2)]
+    rows += [(1, [1.0, 0.1], 1), (9, [0.1, 1.0], 1), (8, [-0.0, 1.0], 1)]
+    expected = [(5, 1, 1, False), (5, 2, 5, True), (5, 0, 5, True), (5, 0, 5, True)]
+    expected += [(1, 1, 1, True), (9, 2, 5, False), (8, 2, 5, False)]
+    assert_rows(embedding_duplicates(table(spark, VECTORS, rows)), expected)
+
+
 def test_query_on_the_sample(spark, sample):
     assert_matches_sql(queries.embedding_components(spark, sample), duckdb_sql.EMBEDDING_COMPONENTS, sample)
