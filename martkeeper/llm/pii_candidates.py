@@ -20,7 +20,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _DIGIT_RUN = re.compile(r"[0-9]++(?:[ -][0-9]++)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]+"
+_CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
 _NAME_RUN = re.compile(rf"\b(?:(?:Mrs?|Ms|Dr|Prof|Sra?)\. |{_CAPITALISED} )+{_CAPITALISED}(?:-{_CAPITALISED})?\b")
 _MAX_NAME_WORDS = 3
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
