@@ -2,7 +2,8 @@
 
 A task splits a few megabytes of text into words at once and encodes each distinct word once. The symbols of all
 new words lie in one flat array. Every round merges the lowest-ranked pair of every word, and looks up the pairs
-that this creates by binary search over the sorted pair keys.
+that this creates by binary search over the sorted pair keys. No merge crosses two bytes that are neighbours in no
+token, so the parts of a word between such places advance side by side, and a very long word needs few rounds.
 """
 
 import json
@@ -81,6 +82,7 @@ class Tokenizer:
         spellings |= {number: content for content, number in self._added.items()}
         # One more, empty entry stands for every unknown id.
         self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)], pa.large_binary())
+        self._neighbours = _neighbouring_bytes(self._spellings)
         self._kinds = character_kinds()
         self._word_ids = Memo(self._encode_words)
 
@@ -109,7 +111,9 @@ class Tokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, offsets = text_bytes(words)
-        tokens = self._merge_rounds(self._byte_ids[data], owners_of(offsets).astype(np.int32))
+        parts = owners_of(offsets).astype(np.int32)
+        parts[1:] += np.cumsum(~self._neighbours[data[:-1], data[1:]], dtype=np.int32)
+        tokens = self._merge_rounds(self._byte_ids[data], parts)
         for content, number in self._added.items():
             if (word := pc.index(words, content).as_py()) >= 0:
                 tokens[offsets[word] : offsets[word + 1]] = -1
@@ -154,6 +158,15 @@ def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
     return lefts[(lefts - run_starts) & 1 == 0]
 
 
+def _neighbouring_bytes(spellings: pa.Array) -> np.ndarray:
+    """For every two bytes, whether the second follows the first in some token."""
+    data, offsets = text_bytes(spellings)
+    within = np.diff(owners_of(offsets)) == 0
+    neighbours = np.zeros((256, 256), bool)
+    neighbours[data[:-1][within], data[1:][within]] = True
+    return neighbours
+
+
 def _byte_letters() -> list[str]:
     """How vocabularies spell each byte: a visible Latin-1 character as itself, the others from U+0100 on."""
     spare = map(chr, range(256, 512))

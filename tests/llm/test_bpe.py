@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import string
 import sys
 from pathlib import Path
 
@@ -42,6 +44,15 @@ def test_characters_of_every_plane_split_as_in_the_library(tokenizer):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(texts)
 
 
+def test_a_very_long_word_takes_few_rounds(tokenizer, monkeypatch):
+    rounds, pick = [], bpe._without_overlaps
+    monkeypatch.setattr(bpe, "_without_overlaps", lambda lefts: rounds.append(len(lefts)) or pick(lefts))
+    alphabets = string.ascii_lowercase, string.ascii_letters, "ACGT", "今天气很好的一是"
+    texts = ["".join(random.Random(1).choices(alphabet, k=100_000)) for alphabet in alphabets]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(texts)
+    assert len(rounds) < 200
+
+
 def test_a_full_memory_of_words_starts_afresh(tokenizer, monkeypatch):
     monkeypatch.setattr(arrays, "_MEMO_BYTES", 5_000)
     for texts in ([prose(seed, 200, "de")] for seed in range(8)):
