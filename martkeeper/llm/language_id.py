@@ -1,7 +1,8 @@
 """Identifies the language of texts with a bidirectional recurrent network over their bytes.
 
 The network reads a whole text as consecutive windows and gives every byte a probability for each language. A text's
-probabilities are the means over its bytes, so for a mixed text they are about the languages' shares.
+probabilities are the means over its bytes, so for a mixed text they are about the languages' shares. The network can
+only choose among the languages that it knows, so characters of a script that none of them uses count for none.
 """
 
 from dataclasses import dataclass
@@ -23,21 +24,36 @@ _EXCERPT_CHARS = 256
 # So many windows advance together that the states of one step stay in the processor's cache.
 _WINDOWS_PER_STEP = 256
 _LOWER_CASE = bytes(range(256)).lower()
+# In UTF-8, the first byte of a character beyond ASCII tells its script fairly well, and the others tell nothing.
+_BEGINS_WIDE = np.isin(np.arange(256), range(0xC2, 0xF5))
+_BEGINS_CHARACTER = _BEGINS_WIDE | (np.arange(256) < 0x80)
+# A script with less than this share of a language's bytes is only quoted there.
+_MIN_SCRIPT_SHARE = 0.001
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``foreign`` marks the bytes that begin characters of scripts which none of the ``languages`` uses."""
+
     languages: tuple[str, ...]
-    network: ByteGru | None
+    network: ByteGru | None = None
+    foreign: np.ndarray | None = None
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text, the mean probability of each language over all of its bytes."""
         windows, owners = _windows(texts)
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals, read = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for start in range(0, len(windows), _WINDOWS_PER_STEP):
             step = slice(start, start + _WINDOWS_PER_STEP)
-            np.add.at(totals, owners[step], self.network.probabilities(windows[step]).sum(axis=0, dtype=float).T)
-        return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
+            sums = self.network.probabilities(windows[step]).sum(axis=0, dtype=float)
+            np.add.at(totals, owners[step], (sums * self._familiar(windows[step])).T)
+            np.add.at(read, owners[step], sums.sum(axis=0))
+        return totals / np.maximum(read, 1e-9)[:, None]
+
+    def _familiar(self, windows: np.ndarray) -> np.ndarray:
+        """The share of each window's characters that aren't foreign."""
+        characters = _BEGINS_CHARACTER[windows].sum(axis=1)
+        return (characters - self.foreign[windows].sum(axis=1)) / np.maximum(characters, 1)
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         if not self.languages:
@@ -73,21 +89,29 @@ def train_language_model(
         .take(max_examples)
     )
     if not sample:
-        return LanguageModel((), None)
+        return LanguageModel(())
     languages, labels = np.unique([row.language for row in sample], return_inverse=True)
     windows, owners = _windows(pa.array([row.excerpt for row in sample]))
-    return LanguageModel(tuple(languages.tolist()), byte_gru.train(windows, labels[owners], hidden, steps))
+    network = byte_gru.train(windows, labels[owners], hidden, steps)
+    return LanguageModel(tuple(languages.tolist()), network, _foreign_bytes(windows, labels[owners]))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add the likeliest language of each whole text, of any length, as ``lang_pred``, and its probability as ``score``.
 
     Only the text is read. A tie goes to the first language in alphabetical order. The result is ``und`` with score 0
-    if the text is null or has no letter, or if the model knows no language.
+    if the text is null or has no letter, or if the model knows no language. A text in a script that no known language
+    uses gets one of them all the same, but a score near 0.
     """
     return with_text_results(docs, text, model.predict, "lang_pred string, score double")
 
 
+def _foreign_bytes(windows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    counts = np.zeros((labels.max() + 1, 256))
+    np.add.at(counts, (labels[:, None], windows), windows != PAD)
+    return _BEGINS_WIDE & (counts < _MIN_SCRIPT_SHARE * counts.sum(axis=1, keepdims=True)).all(axis=0)
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, with A to Z in lower case, as padded windows; and the text that each belongs to."""
     data, offsets = text_bytes(texts)

@@ -16,6 +16,7 @@ CLEAN = {key: (prose(key, 120, language), language) for key, language in enumera
 def test_each_stage_removes_or_changes_just_its_own_cases(spark):
     leaky = f"{prose(40, 80)} password=madeup123 {prose(41, 20)}"
     planted = {
+        29: ("Сегодня хорошая погода. " * 30, None),
         30: (None, "en"),
         31: ("", None),
         32: ("12 34 " * 50, "de"),
@@ -36,7 +37,9 @@ def test_each_stage_removes_or_changes_just_its_own_cases(spark):
         before, docs = docs, stored_table(stage(spark, docs, ""), name)
         assert docs.dtypes == before.dtypes
         removed[name] = sorted(key for (key,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
-    assert removed == dict(language_id=[30, 31, 32], quality_rules=[33, 34, 35], near_dedup=[2, 36, 37], secret_scan=[])
+    assert removed == dict(
+        language_id=[29, 30, 31, 32], quality_rules=[33, 34, 35], near_dedup=[2, 36, 37], secret_scan=[]
+    )
 
     masked = leaky.replace("password=madeup123", "[REDACTED]")
     texts = {key: text for key, (text, _) in CLEAN.items()} | {38: masked, 39: planted[39][0]}

@@ -52,6 +52,21 @@ def test_a_text_is_judged_by_all_of_its_bytes(model):
     assert model.shares(pa.array([mixed]))[0] == pytest.approx([0.25, 0, 0.75], abs=0.06)
 
 
+def test_a_script_that_no_known_language_uses_counts_for_none(model):
+    foreign = ["Сегодня хорошая погода. " * 30, "今天天气很好。" * 50, "Σήμερα έχει ωραίο καιρό. " * 30]
+    quoting = f"{prose(3, 200, 'de')} погода 天气 😀"
+    languages, scores = model.predict(pa.array([*foreign, quoting]))
+    assert scores[:-1].max() < 0.25
+    assert languages[-1] == "de" and scores[-1] > 0.85
+
+
+def test_a_script_is_known_once_a_language_uses_it(spark, labelled):
+    with_russian = labelled.unionByName(documents(spark, ["Сегодня хорошая погода. " * 30], ["ru"]), True)
+    model = language_id.train_language_model(with_russian, per_language=20, steps=80)
+    (language,), (score,) = model.predict(pa.array(["Погода сегодня хорошая. " * 5]))
+    assert language == "ru" and score > 0.85
+
+
 def test_odd_and_repeated_rows_with_clashing_columns(spark, model):
     texts = [*ODD_TEXTS, *(prose(900, 12, language) for language in LANGUAGES), prose(901, 200_000, "de").upper()]
     docs = with_clashing_columns(documents(spark, texts))
