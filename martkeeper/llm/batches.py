@@ -12,10 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martkeeper.llm.columns import whole_text, with_fields
-from martkeeper.session import SETTINGS
+from martkeeper.session import limit_arrow_batches
 
 SLICE_BYTES = 1 << 20
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row counts for besides its text, so that very many short texts also fill a slice.
 _ROW_BYTES = 512
 
@@ -35,8 +34,7 @@ def with_text_results(
     It is called with about ``size`` bytes at a time. A task also holds several copies of each Arrow batch outside the
     heap, so a session that has no limit of its own on their size is given the recommended one.
     """
-    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
-        docs.sparkSession.conf.set(_BATCH_LIMIT, SETTINGS[_BATCH_LIMIT])
+    limit_arrow_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martkeeper.functions.select_names import select_names
 from martkeeper.operators.joins import lookup, without_keys
 from martkeeper.operators.merge import union_batches
+from martkeeper.session import limit_arrow_batches
 from martkeeper.sources.workspace import checkpoint, end_pass
 
 MART_SCHEMA = "MART"
@@ -35,6 +36,7 @@ def query_columns(queries: DataFrame, marts: DataFrame, columns: DataFrame | Non
     a join or filter. An 'untraced' query has one row without columns per mart. With ``known_columns``, a bare name in a
     join belongs to the one table that has it.
     """
+    limit_arrow_batches(queries.sparkSession)
     read = checkpoint(queries.select("query_id", select_names("sql_text").alias("read")).select("query_id", "read.*"))
     spellings = f"explode(array(mart_name, '{MART_SCHEMA}.' || mart_name)) AS source"
     marts = marts.selectExpr("mart_name", spellings)

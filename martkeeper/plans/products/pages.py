@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martkeeper.functions.shop_html import listing_fields, product_fields
 from martkeeper.functions.text import in_domain, parse_price, url_host
 from martkeeper.operators.joins import narrowed_to
+from martkeeper.session import limit_arrow_batches
 from martkeeper.sources import schemas
 from martkeeper.sources.inputs import spread
 from martkeeper.sources.published import read_location
@@ -45,6 +46,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 def parse_listings(pages: DataFrame, origin: str) -> DataFrame:
     """Each listing's ``product_urls`` and page numbers, and the ``next_page`` if it isn't the last."""
+    limit_arrow_batches(pages.sparkSession)
     return (
         pages.withColumn("listing", listing_fields("html"))
         .select(
@@ -71,6 +73,7 @@ def next_url(first_page: Column | None = None) -> Column:
 
 def parse_products(pages: DataFrame) -> DataFrame:
     """Each product page as a record. ``price_raw`` keeps a price that isn't a number."""
+    limit_arrow_batches(pages.sparkSession)
     return pages.withColumn("product", product_fields("html")).select(
         "seq",
         "crawl_date",

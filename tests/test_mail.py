@@ -7,10 +7,12 @@ from datetime import date, datetime, timedelta
 from itertools import groupby
 from statistics import mean
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from martkeeper.plans.mail import delivery, duckdb_sql, forecasts, load, pages, queries
+from martkeeper.session import ARROW_BATCH_LIMIT
 from martkeeper.sources import schemas
 from martkeeper.sources.inputs import read_table
 from tests.support import (
@@ -92,6 +94,27 @@ def test_impossible_values_do_not_stop_a_load(spark):
     assert_rows(checked.select("id", "reason"), [("half ?", None), ("far", "bad_timestamp"), ("flag", "bad_timestamp")])
 
 
+@pytest.mark.parametrize("read", [pages.checked_items, pages.raw_items, pages.flattened_items, pages.path_counts])
+def test_reading_pages_limits_what_python_is_sent_at_once(spark, read):
+    session = spark.newSession()
+    session.conf.unset(ARROW_BATCH_LIMIT)
+    read(table(session, schemas.MAIL_PAGES, []))
+
+    @F.arrow_udf("bigint")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.repeat(bodies.nbytes, len(bodies))
+
+    bodies = session.range(200, numPartitions=1).selectExpr("rpad(string(id), 100000) AS body")
+    assert bodies.select(F.max(batch_bytes("body"))).first()[0] < 9 << 20
+
+
+def test_reading_pages_keeps_a_sessions_own_batch_limit(spark):
+    session = spark.newSession()
+    session.conf.set(ARROW_BATCH_LIMIT, "1m")
+    pages.checked_items(table(session, schemas.MAIL_PAGES, []))
+    assert session.conf.get(ARROW_BATCH_LIMIT) == "1m"
+
+
 @pytest.mark.parametrize(
     "name",
     [
