@@ -6,12 +6,14 @@ import time
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martkeeper.functions import json_items, shop_html, text, times
+from martkeeper.functions.python_udf import parse_with
 from martkeeper.functions.shop_html import listing_fields, product_fields
 from tests.support import plain, table
 
@@ -74,6 +76,17 @@ def test_an_instant_with_a_zone_becomes_utc(spark):
     assert spark.range(1).select(times.instant(moment)).first()[0] == datetime(2023, 12, 31, 23)
 
 
+def test_parsed_results_leave_the_worker_before_their_batch_ends(spark):
+    def bulky(_: str) -> tuple:
+        return pa.total_allocated_bytes(), "x" * 10_000
+
+    texts = spark.range(3_000, numPartitions=1).selectExpr("string(id) AS value")
+    held = texts.select(parse_with(bulky, "value", "struct<held bigint, filler string>")["held"].alias("held"))
+    rows, growth = held.selectExpr("count(held)", "max(held) - min(held)").first()
+    assert rows == 3_000
+    assert growth < 4 << 20
+
+
 # The damaged bodies are made up for the test.
 @pytest.mark.parametrize(
     "body", ['{"items": [{"a": 1}', '{"items": {}}', "[]", '{"items": []} x', '{"items": [NaN]}', "", "[" * 100_000]
