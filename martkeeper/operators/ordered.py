@@ -1,4 +1,4 @@
-"""Running sums, previous values and exact medians over groups of any size.
+"""Running sums and maxima, previous values and exact medians over groups of any size.
 
 A window partitioned by a key sorts the key's whole group in one task. Here the rows are range-partitioned by key
 and order instead, which cuts a large group into slices of even size. Windows run within the slices, and a group
@@ -73,6 +73,19 @@ class SortedGroups:
         own = {name: F.lag(value).over(self._within_slice())}
         return self._completed(own, carried, {name: F.coalesce(name, "_carry")})
 
+    def with_earlier_max(self, name: str, value: Column) -> "SortedGroups":
+        """Add the greatest ``value`` among the rows before each row; null if none of them has one."""
+        earlier = Window.unboundedPreceding, -1
+        earlier_slices = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(*earlier)
+        carried = (
+            self.sliced.groupBy("_slice", *self.keys)
+            .agg(F.max(value).alias("_own"))
+            .withColumn("_carry", F.max("_own").over(earlier_slices))
+            .where("_carry IS NOT NULL")
+        )
+        own = {name: F.max(value).over(self._within_slice().rowsBetween(*earlier))}
+        return self._completed(own, carried, {name: F.greatest(name, "_carry")})
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy("_slice", *self.keys).orderBy(*self.order)
 

@@ -1,35 +1,64 @@
 """The high-water mark as it advances from poll to poll, for a load that catches up on many polls at once."""
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkeeper.functions.times import epoch_seconds
+from martkeeper.operators.joins import lookup
+from martkeeper.operators.ordered import SortedGroups
 from martkeeper.plans.mail.pages import PLACE
-from martkeeper.sources.inputs import control_rows, control_table
+from martkeeper.sources.inputs import control_table
+from martkeeper.sources.workspace import checkpoint
 
+TURN = ["first_page", "poll_id"]
+_MAX_BROADCAST_MARKS = 250_000
 
-def since_own_mark(events: DataFrame, polls: Sequence[int], first_mark: int | None) -> DataFrame:
-    """The events at or after the mark of their own poll, with its ``turn`` among ``polls``. Marks are epoch seconds.
 
-    Each mark depends on the one before, but only through a few numbers per poll. Spark finds those for all polls at
-    once, and the chain of marks is then plain arithmetic.
+def since_own_mark(events: DataFrame, polls: DataFrame, first_mark: int | None) -> DataFrame:
+    """The events at or after the mark of their own poll, with its ``first_page``, by which ``polls`` take their turns.
+
+    Marks are epoch seconds. Each depends on the one before, but only through a few numbers per poll. Spark finds those
+    for all polls at once, and the marks are their running maximum.
     """
     events = events.withColumn("second", epoch_seconds("event_time").cast("bigint"))
-    steps = defaultdict(list)
-    for poll_id, superseded_up_to, second in control_rows(_mark_steps(events), "polls in one load"):
-        steps[poll_id].append((superseded_up_to, second))
-
-    marks, mark = [], -math.inf if first_mark is None else first_mark
-    for turn, poll_id in enumerate(polls):
-        marks.append({"poll_id": poll_id, "turn": turn, "mark": float(mark)})
-        mark = max([mark, *(second for up_to, second in steps[poll_id] if up_to is None or up_to < mark)])
-    # This is broadcast: it has one row per poll, whose number has been checked.
-    by_poll = F.broadcast(control_table(events.sparkSession, marks, "poll_id bigint, turn int, mark double"))
-    return events.join(by_poll, "poll_id").where("second >= mark").drop("second", "mark")
+    steps = _with_marks(_mark_steps(events).join(polls.select(*TURN), "poll_id"), first_mark)
+    if raised := _raised_by_repeats(steps):
+        raised = control_table(events.sparkSession, raised, "poll_id bigint, raised bigint")
+        settled = steps.where("sure").join(raised, "poll_id", "left")
+        steps = _with_marks(settled.withColumn("second", F.greatest("second", "raised")), first_mark)
+    marks = steps.where("sure").select(*TURN, "mark")
+    if marks.count() <= _MAX_BROADCAST_MARKS:
+        marks = F.broadcast(marks)
+    return lookup(events, marks, ["poll_id"], "inner").where("mark IS NULL OR second >= mark").drop("second", "mark")
+
+
+def _with_marks(steps: DataFrame, first_mark: int | None) -> DataFrame:
+    """Each step with its poll's ``mark``, as far as the ``sure`` steps raise it, which nothing can supersede."""
+    steps = checkpoint(steps.selectExpr(*TURN, "superseded_up_to IS NULL AS sure", "superseded_up_to", "second"))
+    # A poll's one sure step sorts after its others, so it counts only for later polls.
+    in_turn = SortedGroups.of(steps, [], [*TURN, "sure", "superseded_up_to"])
+    marked = in_turn.with_earlier_max("mark", F.expr("IF(sure, second, NULL)")).rows
+    return checkpoint(marked.withColumn("mark", F.greatest("mark", F.lit(first_mark).cast("bigint"))))
+
+
+def _raised_by_repeats(steps: DataFrame) -> list[dict]:
+    """The polls that raise the mark by an item whose later repeats all lie before their mark.
+
+    One such case can decide the next, so they are followed in turn. Only a poll that repeats its latest event with
+    an earlier time has a step to follow.
+    """
+    doubtful = steps.where("NOT sure AND second > mark").orderBy(*TURN).toLocalIterator()
+    raised, mark = [], -math.inf
+    for (poll_id, sure_mark), own in groupby(doubtful, lambda step: (step.poll_id, step.mark)):
+        mark = max(mark, sure_mark)
+        reached = max((step.second for step in own if step.superseded_up_to < mark), default=mark)
+        if reached > mark:
+            raised.append({"poll_id": poll_id, "raised": reached})
+            mark = reached
+    return raised
 
 
 def _mark_steps(events: DataFrame) -> DataFrame:

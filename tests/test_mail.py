@@ -11,10 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martkeeper.plans.mail import delivery, duckdb_sql, forecasts, load, pages, queries
+from martkeeper.plans.mail import delivery, duckdb_sql, forecasts, load, marks, pages, queries
 from martkeeper.session import ARROW_BATCH_LIMIT
 from martkeeper.sources import schemas
-from martkeeper.sources.inputs import read_table
+from martkeeper.sources.inputs import MAX_CONTROL_ROWS, read_table
 from tests.support import (
     area_under_roc,
     assert_matches_sql,
@@ -218,6 +218,40 @@ def test_polls_loaded_together_end_as_if_each_were_loaded_alone(land_and_ingest,
     assert found == sorted((id, one["event"]) for id, one in stored.items())
 
 
+def test_a_repeat_before_the_mark_can_decide_the_next_polls_repeat(land_and_ingest, many_partitions, monkeypatch):
+    monkeypatch.setattr(marks, "_MAX_BROADCAST_MARKS", 0)
+    stored = land_and_ingest(
+        page(1, 9, item("a", 900, "superseded"), item("a", 100, "kept")),
+        page(2, 8, item("b", 300, "kept"), item("b", 99, "too old")),
+        page(3, 7, item("c", 500, "kept"), item("c", 299, "too old")),
+        page(4, 6, item("d", 700, "superseded"), item("d", 500, "kept")),
+        page(5, 5, item("too old", 499), item("e", 500, "kept")),
+        by_poll=True,
+    )
+    assert stored == [(id, "kept") for id in "abcde"]
+
+
+@pytest.fixture
+def backlog(spark, tmp_path) -> str:
+    """More polls than the driver would fetch. Poll n has event n, at second n if n is even and 0 if not; 2 failed."""
+    event = "named_struct('id', string(id), 'event', 'opened', 'timestamp', IF(id % 2 = 0, id, 0))"
+    spark.range(MAX_CONTROL_ROWS + 10).selectExpr(
+        "id AS page_no",
+        "id AS poll_id",
+        "TIMESTAMP_NTZ '2024-03-01' AS fetched_at",
+        "IF(id = 2, 500, 200) AS status",
+        f"to_json(named_struct('items', array({event}))) AS body",
+    ).write.parquet(str(tmp_path / "backlog"))
+    return str(tmp_path / "backlog")
+
+
+def test_the_mark_advances_through_any_number_of_polls(spark, backlog, tmp_path, many_partitions):
+    store = load.EventStore(spark, str(tmp_path / "store"))
+    store.ingest(backlog, by_poll=True)
+    loaded = store.events.read().select("poll_id").toArrow()["poll_id"].to_pylist()
+    assert sorted(loaded) == [0, 1, 3, *range(4, MAX_CONTROL_ROWS + 10, 2)]
+
+
 def test_the_sample_polls_load_as_in_a_plain_loop(spark, sample):
     rejected = {poll_id for _, _, poll_id, _ in sql_rows(duckdb_sql.MAIL_LOAD_REJECTS, sample)}
     in_turn = f"""SELECT events.* EXCLUDE (page_no, pos), poll_id FROM ({duckdb_sql.MAIL_EVENT_NORMALIZE}) events
