@@ -252,6 +252,14 @@ def test_the_mark_advances_through_any_number_of_polls(spark, backlog, tmp_path,
     assert sorted(loaded) == [0, 1, 3, *range(4, MAX_CONTROL_ROWS + 10, 2)]
 
 
+def test_one_load_takes_any_number_of_polls(spark, backlog, tmp_path, caplog):
+    store = load.EventStore(spark, str(tmp_path / "store"))
+    store.ingest(backlog)
+    loaded = store.events.read().select("poll_id").toArrow()["poll_id"].to_pylist()
+    assert sorted(loaded) == [0, 1, *range(3, MAX_CONTROL_ROWS + 10)]
+    assert "poll 2 is not loaded: ['bad_status']" in caplog.text
+
+
 def test_the_sample_polls_load_as_in_a_plain_loop(spark, sample):
     rejected = {poll_id for _, _, poll_id, _ in sql_rows(duckdb_sql.MAIL_LOAD_REJECTS, sample)}
     in_turn = f"""SELECT events.* EXCLUDE (page_no, pos), poll_id FROM ({duckdb_sql.MAIL_EVENT_NORMALIZE}) events
