@@ -3,6 +3,7 @@
 import json
 import random
 import time
+import weakref
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -87,6 +88,24 @@ def test_parsed_results_leave_the_worker_before_their_batch_ends(spark):
     assert growth < 4 << 20
 
 
+def test_the_results_of_long_texts_do_not_pile_up_in_the_worker(spark):
+    class Copy(str):
+        """A text that can be referred to weakly."""
+
+    alive = weakref.WeakSet()
+
+    def copied(value: str) -> tuple:
+        alive.add(copy := Copy(value))
+        return sum(map(len, alive)) - len(copy), copy
+
+    length = "CASE WHEN id % 7 = 0 THEN NULL WHEN id = 50 THEN 0 WHEN id = 100 THEN 2000000 ELSE 150000 END"
+    texts = spark.range(200, numPartitions=1).selectExpr(f"rpad(string(id), {length}) AS value")
+    parsed = texts.withColumn("result", parse_with(copied, "value", "struct<others bigint, copy string>"))
+    whole, held = parsed.selectExpr("count_if(result.copy <=> value)", "max(result.others)").first()
+    assert whole == 200
+    assert held < 1 << 20
+
+
 # The damaged bodies are made up for the test.
 @pytest.mark.parametrize(
     "body", ['{"items": [{"a": 1}', '{"items": {}}', "[]", '{"items": []} x', '{"items": [NaN]}', "", "[" * 100_000]
