dashboard_column_breaks: shuffle only names that can matter

Symptom: tracing SQL to mart columns shuffled every column name of every query several times, though most names have one possible table and still exist.
Evidence: at ten times sf0.1, ranking possible owners wrote 61 MB, offering step outputs that no step reads 39 MB, and grouping all names before looking for the lost ones 32 MB.
Fix: names that can't change the outcome stay out of those shuffles: one with a single possible table is settled where it is, only inner steps offer outputs, and lost columns are picked before grouping. Texts that share an id are compared as before. The new broadcasts, of lost columns and repeated ids, are counted first and become joins when large. sql_column_lineage shares the first two savings.
Effect: at 1 GB of input CPU 704 -> 578 s, shuffle 1.15 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 225 -> 177 MB; at 6 GB of input CPU 2121 -> 1714 s, shuffle 7.13 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 53 -> 61 s, peak JVM execution memory of a task 675 -> 344 MB; with hot keys, at 1 GB of input CPU 605 -> 599 s, shuffle 1.15 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 225 -> 177 MB.

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkeeper.functions.select_names import select_names
-from martkeeper.operators.joins import lookup, without_keys
+from martkeeper.operators.joins import KeySet, lookup, narrowed_to, without_keys
 from martkeeper.operators.merge import union_batches
 from martkeeper.session import limit_arrow_batches
 from martkeeper.sources.workspace import checkpoint, end_pass
 
 MART_SCHEMA = "MART"
 _MENTION = ["query_id", "number"]
+_COLUMN = ["mart_name", "mart_column"]
 
 
 def with_custom_sql(queries: DataFrame, custom: DataFrame) -> DataFrame:
@@ -29,27 +30,36 @@ def known_columns(mart_columns: DataFrame) -> DataFrame:
     return mart_columns.selectExpr("upper(mart_name) AS mart_name", "upper(column_name) AS mart_column").distinct()
 
 
-def query_columns(queries: DataFrame, marts: DataFrame, columns: DataFrame | None = None) -> DataFrame:
+def query_columns(
+    queries: DataFrame, marts: DataFrame, columns: DataFrame | None = None, only_lost: bool = False
+) -> DataFrame:
     """Rows (query_id, role, output_column, mart_name, mart_column) for ``queries`` that read any of the ``marts``.
 
     The role is 'output' for a column that feeds ``output_column``, and 'other' for the rest that the query names, as in
     a join or filter. An 'untraced' query has one row without columns per mart. With ``known_columns``, a bare name in a
-    join belongs to the one table that has it.
+    join belongs to the one table that has it, and ``only_lost`` leaves out nearly all rows of the columns listed there.
     """
     limit_arrow_batches(queries.sparkSession)
     read = checkpoint(queries.select("query_id", select_names("sql_text").alias("read")).select("query_id", "read.*"))
     spellings = f"explode(array(mart_name, '{MART_SCHEMA}.' || mart_name)) AS source"
     marts = marts.selectExpr("mart_name", spellings)
-    mentions = checkpoint(lookup(read.selectExpr("query_id", "last_step", "inline(mentions)"), marts, ["source"]))
+    marts = marts.withColumn("namesakes", F.count("*").over(Window.partitionBy("source")))
+    entries = _with_own_id(read).selectExpr("query_id", "own_id", "last_step", "inline(mentions)")
+    alone = F.expr("own_id AND entries = 1 AND coalesce(namesakes, 1) = 1")
+    mentions = checkpoint(lookup(entries, marts, ["source"]).withColumn("alone", alone).drop("entries", "namesakes"))
     resolved = _resolved(mentions, columns)
 
     untraced = resolved.where("unclear").select("query_id")
     named = mentions.join(untraced, "query_id", "left_semi").select("query_id", "source")
     named = named.union(read.selectExpr("query_id", "explode(possible_tables)"))
+    used = resolved.withColumn("output", F.expr("IF(step = last_step, output, NULL)"))
+    used = used.where("mart_name IS NOT NULL AND (mart_column <> '*' OR output = '*')")
+    if only_lost:
+        # However many queries there are, they name the same columns over and over, and few of those are lost.
+        lost = without_keys(used.select(*_COLUMN).distinct(), columns, _COLUMN)
+        used = narrowed_to(used, checkpoint(lost), _COLUMN)
     traced = (
-        resolved.join(untraced, "query_id", "left_anti")
-        .withColumn("output", F.expr("IF(step = last_step, output, NULL)"))
-        .where("mart_name IS NOT NULL AND (mart_column <> '*' OR output = '*')")
+        used.join(untraced, "query_id", "left_anti")
         .groupBy("query_id", "mart_name", "mart_column")
         .agg(F.expr("collect_set(output) AS outputs"))
         .selectExpr("*", "explode_outer(outputs) AS output_column")
@@ -60,18 +70,31 @@ def query_columns(queries: DataFrame, marts: DataFrame, columns: DataFrame | Non
     return traced.unionByName(unknown.distinct(), allowMissingColumns=True)
 
 
+def _with_own_id(read: DataFrame) -> DataFrame:
+    """Add ``own_id``, which is false where texts may share an id. Their steps and mentions then meet by number."""
+    repeated = checkpoint(read.groupBy("query_id").count().where("count > 1"))
+    shared = KeySet.of(repeated, ["query_id"], read.schema)
+    others = shared.outside(read).withColumn("own_id", F.isnotnull("query_id"))
+    return others.union(shared.inside(read).withColumn("own_id", F.lit(False)))
+
+
 def _resolved(mentions: DataFrame, columns: DataFrame | None) -> DataFrame:
     """Every mention with the table columns that it stands for, or as ``unclear``. A pass takes one height of steps.
 
     A candidate is ``sure`` if its ``owner`` is known to supply the name, and null there if it is known not to.
+    One that is ``alone`` in its mention and names a table has no rival to be compared with, and so isn't shuffled.
     """
-    kept = [*_MENTION, "last_step", "step", "distance"]
+    kept = [*_MENTION, "own_id", "last_step", "step", "distance"]
     direct = mentions.where("source_step IS NULL").selectExpr(
-        *kept, "height", "output", "source AS owner", "mart_name", "name AS mart_column", "name = '*' AS sure"
+        *kept, "height", "output", "source AS owner", "mart_name", "name AS mart_column", "name = '*' AS sure", "alone"
     )
-    resolved = checkpoint(_best_candidates(direct.where("height = 0"), columns))
+    settled = direct.where("alone").drop("alone").withColumn("unclear", F.lit(False))
+    contested = direct.where("NOT alone").drop("alone")
+    resolved = checkpoint(_best_candidates(contested.where("height = 0"), columns))
     for height in range(1, (mentions.selectExpr("max(height)").first()[0] or 0) + 1):
-        offers = resolved.where("output IS NOT NULL").selectExpr(
+        # No step reads the last one of its own text, and most texts have no other.
+        readable = resolved.union(settled).where("step <> last_step OR NOT own_id")
+        offers = readable.where("output IS NOT NULL").selectExpr(
             "query_id AS of_query", "step AS of_step", "struct(output, owner, mart_name, mart_column) AS offer"
         )
         supplies = F.expr("name IN ('*', offer.output) OR offer.output = '*'")
@@ -86,9 +109,9 @@ def _resolved(mentions: DataFrame, columns: DataFrame | None) -> DataFrame:
             "IF(offer.output = '*', name, offer.mart_column) AS mart_column",
             "name = '*' OR offer.output <> '*' AS sure",
         )
-        candidates = followed.union(direct.where(f"height = {height}"))
+        candidates = followed.union(contested.where(f"height = {height}"))
         resolved = end_pass(resolved.union(_best_candidates(candidates, columns)), height)
-    return resolved
+    return resolved.union(settled)
 
 
 def _best_candidates(candidates: DataFrame, columns: DataFrame | None) -> DataFrame:
@@ -120,7 +143,7 @@ def element_columns(elements: DataFrame, traced: DataFrame) -> DataFrame:
 def column_breaks(elements: DataFrame, queries: DataFrame, mart_columns: DataFrame, teams: DataFrame) -> DataFrame:
     """Per dashboard and column that its SQL names but its mart no longer has: the ``element_ids``, and the ``team``."""
     columns = checkpoint(known_columns(mart_columns))
-    traced = query_columns(queries, columns.select("mart_name").distinct(), columns)
+    traced = query_columns(queries, columns.select("mart_name").distinct(), columns, only_lost=True)
     lost = without_keys(traced.where("mart_column <> '*'"), columns, columns.columns)
     broken = (
         element_columns(elements, lost)
