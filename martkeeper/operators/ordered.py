task_duration_outliers: slice only tasks with very long histories

Symptom: both exact medians sent every run through three shuffles meant for groups too large for memory, although most tasks have few runs.
Evidence: at ten times sf0.1, counting, range-sorting and regrouping values wrote 50 of 89 MB, and the last join carried 8 MB of runs of which half are no slower than the median.
Fix: exact_medians can count the groups first, sort those of up to 10,000 values in memory after one shuffle, and slice only larger ones, so a hot task is still spread out. Only hashes of the large groups are broadcast, counted first and joined when many. Runs that don't exceed the median skip the last join.
Effect: at 1 GB of input CPU 347 -> 300 s, shuffle 1.05 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 72 MB; at 6 GB of input CPU 881 -> 692 s, shuffle 5.79 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 303 MB; with hot keys, at 1 GB of input CPU 325 -> 293 s, shuffle 1.05 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 151 -> 72 MB.

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martkeeper.operators.joins import KeySet
 from martkeeper.sources.workspace import checkpoint
 
 
@@ -98,12 +99,36 @@ class SortedGroups:
         return replace(self, sliced=joined.withColumns(whole).drop("_carry", *places.values()))
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, gather_up_to: int = 0) -> DataFrame:
     """Per key, the ``count``, ``min``, ``median`` and ``max`` of the non-null values.
 
-    An even count takes the mean of the middle two. Unlike Spark's ``median``, no group is gathered in memory.
+    An even count takes the mean of the middle two. Unlike Spark's ``median``, no group of more than ``gather_up_to``
+    values is gathered in memory. Gathering takes one shuffle of bare values where slicing takes three of whole rows,
+    but the groups must be counted first: ``rows`` are then read repeatedly, so checkpoint them if they are costly.
     """
-    counted = rows.where(f"`{value}` IS NOT NULL").groupBy(*keys, value).agg(F.expr("count(*) AS _copies"))
+    rows = rows.where(f"`{value}` IS NOT NULL")
+    if not gather_up_to:
+        return _sliced_medians(rows, keys, value)
+    # A hash tells groups with null keys too. If two collide, they are at worst sliced without need.
+    rows = rows.withColumn("_group", F.xxhash64(*keys))
+    sizes = rows.groupBy("_group").count()
+    large = KeySet.of(checkpoint(sizes.where(f"count > {gather_up_to:d}")), ["_group"], rows.schema)
+    return _gathered_medians(large.outside(rows), keys, value).union(_sliced_medians(large.inside(rows), keys, value))
+
+
+def _gathered_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    gathered = rows.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(`{value}`)) AS _values"))
+    return gathered.withColumn("_size", F.expr("bigint(size(_values))")).select(
+        *keys,
+        F.expr("_size AS count"),
+        F.expr("_values[0] AS min"),
+        F.expr("(_values[(_size - 1) div 2] + _values[_size div 2]) / 2 AS median"),
+        F.expr("_values[_size - 1] AS max"),
+    )
+
+
+def _sliced_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    counted = rows.groupBy(*keys, value).agg(F.expr("count(*) AS _copies"))
     ranked = SortedGroups.of(counted, keys, [value]).with_running_sum("_rank", F.col("_copies"), total="_size").rows
     lower = f"min(`{value}`) FILTER (WHERE 2 * _rank >= _size)"
     upper = f"min(`{value}`) FILTER (WHERE 2 * _rank > _size)"

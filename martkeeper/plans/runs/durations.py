@@ -14,6 +14,8 @@ from martkeeper.plans.runs.history import distinct_tasks
 from martkeeper.sources.workspace import checkpoint
 
 TASK = ["dag_id", "task_id"]
+# A task's durations are sorted in memory up to this many, which is under a megabyte. Longer histories are sliced.
+MAX_GATHERED_RUNS = 10_000
 
 
 def task_durations(tasks: DataFrame) -> DataFrame:
@@ -37,11 +39,14 @@ def duration_quantiles(tasks: DataFrame) -> DataFrame:
 def duration_outliers(tasks: DataFrame, deviations: float = 5, min_runs: int = 10) -> DataFrame:
     """The task runs that lie more than ``deviations`` median absolute deviations above their task's median."""
     durations = checkpoint(task_durations(tasks))
-    medians = exact_medians(durations, TASK, "duration_seconds").where(f"count >= {min_runs:d}")
+    medians = exact_medians(durations, TASK, "duration_seconds", MAX_GATHERED_RUNS).where(f"count >= {min_runs:d}")
     centred = checkpoint(lookup(durations, medians.selectExpr(*TASK, "median AS median_seconds"), TASK, "inner"))
-    spreads = exact_medians(centred.withColumn("gap", F.expr("abs(duration_seconds - median_seconds)")), TASK, "gap")
+    gaps = centred.withColumn("gap", F.expr("abs(duration_seconds - median_seconds)"))
+    spreads = exact_medians(gaps, TASK, "gap", MAX_GATHERED_RUNS)
+    # The faster half of a task's runs can't exceed a limit at or above the median.
+    slower = centred.where("duration_seconds > median_seconds") if deviations >= 0 else centred
     return (
-        lookup(centred, spreads.where("median > 0").selectExpr(*TASK, "median AS mad_seconds"), TASK, "inner")
+        lookup(slower, spreads.where("median > 0").selectExpr(*TASK, "median AS mad_seconds"), TASK, "inner")
         .where(f"duration_seconds > median_seconds + {deviations:f}D * mad_seconds")
         .select(*TASK_RUN, "duration_seconds", "median_seconds", "mad_seconds")
     )

@@ -102,6 +102,22 @@ def test_exact_medians(spark):
     assert_rows(exact_medians(rows, ["key"], "value"), expected)
 
 
+@pytest.mark.parametrize(("limit", "sliced_keys"), [(100, {0, None}), (1_000, {0}), (3_001, set())])
+def test_only_groups_too_large_to_gather_are_sliced(spark, monkeypatch, limit, sliced_keys):
+    sliced, slice_up = set(), SortedGroups.of
+
+    def recording(rows, keys, order):
+        sliced.update(row.key for row in rows.collect())
+        return slice_up(rows, keys, order)
+
+    rows = skewed(spark, 3_001).withColumn("value", F.expr("IF(id % 7 = 0 OR key = 5, NULL, value / 4)"))
+    expected = exact_medians(rows, ["key"], "value")
+    monkeypatch.setattr(SortedGroups, "of", recording)
+    found = exact_medians(rows, ["key"], "value", gather_up_to=limit)
+    assert found.dtypes == expected.dtypes and set(found.collect()) == set(expected.collect())
+    assert sliced == sliced_keys
+
+
 def test_cooccurrences_equal_counting_all_pairs(spark):
     chance = random.Random(1)
     sets = [chance.sample(["a", "B", "é", "z_", "z", "😀"], chance.randrange(6)) for _ in range(200)]

@@ -101,3 +101,21 @@ def test_duration_outliers(spark):
     ]
     outliers = durations.duration_outliers(table(spark, schemas.TASK_RUNS, tasks * 2))
     assert_rows(outliers, [("d", "9", "varied", 16.5, 11.0, 1.0)])
+
+
+@pytest.mark.parametrize("gathered_runs", [5, 100])
+def test_duration_outliers_among_odd_rows(spark, monkeypatch, gathered_runs):
+    monkeypatch.setattr(durations, "MAX_GATHERED_RUNS", gathered_runs)
+
+    def ran(dag_id, run_id, seconds):
+        end = None if seconds is None else MONDAY + timedelta(seconds=seconds)
+        return dag_id, run_id, "load", 0, "success", 1, MONDAY, MONDAY, end, None
+
+    # Run "a" has two different durations, which both count. The median is 11 and the median deviation 1.
+    lengths = [*zip("abcdefgha", [10, 10, 10, 11, 11, 11, 12, 12, 17]), (None, 18), ("open", None), ("back", -1)]
+    rows = [ran(dag_id, *length) for dag_id in ("d", None) for length in lengths]
+    tasks = table(spark, schemas.TASK_RUNS, rows * 2)
+    slow = [("d", "a", "load", 17.0, 11.0, 1.0), ("d", None, "load", 18.0, 11.0, 1.0)]
+    assert_rows(durations.duration_outliers(tasks), slow)
+    assert durations.duration_outliers(tasks, deviations=-2).count() == 10
+    assert durations.duration_outliers(tasks.limit(0)).isEmpty()
